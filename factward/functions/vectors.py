@@ -1,32 +1,25 @@
-"""Expressions over ``array<float>`` vectors."""
+"""Expressions over vectors."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField
 
+from factward.functions.text import quoted
 
-def is_usable(vector: Column | str, dims: int) -> Column:
-    """Whether the vector has exactly ``dims`` components, all of them finite."""
-    usable = F.size(vector) == dims
-    for odd in ("NaN", "Infinity", "-Infinity"):
-        # Looking for an absent value gives null, not false, if the array holds a null.
-        usable &= ~F.array_contains(vector, F.lit(odd).cast("float"))
-    return F.coalesce(usable, F.lit(False))
+_BYTES_PER_COMPONENT = 4
 
 
-def squared_distance(left: Column | str, right: Column | str) -> Column:
-    gaps = F.zip_with(left, right, lambda a, b: a.cast("double") - b.cast("double"))
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+def is_packed(column: StructField) -> bool:
+    return column.dataType == BinaryType()
 
 
-def nonzero_count(vector: Column | str) -> Column:
-    return F.array_size(F.array_remove(vector, F.lit(0.0).cast("float")))
-
-
-def peak_index(vector: Column | str) -> Column:
-    """The zero-based position of the largest component, the first of them on a tie."""
-    return (F.array_position(vector, F.array_max(vector)) - 1).cast("int")
+def has_dims(column: StructField, dims: int) -> Column:
+    """Whether the vector in that column, packed or not, has exactly ``dims`` components."""
+    if is_packed(column):
+        return F.expr(f"length({quoted(column.name)}) = {dims * _BYTES_PER_COMPONENT}")
+    return F.expr(f"array_size({quoted(column.name)}) = {dims}")
 
 
 def lottery(*columns: Column | str) -> Column:

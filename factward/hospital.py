@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import types as T
 
 TEXT, DATE, INT, LONG = T.StringType(), T.DateType(), T.IntegerType(), T.LongType()
-MONEY, INSTANT, VECTOR = T.DoubleType(), T.TimestampType(), T.ArrayType(T.FloatType())
+MONEY, INSTANT = T.DoubleType(), T.TimestampType()
+VECTOR, PACKED_VECTOR = T.ArrayType(T.FloatType()), T.BinaryType()
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:

@@ -1,4 +1,9 @@
-"""Conversions between the Arrow batches that tasks receive and the values that models work on."""
+"""Conversions between the Arrow batches that tasks receive and the values that models work on.
+
+A vector column is either ``array<float>`` or *packed*: a binary value holding the same float32 numbers,
+little-endian. Spark handles an array number by number and a packed vector in one copy, which makes writing,
+reading and shuffling several times cheaper. Stored and intermediate vectors are therefore packed.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +12,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
+COMPONENT = np.dtype("<f4")
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
-    """A column of non-null vectors of ``dims`` components as a matrix with one row each."""
+    """Non-null vectors of ``dims`` components, in either form, as a matrix. A null component becomes NaN."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), dims)
+    if not len(vectors):
+        return np.empty((0, dims), COMPONENT)
+    if pa.types.is_list(vectors.type):
+        return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), dims)
+    even = vectors.cast(pa.binary(dims * COMPONENT.itemsize))
+    return np.ndarray((len(even), dims), COMPONENT, even.buffers()[1], even.offset * even.type.byte_width)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
@@ -20,10 +32,30 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * dims, matrix.ravel())
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    rows, dims = matrix.shape
+    offsets = np.arange(rows + 1, dtype=np.int32) * (dims * COMPONENT.itemsize)
+    numbers = np.ascontiguousarray(matrix, COMPONENT).ravel()
+    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
+
+
+def to_texts(texts: pa.Array | pa.ChunkedArray) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def once_per_text(texts: pa.Array, compute: Callable[[list[str]], pa.Array]) -> pa.Array:
     """``compute`` applied to the distinct texts of a batch, and spread back to its rows. Null gives null."""
     coded = texts.dictionary_encode()
-    return compute(coded.dictionary.to_pylist()).take(coded.indices)
+    results = compute(to_texts(coded.dictionary))
+    return results if len(results) == len(texts) else results.take(coded.indices)
+
+
+def per_vector(vectors: pa.Array, dims: int, compute: Callable[[np.ndarray], pa.Array]) -> pa.Array:
+    """``compute`` applied to the matrix of a batch's vectors. Null gives null."""
+    if not vectors.null_count:
+        return compute(to_matrix(vectors, dims))
+    present = vectors.is_valid().to_numpy(zero_copy_only=False)
+    return compute(to_matrix(vectors.drop_null(), dims)).take(pa.array(present.cumsum() - 1, mask=~present))
 
 
 def slices(length: int, size: int) -> Iterator[slice]:

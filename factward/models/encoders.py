@@ -6,12 +6,13 @@ import hashlib
 import string
 from dataclasses import dataclass
 from functools import cache, lru_cache
-from itertools import chain
 from typing import Any, Protocol
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from factward.models.arrays import slices
+from factward.models.arrays import slices, to_texts
 
 BATCH_SIZE = 256
 DIMS = 384
@@ -57,18 +58,25 @@ class HashingEncoder:
         return f"word-hashing-{self.dims}"
 
     def encode(self, texts: list[str]) -> np.ndarray:
-        words = [text.lower().encode().translate(_BLANK_ALL_BUT_WORDS).split() for text in texts]
-        hashes = np.fromiter(map(_word_hash, chain.from_iterable(words)), np.int64)
-        rows = np.repeat(np.arange(len(texts)), np.fromiter(map(len, words), np.int64))
-        sums = np.bincount(rows * self.dims + hashes % self.dims, 1 - 2 * (hashes >> 31), len(texts) * self.dims)
-        vectors = sums.reshape(len(texts), self.dims)
-        # The sums are whole numbers, so only the zero vector is shorter than 1.
-        return vectors / np.maximum(np.sqrt(np.vecdot(vectors, vectors)), 1.0)[:, None]
+        spaced = [text.lower().encode().translate(_BLANK_ALL_BUT_WORDS).strip() or None for text in texts]
+        words = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
+        coded = words.flatten().dictionary_encode()
+        hashes = np.fromiter(map(_word_hash, to_texts(coded.dictionary)), np.int64)[coded.indices.to_numpy()]
+        rows, signs = words.value_parent_indices().to_numpy(), (1 - 2 * (hashes >> 31)).astype(np.float32)
+
+        vectors = np.zeros(len(texts) * self.dims, np.float32)
+        places = rows * self.dims + hashes % self.dims
+        np.add.at(vectors, places, signs)
+        # A component's words have signs that sum to it, so this adds up the squares of the touched ones only.
+        sums = vectors[places].astype(np.float64)
+        squared_lengths = np.bincount(rows, sums * signs)
+        vectors[places] = sums / np.sqrt(np.maximum(squared_lengths, 1))[rows]
+        return vectors.reshape(len(texts), self.dims)
 
 
 @lru_cache(maxsize=1 << 16)
-def _word_hash(word: bytes) -> int:
-    return int.from_bytes(hashlib.md5(word, usedforsecurity=False).digest()[:4], "big")
+def _word_hash(word: str) -> int:
+    return int.from_bytes(hashlib.md5(word.encode(), usedforsecurity=False).digest()[:4], "big")
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +34,25 @@ class LogisticModel:
             return 1 / (1 + np.exp(-margins))
 
 
+def to_ml_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows as sparse MLlib vectors, so that the zeros of a word vector never reach the optimizer."""
+    rows, positions = np.nonzero(matrix)
+    offsets = np.searchsorted(rows, np.arange(len(matrix) + 1)).astype(np.int32)
+    parts = {
+        "type": np.zeros(len(matrix), np.int8),
+        "size": np.full(len(matrix), matrix.shape[1], np.int32),
+        "indices": pa.ListArray.from_arrays(offsets, positions.astype(np.int32)),
+        "values": pa.ListArray.from_arrays(offsets, matrix[rows, positions].astype(np.float64)),
+    }
+    return pa.record_batch(parts).to_struct_array()
+
+
 def fit_logistic(
     examples: DataFrame, max_iterations: int = MAX_ITERATIONS, penalty: float = 0.0
 ) -> LogisticModel | None:
-    """Fit on ``features`` (an array), ``label`` and ``weight``, with an intercept. None without examples."""
+    """Fit on ``features`` (an MLlib vector), ``label`` and ``weight``, with an intercept. None without examples."""
     # Tasks import this module to apply a model, and should not pay for importing MLlib.
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
 
     held = examples.select("features", "label", "weight").persist()
     try:
@@ -47,7 +60,7 @@ def fit_logistic(
         if not tasks:
             return None
         learner = LogisticRegression(weightCol="weight", maxIter=max_iterations, regParam=penalty)
-        model = learner.fit(held.coalesce(tasks).withColumn("features", array_to_vector(F.col("features"))))
+        model = learner.fit(held.coalesce(tasks))
         return LogisticModel(model.coefficients.toArray().tolist(), model.intercept)
     finally:
         held.unpersist()

@@ -86,7 +86,7 @@ class Assistant:
         """
         encoder = self.classifier.encoder
         wordings = route_by_keywords(questions.select("question").dropna().distinct(), rules=self.rules)
-        embedded = embed_text(with_wording(wordings), "question", encoder)
+        embedded = embed_text(with_wording(wordings), "question", encoder, packed=True)
         scored = materialize(score_vectors(embedded, self.classifier.model, self.threshold), "wordings")
 
         search = fact_search(self.facts, encoder, self.k)

@@ -5,18 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factward.functions.text import normalized
-from factward.models.arrays import to_matrix
 from factward.models.encoders import DEFAULT_ENCODER, Encoder
-from factward.models.logistic import MAX_ITERATIONS, LogisticModel, fit_logistic
-from factward.operators.embedding import embed_text
+from factward.models.logistic import MAX_ITERATIONS, LogisticModel, fit_logistic, to_ml_vectors
+from factward.operators.embedding import embed_text, from_vectors
 from factward.sources.filesystem import Location
-from factward.workspace import ship_package
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +65,8 @@ def fit_domain_classifier(
 ) -> DomainClassifier:
     """Fit on ``text`` and ``label``. A repeated example is encoded once and enters with its count as weight."""
     weighted = labelled.dropna(subset=["text", "label"]).groupBy("text", "label").agg(F.count("*").alias("weight"))
-    examples = embed_text(weighted, "text", encoder).withColumnRenamed("embedding", "features")
+    embedded = embed_text(weighted, "text", encoder, packed=True)
+    examples = from_vectors(embedded, "features", VectorUDT(), encoder.dims, to_ml_vectors)
     model = fit_logistic(examples, max_iterations, penalty)
     if model is None:
         log.warning("there are no labelled examples, so every question will get the probability 0.5")
@@ -77,20 +76,13 @@ def fit_domain_classifier(
 
 def score_vectors(df: DataFrame, model: LogisticModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``p_domain`` and ``is_domain`` (strictly above the threshold) from ``embedding``; null for null."""
-    ship_package(df.sparkSession)
-
-    @F.arrow_udf("double")
-    def probability(vectors: pa.Array) -> pa.Array:
-        missing = vectors.is_null().to_numpy(zero_copy_only=False)
-        scores = np.zeros(len(vectors))
-        scores[~missing] = model.probabilities(to_matrix(vectors.drop_null(), len(model.weights)))
-        return pa.array(scores, mask=missing)
-
-    return df.withColumn("p_domain", probability("embedding")).withColumn("is_domain", F.col("p_domain") > threshold)
+    scored = from_vectors(df, "p_domain", "double", len(model.weights), lambda rows: pa.array(model.probabilities(rows)))
+    return scored.withColumn("is_domain", F.col("p_domain") > threshold)
 
 
 def score_domain(
     df: DataFrame, classifier: DomainClassifier, text: str = "question", threshold: float = THRESHOLD
 ) -> DataFrame:
     """:func:`score_vectors` straight from a text. Encoding and scoring share one Python call and no shuffle."""
-    return score_vectors(embed_text(df, text, classifier.encoder), classifier.model, threshold).drop("embedding")
+    embedded = embed_text(df, text, classifier.encoder, packed=True)
+    return score_vectors(embedded, classifier.model, threshold).drop("embedding")

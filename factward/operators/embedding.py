@@ -1,35 +1,81 @@
-"""Sentence vectors for a column of texts."""
+"""Sentence vectors for a column of texts, and conversions between the forms that ``embedding`` can take."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
-from factward.functions.vectors import nonzero_count, peak_index
-from factward.hospital import VECTOR
-from factward.models.arrays import once_per_text, to_vectors
-from factward.models.encoders import BATCH_SIZE, DEFAULT_ENCODER, Encoder, encode_in_batches
+from factward.functions.vectors import has_dims
+from factward.hospital import PACKED_VECTOR, VECTOR
+from factward.models.arrays import once_per_text, per_vector, to_matrix, to_packed, to_vectors
+from factward.models.encoders import BATCH_SIZE, DEFAULT_ENCODER, DIMS, Encoder, encode_in_batches
 from factward.workspace import ship_package
 
 
 def embed_text(
-    df: DataFrame, text: str, encoder: Encoder = DEFAULT_ENCODER, batch_size: int = BATCH_SIZE
+    df: DataFrame, text: str, encoder: Encoder = DEFAULT_ENCODER, batch_size: int = BATCH_SIZE, packed: bool = False
 ) -> DataFrame:
     """Add ``embedding``, the vector of the whole text, or null for a null text. Works on streams too.
 
-    There is no shuffle. A text repeated within an Arrow batch is encoded once.
+    There is no shuffle. A text repeated within an Arrow batch is encoded once. The vector is an
+    ``array<float>``, or with ``packed`` the bytes of its numbers, which are cheaper to store and to search.
     """
     ship_package(df.sparkSession)
+    to_column = to_packed if packed else to_vectors
 
-    @F.arrow_udf(VECTOR)
+    @F.arrow_udf(PACKED_VECTOR if packed else VECTOR)
     def embed(texts: pa.Array) -> pa.Array:
-        return once_per_text(texts, lambda distinct: to_vectors(encode_in_batches(encoder, distinct, batch_size)))
+        return once_per_text(texts, lambda distinct: to_column(encode_in_batches(encoder, distinct, batch_size)))
 
     return df.withColumn("embedding", embed(text))
 
 
-def outline_vectors(df: DataFrame) -> DataFrame:
-    """Replace ``embedding`` with two numbers fit for reading: its non-zero components and its largest one."""
-    outline = {"nonzero": nonzero_count("embedding"), "peak": peak_index("embedding")}
-    return df.withColumns(outline).drop("embedding")
+def from_vectors(
+    df: DataFrame, name: str, kind: DataType | str, dims: int, compute: Callable[[np.ndarray], pa.Array]
+) -> DataFrame:
+    """Add a column that ``compute`` derives from each batch's matrix of ``embedding``. Null gives null."""
+    ship_package(df.sparkSession)
+
+    @F.arrow_udf(kind)
+    def derive(vectors: pa.Array) -> pa.Array:
+        return per_vector(vectors, dims, compute)
+
+    return df.withColumn(name, derive("embedding"))
+
+
+def unpack_vectors(df: DataFrame, dims: int = DIMS) -> DataFrame:
+    """Turn a packed ``embedding`` into an ``array<float>``."""
+    return from_vectors(df, "embedding", VECTOR, dims, to_vectors)
+
+
+def pack_usable_vectors(df: DataFrame, dims: int) -> DataFrame:
+    """The rows whose ``embedding`` is exactly ``dims`` finite numbers, with it packed. Equal vectors pack alike."""
+    ship_package(df.sparkSession)
+    position = df.columns.index("embedding")
+    fields = [*df.schema.fields[:position], StructField("embedding", PACKED_VECTOR), *df.schema.fields[position + 1 :]]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Adding zero turns -0.0 into 0.0.
+            matrix = to_matrix(batch["embedding"], dims) + 0.0
+            yield batch.set_column(position, "embedding", to_packed(matrix)).filter(np.isfinite(matrix).all(axis=1))
+
+    return df.where(has_dims(df.schema["embedding"], dims)).mapInArrow(pack, StructType(fields))
+
+
+def outline_vectors(df: DataFrame, dims: int = DIMS) -> DataFrame:
+    """Replace ``embedding`` with two numbers fit for reading.
+
+    ``nonzero`` counts its non-zero components, and ``peak`` is the position of the first largest one.
+    """
+
+    def outline(matrix: np.ndarray) -> pa.Array:
+        return to_vectors(np.stack([np.count_nonzero(matrix, axis=1), matrix.argmax(axis=1)], axis=1).astype(np.int32))
+
+    outlined = from_vectors(df, "_outline", "array<int>", dims, outline)
+    return outlined.selectExpr("* EXCEPT (embedding, _outline)", "_outline[0] AS nonzero", "_outline[1] AS peak")

@@ -16,11 +16,7 @@ from factward.operators.cleaning import fill_null_strings
 from factward.operators.frames import names_frame, stack
 
 # How a template field such as {cost:money} is printed.
-STYLES: dict[str, Callable[[Column], Column]] = {
-    "": lambda value: value.cast("string"),
-    "money": money_text,
-    "clock": clock_time,
-}
+STYLES: dict[str, Callable[[Column], Column]] = {"money": money_text, "clock": clock_time}
 
 
 def render_facts(
@@ -31,17 +27,15 @@ def render_facts(
     ``template`` names columns in braces, optionally with one of :data:`STYLES`. A value that is null, or that
     its style cannot print, appears as ``null_text``. The id is the first column unless another is named.
     """
+    missing = F.lit(null_text)
 
     def printed(name: str, style: str) -> Column:
-        if style not in STYLES:
+        if style and style not in STYLES:
             raise ValueError(f"unknown style in the template field {{{name}:{style}}}")
-        return F.coalesce(STYLES[style](F.col(quoted(name))), F.lit(null_text))
+        return STYLES[style](F.col(quoted(name))) if style else F.expr(f"string({quoted(name)})")
 
-    return df.select(
-        F.lit(kb).alias("kb"),
-        F.col(quoted(id_column or df.columns[0])).cast("string").alias("fact_id"),
-        fill_template(template, printed).alias("fact"),
-    )
+    fact = fill_template(template, lambda name, style: F.ifnull(printed(name, style), missing))
+    return df.select(F.lit(kb), printed(id_column or df.columns[0], ""), fact).toDF("kb", "fact_id", "fact")
 
 
 def record_facts(curated: DataFrame, table: RecordTable) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def fit_return_model(features: DataFrame) -> LogisticModel | None:
     """Learn whether a visit follows. Equal rows, which are most, are merged into one weighted example."""
     label = (F.col("next_month_visits") > 0).cast("double").alias("label")
     merged = features.dropna(subset="next_month_visits").groupBy(*FEATURES, label).agg(F.count("*").alias("weight"))
-    return fit_logistic(merged.withColumn("features", F.array(*_model_inputs())))
+    return fit_logistic(merged.withColumn("features", array_to_vector(F.array(*_model_inputs()))))
 
 
 def predict_next_month(

@@ -6,7 +6,9 @@ All knowledge bases are clustered together, one Spark job per pass, however many
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factward.functions.vectors import is_usable, lottery, squared_distance
-from factward.models.arrays import to_matrix
+from factward.functions.vectors import lottery
+from factward.models.arrays import to_matrix, to_vectors
+from factward.operators.embedding import pack_usable_vectors
 from factward.operators.joins import skew_safe_join
 from factward.operators.search.exact import DEFAULT_LIMITS, Limits, blocked_knn_join, fetch_if_small
 from factward.operators.search.kernel import Search, close_pairs, rows_by_group
@@ -88,9 +91,10 @@ def _nearest_cells(kbs: pa.Array, vectors: np.ndarray, centres: pa.Table, n_cell
     numbers, sizes = centres["cell"].to_numpy(), centres["n_vectors"].to_numpy()
     cells_of = rows_by_group(centres, ["kb"], ["cell"])
     widest = min(max(n_cells, n_vectors), centres.num_rows)
-    chosen = np.full((len(vectors), widest), -1, np.int32)
+    chosen, finite = np.full((len(vectors), widest), -1, np.int32), np.isfinite(vectors).all(axis=1)
     for kb, rows in rows_by_group(pa.table({"kb": kbs}), ["kb"]).items():
-        if (own := cells_of.get(kb)) is not None:
+        rows = rows[finite[rows]]
+        if len(rows) and (own := cells_of.get(kb)) is not None:
             nearest = own[close_pairs(vectors[rows], points[own], widest)[1]].reshape(len(rows), -1)
             held_before = sizes[nearest].cumsum(axis=1) - sizes[nearest]
             needed = (np.arange(nearest.shape[1]) < n_cells) | (held_before < n_vectors)
@@ -108,6 +112,12 @@ class CellIndex:
 
     def with_distances(self) -> DataFrame:
         """The vectors with ``dist2``, their squared distance from the mean of their cell."""
+        dims = self.centres.dims
+
+        @F.arrow_udf("double")
+        def squared_distance(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+            return pa.array(np.square(to_matrix(vectors, dims) - to_matrix(centres, dims)).sum(axis=1))
+
         placed = skew_safe_join(self.vectors, self.centres.frame.select("kb", "cell", "centre"), ["kb", "cell"])
         return placed.withColumn("dist2", squared_distance("embedding", "centre")).drop("centre")
 
@@ -131,8 +141,15 @@ def build_index(
     vectors: DataFrame, dims: int, clustering: Clustering | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> CellIndex:
     """Cluster the usable vectors (``kb``, ``embedding`` and any other columns) of each knowledge base."""
+    usable = materialize(pack_usable_vectors(vectors.dropna(subset="kb"), dims), "vectors")
+    return index_stored_vectors(usable, dims, clustering, limits)
+
+
+def index_stored_vectors(
+    usable: DataFrame, dims: int, clustering: Clustering | None = None, limits: Limits = DEFAULT_LIMITS
+) -> CellIndex:
+    """:func:`build_index` for vectors that are known to be usable, and cheap to read many times."""
     clustering = clustering or Clustering()
-    usable = vectors.where(is_usable("embedding", dims)).dropna(subset="kb")
     points = usable.select("kb", "embedding", lottery("embedding").alias("ticket"))
     n_cells = F.lit(clustering.n_cells) if clustering.n_cells else F.ceil(F.sqrt("n_distinct"))
     sizes = points.groupBy("kb").agg(F.approx_count_distinct("ticket").alias("n_distinct"))
@@ -178,9 +195,30 @@ def _cell_means(placed: DataFrame, like: Centres) -> Centres:
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
 
-    means = placed.groupBy("kb", "cell").agg(
-        vector_to_array(Summarizer.mean(array_to_vector(F.col("embedding")))).alias("centre"),
-        F.count("*").alias("n_vectors"),
-        F.expr("count_if(cell != before)").alias("n_moved"),
+    per_task = placed.select("kb", "cell", "before", "embedding").mapInArrow(
+        partial(_cell_sums, dims=like.dims), "kb string, cell int, sums array<double>"
+    )
+    sums = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
+    means = per_task.groupBy("kb", "cell").agg(sums).selectExpr(
+        "kb",
+        "cell",
+        f"transform(slice(sums, 3, {like.dims}), total -> total / sums[0]) AS centre",
+        "bigint(rint(sums[0])) AS n_vectors",
+        "bigint(rint(sums[1])) AS n_moved",
     )
     return Centres(means, like.dims, like.limits)
+
+
+def _cell_sums(batches: Iterator[pa.RecordBatch], dims: int) -> Iterator[pa.RecordBatch]:
+    """One row per cell met by this task: its vectors, those of them that changed cell, and their sum."""
+    sums: dict[tuple, np.ndarray] = {}
+    for batch in batches:
+        moved = pc.not_equal(batch["cell"], batch["before"]).to_numpy(zero_copy_only=False)
+        values = np.column_stack([np.ones(len(batch)), moved, to_matrix(batch["embedding"], dims)])
+        for cell, rows in rows_by_group(pa.table(batch), ["kb", "cell"]).items():
+            sums[cell] = sums.get(cell, 0) + values[rows].sum(axis=0)
+    if sums:
+        kbs, cells = zip(*sums)
+        yield pa.record_batch(
+            {"kb": kbs, "cell": pa.array(cells, pa.int32()), "sums": to_vectors(np.stack(list(sums.values())))}
+        )

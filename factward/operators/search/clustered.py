@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from factward.functions.numbers import ratio
 from factward.functions.vectors import lottery
+from factward.operators.embedding import pack_usable_vectors
 from factward.operators.joins import skew_safe_join
-from factward.operators.search.cells import CellIndex, build_index, vector_key
+from factward.operators.search.cells import CellIndex, index_stored_vectors, vector_key
 from factward.operators.search.exact import DEFAULT_LIMITS, Limits, blocked_knn_join, knn_join, searchable
 from factward.operators.search.kernel import Search
 from factward.workspace import materialize
@@ -53,7 +54,7 @@ def probes_for_recall(
     """
     own = queries is None
     search = replace(search, k=search.k + own, query_id="_trial", within=["kb"])
-    pool = searchable(index.vectors if own else queries, search)
+    pool = searchable(index.vectors.drop("cell") if own else queries, search)
     drawn = pool.orderBy(lottery(*pool.columns)).limit(_TRIAL_QUERIES)
     trial = materialize(drawn.select(vector_key().alias("_trial"), "kb", "embedding").distinct(), "trial")
     # An indexed vector finds itself first, which says nothing about the index.
@@ -98,17 +99,17 @@ def similar_vectors(
     indexed. A huge group of copies therefore costs one join, and no comparisons among its members.
     """
     search = Search(k + 1, dims, ["neighbour_id"], "_copy_of", ["kb"])
-    rows = searchable(vectors, search).select("vector_id", "kb", "embedding", vector_key().alias("_copy_of"))
+    packed = pack_usable_vectors(vectors.select("vector_id", "kb", "embedding").dropna(subset="kb"), dims)
+    rows = packed.withColumn("_copy_of", vector_key())
     # Spark applies the limit on a row number in each map task too, so a large group never meets in one task.
     place = F.row_number().over(Window.partitionBy("_copy_of").orderBy("vector_id"))
     first_copies = materialize(rows.withColumn("_place", place).where(F.col("_place") <= search.k), "copies")
 
-    built = build_index(first_copies, dims, limits=limits)
-    placed = built.vectors.selectExpr("vector_id AS neighbour_id", *_CELL, "embedding")
-    index = replace(built, vectors=materialize(placed, "index"))
+    index = index_stored_vectors(first_copies.withColumnRenamed("vector_id", "neighbour_id"), dims, limits=limits)
     n_probe = probes_for_recall(index, replace(search, k=k), recall)
-    probes = materialize(_with_cells(first_copies.where("_place = 1"), index, search, n_probe), "probes")
-    hits = blocked_knn_join(_probes(probes), index.vectors, replace(search, within=_CELL), limits)
+    placed = materialize(index.centres.nearest(index.vectors, n_probe, search.k), "placed")
+    members = placed.select("neighbour_id", *_CELL, "embedding")
+    hits = blocked_knn_join(_probes(placed.where("_place = 1")), members, replace(search, within=_CELL), limits)
 
     nearest = hits.groupBy("_copy_of").agg(F.sort_array(F.collect_list(F.struct("dist2", "neighbour_id"))).alias("hits"))
     others = F.slice(F.filter("hits", lambda hit: hit["neighbour_id"] != F.col("vector_id")), 1, k)

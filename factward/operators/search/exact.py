@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from factward.functions.vectors import is_usable
+from factward.functions.vectors import has_dims
 from factward.operators.joins import skew_safe_join
 from factward.operators.search.kernel import Search, Shortlist
 from factward.workspace import materialize, ship_package
@@ -47,8 +47,8 @@ def fetch_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
 
 
 def searchable(df: DataFrame, search: Search) -> DataFrame:
-    """The rows that can take part: those in a group, with a finite vector of the right length."""
-    return df.where(is_usable("embedding", search.dims)).dropna(subset=list(search.within))
+    """The rows that are in a group and have a vector of the right length. Tasks check that it is finite."""
+    return df.where(has_dims(df.schema["embedding"], search.dims)).dropna(subset=list(search.within))
 
 
 def knn_join(queries: DataFrame, corpus: DataFrame, search: Search, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -123,7 +123,8 @@ def blocked_knn_join(
         found = list(shortlist.batches())
         return pa.Table.from_batches(found) if found else pa.table({})
 
-    left = dealt(asked, F.xxhash64(search.query_id), "_query_block", "_corpus_block")
+    # Naming the columns anew keeps the two sides apart when both come from one table.
+    left = dealt(asked.toDF(*asked.columns), F.xxhash64(search.query_id), "_query_block", "_corpus_block")
     right = dealt(corpus, F.xxhash64(*corpus.columns), "_corpus_block", "_query_block")
     return _ranked(left.groupBy(tile).cogroup(right.groupBy(tile)).applyInArrow(compare, schema), search)
 

@@ -15,7 +15,11 @@ import pyarrow.compute as pc
 
 from factward.models.arrays import slices, to_matrix
 
-_VALUES_PER_TILE = 1 << 20
+# Work is cut into pieces that fit a processor's cache.
+_ROWS_PER_PIECE = 2048
+_VALUES_PER_TILE = 1 << 17
+
+# A generous bound on the relative error of a float64 matrix product.
 _PRODUCT_ERROR = 1e-11
 
 # Under a tolerance, distances are kept to a thousandth of it. That bounds how many values can tie.
@@ -26,8 +30,9 @@ _STEPS_PER_TOLERANCE = 1000
 class Search:
     """Asks for the ``k`` corpus rows nearest to each query, by squared Euclidean distance.
 
-    Both sides have their vectors of ``dims`` numbers in ``embedding``, unless ``corpus_vectors`` computes
-    those of the corpus inside the task. A query meets only the rows that equal it in the columns ``within``.
+    Both sides have their vectors in ``embedding``, packed or not, unless ``corpus_vectors`` computes those of
+    the corpus inside the task. Only vectors of exactly ``dims`` finite numbers take part. A query meets only
+    the rows that equal it in the columns ``within``.
     Distances at most ``tolerance`` apart count as equal, and ties go by the corpus columns ``tie_order``.
     """
 
@@ -67,7 +72,7 @@ def close_pairs(
 
     Ties go to the earlier corpus row. ``reach`` is each query's ``k``-th distance among rows seen before.
     """
-    queries, corpus = queries.astype(np.float64), corpus.astype(np.float64)
+    queries, corpus = np.asarray(queries, np.float64), np.asarray(corpus, np.float64)
     query_norms, corpus_norms = np.vecdot(queries, queries), np.vecdot(corpus, corpus)
     kth = min(k, len(corpus)) - 1
     found = []
@@ -97,7 +102,7 @@ def _measured(
     queries: np.ndarray, corpus: np.ndarray, query: np.ndarray, row: np.ndarray, tolerance: float
 ) -> np.ndarray:
     dist2 = np.empty(len(query))
-    for part in slices(len(query), max(1, _VALUES_PER_TILE // 16 // corpus.shape[1])):
+    for part in slices(len(query), max(1, _VALUES_PER_TILE // corpus.shape[1])):
         gaps = queries[query[part]] - corpus[row[part]]
         dist2[part] = np.square(gaps, out=gaps).sum(axis=1)
     step = tolerance / _STEPS_PER_TOLERANCE
@@ -129,6 +134,7 @@ class Shortlist:
 
     def __init__(self, queries: pa.Table, search: Search):
         self._search = search
+        queries = queries.filter(np.isfinite(to_matrix(queries["embedding"], search.dims)).all(axis=1))
         ids = queries[search.query_id].combine_chunks().dictionary_encode()
         self._ids, self._query_of_row = ids.dictionary, ids.indices.to_numpy()
         self._vectors = to_matrix(queries["embedding"], search.dims)
@@ -137,16 +143,13 @@ class Shortlist:
         self._kept: list[pa.Table] = []
 
     def add(self, block: pa.Table) -> None:
-        search = self._search
-        if search.corpus_vectors:
-            vectors = search.corpus_vectors(block)
-        else:
-            vectors, block = to_matrix(block["embedding"], search.dims), block.drop_columns("embedding")
-        pairs = list(self._pairs(block, vectors))
+        search, block = self._search, block.combine_chunks()
+        pairs = list(self._pairs(block))
         if not pairs:
             return
         query, row, dist2 = map(np.concatenate, zip(*pairs))
-        new = block.take(row).append_column("dist2", [dist2]).append_column("_query", [query])
+        carried = block.select([name for name in block.column_names if name != "embedding"])
+        new = carried.take(row).append_column("dist2", [dist2]).append_column("_query", [query])
         merged = pa.concat_tables([*self._kept, new])
         order = _sort_order(merged, ["_query", "dist2", *search.tie_order])
         query, dist2 = merged["_query"].to_numpy()[order], merged["dist2"].to_numpy()[order]
@@ -154,15 +157,26 @@ class Shortlist:
         kth = np.arange(len(query)) - _run_starts(query) == search.k - 1
         self._reach[query[kth]] = dist2[kth]
 
-    def _pairs(self, block: pa.Table, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _pairs(self, block: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         search = self._search
         for group, rows in rows_by_group(block, search.within, search.tie_order).items():
-            if (asking := self._groups.get(group)) is not None:
-                queries = self._query_of_row[asking]
-                query, row, dist2 = close_pairs(
-                    self._vectors[asking], vectors[rows], search.k, search.tolerance, self._reach[queries]
-                )
-                yield queries[query], rows[row], dist2
+            if (asking := self._groups.get(group)) is None:
+                continue
+            queries, query_vectors = self._query_of_row[asking], self._vectors[asking].astype(np.float64)
+            for piece, vectors in self._usable_pieces(block, rows):
+                query, row, dist2 = close_pairs(query_vectors, vectors, search.k, search.tolerance, self._reach[queries])
+                yield queries[query], piece[row], dist2
+
+    def _usable_pieces(self, block: pa.Table, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        search = self._search
+        for part in slices(len(rows), _ROWS_PER_PIECE):
+            piece = block.take(rows[part])
+            vectors = search.corpus_vectors(piece) if search.corpus_vectors else to_matrix(piece["embedding"], search.dims)
+            usable = np.isfinite(vectors).all(axis=1)
+            if usable.all():
+                yield rows[part], vectors
+            elif usable.any():
+                yield rows[part][usable], vectors[usable]
 
     def batches(self) -> Iterator[pa.RecordBatch]:
         """The kept corpus rows without their vectors, each with ``dist2`` and its query's id."""

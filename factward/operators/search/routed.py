@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factward.hospital import ROUTING_RULES
+from factward.models.arrays import to_texts
 from factward.models.encoders import DEFAULT_ENCODER, Encoder, encode_in_batches
 from factward.operators.embedding import embed_text
 from factward.operators.joins import skew_safe_join, with_partner, without_partner
@@ -40,7 +41,7 @@ def fact_search(facts: DataFrame, encoder: Encoder, k: int) -> Search:
     """The search for a wording's ``k`` nearest facts. Ties go to the smaller fact id, then fact."""
 
     def encoded(block: pa.Table) -> np.ndarray:
-        return encode_in_batches(encoder, block["fact"].to_pylist())
+        return encode_in_batches(encoder, to_texts(block["fact"]))
 
     vectors = None if "embedding" in facts.columns else encoded
     return Search(k, encoder.dims, ["fact_id", "fact"], WORDING, ["kb"], TIE_TOLERANCE, vectors)
@@ -60,7 +61,7 @@ def routed_knn_join(
 ) -> DataFrame:
     """Each routed question with its exact ``k`` nearest facts: ``kb, rank, fact_id, fact, dist2``."""
     routed = _routed(questions, rules)
-    wordings = embed_text(routed.select(WORDING, "kb", "question").distinct(), "question", encoder)
+    wordings = embed_text(routed.select(WORDING, "kb", "question").distinct(), "question", encoder, packed=True)
     hits = knn_join(wordings, facts, fact_search(facts, encoder, k), limits)
     return skew_safe_join(routed, hits.drop("kb"), WORDING).drop(WORDING)
 
@@ -85,12 +86,12 @@ def approx_routed_search(
     common = wordings.orderBy(F.desc("count"), WORDING).limit(n_exact)
     has_tail = wordings.count() > n_exact
     if has_tail and "embedding" not in facts.columns:
-        facts = materialize(embed_text(with_partner(facts, wordings, "kb"), "fact", encoder), "facts")
+        facts = materialize(embed_text(with_partner(facts, wordings, "kb"), "fact", encoder, packed=True), "facts")
 
     search = fact_search(facts, encoder, k)
-    hits = knn_join(embed_text(common, "question", encoder), facts, search, limits)
+    hits = knn_join(embed_text(common, "question", encoder, packed=True), facts, search, limits)
     if has_tail:
-        rare = materialize(embed_text(without_partner(wordings, common, WORDING), "question", encoder), "tail")
+        rare = materialize(embed_text(without_partner(wordings, common, WORDING), "question", encoder, packed=True), "tail")
         built = build_index(facts, encoder.dims, limits=limits)
         index = replace(built, vectors=materialize(built.vectors, "index"))
         n_probe = probes_for_recall(index, search, recall, rare)

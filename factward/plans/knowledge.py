@@ -33,7 +33,7 @@ def store_knowledge(
     sizes = Observation()
     counts = [F.count_if(F.col("kb") == name).alias(name) for name in curated]
     facts = all_facts(curated, tables).observe(sizes, *counts)
-    store = KnowledgeStore.write(embed_text(facts, "fact", encoder), path, encoder.name)
+    store = KnowledgeStore.write(embed_text(facts, "fact", encoder, packed=True), path, encoder.name)
     for name, size in sizes.get.items():
         log.info("knowledge base %s holds %d facts", name, size)
     return store
@@ -48,7 +48,7 @@ def rebuild_knowledge_base(
     store: KnowledgeStore, curated: DataFrame, table: RecordTable, encoder: Encoder = DEFAULT_ENCODER
 ) -> None:
     """Replace one table's knowledge base. The files of the others stay untouched."""
-    facts = embed_text(record_facts(curated, table), "fact", encoder)
+    facts = embed_text(record_facts(curated, table), "fact", encoder, packed=True)
     store.require_encoder(encoder.name).table(table.name).overwrite(facts)
 
 
@@ -64,5 +64,5 @@ def refresh_knowledge_base(
     sentence = ["fact_id", "fact"]
     facts = materialize(record_facts(changes, table).select(sentence), "facts")
     unchanged = materialize(with_partner(base.read(), facts, sentence).dropDuplicates(sentence), "unchanged")
-    new = embed_text(without_partner(facts, unchanged, sentence), "fact", encoder)
+    new = embed_text(without_partner(facts, unchanged, sentence), "fact", encoder, packed=True)
     base.upsert(stack([unchanged, new]))

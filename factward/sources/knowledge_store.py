@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factward.hospital import TEXT, VECTOR, schema_of
+from factward.hospital import PACKED_VECTOR, TEXT, schema_of
 from factward.operators.frames import empty_frame, stack
 from factward.sources.filesystem import Location
 from factward.sources.revisions import REVISION, RevisedTable
 
-FACT_COLUMNS = schema_of(fact_id=TEXT, fact=TEXT, embedding=VECTOR)
+FACT_COLUMNS = schema_of(fact_id=TEXT, fact=TEXT, embedding=PACKED_VECTOR)
 MANIFEST = "_manifest.json"
 _FOLDER_OF_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 

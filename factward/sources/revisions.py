@@ -57,6 +57,9 @@ class RevisedTable:
         """Add ``rows`` in place of all stored rows with their keys."""
         self._commit(rows, _UPSERT, label)
 
+    def exists(self) -> bool:
+        return bool(self._revisions())
+
     def has_label(self, label: str) -> bool:
         """Whether a change with this label is already part of the table."""
         return any(revision.label == label for revision in self._revisions())

@@ -67,7 +67,7 @@ def start_knowledge_feed(
     """Add a fact and its vector to the table's knowledge base for each row that the stream has not had before."""
     spark = arrivals.sparkSession
     base = KnowledgeStore.open_or_create(spark, store_path, encoder.name).table(table.name)
-    facts = embed_text(record_facts(unseen_rows(arrivals, table), table), "fact", encoder)
+    facts = embed_text(record_facts(unseen_rows(arrivals, table), table), "fact", encoder, packed=True)
     return schedule.start(spark, facts.writeStream.foreachBatch(once_per_batch(base, base.append)))
 
 

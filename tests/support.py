@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -64,6 +69,36 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def word_vector(text: str, dims: int = 384) -> np.ndarray:
+    """The word-hashing vector, computed the slow and obvious way."""
+    vector = np.zeros(dims)
+    for word in re.findall("[a-z0-9]+", text.lower()):
+        code = int(hashlib.md5(word.encode()).hexdigest()[:8], 16)
+        vector[code % dims] += 1 if code < 2**31 else -1
+    return vector / (np.linalg.norm(vector) or 1)
+
+
+def files_below(folder: str | Path) -> dict[str, int]:
+    """Every file below the folder, with the time of its last change."""
+    return {str(file): file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan as adaptive execution left it after a run."""
     df.collect()
