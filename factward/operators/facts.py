@@ -20,9 +20,14 @@ STYLES: dict[str, Callable[[Column], Column]] = {"money": money_text, "clock": c
 
 
 def render_facts(
-    df: DataFrame, kb: str, template: str, id_column: str | None = None, null_text: str = "None"
+    df: DataFrame,
+    kb: str,
+    template: str,
+    id_column: str | None = None,
+    null_text: str = "None",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """``kb, fact_id, fact`` for each row of any table.
+    """``kb, fact_id, fact`` for each row of any table, followed by the columns to ``keep``.
 
     ``template`` names columns in braces, optionally with one of :data:`STYLES`. A value that is null, or that
     its style cannot print, appears as ``null_text``. The id is the first column unless another is named.
@@ -35,7 +40,8 @@ def render_facts(
         return STYLES[style](F.col(quoted(name))) if style else F.expr(f"string({quoted(name)})")
 
     fact = fill_template(template, lambda name, style: F.ifnull(printed(name, style), missing))
-    return df.select(F.lit(kb), printed(id_column or df.columns[0], ""), fact).toDF("kb", "fact_id", "fact")
+    fact_id = printed(id_column or df.columns[0], "")
+    return df.select(F.lit(kb), fact_id, fact, *keep).toDF("kb", "fact_id", "fact", *keep)
 
 
 def record_facts(curated: DataFrame, table: RecordTable) -> DataFrame:
@@ -43,6 +49,12 @@ def record_facts(curated: DataFrame, table: RecordTable) -> DataFrame:
     return render_facts(fill_null_strings(curated), table.name, table.sentence, table.id_column)
 
 
+def traceable_facts(curated: DataFrame, table: RecordTable) -> DataFrame:
+    """:func:`record_facts` with ``record_id``, which unlike ``fact_id`` tells a missing id from an empty one."""
+    rows = curated.withColumn("record_id", F.col(table.id_column).cast("string")).fillna("", curated.columns)
+    return render_facts(rows, table.name, table.sentence, table.id_column, keep=["record_id"])
+
+
 def all_facts(curated: Tables, tables: Mapping[str, RecordTable] = RECORD_TABLES) -> DataFrame:
     """The facts of several record tables, each in the knowledge base named after it."""
     return stack(record_facts(rows, tables[name]) for name, rows in curated.items())

@@ -19,12 +19,13 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], h
 
     Spark leaves a skewed join alone if a neighbouring aggregation or join shares its partitioning, as with
     ``rows.join(other.groupBy(key).count(), key)``; the hot key then runs in one task. Here the keys pass
-    through an expression on the way in and out, so the join has shuffles of its own.
+    in and out through an expression that leaves them unchanged but hides their partitioning from the
+    optimizer, so the join has shuffles of its own.
 
     Inner joins are split on both sides; left, semi and anti joins on the left only.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    detached = {key: F.expr(f"if({quoted(key)} IS NULL, NULL, {quoted(key)})") for key in keys}
+    detached = {key: F.expr(f"greatest({quoted(key)}, NULL)") for key in keys}
     return left.withColumns(detached).join(right.withColumns(detached), keys, how).withColumns(detached)
 
 

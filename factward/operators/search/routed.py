@@ -70,6 +70,7 @@ def approx_routed_search(
     questions: DataFrame,
     facts: DataFrame,
     k: int = 1,
+    exact_wordings: int = 8_192,
     recall: float = 0.95,
     encoder: Encoder = DEFAULT_ENCODER,
     rules: Rules = ROUTING_RULES,
@@ -77,14 +78,13 @@ def approx_routed_search(
 ) -> DataFrame:
     """:func:`routed_knn_join` for a log with too many wordings to compare each with every fact.
 
-    The most asked wordings, as many as may be broadcast, get their exact facts from one scan. The long tail,
-    if there is one, goes through a clustered index that is probed deep enough to reach ``recall``.
+    The ``exact_wordings`` most asked wordings get their exact facts from one scan. The long tail, if there is
+    one, goes through a clustered index that is probed deep enough to reach ``recall``.
     """
     routed = _routed(questions, rules)
     wordings = materialize(routed.groupBy(WORDING, "kb", "question").count(), "wordings")
-    n_exact = limits.broadcast_rows(encoder.dims)
-    common = wordings.orderBy(F.desc("count"), WORDING).limit(n_exact)
-    has_tail = wordings.count() > n_exact
+    common = wordings.orderBy(F.desc("count"), WORDING).limit(exact_wordings)
+    has_tail = wordings.count() > exact_wordings
     if has_tail and "embedding" not in facts.columns:
         facts = materialize(embed_text(with_partner(facts, wordings, "kb"), "fact", encoder, packed=True), "facts")
 

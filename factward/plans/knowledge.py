@@ -12,7 +12,7 @@ from factward.hospital import RECORD_TABLES, RecordTable
 from factward.models.encoders import DEFAULT_ENCODER, Encoder
 from factward.operators.cases import Tables
 from factward.operators.embedding import embed_text
-from factward.operators.facts import all_facts, record_facts
+from factward.operators.facts import traceable_facts
 from factward.operators.frames import stack
 from factward.operators.joins import with_partner, without_partner
 from factward.plans.curation import read_curated
@@ -32,7 +32,7 @@ def store_knowledge(
     """Replace the store with one knowledge base per table, and log how many facts each got."""
     sizes = Observation()
     counts = [F.count_if(F.col("kb") == name).alias(name) for name in curated]
-    facts = all_facts(curated, tables).observe(sizes, *counts)
+    facts = stack(traceable_facts(rows, tables[name]) for name, rows in curated.items()).observe(sizes, *counts)
     store = KnowledgeStore.write(embed_text(facts, "fact", encoder, packed=True), path, encoder.name)
     for name, size in sizes.get.items():
         log.info("knowledge base %s holds %d facts", name, size)
@@ -48,7 +48,7 @@ def rebuild_knowledge_base(
     store: KnowledgeStore, curated: DataFrame, table: RecordTable, encoder: Encoder = DEFAULT_ENCODER
 ) -> None:
     """Replace one table's knowledge base. The files of the others stay untouched."""
-    facts = embed_text(record_facts(curated, table), "fact", encoder, packed=True)
+    facts = embed_text(traceable_facts(curated, table), "fact", encoder, packed=True)
     store.require_encoder(encoder.name).table(table.name).overwrite(facts)
 
 
@@ -61,8 +61,8 @@ def refresh_knowledge_base(
     effect all at once, so one that stops midway can simply be run again.
     """
     base = store.require_encoder(encoder.name).table(table.name)
-    sentence = ["fact_id", "fact"]
-    facts = materialize(record_facts(changes, table).select(sentence), "facts")
+    sentence = ["record_id", "fact"]
+    facts = materialize(traceable_facts(changes, table).drop("kb"), "facts")
     unchanged = materialize(with_partner(base.read(), facts, sentence).dropDuplicates(sentence), "unchanged")
     new = embed_text(without_partner(facts, unchanged, sentence), "fact", encoder, packed=True)
     base.upsert(stack([unchanged, new]))

@@ -15,7 +15,7 @@ from factward.operators.frames import empty_frame, stack
 from factward.sources.filesystem import Location
 from factward.sources.revisions import REVISION, RevisedTable
 
-FACT_COLUMNS = schema_of(fact_id=TEXT, fact=TEXT, embedding=PACKED_VECTOR)
+FACT_COLUMNS = schema_of(fact_id=TEXT, fact=TEXT, record_id=TEXT, embedding=PACKED_VECTOR)
 MANIFEST = "_manifest.json"
 _FOLDER_OF_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
@@ -60,7 +60,7 @@ class KnowledgeStore:
         return sorted(self._folders())
 
     def table(self, name: str) -> RevisedTable:
-        """One knowledge base, to replace, extend or update by fact id without touching the others."""
+        """One knowledge base, to replace, extend or update by ``record_id`` without touching the others."""
         folder = self._folders().get(name) or f"kb={quote(name, safe='') or _FOLDER_OF_EMPTY_NAME}"
         return self._table_in(folder)
 
@@ -70,10 +70,10 @@ class KnowledgeStore:
         wanted = sorted(folders.keys() if names is None else folders.keys() & set(names))
         parts = {name: self._table_in(folders[name]).read() for name in wanted}
         parts = parts or {"": empty_frame(self.spark, self.columns)}
-        return stack(rows.select(F.lit(name).alias("kb"), "*") for name, rows in parts.items())
+        return stack(rows.select(F.lit(name).alias("kb"), "*") for name, rows in parts.items()).drop("record_id")
 
     def _table_in(self, folder: str) -> RevisedTable:
-        return RevisedTable(self.spark, f"{self.path}/{folder}", self.columns, key=["fact_id"])
+        return RevisedTable(self.spark, f"{self.path}/{folder}", self.columns, key=["record_id"])
 
     def _folders(self) -> dict[str, str]:
         values = [folder.removeprefix("kb=") for folder in Location(self.spark, self.path).glob("kb=*")]

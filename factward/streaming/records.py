@@ -13,7 +13,7 @@ from factward.operators.cases import BILL_LINK, summary_by_doctor
 from factward.operators.cleaning import standardize
 from factward.operators.deliveries import DELIVERY_ORDER, latest_changes, parse_lines, rejected_lines
 from factward.operators.embedding import embed_text
-from factward.operators.facts import record_facts
+from factward.operators.facts import traceable_facts
 from factward.sources.knowledge_store import KnowledgeStore
 from factward.sources.parquet import write_parquet
 from factward.sources.revisions import RevisedTable
@@ -67,7 +67,7 @@ def start_knowledge_feed(
     """Add a fact and its vector to the table's knowledge base for each row that the stream has not had before."""
     spark = arrivals.sparkSession
     base = KnowledgeStore.open_or_create(spark, store_path, encoder.name).table(table.name)
-    facts = embed_text(record_facts(unseen_rows(arrivals, table), table), "fact", encoder, packed=True)
+    facts = embed_text(traceable_facts(unseen_rows(arrivals, table), table), "fact", encoder, packed=True)
     return schedule.start(spark, facts.writeStream.foreachBatch(once_per_batch(base, base.append)))
 
 
