@@ -76,7 +76,8 @@ def fit_domain_classifier(
 
 def score_vectors(df: DataFrame, model: LogisticModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``p_domain`` and ``is_domain`` (strictly above the threshold) from ``embedding``; null for null."""
-    scored = from_vectors(df, "p_domain", "double", len(model.weights), lambda rows: pa.array(model.probabilities(rows)))
+    dims = len(model.weights)
+    scored = from_vectors(df, "p_domain", "double", dims, lambda matrix: pa.array(model.probabilities(matrix)))
     return scored.withColumn("is_domain", F.col("p_domain") > threshold)
 
 

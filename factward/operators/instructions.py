@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factward.functions.text import fill_template
@@ -48,14 +48,13 @@ def render_chat(turns: DataFrame, end_token: str = END_TOKEN) -> DataFrame:
     and text. Repeats of a turn travel as one row with a count, and are only spelled out in the result.
     """
     spoken = F.col("role").isin(*CHAT_ROLES)
-    values = {"role": F.col("role"), "text": F.coalesce("text", F.lit("")), "end": F.lit(end_token)}
-    said = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", values["text"].alias("text"))
+    said = F.expr("struct(turn IS NULL AS unnumbered, turn, role, coalesce(text, '') AS text)")
     counted = turns.groupBy("conv_id", F.when(spoken, said).alias("said")).agg(F.count_if(spoken).alias("n"))
-    in_order = F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct("said", "n"))))
+    in_order = F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct("said.*", "n"))))
 
-    def written(turn):
-        fields = {"role": turn["said"]["role"], "text": turn["said"]["text"], "end": values["end"]}
-        return F.repeat(fill_template(CHAT_TURN, lambda name, _: fields[name]), turn["n"].cast("int"))
+    def written(turn: Column) -> Column:
+        piece = fill_template(CHAT_TURN, lambda name, _: F.lit(end_token) if name == "end" else turn[name])
+        return F.repeat(piece, turn["n"].cast("int"))
 
     chats = counted.groupBy("conv_id").agg(
         F.sum("n").alias("n_turns"), F.array_join(F.transform(in_order, written), "").alias("chat")

@@ -29,6 +29,11 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], h
     return left.withColumns(detached).join(right.withColumns(detached), keys, how).withColumns(detached)
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that occur in several rows, with their ``count``. Only the key column is read and shuffled."""
+    return rows.groupBy(quoted(key)).count().where("count > 1")
+
+
 def with_partner(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return skew_safe_join(rows, other.select(on).distinct(), on, "left_semi")

@@ -2,7 +2,7 @@
 
 Requests are taken as they were typed; ids and names are compared without regard to case and outer spaces.
 Every request gets at least one row, with all its own columns. The record tables hold standardized rows, and
-repeats among them do no harm unless the rows themselves are listed.
+repeats among them do no harm: they are removed only from the rows that were asked for.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from factward.functions.text import normalized
 from factward.functions.times import clock_time
 from factward.operators.frames import stack
 from factward.operators.joins import skew_safe_join, with_partner, without_partner
-from factward.operators.reports import treatment_counts_of
+from factward.operators.reports import treatment_counts
+from factward.workspace import materialize
 
 _NAME = ["patient_first_name", "patient_last_name"]
 
@@ -60,10 +61,14 @@ def _bearers(patients: DataFrame) -> DataFrame:
 def _for_named_patients(
     requests: DataFrame, bearers: DataFrame, answer: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """``answer`` applied to the pairs of a request and a patient of its name, and the requests without one."""
+    """``answer`` applied to the pairs of a request and a patient of its name, and the requests without one.
+
+    The pairs are stored, so that Spark knows their size and need not shuffle a large table to meet a few.
+    """
     asked = requests.withColumns(dict(zip(_NAME, map(normalized, ("first_name", "last_name")))))
-    answered = answer(skew_safe_join(asked, bearers, _NAME))
-    everyone = stack([answered, without_partner(asked, bearers, _NAME)]).drop(*_NAME)
+    pairs = materialize(_with_all_matches(asked, bearers, _NAME), "requests")
+    answered = answer(pairs.where("patient_id IS NOT NULL"))
+    everyone = stack([answered, pairs.where("patient_id IS NULL")]).drop(*_NAME)
     return everyone.select(*dict.fromkeys([*requests.columns, *everyone.columns]))
 
 
@@ -76,10 +81,12 @@ def patient_ids_by_name(requests: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def records_by_name(requests: DataFrame, patients: DataFrame, records: DataFrame) -> DataFrame:
-    """All ``records`` (any table with a ``patient_id``) of the patients who bear the requested name."""
-    return _for_named_patients(
-        requests, _bearers(patients), lambda pairs: _with_all_matches(pairs, records, "patient_id")
-    )
+    """The distinct ``records`` (any table with a ``patient_id``) of the patients who bear the requested name."""
+
+    def listed(pairs: DataFrame) -> DataFrame:
+        return _with_all_matches(pairs, with_partner(records, pairs, "patient_id").distinct(), "patient_id")
+
+    return _for_named_patients(requests, _bearers(patients), listed)
 
 
 def treatment_count_by_name(
@@ -88,7 +95,8 @@ def treatment_count_by_name(
     """``n_treatments`` of each patient who bears the requested name, counted once however often asked for."""
 
     def count(pairs: DataFrame) -> DataFrame:
-        counts = treatment_counts_of(pairs, appointments, treatments)
+        visits = with_partner(appointments.select("patient_id", "appointment_id"), pairs, "patient_id")
+        counts = treatment_counts(visits, treatments)
         return skew_safe_join(pairs, counts, "patient_id", "left").fillna(0, ["n_treatments"])
 
     return _for_named_patients(requests, _bearers(patients), count)

@@ -11,7 +11,7 @@ from factward.functions.text import normalized, quoted
 from factward.hospital import LINKS, Link
 from factward.operators.cases import Tables
 from factward.operators.frames import names_frame, stack
-from factward.operators.joins import flag_partner, skew_safe_join
+from factward.operators.joins import flag_partner, repeated_keys, skew_safe_join, without_partner
 
 # What a bill lacks, in the order in which its chain of records is followed.
 DROP_REASONS = ("no_treatment", "no_appointment", "other_patient", "no_patient", "no_doctor")
@@ -57,31 +57,33 @@ def _conflicts(table: DataFrame) -> DataFrame:
     # Inside a struct a null takes part in the comparison, so it differs from every value.
     differs = "min(struct({0})) != max(struct({0}))"
     differing = [F.when(F.expr(differs.format(quoted(name))), name) for name in others]
-    versions = table.groupBy(F.col(quoted(key)).alias("record_id")).agg(
+    suspects = skew_safe_join(table, repeated_keys(table, key), key, "left_semi").distinct()
+    versions = suspects.groupBy(F.col(quoted(key)).alias("record_id")).agg(
         F.count("*").alias("n_versions"), F.concat_ws(",", *differing).alias("differing_columns")
     )
-    return versions.where("record_id IS NOT NULL AND n_versions > 1")
+    return versions.where("n_versions > 1")
 
 
 def key_conflicts(tables: Tables) -> DataFrame:
-    """The ids (first columns) with several rows in tables free of repeats, and the columns that disagree."""
+    """The ids (first columns) with several different rows, and the columns in which those disagree.
+
+    Whole rows are compared only for the ids that occur more than once. Repeated rows do no harm.
+    """
     return stack(
         _conflicts(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
     )
 
 
 def broken_references(tables: Tables, links: Sequence[Link] = LINKS) -> DataFrame:
-    """Values of linking columns that are null or name no record, with the number of rows that hold each."""
+    """Values of linking columns that are null or name no record, with the distinct rows that hold each.
+
+    Repeats are removed from the broken rows only, so the tables may still have theirs.
+    """
 
     def broken(link: Link) -> DataFrame:
-        used = tables[link.table].groupBy(link.column).agg(F.count("*").alias("n_rows"))
-        known = tables[link.target].select(link.column).distinct()
-        return used.join(known, link.column, "left_anti").select(
-            F.lit(link.table).alias("table_name"),
-            F.lit(link.column).alias("column_name"),
-            F.col(link.column).alias("missing_id"),
-            "n_rows",
-        )
+        orphans = without_partner(tables[link.table], tables[link.target], link.column).distinct()
+        counted = orphans.groupBy(link.column).count().select(F.lit(link.table), F.lit(link.column), "*")
+        return counted.toDF("table_name", "column_name", "missing_id", "n_rows")
 
     return stack(map(broken, links))
 

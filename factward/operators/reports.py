@@ -11,7 +11,7 @@ from factward.functions.numbers import finite
 from factward.functions.times import year_month
 from factward.operators.cases import Tables
 from factward.operators.frames import stack
-from factward.operators.joins import skew_safe_join, with_partner
+from factward.operators.joins import repeated_keys, skew_safe_join
 from factward.operators.ranking import with_rank, with_share
 
 SENIOR_YEARS = 20
@@ -26,11 +26,13 @@ def _visits_per_gender(appointments: DataFrame, patients: DataFrame, attended: S
         F.count("*").alias("booked"), F.count_if(F.col("status").isin(*attended)).alias("attended")
     )
     registrations = patients.groupBy("patient_id", "gender").agg(F.count("*").alias("versions"))
-    return bookings.join(registrations, "patient_id").groupBy("gender").agg(
-        F.expr("sum(booked * versions)").alias("visits"),
-        F.expr("sum(attended * versions)").alias("attended_visits"),
-        F.count("*").alias("n_patients"),
-    )
+    # An inner join would push a filter into the appointments' scan, which other reports could then not share.
+    genders = bookings.join(registrations, "patient_id", "left").groupBy("gender")
+    return genders.agg(
+        F.expr("sum(booked * versions) AS visits"),
+        F.expr("sum(attended * versions) AS attended_visits"),
+        F.count("versions").alias("n_patients"),
+    ).where("n_patients > 0")
 
 
 def _doctors_per_branch(doctors: DataFrame, min_years: int) -> DataFrame:
@@ -111,13 +113,12 @@ def hospital_report(tables: Tables) -> DataFrame:
 def treatment_counts(appointments: DataFrame, treatments: DataFrame) -> DataFrame:
     """``n_treatments``, the number of distinct treatment ids, per patient who has any. Repeats do no harm.
 
-    A treatment id that occurs under one appointment cannot be counted twice, so those enter the join as one
-    number per appointment. Only the ids shared between appointments are carried through it.
+    A treatment id that occurs in one row cannot be counted twice, so those enter the join as one number per
+    appointment. Only the few ids with several rows are carried through it.
     """
-    links = treatments.select("treatment_id", "appointment_id").dropna().distinct()
-    spread = links.groupBy("treatment_id").count().where("count > 1")
-    marked = skew_safe_join(links, spread, "treatment_id", "left")
-    shared_id = F.when(F.col("count").isNotNull(), F.col("treatment_id")).alias("shared_id")
+    links = treatments.select("treatment_id", "appointment_id").dropna()
+    marked = skew_safe_join(links, repeated_keys(links, "treatment_id"), "treatment_id", "left")
+    shared_id = F.expr("if(count > 1, treatment_id, NULL) AS shared_id")
     per_visit = marked.groupBy("appointment_id", shared_id).agg(F.count("*").alias("n"))
     visits = appointments.select("patient_id", "appointment_id").distinct()
     reached = skew_safe_join(visits, per_visit, "appointment_id").groupBy("patient_id", "shared_id")
@@ -131,12 +132,6 @@ def treatments_per_patient(patients: DataFrame, appointments: DataFrame, treatme
     return registered.join(treatment_counts(appointments, treatments), "patient_id", "left").fillna(0)
 
 
-def treatment_counts_of(wanted: DataFrame, appointments: DataFrame, treatments: DataFrame) -> DataFrame:
-    """:func:`treatment_counts` for the patient ids in ``wanted`` only."""
-    visits = with_partner(appointments.select("patient_id", "appointment_id"), wanted, "patient_id")
-    return treatment_counts(visits, treatments)
-
-
 def approx_patients_by_branch(appointments: DataFrame, doctors: DataFrame, precision: int = 14) -> DataFrame:
     """Visits and estimated distinct patients per branch, for each month and for the period ``all``.
 

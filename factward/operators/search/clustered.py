@@ -111,7 +111,7 @@ def similar_vectors(
     members = placed.select("neighbour_id", *_CELL, "embedding")
     hits = blocked_knn_join(_probes(placed.where("_place = 1")), members, replace(search, within=_CELL), limits)
 
-    nearest = hits.groupBy("_copy_of").agg(F.sort_array(F.collect_list(F.struct("dist2", "neighbour_id"))).alias("hits"))
+    nearest = hits.groupBy("_copy_of").agg(F.expr("sort_array(collect_list(struct(dist2, neighbour_id))) AS hits"))
     others = F.slice(F.filter("hits", lambda hit: hit["neighbour_id"] != F.col("vector_id")), 1, k)
     listed = skew_safe_join(rows.drop("embedding"), nearest, "_copy_of").select("vector_id", "kb", F.posexplode(others))
     return listed.selectExpr("vector_id", "pos + 1 AS rank", "kb", "col.neighbour_id", "col.dist2")

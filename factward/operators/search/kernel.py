@@ -48,6 +48,9 @@ class Search:
         if self.k < 1:
             raise ValueError("k must be at least 1")
 
+    def vectors_of(self, corpus: pa.Table) -> np.ndarray:
+        return self.corpus_vectors(corpus) if self.corpus_vectors else to_matrix(corpus["embedding"], self.dims)
+
 
 def _run_starts(*keys: np.ndarray) -> np.ndarray:
     """For each entry of sorted keys, the position at which its run of equal keys begins."""
@@ -65,6 +68,15 @@ def _can_rank(query: np.ndarray, dist2: np.ndarray, k: int, tolerance: float) ->
     return (position - _run_starts(query, dist2) < k) & (dist2 <= kth + tolerance)
 
 
+def _among_first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Which rows have fewer than ``k`` equal rows before them. Later copies would tie and lose every time."""
+    whole_rows = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+    order = np.argsort(whole_rows, kind="stable")
+    early = np.empty(len(order), bool)
+    early[order] = np.arange(len(order)) - _run_starts(whole_rows[order]) < k
+    return early
+
+
 def close_pairs(
     queries: np.ndarray, corpus: np.ndarray, k: int, tolerance: float = 0.0, reach: np.ndarray | None = None
 ) -> tuple[np.ndarray, ...]:
@@ -163,16 +175,16 @@ class Shortlist:
             if (asking := self._groups.get(group)) is None:
                 continue
             queries, query_vectors = self._query_of_row[asking], self._vectors[asking].astype(np.float64)
+            reach = self._reach[queries]
             for piece, vectors in self._usable_pieces(block, rows):
-                query, row, dist2 = close_pairs(query_vectors, vectors, search.k, search.tolerance, self._reach[queries])
+                query, row, dist2 = close_pairs(query_vectors, vectors, search.k, search.tolerance, reach)
                 yield queries[query], piece[row], dist2
 
     def _usable_pieces(self, block: pa.Table, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         search = self._search
         for part in slices(len(rows), _ROWS_PER_PIECE):
-            piece = block.take(rows[part])
-            vectors = search.corpus_vectors(piece) if search.corpus_vectors else to_matrix(piece["embedding"], search.dims)
-            usable = np.isfinite(vectors).all(axis=1)
+            vectors = search.vectors_of(block.take(rows[part]))
+            usable = np.isfinite(vectors).all(axis=1) & _among_first_copies(vectors, search.k)
             if usable.all():
                 yield rows[part], vectors
             elif usable.any():

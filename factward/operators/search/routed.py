@@ -91,7 +91,8 @@ def approx_routed_search(
     search = fact_search(facts, encoder, k)
     hits = knn_join(embed_text(common, "question", encoder, packed=True), facts, search, limits)
     if has_tail:
-        rare = materialize(embed_text(without_partner(wordings, common, WORDING), "question", encoder, packed=True), "tail")
+        tail = without_partner(wordings, common, WORDING)
+        rare = materialize(embed_text(tail, "question", encoder, packed=True), "tail")
         built = build_index(facts, encoder.dims, limits=limits)
         index = replace(built, vectors=materialize(built.vectors, "index"))
         n_probe = probes_for_recall(index, search, recall, rare)

@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from factward.hospital import RECORD_TABLES, RecordTable
 from factward.models.encoders import DEFAULT_ENCODER, Encoder
@@ -23,33 +22,36 @@ from factward.workspace import materialize
 log = logging.getLogger(__name__)
 
 
+def encoded_facts(curated: DataFrame, table: RecordTable, encoder: Encoder) -> DataFrame:
+    """The rows that a knowledge base stores for a table's records."""
+    return embed_text(traceable_facts(curated, table), "fact", encoder, packed=True)
+
+
 def store_knowledge(
     curated: Tables,
     path: str,
     encoder: Encoder = DEFAULT_ENCODER,
     tables: Mapping[str, RecordTable] = RECORD_TABLES,
 ) -> KnowledgeStore:
-    """Replace the store with one knowledge base per table, and log how many facts each got."""
-    sizes = Observation()
-    counts = [F.count_if(F.col("kb") == name).alias(name) for name in curated]
-    facts = stack(traceable_facts(rows, tables[name]) for name, rows in curated.items()).observe(sizes, *counts)
-    store = KnowledgeStore.write(embed_text(facts, "fact", encoder, packed=True), path, encoder.name)
-    for name, size in sizes.get.items():
-        log.info("knowledge base %s holds %d facts", name, size)
-    return store
+    """Replace the store with one knowledge base per table. Nothing is shuffled."""
+    bases = {name: encoded_facts(rows, tables[name], encoder) for name, rows in curated.items()}
+    return KnowledgeStore.write_facts(next(iter(curated.values())).sparkSession, bases, path, encoder.name)
 
 
 def build_knowledge_base(spark: SparkSession, out: str, encoder: Encoder = DEFAULT_ENCODER) -> KnowledgeStore:
-    """Turn the curated tables in ``out`` into the knowledge bases at ``out/kb``."""
-    return store_knowledge(read_curated(spark, out), Layout(out).knowledge, encoder)
+    """Turn the curated tables in ``out`` into the knowledge bases at ``out/kb``, and log their sizes."""
+    store = store_knowledge(read_curated(spark, out), Layout(out).knowledge, encoder)
+    sizes = dict(store.read().groupBy("kb").count().collect())
+    for name in RECORD_TABLES:
+        log.info("knowledge base %s holds %d facts", name, sizes.get(name, 0))
+    return store
 
 
 def rebuild_knowledge_base(
     store: KnowledgeStore, curated: DataFrame, table: RecordTable, encoder: Encoder = DEFAULT_ENCODER
 ) -> None:
     """Replace one table's knowledge base. The files of the others stay untouched."""
-    facts = embed_text(traceable_facts(curated, table), "fact", encoder, packed=True)
-    store.require_encoder(encoder.name).table(table.name).overwrite(facts)
+    store.require_encoder(encoder.name).table(table.name).overwrite(encoded_facts(curated, table, encoder))
 
 
 def refresh_knowledge_base(

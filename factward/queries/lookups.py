@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factward.operators import lookups
 from factward.operators.cases import join_treatments
 from factward.operators.frames import stack
-from factward.queries.inputs import WITH_CURATED, clock_time_sql, curated, raw, standardized
+from factward.queries.inputs import WITH_CURATED, clock_time_sql, raw, standardized
 
 _NAMES = ("first_name", "last_name")
 
@@ -95,7 +95,7 @@ def _records_for(spark: SparkSession, folder: str, kind: str, records: DataFrame
 
 def appointments_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """All appointments of the patients who bear each requested name."""
-    return _records_for(spark, folder, "patient_appointments", curated(spark, folder, "appointments"))
+    return _records_for(spark, folder, "patient_appointments", standardized(spark, folder, "appointments"))
 
 
 APPOINTMENTS_BY_NAME_SQL = f"""{_WITH_REQUESTS}
@@ -105,7 +105,7 @@ WHERE kind = 'patient_appointments'"""
 
 def bills_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """All bills of the patients who bear each requested name."""
-    return _records_for(spark, folder, "patient_bills", curated(spark, folder, "billing"))
+    return _records_for(spark, folder, "patient_bills", standardized(spark, folder, "billing"))
 
 
 BILLS_BY_NAME_SQL = f"""{_WITH_REQUESTS}
@@ -116,7 +116,7 @@ WHERE kind = 'patient_bills'"""
 def records_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """The treatments behind each requested treatment count, listed one by one."""
     visits = standardized(spark, folder, "appointments").select("patient_id", "appointment_id").distinct()
-    treatments = join_treatments(visits, curated(spark, folder, "treatments"))
+    treatments = join_treatments(visits, standardized(spark, folder, "treatments"))
     return _records_for(spark, folder, "treatment_count", treatments)
 
 

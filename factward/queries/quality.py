@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField
 
 from factward.hospital import LINKS, RECORD_TABLES, TEXT, RecordTable
 from factward.operators import quality
-from factward.queries.inputs import WITH_CURATED, all_curated, all_standardized, raw
+from factward.queries.inputs import WITH_CURATED, all_standardized, raw
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that keep several different rows after curation, and so multiply joins and facts."""
-    tables = all_curated(spark, folder)
+    tables = all_standardized(spark, folder)
     return quality.key_conflicts({name: rows.toDF(*RECORD_TABLES[name].schema.names) for name, rows in tables.items()})
 
 
@@ -51,7 +51,7 @@ KEY_CONFLICTS_SQL = WITH_CURATED + " UNION ALL ".join(map(_conflicts_sql, RECORD
 
 def broken_references(spark: SparkSession, folder: str) -> DataFrame:
     """Links to patients, doctors, appointments and treatments that do not exist."""
-    return quality.broken_references(all_curated(spark, folder))
+    return quality.broken_references(all_standardized(spark, folder))
 
 
 BROKEN_REFERENCES_SQL = WITH_CURATED + " UNION ALL ".join(

@@ -15,7 +15,8 @@ from factward.queries.knowledge import components_sql
 
 
 def route_sql(text: str) -> str:
-    rules = [f"WHEN regexp_matches(lower({text}), '{'|'.join(words)}') THEN '{kb}'" for kb, words in ROUTING_RULES.items()]
+    patterns = {kb: "|".join(words) for kb, words in ROUTING_RULES.items()}
+    rules = [f"WHEN regexp_matches(lower({text}), '{pattern}') THEN '{kb}'" for kb, pattern in patterns.items()]
     return f"CASE {' '.join(rules)} END"
 
 

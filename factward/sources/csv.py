@@ -27,17 +27,23 @@ def read_csv(
     an extra pass over the data; times of day stay text, since as timestamps they would take today's date.
     A value that does not fit its type becomes null, or fails the job if ``strict``.
 
-    ``multiline`` allows line breaks inside quoted fields of files whose records end in a line feed. A file
-    is then read by one task, so large tables should come as many files.
+    ``multiline`` allows line breaks inside quoted fields. A file is then read by one task, so large tables
+    should come as many files.
     """
     reader = spark.read.options(**READ_OPTIONS, mode="FAILFAST" if strict else "PERMISSIVE")
     if multiline:
-        reader = reader.options(multiLine=True, lineSep="\n")
+        reader = reader.options(multiLine=True, lineSep=_record_end(spark, path))
     if schema is None:
         return reader.csv(path, inferSchema=True, timestampFormat="yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS][XXX]")
     return reader.csv(path, schema=schema)
 
 
+def _record_end(spark: SparkSession, path: str) -> str:
+    """How the header ends. Left to guess, Spark would rewrite the other line breaks inside quoted fields."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files that keeps outer spaces, and empty strings apart from nulls."""
     writer = df.write.mode("overwrite").options(**QUOTING)

@@ -27,10 +27,6 @@ class Location:
     def _hadoop(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 
-    @property
-    def uri(self) -> str:
-        return self._files.makeQualified(self._path).toUri().toString()
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

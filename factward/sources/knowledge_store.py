@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from factward.hospital import PACKED_VECTOR, TEXT, schema_of
 from factward.operators.frames import empty_frame, stack
+from factward.session import run_together
 from factward.sources.filesystem import Location
 from factward.sources.revisions import REVISION, RevisedTable
 
@@ -19,6 +21,14 @@ FACT_COLUMNS = schema_of(fact_id=TEXT, fact=TEXT, record_id=TEXT, embedding=PACK
 MANIFEST = "_manifest.json"
 _FOLDER_OF_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# Ids, sentences and vectors hardly repeat, so a Parquet dictionary would be built only to be thrown away.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "zstd"}
+
+
+def _overwrite_by_kb(rows: DataFrame, path: str) -> None:
+    writer = rows.withColumn(REVISION, F.lit(0)).write.options(**_WRITE_OPTIONS, partitionOverwriteMode="static")
+    writer.mode("overwrite").parquet(path, partitionBy=["kb", REVISION])
+
 
 @dataclass(frozen=True)
 class KnowledgeStore:
@@ -32,10 +42,19 @@ class KnowledgeStore:
     @classmethod
     def write(cls, rows: DataFrame, path: str, encoder_name: str | None = None) -> KnowledgeStore:
         """Replace the store with one knowledge base per ``kb`` value of ``rows``, in one pass and no shuffle."""
-        writer = rows.withColumn(REVISION, F.lit(0)).write.option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(path, partitionBy=["kb", REVISION])
+        _overwrite_by_kb(rows, path)
         return cls(rows.sparkSession, path, rows.drop("kb").schema, encoder_name)._publish()
 
+    @classmethod
+    def write_facts(
+        cls, spark: SparkSession, bases: Mapping[str, DataFrame], path: str, encoder_name: str
+    ) -> KnowledgeStore:
+        """Replace the store with these named tables of facts. As they come apart, no vector has to be sorted."""
+        _overwrite_by_kb(empty_frame(spark, FACT_COLUMNS).withColumn("kb", F.lit("")), path)
+        store = cls(spark, path, FACT_COLUMNS, encoder_name)
+        run_together(spark, *[partial(store.table(name).overwrite, rows) for name, rows in bases.items()])
+        return store._publish()
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KnowledgeStore:
         """The store at ``path``. The manifest is written last, so a half-written store is not found."""
@@ -73,7 +92,8 @@ class KnowledgeStore:
         return stack(rows.select(F.lit(name).alias("kb"), "*") for name, rows in parts.items()).drop("record_id")
 
     def _table_in(self, folder: str) -> RevisedTable:
-        return RevisedTable(self.spark, f"{self.path}/{folder}", self.columns, key=["record_id"])
+        path = f"{self.path}/{folder}"
+        return RevisedTable(self.spark, path, self.columns, key=["record_id"], write_options=_WRITE_OPTIONS)
 
     def _folders(self) -> dict[str, str]:
         values = [folder.removeprefix("kb=") for folder in Location(self.spark, self.path).glob("kb=*")]

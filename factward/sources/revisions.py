@@ -7,8 +7,8 @@ one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +42,13 @@ class RevisedTable:
     schema: StructType
     key: Sequence[str]
     sequence: Sequence[str] = ()
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows`` as revision 0."""
         first = rows.select(*self.schema.names, F.lit(0).alias(REVISION))
         writer = first.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, partitionBy=REVISION)
+        writer.options(**self.write_options).parquet(self.path, partitionBy=REVISION)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``, whatever their keys."""
@@ -109,5 +110,5 @@ class RevisedTable:
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         folder = self._folder(max((revision.number for revision in self._revisions()), default=0) + 1)
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
+        rows.select(*self.schema.names).write.mode("overwrite").options(**self.write_options).parquet(folder)
         Location(self.spark, f"{folder}/{_MARKER}.{kind}.{label}").write_bytes(b"")

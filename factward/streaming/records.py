@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +16,7 @@ from factward.models.encoders import DEFAULT_ENCODER, Encoder
 from factward.operators.cases import BILL_LINK, summary_by_doctor
 from factward.operators.cleaning import standardize
 from factward.operators.deliveries import DELIVERY_ORDER, latest_changes, parse_lines, rejected_lines
-from factward.operators.embedding import embed_text
-from factward.operators.facts import traceable_facts
+from factward.plans.knowledge import encoded_facts
 from factward.sources.knowledge_store import KnowledgeStore
 from factward.sources.parquet import write_parquet
 from factward.sources.revisions import RevisedTable
@@ -23,13 +26,19 @@ from factward.streaming.runner import Schedule, once_per_batch
 def unseen_rows(arrivals: DataFrame, table: RecordTable) -> DataFrame:
     """The curated rows of a stream, each passed on the first time it comes and never again.
 
-    The state holds a 32-byte digest per row, however long its texts are.
+    The state holds a 32-byte digest per row, however long its texts are. A stream, unlike a table, would
+    send all copies of a row to one task, so each task drops the copies that it sees itself beforehand.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["_digest"].dictionary_encode().indices, return_index=True)[1])
+
     rows = standardize(arrivals, table)
     # Adding zero turns -0.0 into 0.0, which is equal to it but would print differently.
     rows = rows.withColumns({name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"})
-    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    rows = rows.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+    return rows.mapInArrow(first_copies, rows.schema).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def start_curation(arrivals: DataFrame, table: RecordTable, path: str, schedule: Schedule) -> StreamingQuery:
@@ -67,7 +76,7 @@ def start_knowledge_feed(
     """Add a fact and its vector to the table's knowledge base for each row that the stream has not had before."""
     spark = arrivals.sparkSession
     base = KnowledgeStore.open_or_create(spark, store_path, encoder.name).table(table.name)
-    facts = embed_text(traceable_facts(unseen_rows(arrivals, table), table), "fact", encoder, packed=True)
+    facts = encoded_facts(unseen_rows(arrivals, table), table, encoder)
     return schedule.start(spark, facts.writeStream.foreachBatch(once_per_batch(base, base.append)))
 
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from factward.session import session_settings
 from factward.sources.csv import READ_OPTIONS
 from factward.sources.revisions import RevisedTable
 
@@ -48,29 +48,22 @@ class Schedule:
     """Where a job keeps its progress, and how often it looks for input.
 
     ``every`` is an interval such as "30 seconds". Without it the job works through what has arrived and stops.
+    ``state_partitions``, by default the session's shuffle partitions, is fixed for good at the first start.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with _state_settings(spark):
-            return timed.option("checkpointLocation", self.checkpoint).start()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a query takes its copy of them."""
-    with _starting:
-        open_keys = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in open_keys:
-            spark.conf.set(key, STATE_SETTINGS[key])
-        try:
-            yield
-        finally:
-            for key in open_keys:
-                spark.conf.unset(key)
+        with _starting:
+            wanted = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+            if self.state_partitions:
+                wanted["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            # A query takes its own copy of the settings as it starts.
+            with session_settings(spark, wanted):
+                return timed.option("checkpointLocation", self.checkpoint).start()
 
 
 def once_per_batch(

@@ -6,7 +6,6 @@ when it ends.
 
 from __future__ import annotations
 
-import io
 import tempfile
 import threading
 import uuid
@@ -14,7 +13,7 @@ import zipfile
 from pathlib import Path
 from weakref import WeakKeyDictionary, WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from factward.sources.filesystem import Location
@@ -63,11 +62,11 @@ def ship_package(spark: SparkSession) -> None:
         package = Path(__file__).parent
         # A package that is no folder was imported from an archive, which the launcher has already sent.
         if package.is_dir():
-            content = io.BytesIO()
-            with zipfile.ZipFile(content, "w") as archive:
+            # Spark serves added files to the executors itself, from this folder that it keeps for them.
+            target = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-{uuid.uuid4().hex}.zip")
+            target.parent.mkdir(parents=True, exist_ok=True)
+            with zipfile.ZipFile(target, "w") as archive:
                 for module in sorted(package.rglob("*.py")):
                     archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-            target = Location(spark, scratch_path(spark, package.name) + ".zip")
-            target.write_bytes(content.getvalue())
-            context.addPyFile(target.uri)
+            context.addPyFile(str(target))
         _shipped.add(context)

@@ -21,9 +21,9 @@ POOL_SIZES = {"patient_id": 12, "doctor_id": 8, "appointment_id": 40, "treatment
 ROW_COUNTS = {"patients": 24, "doctors": 14, "appointments": 110, "treatments": 80, "billing": 150}
 NAMES = ["Ann", "Ann Lee", "Lee", "Zoë", "O'Neil", ""]
 TEXTS = [
-    *["Attended", "Back pain", "X-ray", "F", "M", "", "   ", "\tx", " x", "a,b", 'say "hi"', '"', '""', "a\\"],
+    *["Attended", "Back pain", "X-ray", "F", "M", "", "   ", "\tx", "\xa0x", "a,b", 'say "hi"', '"', '""', "a\\"],
     *['\\"', "two\nlines", "cr\rlf\r\n", "{cost} %s $1", "<s> x</s>", "#1", "null", "None", "\\N", "Осмотр 再診 🙂"],
-    *["\x00\"", "﻿x", "long " * 700],
+    *["\x00\"", "\ufeffx", "long " * 700],
 ]
 TIMES = ["9:10:00", "09:10:00", "10:00:00", "0:00:00", "23:59:59", "24:00:00", "9:10", "9:60:00", "9:10:00\n", "tbc"]
 DAYS = [
@@ -41,6 +41,9 @@ QUESTIONS = [
     *["Who has 20 years experience?", "years  experience", "A billion cats", "impatient", "visit the doctor", "exit"],
     *["Hello", "Tell a joke", "", "  ", "再说", "<s>hi</s>", "<unk>", "{context} {question}", "bill\nb2", "visit " * 900],
 ]
+VALUES_BY_NAME = {"first_name": NAMES, "last_name": NAMES[:3], "appointment_time": TIMES}
+VALUES_BY_TYPE = {DATE: DAYS, INT: [-1, 19, 20, 99]}
+ROLES = ["user", "assistant", "system", "User", "tool"]
 
 
 class _Maker(random.Random):
@@ -61,8 +64,8 @@ class _Maker(random.Random):
             return self.maybe(self.respelled(self.record_id(field.name)))
         if field.dataType == MONEY:
             return self.maybe(self.choice(RARE_AMOUNTS if self.random() < 0.04 else AMOUNTS))
-        pools = {"first_name": NAMES, "last_name": NAMES[:3], "appointment_time": TIMES, DATE: DAYS, INT: [-1, 19, 20, 99]}
-        return self.maybe(self.respelled(self.choice(pools.get(field.name) or pools.get(field.dataType) or TEXTS)))
+        pool = VALUES_BY_NAME.get(field.name) or VALUES_BY_TYPE.get(field.dataType) or TEXTS
+        return self.maybe(self.respelled(self.choice(pool)))
 
     def records(self, name: str) -> list[tuple]:
         rows = [tuple(map(self.value, SCHEMAS[name])) for _ in range(ROW_COUNTS[name])]
@@ -86,10 +89,8 @@ class _Maker(random.Random):
             file, arrived = f"{self.choice('aZé')}{number}.csv", self.instant(days=2, step=86_400)
             lines = [",".join(SCHEMAS[name].names), *[self.csv_line(name) for _ in range(self.choice([0, 2, 30, 30]))]]
             rows += [(file, at, name, arrived, line) for at, line in enumerate(lines, 1) if (at, number) != (1, 4)]
-        return rows + [
-            ("numbers.csv", at, "Billing", self.instant(), line)
-            for at, line in enumerate(['a,"b,c",,e,f', "007,2147483648,9223372036854775808,2024-02-29,9:00:00", "-1,1,1.5"], 1)
-        ]
+        numbers = ['a,"b,c",,e,f', "007,2147483648,9223372036854775808,2024-02-29,9:00:00", "-1,1,1.5"]
+        return rows + [("numbers.csv", at, "Billing", self.instant(), line) for at, line in enumerate(numbers, 1)]
 
     def instant(self, days: int = 3, step: int = 3600) -> datetime:
         return datetime(2025, 12, 30, tzinfo=timezone.utc) + timedelta(seconds=self.randrange(0, days * 86_400, step))
@@ -103,7 +104,11 @@ class _Maker(random.Random):
 
     def request(self, number: int) -> tuple:
         kind = self.choice([*ANSWERING_KB, "Patient_ID"])
-        return number, kind, *[self.maybe(self.respelled(part)) for part in self.subject(kind)], self.maybe(self.choice(DAYS))
+        subject = [self.maybe(self.respelled(part)) for part in self.subject(kind)]
+        return number, kind, *subject, self.maybe(self.choice(DAYS))
+
+    def turn(self) -> tuple:
+        return self.randrange(20), self.maybe(self.randrange(3)), self.maybe(self.choice(ROLES)), self.question()
 
     def labelled_question(self, number: int) -> tuple:
         kind = self.choice([*ANSWERING_KB, "other"])
@@ -122,7 +127,7 @@ class _Maker(random.Random):
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     make = _Maker(seed)
     kbs = ["billing"] * 30 + ["doctors"] * 9 + ["Doctors", "", "a/b=c%41", "007"]
-    roles = ["user", "assistant", "system", "User", "tool"]
+    asked_kbs = [*kbs[25:], "single", "none"]
     return {
         **{name: make.records(name) for name in RECORD_TABLES},
         "export_lines": make.export_lines(),
@@ -134,10 +139,10 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
             *[(n, make.choice(kbs), make.maybe(make.record_id("bill_id")), make.vector()) for n in range(500)],
             (500, "single", "x", [1e30] * 64),
         ],
-        "query_vectors": [(n, make.maybe(make.choice([*kbs[25:], "single", "none"])), make.vector()) for n in range(70)],
+        "query_vectors": [(n, make.maybe(make.choice(asked_kbs)), make.vector()) for n in range(70)],
         "documents": list(enumerate([*TEXTS, None, *["a " * length + "</s>" for length in range(508, 512)]])),
         "conversations": [
-            *[(make.randrange(20), make.maybe(make.randrange(3)), make.maybe(make.choice(roles)), make.question()) for _ in range(90)],
+            *[make.turn() for _ in range(90)],
             *[(20, 1, "user", "again")] * 3,
             (21, 0, "tool", "skipped"),
         ],

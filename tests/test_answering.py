@@ -52,7 +52,8 @@ def test_the_classifier_is_the_maximum_likelihood_fit_over_all_repeats(spark):
 
 @pytest.mark.parametrize("label", [0.0, 1.0])
 def test_examples_of_one_class_give_a_classifier_that_can_be_saved(spark, tmp_path, label):
-    examples, path = frame(spark, "text string, label double", [("a", label), ("", label)]), str(tmp_path / "model.json")
+    examples = frame(spark, "text string, label double", [("a", label), ("", label)])
+    path = str(tmp_path / "model.json")
     fit_domain_classifier(examples).save(spark, path)
     assert rows_of(score_domain(examples, DomainClassifier.load(spark, path), "text"), "p_domain") == [(label,)] * 2
     with pytest.raises(ValueError, match="encoder"):
@@ -72,7 +73,7 @@ def test_context_lists_facts_by_rank(spark):
 
 
 def test_each_kind_of_question_gets_its_kind_of_prompt(spark):
-    facts = frame(spark, "kb string, fact_id string, fact string", [("billing", "1", "bill b1"), ("billing", "2", "bill b2")])
+    facts = frame(spark, "kb string, fact_id string, fact string", [("billing", key, f"bill b{key}") for key in "12"])
     likes_please = DomainClassifier(LogisticModel(word_vector("please") * 10, -1.0))
     asked = ["bill B2 please", "doctor please", "please {context}", "a billion", None, "bill B2 please"]
     questions = frame(spark, "id int, question string", list(enumerate(asked)))

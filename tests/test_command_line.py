@@ -76,7 +76,8 @@ def test_a_half_written_stage_is_redone_with_all_that_depends_on_it(spark, inbas
         return names[1:] + ["_SUCCESS"] if folder.endswith("cases") else []
 
     out = str(shutil.copytree(finished, tmp_path / "stopped", ignore=unwritten))
-    assert run_stages(spark, inbase, out) == ["build_case_table", "summary_by_doctor", "cases_by_month", "build_training_set"]
+    redone = run_stages(spark, inbase, out)
+    assert redone == ["build_case_table", "summary_by_doctor", "cases_by_month", "build_training_set"]
     assert_same_rows(dataset_sizes(spark, out), dataset_sizes(spark, str(finished)))
 
 
@@ -119,7 +120,8 @@ def test_questions_in_a_csv_file_are_answered(spark, sample, out, tmp_path):
 
 def test_a_stored_index_can_be_searched(spark, awkward, tmp_path):
     launch("index", input=f"{awkward}/fact_vectors.parquet", to=tmp_path / "index", dims=64, cells=3)
-    launch("search", "-k3", input=f"{awkward}/query_vectors.parquet", index=tmp_path / "index", to=tmp_path / "hits", probes=3)
+    queries = f"{awkward}/query_vectors.parquet"
+    launch("search", "-k3", input=queries, index=tmp_path / "index", to=tmp_path / "hits", probes=3)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "hits")), awkward, search.KNN_JOIN_BY_KB_SQL)
 
 

@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
-from factward.functions.csv_fields import field_text, split_fields
+from factward.functions.csv_fields import split_fields
 from factward.hospital import APPOINTMENTS, BILLING, SCHEMAS
 from factward.operators.deliveries import infer_file_schemas, parse_lines
 from factward.plans.deliveries import merge_deliveries, start_current_table, validate_exports
@@ -47,7 +47,7 @@ def test_fields_written_by_the_standard_library_come_back_however_long(spark):
     text = io.StringIO()
     csv.writer(text).writerows(records)
     lines = frame(spark, "number int, line string", list(enumerate(text.getvalue().splitlines())))
-    found = rows_of(lines.select("number", F.transform(split_fields(F.col("line")), field_text)))
+    found = rows_of(lines.select("number", split_fields(F.col("line"))))
     assert [fields for _, fields in found] == [[field or None for field in record] for record in records]
 
 
@@ -91,7 +91,8 @@ def test_the_latest_line_of_an_id_replaces_its_rows_without_touching_stored_file
     ]
     lines = frame(spark, SCHEMAS["export_lines"], lines)
     expected = [(None, "old", "kept"), ("a1", "last", "updated"), ("a2", "old", "kept"), ("a3", None, "inserted")]
-    assert rows_of(merge_deliveries(lines, str(tmp_path), APPOINTMENTS), "appointment_id", "status", "origin") == expected
+    merged = merge_deliveries(lines, str(tmp_path), APPOINTMENTS)
+    assert rows_of(merged, "appointment_id", "status", "origin") == expected
     again = merge_deliveries(lines, str(tmp_path), APPOINTMENTS)
     assert rows_of(again, "appointment_id", "status") == [row[:2] for row in expected]
     assert before.items() <= files_below(tmp_path).items()

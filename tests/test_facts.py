@@ -50,4 +50,5 @@ def test_a_bill_reads_as_a_sentence(spark):
 
 def test_missing_strings_vanish_and_other_missing_values_show(spark):
     sentence = "Appointment  on None at None for reason  with doctor  and patient ."
-    assert rows_of(record_facts(frame(spark, APPOINTMENTS.schema, [{}]), APPOINTMENTS)) == [("appointments", "", sentence)]
+    blank = frame(spark, APPOINTMENTS.schema, [{}])
+    assert rows_of(record_facts(blank, APPOINTMENTS)) == [("appointments", "", sentence)]

@@ -6,11 +6,12 @@ from datetime import date
 
 import pytest
 
+from factward.session import session_settings
 from factward.sources.csv import read_csv, write_csv
 from factward.sources.filesystem import Location
 from factward.sources.parquet import read_parquet, write_parquet, write_single_parquet
 from factward.workspace import CHECKPOINT_SETTING, _single_machine_folder, materialize
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, rows_of
 
 
 @pytest.mark.parametrize("line_breaks", ["", "\n\r"])
@@ -20,7 +21,8 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path, line_breaks):
     def text():
         return None if draw.random() < 0.1 else "".join(draw.choices(alphabet, k=draw.randint(0, 4)))
 
-    numbers, days = [None, 0.1, 1e300, math.nan, -math.inf], [None, date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    numbers = [None, 0.1, 1e300, math.nan, -math.inf]
+    days = [None, date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
     rows = [(text(), draw.choice(numbers), draw.choice(days), text()) for _ in range(3000)]
     df = frame(spark, "a string, b double, c date, d string", rows)
     write_csv(df, str(tmp_path / "t"))
@@ -29,8 +31,8 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path, line_breaks):
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_windows_line_ends_are_not_part_of_the_values(spark, tmp_path, multiline):
-    (tmp_path / "t.csv").write_bytes(b"a,b\r\nx,1\r\ny,2\r\n")
-    assert rows_of(read_csv(spark, str(tmp_path / "t.csv"), multiline=multiline)) == [("x", 1), ("y", 2)]
+    (tmp_path / "t.csv").write_bytes(b"a,b\r\n1,x\r\n2,y\r\n")
+    assert rows_of(read_csv(spark, str(tmp_path / "t.csv"), multiline=multiline)) == [(1, "x"), (2, "y")]
 
 
 def test_inference_leaves_times_of_day_as_text(spark, tmp_path):
@@ -52,7 +54,7 @@ def test_bad_values_become_null_or_fail_and_swapped_columns_always_fail(spark, t
 def test_a_partitioned_write_removes_values_that_no_longer_occur(spark, tmp_path):
     path, rows = str(tmp_path / "t"), [(None, None), ("2025-02", "")]
     write_parquet(frame(spark, "month string, note string", [("2025-01", "old")]), path, ["month"])
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         assert rows_of(write_parquet(frame(spark, "month string, note string", rows), path, ["month"])) == rows
     assert rows_of(read_parquet(spark, f"{path}/month=2025-02")) == [("",)]
 

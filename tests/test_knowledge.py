@@ -4,9 +4,15 @@ import logging
 
 import pytest
 
-from factward.hospital import APPOINTMENTS, DOCTORS
+from factward.hospital import APPOINTMENTS, DOCTORS, RECORD_TABLES
 from factward.operators.search.routed import routed_knn_join
-from factward.plans.knowledge import rebuild_knowledge_base, refresh_knowledge_base, store_knowledge
+from factward.plans.curation import write_curated
+from factward.plans.knowledge import (
+    build_knowledge_base,
+    rebuild_knowledge_base,
+    refresh_knowledge_base,
+    store_knowledge,
+)
 from tests.stand_ins import FlakyEncoder, PickyEncoder
 from tests.support import assert_same_rows, files_below, frame, rows_of
 
@@ -14,7 +20,8 @@ from tests.support import assert_same_rows, files_below, frame, rows_of
 @pytest.fixture
 def visits(spark):
     def build(*rows):
-        return frame(spark, APPOINTMENTS.schema, [{"appointment_id": key, "reason_for_visit": why} for key, why in rows])
+        records = [{"appointment_id": key, "reason_for_visit": reason} for key, reason in rows]
+        return frame(spark, APPOINTMENTS.schema, records)
 
     return build
 
@@ -27,11 +34,13 @@ def tables(spark, visits):
     }
 
 
-def test_a_build_reports_its_sizes_and_replaces_the_old_store(tables, tmp_path, caplog):
+def test_a_build_reports_its_sizes_and_replaces_the_old_store(spark, tables, tmp_path, caplog):
+    empty = {name: frame(spark, table.curated_schema, []) for name, table in RECORD_TABLES.items()}
+    write_curated(spark, {**empty, **tables}, str(tmp_path))
     with caplog.at_level(logging.INFO, "factward"):
-        store_knowledge(tables, str(tmp_path))
-    assert "appointments holds 5 facts" in caplog.text
-    assert store_knowledge({"doctors": tables["doctors"]}, str(tmp_path)).names() == ["doctors"]
+        store = build_knowledge_base(spark, str(tmp_path))
+    assert "appointments holds 5 facts" in caplog.text and "billing holds 0 facts" in caplog.text
+    assert store_knowledge({"doctors": tables["doctors"]}, store.path).names() == ["doctors"]
 
 
 def test_rebuilding_one_knowledge_base_leaves_the_files_of_the_others(tables, visits, tmp_path):
@@ -50,7 +59,8 @@ def test_a_refresh_encodes_only_new_sentences_and_survives_a_stop(tables, visits
         refresh_knowledge_base(store, visits(*changes), APPOINTMENTS, PickyEncoder(word="nothing"))
     assert rows_of(store.read()) == before
 
-    rebuilt = store_knowledge({**tables, "appointments": visits(*changes, ("a3", "cut"), (None, "cut"))}, f"{tmp_path}/new")
+    merged = visits(*changes, ("a3", "cut"), (None, "cut"))
+    rebuilt = store_knowledge({**tables, "appointments": merged}, f"{tmp_path}/new")
     for word in ("fresh", "nothing"):
         refresh_knowledge_base(store, visits(*changes), APPOINTMENTS, PickyEncoder(word=word))
         assert_same_rows(store.read(), rebuilt.read())

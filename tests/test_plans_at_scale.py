@@ -11,7 +11,8 @@ from factward.operators.joins import skew_safe_join
 from factward.queries import facts as fact_queries
 from factward.queries import lookups as lookup_queries
 from factward.queries import reports as report_queries
-from tests.support import final_plan, rows_of, settings
+from factward.session import session_settings
+from tests.support import final_plan, rows_of
 
 N = 60_000
 
@@ -25,7 +26,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
     }
-    with settings(spark, shrunk):
+    with session_settings(spark, shrunk):
         yield
 
 
@@ -71,7 +72,9 @@ def test_one_request_for_the_busiest_patient_is_answered_by_several_tasks(spark,
 
 def test_many_requests_for_the_busiest_patient_are_not_paired_with_the_appointments(spark, appointments, patients):
     """Pairing them would make 1.2 billion rows."""
-    requests = generated(spark, "'a' AS first_name", "string(id * 0) AS last_name", "date_from_unix_date(int(id % 500)) AS as_of")
+    requests = generated(
+        spark, "'a' AS first_name", "string(id * 0) AS last_name", "date_from_unix_date(int(id % 500)) AS as_of"
+    )
     found = lookups.next_appointment(requests, patients, appointments)
     assert rows_of(found.selectExpr("count_if(appointment_date = as_of + 1)", "count(*)")) == [(N, N)]
 

@@ -31,7 +31,14 @@ HOSPITAL = {
     ),
     "treatments": (
         "treatment_id appointment_id cost",
-        [("t1", "a1", 10.0), ("t1", "a2", 1.0), ("t2", "a2", 1.0), ("t3", "a3", 60.0), ("t4", "a4", 1.0), ("t5", None, 1.0)],
+        [
+            ("t1", "a1", 10.0),
+            ("t1", "a2", 1.0),
+            ("t2", "a2", 1.0),
+            ("t3", "a3", 60.0),
+            ("t4", "a4", 1.0),
+            ("t5", None, 1.0),
+        ],
     ),
     "billing": (
         "bill_id patient_id treatment_id",
@@ -53,7 +60,12 @@ def tables(spark):
 
 @pytest.fixture(scope="module")
 def names(spark):
-    asked = [(1, " ANN", "Lee ", date(2024, 1, 9)), (2, "ann", "lee", JANUARY), (3, "bo", "ek", None), (4, None, "ek", None)]
+    asked = [
+        (1, " ANN", "Lee ", date(2024, 1, 9)),
+        (2, "ann", "lee", JANUARY),
+        (3, "bo", "ek", None),
+        (4, None, "ek", None),
+    ]
     return frame(spark, "request_id int, first_name string, last_name string, as_of date", asked)
 
 

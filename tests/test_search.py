@@ -37,7 +37,7 @@ def made_up_vectors(seed, count):
 
 
 CORPUS = [*made_up_vectors(1, 400), (400, "single", [1, 1, 1, 1])]
-QUERIES = [*made_up_vectors(2, 90), (90, "single", [0, 0, 0, 0]), (91, "unknown", [0, 0, 0, 0]), (92, None, [1, 0, 0, 0])]
+QUERIES = [*made_up_vectors(2, 90), (90, "single", [0] * 4), (91, "unknown", [0] * 4), (92, None, [1, 0, 0, 0])]
 UNUSABLE = [(1000 + n, "large", odd) for n, odd in enumerate([None, [0, 0], [0, 0, 0, math.nan], [0, 0, None, 0]])]
 
 

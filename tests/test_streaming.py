@@ -17,11 +17,12 @@ from factward.operators.domain import DomainClassifier
 from factward.operators.routing import daily_route_counts
 from factward.plans.knowledge import store_knowledge
 from factward.queries.inputs import all_curated, curated, raw
+from factward.session import session_settings
 from factward.sources.knowledge_store import KnowledgeStore
 from factward.streaming import questions, records
 from factward.streaming.runner import STATE_SETTINGS, Schedule, read_arrivals
 from factward.workspace import materialize
-from tests.support import assert_same_rows, settings, word_vector
+from tests.support import assert_same_rows, word_vector
 
 
 @pytest.fixture
@@ -32,8 +33,7 @@ def deliver(spark, awkward, tmp_path):
 
         def catch_up(checkpoint):
             arrivals = read_arrivals(spark, str(inbox), SCHEMAS[name], files_per_batch=1)
-            with settings(spark, {"spark.sql.shuffle.partitions": 2}):
-                start(arrivals, Schedule(str(tmp_path / checkpoint))).awaitTermination()
+            start(arrivals, Schedule(str(tmp_path / checkpoint), state_partitions=2)).awaitTermination()
 
         inbox.mkdir()
         pq.write_table(table[:0], inbox / "empty.parquet")
@@ -86,7 +86,7 @@ def test_the_doctor_summary_equals_the_batch_one(spark, awkward, deliver, tmp_pa
 def test_route_counts_equal_the_batch_ones(spark, awkward, deliver, tmp_path):
     path = str(tmp_path / "counts")
     deliver("questions", lambda asked, schedule: questions.start_route_counts(asked, path, schedule))
-    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
         expected = daily_route_counts(raw(spark, awkward, "questions")).toArrow()
     assert_same_rows(questions.route_counts_table(spark, path).read(), expected)
 

@@ -43,7 +43,8 @@ def test_a_json_vocabulary_works_in_place_of_the_installed_one(spark, tmp_path):
 
 
 def test_the_mask_goes_by_position_not_by_value(spark):
-    sequences = frame(spark, "id int, input_ids array<int>", list(enumerate([[], [7, 2], [7, 8, 9], [6, 7, 8, 9], None])))
+    ids = [[], [7, 2], [7, 8, 9], [6, 7, 8, 9], None]
+    sequences = frame(spark, "id int, input_ids array<int>", list(enumerate(ids)))
     assert [row[1:] for row in rows_of(pad_and_label(sequences, 2, length=3, mask_pad_labels=True))] == [
         ([2, 2, 2], [0, 0, 0], [-100, -100, -100], False),
         ([7, 2, 2], [1, 1, 0], [7, 2, -100], False),
@@ -60,7 +61,8 @@ def test_the_cap_may_cut_through_equal_rows_and_puts_nulls_last(spark):
 
 def test_the_stored_training_set_has_full_length_sequences(spark, tmp_path):
     cases = [("b1", "", "rest"), ("b2", "pain", "long " * 600), ("b0", None, "rest"), ("b3", "cut", "off")]
-    frame(spark, "bill_id string, reason_for_visit string, description string", cases).write.parquet(f"{tmp_path}/cases")
+    columns = "bill_id string, reason_for_visit string, description string"
+    frame(spark, columns, cases).write.parquet(f"{tmp_path}/cases")
     examples = build_training_set(spark, f"{tmp_path}/cases", f"{tmp_path}/set", max_examples=2)
     assert examples.columns == ["text", "input_ids", "attention_mask", "labels"]
     short, long = rows_of(examples)
