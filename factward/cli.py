@@ -61,12 +61,14 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
     "--checkpoint": {"required": True, "help": "folder for the job's progress"},
     "--every": {"help": 'keep running and look for files this often, e.g. "30 seconds"'},
+    "--state-partitions": {"type": int, "help": "partitions of the job's state, fixed at its first start"},
     "--data": {"required": True, "help": "folder that holds NAME.parquet per table"},
     "name": {"help": "a function of factward.queries, e.g. reports.top_visit_reasons"},
 }
+_READ_PATHS = ("inbase", "input", "index", "data", "out")
 _ENCODER = ("--encoder", "--dims")
 _ASSISTANT = ("--out", *_ENCODER, "--model", "--adapter", "--threshold", "-k")
-_STREAM = ("--inbox", "--format", "--checkpoint", "--every")
+_STREAM = ("--inbox", "--format", "--checkpoint", "--every", "--state-partitions")
 
 Job = Callable[[SparkSession, Namespace], "DataFrame | None"]
 COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
@@ -101,7 +103,7 @@ def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
 
 
 def _schedule(args: Namespace) -> Schedule:
-    return Schedule(args.checkpoint, args.every)
+    return Schedule(args.checkpoint, args.every, args.state_partitions)
 
 
 @command("run", "--inbase", "--out", "--stage", "--force", "--multiline", *_ENCODER, "--vocabulary")
@@ -268,6 +270,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("factward").setLevel(logging.INFO)
-    result = args.job(start_session(), args)
+    inputs = [path for name, path in vars(args).items() if name in _READ_PATHS]
+    result = args.job(start_session(inputs), args)
     if result is not None:
         result.show(truncate=100)

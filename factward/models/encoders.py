@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import string
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache
 from typing import Any, Protocol
 
 import numpy as np
@@ -61,11 +61,13 @@ class HashingEncoder:
         spaced = [text.lower().encode().translate(_BLANK_ALL_BUT_WORDS).strip() or None for text in texts]
         words = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
         coded = words.flatten().dictionary_encode()
-        hashes = np.fromiter(map(_word_hash, to_texts(coded.dictionary)), np.int64)[coded.indices.to_numpy()]
-        rows, signs = words.value_parent_indices().to_numpy(), (1 - 2 * (hashes >> 31)).astype(np.float32)
+        digests = [hashlib.md5(word.encode()).digest() for word in to_texts(coded.dictionary)]
+        hashes = np.frombuffer(b"".join(digests), ">u4")[::4]
+        rows, word = words.value_parent_indices().to_numpy(), coded.indices.to_numpy()
+        places = rows * self.dims + (hashes % self.dims).take(word)
+        signs = np.where(hashes < 2**31, np.float32(1), np.float32(-1)).take(word)
 
         vectors = np.zeros(len(texts) * self.dims, np.float32)
-        places = rows * self.dims + hashes % self.dims
         np.add.at(vectors, places, signs)
         # A component's words have signs that sum to it, so this adds up the squares of the touched ones only.
         sums = vectors[places].astype(np.float64)
@@ -74,11 +76,6 @@ class HashingEncoder:
         return vectors.reshape(len(texts), self.dims)
 
 
-@lru_cache(maxsize=1 << 16)
-def _word_hash(word: str) -> int:
-    return int.from_bytes(hashlib.md5(word.encode(), usedforsecurity=False).digest()[:4], "big")
-
-
 @dataclass(frozen=True)
 class NeuralEncoder:
     """A model of the ``sentence-transformers`` package, which must be installed on the executors.

@@ -10,9 +10,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from factward.workspace import materialize
 
 MAX_ITERATIONS = 50
 
+# How MLlib stores a vector in Parquet.
+ML_VECTOR = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+
 # Every iteration of the optimizer is a Spark job, so tasks smaller than this are mostly overhead.
 _EXAMPLES_PER_TASK = 50_000
 
@@ -35,7 +41,7 @@ class LogisticModel:
 
 
 def to_ml_vectors(matrix: np.ndarray) -> pa.Array:
-    """The rows as sparse MLlib vectors, so that the zeros of a word vector never reach the optimizer."""
+    """The rows as sparse :data:`ML_VECTOR` values, so that the zeros of a word vector never reach the optimizer."""
     rows, positions = np.nonzero(matrix)
     offsets = np.searchsorted(rows, np.arange(len(matrix) + 1)).astype(np.int32)
     parts = {
@@ -50,17 +56,16 @@ def to_ml_vectors(matrix: np.ndarray) -> pa.Array:
 def fit_logistic(
     examples: DataFrame, max_iterations: int = MAX_ITERATIONS, penalty: float = 0.0
 ) -> LogisticModel | None:
-    """Fit on ``features`` (an MLlib vector), ``label`` and ``weight``, with an intercept. None without examples."""
+    """Fit with an intercept on ``features`` (an MLlib vector), ``label`` and ``weight``. None without examples."""
     # Tasks import this module to apply a model, and should not pay for importing MLlib.
     from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import VectorUDT
 
-    held = examples.select("features", "label", "weight").persist()
-    try:
-        tasks = math.ceil(held.count() / _EXAMPLES_PER_TASK)
-        if not tasks:
-            return None
-        learner = LogisticRegression(weightCol="weight", maxIter=max_iterations, regParam=penalty)
-        model = learner.fit(held.coalesce(tasks))
-        return LogisticModel(model.coefficients.toArray().tolist(), model.intercept)
-    finally:
-        held.unpersist()
+    schema = StructType().add("features", VectorUDT()).add("label", "double").add("weight", "double")
+    columns = examples.selectExpr("features", "double(label) AS label", "double(weight) AS weight")
+    stored = materialize(columns, "examples", schema)
+    tasks = math.ceil(stored.count() / _EXAMPLES_PER_TASK)
+    if not tasks:
+        return None
+    model = LogisticRegression(weightCol="weight", maxIter=max_iterations, regParam=penalty).fit(stored.coalesce(tasks))
+    return LogisticModel(model.coefficients.toArray().tolist(), model.intercept)

@@ -94,6 +94,8 @@ class Assistant:
         informed = assemble_context(scored.drop("embedding"), hits, WORDING).drop(WORDING, "n_facts")
         answers = build_prompts(informed.withColumn("context", F.when(F.col("is_domain"), F.col("context"))))
         if self.generator:
-            answers = generate_text(answers, self.generator, self.sampling)
+            # Prompts are few bytes and much work, so Spark would leave them to too few tasks.
+            dealt = answers.repartition(questions.sparkSession.sparkContext.defaultParallelism)
+            answers = generate_text(dealt, self.generator, self.sampling)
         added = [name for name in answers.columns if name != "question"]
         return skew_safe_join(questions, answers, "question", "left").select(*questions.columns, *added)

@@ -6,13 +6,12 @@ import logging
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factward.functions.text import normalized
 from factward.models.encoders import DEFAULT_ENCODER, Encoder
-from factward.models.logistic import MAX_ITERATIONS, LogisticModel, fit_logistic, to_ml_vectors
+from factward.models.logistic import MAX_ITERATIONS, ML_VECTOR, LogisticModel, fit_logistic, to_ml_vectors
 from factward.operators.embedding import embed_text, from_vectors
 from factward.sources.filesystem import Location
 
@@ -66,7 +65,7 @@ def fit_domain_classifier(
     """Fit on ``text`` and ``label``. A repeated example is encoded once and enters with its count as weight."""
     weighted = labelled.dropna(subset=["text", "label"]).groupBy("text", "label").agg(F.count("*").alias("weight"))
     embedded = embed_text(weighted, "text", encoder, packed=True)
-    examples = from_vectors(embedded, "features", VectorUDT(), encoder.dims, to_ml_vectors)
+    examples = from_vectors(embedded, "features", ML_VECTOR, encoder.dims, to_ml_vectors)
     model = fit_logistic(examples, max_iterations, penalty)
     if model is None:
         log.warning("there are no labelled examples, so every question will get the probability 0.5")

@@ -13,7 +13,7 @@ from factward.functions.times import clock_time
 from factward.hospital import RECORD_TABLES, RecordTable
 from factward.operators.cases import Tables
 from factward.operators.cleaning import fill_null_strings
-from factward.operators.frames import names_frame, stack
+from factward.operators.frames import listed_frame, stack
 
 # How a template field such as {cost:money} is printed.
 STYLES: dict[str, Callable[[Column], Column]] = {"money": money_text, "clock": clock_time}
@@ -63,7 +63,7 @@ def all_facts(curated: Tables, tables: Mapping[str, RecordTable] = RECORD_TABLES
 def fact_counts(facts: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
     """Facts and distinct fact ids per knowledge base. The ``expected`` ones are listed even when empty."""
     per_id = facts.groupBy("kb", "fact_id").agg(F.count("*").alias("n"))
-    listed = stack([per_id, names_frame(facts.sparkSession, "kb", expected)]) if expected else per_id
+    listed = stack([per_id, listed_frame(facts.sparkSession, "kb", expected)]) if expected else per_id
     return listed.groupBy("kb").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_facts"), F.count("fact_id").alias("n_ids")
     )

@@ -19,6 +19,6 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
-def names_frame(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
-    """One row per name, to give a report its rows even where there is nothing to count."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+def listed_frame(spark: SparkSession, column: str, values: Sequence[str] | Sequence[int]) -> DataFrame:
+    """One row per value, to give a report its rows even where there is nothing to count."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factward.functions.text import normalized, quoted
 from factward.hospital import LINKS, Link
 from factward.operators.cases import Tables
-from factward.operators.frames import names_frame, stack
+from factward.operators.frames import listed_frame, stack
 from factward.operators.joins import flag_partner, repeated_keys, skew_safe_join, without_partner
 
 # What a bill lacks, in the order in which its chain of records is followed.
@@ -28,7 +28,7 @@ def _cells(table: DataFrame) -> DataFrame:
         ]
     )
     cells = printed.unpivot([], None, "column_name", "value").withColumn("n", F.lit(1))
-    blanks = names_frame(table.sparkSession, "column_name", table.columns).withColumn("n", F.lit(0))
+    blanks = listed_frame(table.sparkSession, "column_name", table.columns).withColumn("n", F.lit(0))
     return stack([cells, blanks]).withColumn("is_text", F.col("column_name").isin(texts))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from factward.functions.numbers import ratio
 from factward.functions.vectors import lottery
 from factward.operators.embedding import pack_usable_vectors
+from factward.operators.frames import listed_frame
 from factward.operators.joins import skew_safe_join
 from factward.operators.search.cells import CellIndex, index_stored_vectors, vector_key
 from factward.operators.search.exact import DEFAULT_LIMITS, Limits, blocked_knn_join, knn_join, searchable
@@ -56,7 +57,7 @@ def probes_for_recall(
     search = replace(search, k=search.k + own, query_id="_trial", within=["kb"])
     pool = searchable(index.vectors.drop("cell") if own else queries, search)
     drawn = pool.orderBy(lottery(*pool.columns)).limit(_TRIAL_QUERIES)
-    trial = materialize(drawn.select(vector_key().alias("_trial"), "kb", "embedding").distinct(), "trial")
+    trial = materialize(drawn.selectExpr("monotonically_increasing_id() AS _trial", "kb", "embedding"), "trial")
     # An indexed vector finds itself first, which says nothing about the index.
     exact = knn_join(trial, index.vectors, search, index.centres.limits).where(F.col("rank") > int(own))
     deepest = _FIRST_TRIAL_DEPTH
@@ -86,8 +87,7 @@ def search_recall(queries: DataFrame, index: CellIndex, search: Search, n_probes
         ratio(F.sum("n_hits"), F.sum(F.when(first, F.least("kb_size", F.lit(search.k))))).alias("recall"),
         F.round(F.sum(F.col("n_vectors") / F.col("kb_size")) / F.count_if(first), 10).alias("scanned_share"),
     )
-    asked = queries.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(n_probes))).alias("n_probe"))
-    return asked.join(totals, "n_probe", "left").fillna(0)
+    return listed_frame(queries.sparkSession, "n_probe", n_probes).join(totals, "n_probe", "left").fillna(0)
 
 
 def similar_vectors(
@@ -109,7 +109,9 @@ def similar_vectors(
     n_probe = probes_for_recall(index, replace(search, k=k), recall)
     placed = materialize(index.centres.nearest(index.vectors, n_probe, search.k), "placed")
     members = placed.select("neighbour_id", *_CELL, "embedding")
-    hits = blocked_knn_join(_probes(placed.where("_place = 1")), members, replace(search, within=_CELL), limits)
+    # A vector's copies are in its own cell, which need not be the one with the nearest mean.
+    asking = placed.where("_place = 1").withColumn("cells", F.array_union(F.array("cell"), "cells"))
+    hits = blocked_knn_join(_probes(asking), members, replace(search, within=_CELL), limits)
 
     nearest = hits.groupBy("_copy_of").agg(F.expr("sort_array(collect_list(struct(dist2, neighbour_id))) AS hits"))
     others = F.slice(F.filter("hits", lambda hit: hit["neighbour_id"] != F.col("vector_id")), 1, k)

@@ -18,6 +18,7 @@ from factward.models.arrays import slices, to_matrix
 # Work is cut into pieces that fit a processor's cache.
 _ROWS_PER_PIECE = 2048
 _VALUES_PER_TILE = 1 << 17
+_FEWEST_QUERIES_PER_TILE = 32
 
 # A generous bound on the relative error of a float64 matrix product.
 _PRODUCT_ERROR = 1e-11
@@ -88,7 +89,7 @@ def close_pairs(
     query_norms, corpus_norms = np.vecdot(queries, queries), np.vecdot(corpus, corpus)
     kth = min(k, len(corpus)) - 1
     found = []
-    for tile in slices(len(queries), max(1, _VALUES_PER_TILE // len(corpus))):
+    for tile in slices(len(queries), max(_FEWEST_QUERIES_PER_TILE, _VALUES_PER_TILE // len(corpus))):
         # These are distances less the query's own squared length, which does not affect their order.
         scores = (-2 * queries[tile]) @ corpus.T
         scores += corpus_norms

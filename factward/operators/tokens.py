@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from factward.models.arrays import once_per_text
 from factward.models.vocabularies import Vocabulary
@@ -24,7 +25,7 @@ def tokenize_text(df: DataFrame, text: str, vocabulary: Vocabulary, add_start: b
     def sequences(texts: list[str]) -> pa.Array:
         return pa.array([opening + ids for ids in vocabulary.encode(texts)], pa.list_(pa.int32()))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(ArrayType(IntegerType(), containsNull=False))
     def tokenize(texts: pa.Array) -> pa.Array:
         return once_per_text(texts, sequences)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factward.models.vocabularies import Vocabulary, load_vocabulary
 from factward.operators.instructions import cap_rows, format_instructions, instruction_pairs
 from factward.operators.tokens import SEQUENCE_LENGTH, pad_and_label, tokenize_text
+from factward.session import session_settings
 from factward.sources.parquet import read_parquet_spread, write_parquet
 
 # All that this job reads of the case table.
@@ -31,4 +32,7 @@ def build_training_set(
     if max_examples is not None:
         pairs = cap_rows(pairs, pairs.columns, max_examples).repartition(spark.sparkContext.defaultParallelism)
     tokenized = tokenize_text(format_instructions(pairs).select("text"), "text", vocabulary)
-    return write_parquet(pad_and_label(tokenized, vocabulary.end_id, length).drop("truncated"), out_path)
+    examples = pad_and_label(tokenized, vocabulary.end_id, length).drop("truncated")
+    # Parquet's older, two-level list layout is written twice as fast, and nearly all that is written are lists.
+    with session_settings(spark, {"spark.sql.parquet.writeLegacyFormat": "true"}):
+        return write_parquet(examples, out_path)

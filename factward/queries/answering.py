@@ -12,7 +12,7 @@ from factward.operators.metrics import classification_metrics
 from factward.plans import answering as jobs
 from factward.plans.knowledge import store_knowledge
 from factward.plans.layout import Layout
-from factward.queries.inputs import all_curated, raw
+from factward.queries.inputs import all_curated, raw, raw_spread
 from factward.session import run_together
 from factward.workspace import scratch_path
 
@@ -70,6 +70,6 @@ def answer_questions(spark: SparkSession, folder: str, generator: Generator | No
 
 def generate_text(spark: SparkSession, folder: str, generator: Generator | None = None) -> DataFrame:
     """What a generator says to each logged question on its own, without retrieved context."""
-    questions = raw(spark, folder, "questions").withColumns({"is_domain": F.lit(False), "context": F.lit("")})
+    questions = raw_spread(spark, folder, "questions").withColumns({"is_domain": F.lit(False), "context": F.lit("")})
     prompts = answering.build_prompts(questions).select("id", "prompt")
     return answering.generate_text(prompts, generator or QuotingGenerator())

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factward.operators import lookups
-from factward.operators.cases import join_treatments
 from factward.operators.frames import stack
 from factward.queries.inputs import WITH_CURATED, clock_time_sql, raw, standardized
 
@@ -114,18 +113,14 @@ WHERE kind = 'patient_bills'"""
 
 
 def records_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """The treatments behind each requested treatment count, listed one by one."""
-    visits = standardized(spark, folder, "appointments").select("patient_id", "appointment_id").distinct()
-    treatments = join_treatments(visits, standardized(spark, folder, "treatments"))
-    return _records_for(spark, folder, "treatment_count", treatments)
-
-
-RECORDS_BY_NAME_SQL = f"""{_WITH_REQUESTS},
-treated AS (
-    SELECT DISTINCT patient_id, appointment_id, treatment_id, treatment_type, description, cost, treatment_date
-    FROM curated_appointments JOIN curated_treatments USING (appointment_id)
-)
-SELECT * EXCLUDE (kind, as_of) FROM by_name LEFT JOIN treated USING (patient_id) WHERE kind = 'treatment_count'"""
+    """The registrations of all patients who bear a name whose id is asked for, to tell namesakes apart."""
+    registrations = standardized(spark, folder, "patients").drop("patient_first_name", "patient_last_name")
+    return _records_for(spark, folder, "patient_id", registrations)
+
+
+RECORDS_BY_NAME_SQL = f"""{_WITH_REQUESTS}
+SELECT * EXCLUDE (kind, as_of, patient_first_name, patient_last_name)
+FROM by_name LEFT JOIN curated_patients USING (patient_id) WHERE kind = 'patient_id'"""
 
 
 def treatment_count_by_name(spark: SparkSession, folder: str) -> DataFrame:

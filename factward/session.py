@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -10,6 +10,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from factward.sources.filesystem import Location
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 128 << 20
+_MOST_PARTITIONS = 200_000
+
 # Joins here count on adaptive execution to split the partitions of hot keys, so it is told to start early.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -20,15 +26,27 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def start_session(name: str = "factward") -> SparkSession:
-    """The running session or a new one, with the recommended settings wherever the launcher chose none."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+def start_session(inputs: Iterable[str] = ()) -> SparkSession:
+    """The running session or a new one, with the recommended settings wherever the launcher chose none.
+
+    That includes a number of shuffle partitions to suit the size of the ``inputs``.
+    """
+    spark = SparkSession.builder.appName("factward").getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        sources = [Location(spark, path) for path in inputs]
+        size = sum(source.size() for source in sources if source.exists())
+        spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(size, spark.sparkContext.defaultParallelism))
     return spark
 
 
+def shuffle_partitions(input_bytes: int, cores: int) -> int:
+    """Enough to occupy the cores and to keep a partition in memory. Spark merges those that turn out small."""
+    return max(2 * cores, min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
     """Change session settings for the length of a block."""

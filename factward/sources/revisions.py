@@ -72,11 +72,15 @@ class RevisedTable:
         self._commit(self.read(), _SNAPSHOT, earlier[-1].label if earlier else "")
         return [self._folder(revision.number) for revision in earlier]
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later changes do not affect the returned DataFrame."""
+    def live_revisions(self) -> list[Revision]:
+        """The revisions that a reader needs: the last complete copy of the table, and the changes since."""
         revisions = self._revisions()
         start = max((revision.number for revision in revisions if revision.kind == _SNAPSHOT), default=0)
-        live = [revision for revision in revisions if revision.number >= start]
+        return [revision for revision in revisions if revision.number >= start]
+
+    def read(self) -> DataFrame:
+        """The rows as of now. Later appends and upserts do not affect the returned DataFrame."""
+        live = self.live_revisions()
         if not live:
             return empty_frame(self.spark, self.schema)
         rows = self._scan(live)

@@ -10,7 +10,7 @@ from factward.operators.answering import Assistant
 from factward.operators.routing import Rules, daily_route_counts
 from factward.sources.parquet import read_parquet, write_parquet
 from factward.sources.revisions import RevisedTable
-from factward.streaming.runner import Schedule, once_per_batch
+from factward.streaming.runner import Schedule, start_summary
 
 
 def start_answering(questions: DataFrame, assistant: Assistant, path: str, schedule: Schedule) -> StreamingQuery:
@@ -38,5 +38,4 @@ def start_route_counts(
     The state is one number per day and route, so it needs no watermark.
     """
     target = route_counts_table(questions.sparkSession, path)
-    writer = daily_route_counts(questions, rules).writeStream.outputMode("update")
-    return schedule.start(questions.sparkSession, writer.foreachBatch(once_per_batch(target, target.upsert)))
+    return start_summary(daily_route_counts(questions, rules), target, schedule)

@@ -20,7 +20,7 @@ from factward.plans.knowledge import encoded_facts
 from factward.sources.knowledge_store import KnowledgeStore
 from factward.sources.parquet import write_parquet
 from factward.sources.revisions import RevisedTable
-from factward.streaming.runner import Schedule, once_per_batch
+from factward.streaming.runner import Schedule, once_per_batch, start_summary
 
 
 def unseen_rows(arrivals: DataFrame, table: RecordTable) -> DataFrame:
@@ -85,12 +85,11 @@ def doctor_summary_table(spark: SparkSession, path: str) -> RevisedTable:
 
 
 def start_doctor_summary(bills: DataFrame, billable: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
-    """Keep :func:`doctor_summary_table` current as raw bills arrive. A batch writes only the doctors it affects.
+    """Keep :func:`doctor_summary_table` current as raw bills arrive.
 
     ``billable`` is the stored result of ``billable_treatments``, so the other four tables are joined once and
     not for every batch.
     """
     target = doctor_summary_table(bills.sparkSession, path)
     cases = unseen_rows(bills, BILLING).select(BILL_LINK).join(billable, BILL_LINK)
-    writer = summary_by_doctor(cases).writeStream.outputMode("update")
-    return schedule.start(bills.sparkSession, writer.foreachBatch(once_per_batch(target, target.upsert)))
+    return start_summary(summary_by_doctor(cases), target, schedule)

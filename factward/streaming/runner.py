@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from factward.session import session_settings
+from factward.session import SHUFFLE_PARTITIONS, session_settings
 from factward.sources.csv import READ_OPTIONS
 from factward.sources.revisions import RevisedTable
 
@@ -20,6 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _starting = threading.Lock()
@@ -49,18 +50,20 @@ class Schedule:
 
     ``every`` is an interval such as "30 seconds". Without it the job works through what has arrived and stops.
     ``state_partitions``, by default the session's shuffle partitions, is fixed for good at the first start.
+    A stored summary is compacted whenever reading it would take more than ``max_revisions`` folders.
     """
 
     checkpoint: str
     every: str | None = None
     state_partitions: int | None = None
+    max_revisions: int = 30
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         with _starting:
             wanted = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
             if self.state_partitions:
-                wanted["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+                wanted[SHUFFLE_PARTITIONS] = str(self.state_partitions)
             # A query takes its own copy of the settings as it starts.
             with session_settings(spark, wanted):
                 return timed.option("checkpointLocation", self.checkpoint).start()
@@ -81,3 +84,15 @@ def once_per_batch(
             write(batch, label)
 
     return handle
+
+
+def start_summary(totals: DataFrame, table: RevisedTable, schedule: Schedule) -> StreamingQuery:
+    """Keep a streaming aggregation's result in ``table``. A batch writes only the groups that it changes."""
+
+    def write(changed: DataFrame, label: str) -> None:
+        table.upsert(changed, label)
+        if len(table.live_revisions()) > schedule.max_revisions:
+            table.compact()
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(once_per_batch(table, write))
+    return schedule.start(totals.sparkSession, writer)

@@ -15,6 +15,7 @@ from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from factward.sources.filesystem import Location
 
@@ -43,14 +44,14 @@ def _single_machine_folder(master: str) -> str:
     return tempfile.gettempdir()
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once into scratch space and return the stored rows.
+def materialize(df: DataFrame, label: str, schema: StructType | None = None) -> DataFrame:
+    """Compute ``df`` once into scratch space and return the stored rows, optionally read under another schema.
 
     This cuts the lineage and tells the optimizer the result's true size, which decides how it is joined.
     """
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(schema or df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -11,7 +11,7 @@ from factward.operators.joins import skew_safe_join
 from factward.queries import facts as fact_queries
 from factward.queries import lookups as lookup_queries
 from factward.queries import reports as report_queries
-from factward.session import session_settings
+from factward.session import session_settings, shuffle_partitions
 from tests.support import final_plan, rows_of
 
 N = 60_000
@@ -100,3 +100,7 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, awkward):
 def test_facts_take_one_shuffle_and_no_python(spark, awkward):
     plan = final_plan(fact_queries.treatment_facts(spark, awkward))
     assert plan.count("Exchange ") == 1 and "Python" not in plan
+
+
+def test_shuffle_partitions_follow_the_input_size():
+    assert [shuffle_partitions(size, cores=8) for size in (0, 1 << 40, 100 << 40)] == [16, 8192, 200_000]

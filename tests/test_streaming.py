@@ -33,7 +33,8 @@ def deliver(spark, awkward, tmp_path):
 
         def catch_up(checkpoint):
             arrivals = read_arrivals(spark, str(inbox), SCHEMAS[name], files_per_batch=1)
-            start(arrivals, Schedule(str(tmp_path / checkpoint), state_partitions=2)).awaitTermination()
+            schedule = Schedule(str(tmp_path / checkpoint), state_partitions=2, max_revisions=2)
+            start(arrivals, schedule).awaitTermination()
 
         inbox.mkdir()
         pq.write_table(table[:0], inbox / "empty.parquet")
@@ -88,7 +89,9 @@ def test_route_counts_equal_the_batch_ones(spark, awkward, deliver, tmp_path):
     deliver("questions", lambda asked, schedule: questions.start_route_counts(asked, path, schedule))
     with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
         expected = daily_route_counts(raw(spark, awkward, "questions")).toArrow()
-    assert_same_rows(questions.route_counts_table(spark, path).read(), expected)
+    stored = questions.route_counts_table(spark, path)
+    assert_same_rows(stored.read(), expected)
+    assert len(stored.live_revisions()) == 1
 
 
 def test_answers_equal_the_batch_ones(spark, awkward, deliver, tmp_path):

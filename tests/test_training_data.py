@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,7 +66,8 @@ def test_the_stored_training_set_has_full_length_sequences(spark, tmp_path):
     frame(spark, columns, cases).write.parquet(f"{tmp_path}/cases")
     examples = build_training_set(spark, f"{tmp_path}/cases", f"{tmp_path}/set", max_examples=2)
     assert examples.columns == ["text", "input_ids", "attention_mask", "labels"]
-    short, long = rows_of(examples)
+    short, long = rows_of(pq.read_table(f"{tmp_path}/set"))
+    assert rows_of(examples) == [short, long]
     assert short[0] == "<s>[INSTRUCTION] \n[RESPONSE] rest</s>" and sum(short[2]) < sum(long[2]) == 512
     for _, ids, mask, labels in (short, long):
         assert (len(ids), len(mask), ids[:2], labels) == (512, 512, [1, 1], ids)
