@@ -6,6 +6,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 from typing import Any
 
@@ -19,10 +20,11 @@ from factward.operators.answering import Assistant
 from factward.operators.cases import billable_treatments
 from factward.operators.deliveries import parse_lines
 from factward.operators.domain import THRESHOLD
+from factward.operators.forecasting import predict_next_month
 from factward.operators.search.cells import Clustering, build_index
 from factward.operators.search.clustered import clustered_knn_join, probes_for_recall
 from factward.operators.search.kernel import Search
-from factward.plans import answering, curation, deliveries, knowledge, reporting, stages, training
+from factward.plans import answering, curation, deliveries, evaluation, knowledge, reporting, stages, training
 from factward.plans.layout import Layout
 from factward.session import start_session
 from factward.sources.cell_store import read_index, write_index
@@ -52,6 +54,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--adapter": {"help": "a LoRA adapter for the model"},
     "--threshold": {"type": float, "default": THRESHOLD},
     "-k": {"type": int, "default": 1, "help": "neighbours or facts to retrieve"},
+    "--as-of": {"required": True, "type": date.fromisoformat, "help": "the day taken as today, as YYYY-MM-DD"},
     "--cells": {"type": int, "help": "cells per knowledge base (default: the root of its size)"},
     "--probes": {"type": int, "help": "cells to visit (default: enough for a recall of 0.99)"},
     "--index": {"required": True, "help": "folder written by the index command"},
@@ -135,6 +138,13 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return reporting.store_hospital_report(curation.read_curated(spark, args.out), args.out).where("rank = 1")
 
 
+@command("predict", "--out", "--as-of", "--to")
+def predict(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Predict who will come in the month after that of --as-of."""
+    appointments = curation.read_curated(spark, args.out)["appointments"]
+    return write_parquet(predict_next_month(appointments, args.as_of).drop("next_month_visits"), args.to)
+
+
 @command("scale", "--out", "--to", "--factor", "--gigabytes")
 def scale(spark: SparkSession, args: Namespace) -> None:
     """Grow the curated tables for a load test."""
@@ -193,6 +203,15 @@ def answer(spark: SparkSession, args: Namespace) -> DataFrame:
     return answers.select("question", "completion")
 
 
+@command("evaluate", "--input", "--as-of", "--to", "--out", *_ENCODER, "--threshold", "-k")
+def evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Measure the stored classifier and knowledge bases on a table of hand-labelled questions."""
+    assistant = answering.load_assistant(spark, args.out, _encoder(args), threshold=args.threshold, k=args.k)
+    tables = curation.read_curated(spark, args.out)
+    for measures in evaluation.evaluate_assistant(_input(spark, args), assistant, tables, args.as_of, args.to).values():
+        measures.show(50)
+
+
 @command("index", "--input", "--to", "--dims", "--cells")
 def index(spark: SparkSession, args: Namespace) -> None:
     """Build a clustered index over a table of vector_id, kb and embedding."""

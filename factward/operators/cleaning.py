@@ -27,9 +27,11 @@ def dedupe_rows(df: DataFrame, count_as: str | None = None) -> DataFrame:
 
     Each task merges its own copies before the shuffle, so a row repeated very often costs no more than others.
     """
+    # Spark groups by one struct faster than by its many columns.
+    rows = df.select(F.struct("*").alias("row"))
     if count_as is None:
-        return df.distinct()
-    return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias(count_as))
+        return rows.distinct().select("row.*")
+    return rows.groupBy("row").agg(F.count("*").alias(count_as)).select("row.*", quoted(count_as))
 
 
 def prefix_columns(df: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:

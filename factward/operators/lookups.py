@@ -27,6 +27,11 @@ def _with_all_matches(rows: DataFrame, matches: DataFrame, on: str | Sequence[st
     return stack([skew_safe_join(rows, matches, on), without_partner(rows, matches, on)])
 
 
+def _rows_asked_for(table: DataFrame, asked: DataFrame, key: str) -> DataFrame:
+    """The table's distinct rows with a requested key. They are stored, so the table is read only once."""
+    return materialize(with_partner(table, asked, key).distinct(), "matches")
+
+
 def lookup_by_key(
     requests: DataFrame,
     table: DataFrame,
@@ -40,18 +45,18 @@ def lookup_by_key(
     ``via`` names further tables, each with the column that links to it, from which answers may come. Only
     the requested rows are carried into those joins.
     """
-    asked = requests.withColumn("_id", normalized(requested_id))
-    rows = with_partner(table.withColumn("_id", F.col(key)), asked, "_id")
     needed = {"_id", *answer, *[link for _, link in via]}
 
     def narrowed(df: DataFrame) -> DataFrame:
-        return df.select(*[name for name in df.columns if name in needed]).distinct()
+        return df.select(*[name for name in df.columns if name in needed])
 
+    asked = requests.withColumn("_id", normalized(requested_id))
+    rows = _rows_asked_for(narrowed(table.withColumn("_id", F.col(key))), asked, "_id")
     for linked, link in via:
-        rows = _with_all_matches(narrowed(rows), narrowed(linked), link)
-    answers = rows.select("_id", *answer).distinct().withColumn("found", F.lit(True))
-    answered = _with_all_matches(asked, answers, "_id").fillna(False, ["found"])
-    return answered.select(*requests.columns, "found", *answer)
+        rows = _with_all_matches(rows, _rows_asked_for(narrowed(linked), rows, link), link)
+    answers = rows.select("_id", *answer).distinct() if via else rows
+    answered = _with_all_matches(asked, answers.withColumn("found", F.lit(True)), "_id")
+    return answered.fillna(False, ["found"]).select(*requests.columns, "found", *answer)
 
 
 def _bearers(patients: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def records_by_name(requests: DataFrame, patients: DataFrame, records: DataFrame
     """The distinct ``records`` (any table with a ``patient_id``) of the patients who bear the requested name."""
 
     def listed(pairs: DataFrame) -> DataFrame:
-        return _with_all_matches(pairs, with_partner(records, pairs, "patient_id").distinct(), "patient_id")
+        return _with_all_matches(pairs, _rows_asked_for(records, pairs, "patient_id"), "patient_id")
 
     return _for_named_patients(requests, _bearers(patients), listed)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from factward.functions.text import normalized, quoted
 from factward.hospital import LINKS, Link
 from factward.operators.cases import Tables
+from factward.operators.cleaning import dedupe_rows
 from factward.operators.frames import listed_frame, stack
 from factward.operators.joins import flag_partner, repeated_keys, skew_safe_join, without_partner
 
@@ -17,19 +18,12 @@ from factward.operators.joins import flag_partner, repeated_keys, skew_safe_join
 DROP_REASONS = ("no_treatment", "no_appointment", "other_patient", "no_patient", "no_doctor")
 
 
-def _cells(table: DataFrame) -> DataFrame:
-    """One row per cell, as text, and a weightless row per column so that an empty table is profiled too."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
+def _cells(table: DataFrame, first_number: int) -> DataFrame:
+    """One row per cell: the ``number`` of its column and its ``value`` as text."""
     # Adding zero turns -0.0 into 0.0, which would otherwise print as two values.
-    printed = table.selectExpr(
-        *[
-            f"string({quoted(name)}{' + 0' if kind in ('float', 'double') else ''}) AS {quoted(name)}"
-            for name, kind in table.dtypes
-        ]
-    )
-    cells = printed.unpivot([], None, "column_name", "value").withColumn("n", F.lit(1))
-    blanks = listed_frame(table.sparkSession, "column_name", table.columns).withColumn("n", F.lit(0))
-    return stack([cells, blanks]).withColumn("is_text", F.col("column_name").isin(texts))
+    texts = [f"string({quoted(name)}{' + 0' if kind in ('float', 'double') else ''})" for name, kind in table.dtypes]
+    cells = table.selectExpr(f"posexplode(array({', '.join(texts)})) AS (position, value)")
+    return cells.selectExpr(f"position + {first_number} AS number", "value", "1 AS n")
 
 
 def column_profile(tables: Tables) -> DataFrame:
@@ -38,18 +32,25 @@ def column_profile(tables: Tables) -> DataFrame:
     Each table is scanned once. Counts go from values to cleaned values to columns, so a value that fills a
     column is merged in the task that read it.
     """
-    column = ["table_name", "column_name"]
-    cells = stack(_cells(table).withColumn("table_name", F.lit(name)) for name, table in tables.items())
-    values = cells.groupBy(*column, "is_text", "value").agg(F.sum("n").alias("n"))
-    clean = F.when(F.col("is_text"), normalized("value")).otherwise(F.col("value")).alias("clean")
-    cleaned = values.groupBy(*column, clean).agg(F.sum("n").alias("n"), F.count("value").alias("spellings"))
-    return cleaned.groupBy(*column).agg(
-        F.sum("n").alias("n_rows"),
-        F.expr("sum(if(clean IS NULL, n, 0))").alias("n_null"),
-        F.expr("sum(if(clean = '', n, 0))").alias("n_blank"),
-        F.sum("spellings").alias("n_distinct"),
-        F.count("clean").alias("n_distinct_clean"),
+    columns, cells = [], []
+    for name, table in tables.items():
+        cells.append(_cells(table, len(columns)))
+        columns += [(name, column, kind == "string") for column, kind in table.dtypes]
+    table_name, column_name, is_text = (F.get(F.lit(list(values)), "number") for values in zip(*columns))
+    # A weightless cell per column keeps an empty table in the profile.
+    cells.append(listed_frame(cells[0].sparkSession, "number", range(len(columns))).selectExpr("*", "0 AS n"))
+
+    values = stack(cells).groupBy("number", "value").agg(F.expr("sum(n) AS n"))
+    clean = F.when(is_text, normalized("value")).otherwise(F.col("value")).alias("clean")
+    cleaned = values.groupBy("number", clean).agg(F.expr("sum(n) AS n"), F.expr("count(value) AS spellings"))
+    profile = cleaned.groupBy("number").agg(
+        F.expr("sum(n) AS n_rows"),
+        F.expr("sum(if(clean IS NULL, n, 0)) AS n_null"),
+        F.expr("sum(if(clean = '', n, 0)) AS n_blank"),
+        F.expr("sum(spellings) AS n_distinct"),
+        F.expr("count(clean) AS n_distinct_clean"),
     )
+    return profile.select(table_name.alias("table_name"), column_name.alias("column_name"), "*").drop("number")
 
 
 def _conflicts(table: DataFrame) -> DataFrame:
@@ -91,13 +92,13 @@ def broken_references(tables: Tables, links: Sequence[Link] = LINKS) -> DataFram
 def dropped_bills(tables: Tables) -> DataFrame:
     """The bills that are in no case, each with the first of :data:`DROP_REASONS` that ends all its chains.
 
-    Only ids travel through the joins, and repeated rows in any table do no harm.
+    Only ids are read from the other tables, and repeated rows in any table do no harm.
     """
     billing, appointments = tables["billing"], tables["appointments"]
     visit = ["appointment_id", "patient_id"]
     staffed = flag_partner(appointments.select(*visit, "doctor_id"), tables["doctors"], "doctor_id", "has_doctor")
     visits = staffed.groupBy(*visit).agg(F.max("has_doctor").alias("has_doctor"))
-    treatments = tables["treatments"].select("treatment_id", "appointment_id").distinct()
+    treatments = dedupe_rows(tables["treatments"].select("treatment_id", "appointment_id"))
     treatments = flag_partner(treatments, appointments, "appointment_id", "has_appointment")
 
     chains = flag_partner(billing, tables["patients"], "patient_id", "has_patient")
@@ -109,4 +110,5 @@ def dropped_bills(tables: Tables) -> DataFrame:
                 WHEN NOT has_doctor THEN 4 ELSE 5 END"""
     )
     reason = F.get(F.lit(list(DROP_REASONS)), F.max(steps_passed)).alias("reason")
-    return chains.groupBy(*billing.columns).agg(reason).dropna(subset="reason")
+    bills = chains.groupBy(F.struct(*billing.columns).alias("bill")).agg(reason)
+    return bills.dropna(subset="reason").select("bill.*", "reason")

@@ -21,6 +21,8 @@ def with_rank(
 
     Ties share a place and leave gaps (1, 1, 3), or none if ``dense`` (1, 1, 2). Only the distinct scores are
     sorted. However many groups N rows fall into, their counts take at most sqrt(2N) distinct values.
+
+    ``groups`` is read twice. Sums of floats differ from one computation to the next, so store those first.
     """
     scored = groups.withColumn("_level", F.struct(*within, *scores))
     levels = scored.groupBy(*within, "_level").agg((F.lit(1) if dense else F.count("*")).alias("_places"))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factward.functions.text import normalized
-from factward.hospital import ANSWERING_KB, RECORD_TABLES, ROUTING_RULES
+from factward.hospital import ANSWERING_KB, ROUTING_RULES
 from factward.operators.cases import Tables
 from factward.operators.frames import stack
 from factward.operators.joins import skew_safe_join
@@ -16,20 +16,6 @@ from factward.operators.lookups import first_appointment_after
 from factward.operators.routing import NO_ROUTE, Rules, route_by_keywords, route_name
 from factward.workspace import materialize
 
-# For each kind of label, the way from its subject to the answering records: (table, column joined on).
-_FROM_PATIENT = {
-    "patient_id": (),
-    "patient_appointments": (("appointments", "patient_id"),),
-    "patient_bills": (("billing", "patient_id"),),
-    "treatment_count": (("appointments", "patient_id"), ("treatments", "appointment_id")),
-}
-_FROM_RECORD = {
-    "bill_amount": (("billing", "bill_id"),),
-    "treatment_type": (("treatments", "treatment_id"),),
-    "appointment_treatment": (("treatments", "appointment_id"),),
-    "appointment_doctor": (("appointments", "appointment_id"), ("doctors", "doctor_id")),
-}
-
 
 def with_expectation(questions: DataFrame) -> DataFrame:
     """Add ``kind`` and ``subject`` from a label written KIND:SUBJECT; null for a label without a colon."""
@@ -37,6 +23,11 @@ def with_expectation(questions: DataFrame) -> DataFrame:
     return questions.withColumns({"kind": F.when(F.size(parts) == 2, F.get(parts, 0)), "subject": F.get(parts, 1)})
 
 
+def _answering_kb() -> Column:
+    """The knowledge base that holds the answer for a row's ``kind``; null for an unknown kind."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(ANSWERING_KB)), F.lit(list(ANSWERING_KB.values()))), "kind")
+
+
 def relevance_labels(questions: DataFrame, tables: Tables, as_of: date) -> DataFrame:
     """The distinct ``id, kb, fact_id`` of the records that really answer each question.
 
@@ -45,29 +36,41 @@ def relevance_labels(questions: DataFrame, tables: Tables, as_of: date) -> DataF
     """
     asked = with_expectation(questions).select("id", "kind", "subject")
     names = tables["patients"].selectExpr("concat(patient_first_name, ' ', patient_last_name) AS subject", "patient_id")
+    bearers = skew_safe_join(asked, names, "subject").selectExpr("id", "kind", "patient_id AS subject")
     # Stored, so that the joins below know its size and need not shuffle the large tables to meet it.
-    named = materialize(skew_safe_join(asked, names, "subject").drop("subject").dropna().distinct(), "named")
+    named = materialize(bearers.dropna().distinct(), "named")
+
+    def follow(rows: DataFrame, table: str, key: str, onward: str) -> DataFrame:
+        """Replace each ``subject`` with the column ``onward`` of the table's rows that have it as ``key``."""
+        step = tables[table].selectExpr(f"{key} AS subject", f"{onward} AS onward")
+        return skew_safe_join(rows, step, "subject").selectExpr("id", "kind", "onward AS subject").distinct()
 
-    def answers(kind: str, start: DataFrame, way: tuple[tuple[str, str], ...]) -> DataFrame:
-        kb = ANSWERING_KB[kind]
-        carried = [*[column for _, column in way], RECORD_TABLES[kb].id_column]
-        rows = start.where(F.col("kind") == kind).select("id", carried[0])
-        for (table, column), onward in zip(way, carried[1:]):
-            step = tables[table].select(*dict.fromkeys([column, onward]))
-            rows = skew_safe_join(rows, step, column).select("id", onward).distinct()
-        return rows.selectExpr("id", f"'{kb}' AS kb", f"{carried[-1]} AS fact_id")
+    def only(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.where(f"kind = '{kind}'")
 
-    waiting = named.where("kind = 'next_appointment'").withColumn("as_of", F.lit(as_of))
-    found = [answers("next_appointment", first_appointment_after(waiting, tables["appointments"]), ()).distinct()]
-    found += [answers(kind, named, way) for kind, way in _FROM_PATIENT.items()]
-    found += [answers(kind, asked.withColumnRenamed("subject", way[0][1]), way) for kind, way in _FROM_RECORD.items()]
-    return stack(found).dropna(subset="fact_id")
+    treated = follow(only(named, "treatment_count"), "appointments", "patient_id", "appointment_id")
+    assigned = follow(only(asked, "appointment_doctor"), "appointments", "appointment_id", "doctor_id")
+    waiting = only(named, "next_appointment").withColumns({"patient_id": F.col("subject"), "as_of": F.lit(as_of)})
+    records = [
+        only(named, "patient_id"),
+        follow(only(named, "patient_appointments"), "appointments", "patient_id", "appointment_id"),
+        follow(only(named, "patient_bills"), "billing", "patient_id", "bill_id"),
+        follow(treated, "treatments", "appointment_id", "treatment_id"),
+        follow(only(asked, "bill_amount"), "billing", "bill_id", "bill_id"),
+        follow(only(asked, "treatment_type"), "treatments", "treatment_id", "treatment_id"),
+        follow(only(asked, "appointment_treatment"), "treatments", "appointment_id", "treatment_id"),
+        follow(assigned, "doctors", "doctor_id", "doctor_id"),
+        first_appointment_after(waiting, tables["appointments"])
+        .selectExpr("id", "kind", "appointment_id AS subject")
+        .distinct(),
+    ]
+    found = stack(records).dropna(subset="subject")
+    return found.select("id", _answering_kb(), "subject").toDF("id", "kb", "fact_id")
 
 
 def routing_confusion(questions: DataFrame, rules: Rules = ROUTING_RULES) -> DataFrame:
     """Questions per pair of the knowledge base that holds the answer and the one they are sent to."""
     routed = route_by_keywords(with_expectation(questions), rules=rules)
-    answering = F.map_from_arrays(F.lit(list(ANSWERING_KB)), F.lit(list(ANSWERING_KB.values())))
-    needed = F.coalesce(F.try_element_at(answering, F.col("kind")), F.lit(NO_ROUTE))
+    needed = F.coalesce(_answering_kb(), F.lit(NO_ROUTE))
     pairs = routed.groupBy(needed.alias("needed_kb"), route_name().alias("routed_kb"))
     return pairs.agg(F.count("*").alias("n_questions"))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from factward.functions.numbers import finite
 from factward.functions.times import year_month
 from factward.operators.cases import Tables
+from factward.operators.cleaning import dedupe_rows
 from factward.operators.frames import stack
 from factward.operators.joins import repeated_keys, skew_safe_join
 from factward.operators.ranking import with_rank, with_share
+from factward.workspace import materialize
 
 SENIOR_YEARS = 20
 ATTENDED = ("attended",)
@@ -86,7 +88,7 @@ def top_visit_reasons(appointments: DataFrame, k: int | None = None) -> DataFram
 
 def treatment_cost_rank(treatments: DataFrame) -> DataFrame:
     """Treatment types ranked from dearest to cheapest, by the mean and by the total of their finite costs."""
-    ranked = _costs_per_type(treatments)
+    ranked = materialize(_costs_per_type(treatments), "costs")
     for measure in ("mean", "total"):
         score = F.round(f"{measure}_cost", _RANK_DECIMALS)
         ranked = with_rank(ranked, score, name=f"rank_by_{measure}", dense=True)
@@ -107,7 +109,7 @@ def hospital_report(tables: Tables) -> DataFrame:
         groups.selectExpr(f"'{scenario}' AS scenario", f"{item} AS item", f"double({value}) AS value")
         for scenario, (groups, item, value) in scenarios.items()
     )
-    return with_rank(items, F.round("value", _RANK_DECIMALS), within=["scenario"])
+    return with_rank(materialize(items, "items"), F.round("value", _RANK_DECIMALS), within=["scenario"])
 
 
 def treatment_counts(appointments: DataFrame, treatments: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def treatment_counts(appointments: DataFrame, treatments: DataFrame) -> DataFram
     marked = skew_safe_join(links, repeated_keys(links, "treatment_id"), "treatment_id", "left")
     shared_id = F.expr("if(count > 1, treatment_id, NULL) AS shared_id")
     per_visit = marked.groupBy("appointment_id", shared_id).agg(F.count("*").alias("n"))
-    visits = appointments.select("patient_id", "appointment_id").distinct()
+    visits = dedupe_rows(appointments.select("patient_id", "appointment_id"))
     reached = skew_safe_join(visits, per_visit, "appointment_id").groupBy("patient_id", "shared_id")
     counted = reached.agg(F.expr("if(shared_id IS NULL, sum(n), 1)").alias("n"))
     return counted.groupBy("patient_id").agg(F.sum("n").alias("n_treatments"))

@@ -18,7 +18,7 @@ from factward.hospital import ROUTING_RULES
 from factward.models.arrays import to_texts
 from factward.models.encoders import DEFAULT_ENCODER, Encoder, encode_in_batches
 from factward.operators.embedding import embed_text
-from factward.operators.joins import skew_safe_join, with_partner, without_partner
+from factward.operators.joins import skew_safe_join, without_partner
 from factward.operators.routing import Rules, route_by_keywords
 from factward.operators.search.cells import build_index
 from factward.operators.search.clustered import clustered_knn_join, probes_for_recall
@@ -31,6 +31,9 @@ WORDING = "_wording"
 # Vectors are float32, so distances that are equal on paper differ around the seventh decimal.
 TIE_TOLERANCE = 1e-6
 
+# Clustering compares every fact with all cell centres several times over, so fewer wordings do not repay it.
+EXACT_WORDINGS = 32_768
+
 
 def with_wording(questions: DataFrame) -> DataFrame:
     """Add a short key for the question's text, which may run to many pages."""
@@ -70,7 +73,7 @@ def approx_routed_search(
     questions: DataFrame,
     facts: DataFrame,
     k: int = 1,
-    exact_wordings: int = 8_192,
+    exact_wordings: int = EXACT_WORDINGS,
     recall: float = 0.95,
     encoder: Encoder = DEFAULT_ENCODER,
     rules: Rules = ROUTING_RULES,
@@ -78,23 +81,24 @@ def approx_routed_search(
 ) -> DataFrame:
     """:func:`routed_knn_join` for a log with too many wordings to compare each with every fact.
 
-    The ``exact_wordings`` most asked wordings get their exact facts from one scan. The long tail, if there is
-    one, goes through a clustered index that is probed deep enough to reach ``recall``.
+    The ``exact_wordings`` most asked wordings get their exact facts, at a cost that grows only with the facts.
+    The long tail, if there is one, goes through a clustered index that is probed deep enough to reach ``recall``.
     """
+
+    def encoded(rows: DataFrame, text: str) -> DataFrame:
+        return rows if "embedding" in rows.columns else embed_text(rows, text, encoder, packed=True)
+
     routed = _routed(questions, rules)
     wordings = materialize(routed.groupBy(WORDING, "kb", "question").count(), "wordings")
-    common = wordings.orderBy(F.desc("count"), WORDING).limit(exact_wordings)
-    has_tail = wordings.count() > exact_wordings
-    if has_tail and "embedding" not in facts.columns:
-        facts = materialize(embed_text(with_partner(facts, wordings, "kb"), "fact", encoder, packed=True), "facts")
-
-    search = fact_search(facts, encoder, k)
-    hits = knn_join(embed_text(common, "question", encoder, packed=True), facts, search, limits)
-    if has_tail:
-        tail = without_partner(wordings, common, WORDING)
-        rare = materialize(embed_text(tail, "question", encoder, packed=True), "tail")
-        built = build_index(facts, encoder.dims, limits=limits)
+    if wordings.count() <= exact_wordings:
+        hits = knn_join(encoded(wordings, "question"), facts, fact_search(facts, encoder, k), limits)
+    else:
+        built = build_index(encoded(facts, "fact"), encoder.dims, limits=limits)
         index = replace(built, vectors=materialize(built.vectors, "index"))
-        n_probe = probes_for_recall(index, search, recall, rare)
-        hits = hits.unionByName(clustered_knn_join(rare, index, search, n_probe))
+        search = fact_search(index.vectors, encoder, k)
+        common = wordings.orderBy(F.desc("count"), WORDING).limit(exact_wordings)
+        rare = materialize(encoded(without_partner(wordings, common, WORDING), "question"), "tail")
+        exact = knn_join(encoded(common, "question"), index.vectors.drop("cell"), search, limits)
+        near = clustered_knn_join(rare, index, search, probes_for_recall(index, search, recall, rare))
+        hits = exact.unionByName(near)
     return skew_safe_join(routed, hits.drop("kb"), WORDING).drop(WORDING)

@@ -31,8 +31,9 @@ class Location:
         return self._files.exists(self._path)
 
     def modified_at(self) -> int:
-        """Milliseconds since 1970 at which this file or folder last changed."""
-        return self._files.getFileStatus(self._path).getModificationTime()
+        """Milliseconds since 1970 at which this file, or the newest file of this folder, last changed."""
+        entries = self._files.listStatus(self._path)
+        return max((entry.getModificationTime() for entry in entries if entry.isFile()), default=0)
 
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""

@@ -43,7 +43,10 @@ class KnowledgeStore:
     def write(cls, rows: DataFrame, path: str, encoder_name: str | None = None) -> KnowledgeStore:
         """Replace the store with one knowledge base per ``kb`` value of ``rows``, in one pass and no shuffle."""
         _overwrite_by_kb(rows, path)
-        return cls(rows.sparkSession, path, rows.drop("kb").schema, encoder_name)._publish()
+        store = cls(rows.sparkSession, path, rows.drop("kb").schema, encoder_name)
+        for folder in store._folders().values():
+            store._table_in(folder).adopt_first_revision()
+        return store._publish()
 
     @classmethod
     def write_facts(

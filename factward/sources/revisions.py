@@ -49,6 +49,11 @@ class RevisedTable:
         first = rows.select(*self.schema.names, F.lit(0).alias(REVISION))
         writer = first.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.options(**self.write_options).parquet(self.path, partitionBy=REVISION)
+        self.adopt_first_revision()
+
+    def adopt_first_revision(self) -> None:
+        """Declare that revision 0 has been written to the end."""
+        self._mark(0, _SNAPSHOT, "")
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``, whatever their keys."""
@@ -104,15 +109,18 @@ class RevisedTable:
         return reader.parquet(*[self._folder(revision.number) for revision in revisions])
 
     def _revisions(self) -> list[Revision]:
-        root = Location(self.spark, self.path)
-        found = [Revision(0, _SNAPSHOT, "")] if root.glob(f"{REVISION}=0") else []
-        for marker in root.glob(f"{REVISION}=*/{_MARKER}.*"):
+        found = []
+        for marker in Location(self.spark, self.path).glob(f"{REVISION}=*/{_MARKER}.*"):
             folder, name = marker.split("/")
             _, kind, label = name.split(".", 2)
             found.append(Revision(int(folder.partition("=")[2]), kind, label))
         return sorted(found)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        folder = self._folder(max((revision.number for revision in self._revisions()), default=0) + 1)
-        rows.select(*self.schema.names).write.mode("overwrite").options(**self.write_options).parquet(folder)
-        Location(self.spark, f"{folder}/{_MARKER}.{kind}.{label}").write_bytes(b"")
+        number = max((revision.number for revision in self._revisions()), default=0) + 1
+        writer = rows.select(*self.schema.names).write.mode("overwrite").options(**self.write_options)
+        writer.parquet(self._folder(number))
+        self._mark(number, kind, label)
+
+    def _mark(self, number: int, kind: str, label: str) -> None:
+        Location(self.spark, f"{self._folder(number)}/{_MARKER}.{kind}.{label}").write_bytes(b"")

@@ -73,7 +73,10 @@ def start_ingest(
 def start_knowledge_feed(
     arrivals: DataFrame, table: RecordTable, store_path: str, schedule: Schedule, encoder: Encoder = DEFAULT_ENCODER
 ) -> StreamingQuery:
-    """Add a fact and its vector to the table's knowledge base for each row that the stream has not had before."""
+    """Add a fact and its vector to the table's knowledge base for each row that the stream has not had before.
+
+    The stream does not know the facts of an earlier batch build, so feed it only rows that came after one.
+    """
     spark = arrivals.sparkSession
     base = KnowledgeStore.open_or_create(spark, store_path, encoder.name).table(table.name)
     facts = encoded_facts(unseen_rows(arrivals, table), table, encoder)

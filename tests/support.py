@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 from pathlib import Path
 from typing import Any
 
@@ -37,7 +38,11 @@ def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     table = table.select(list(columns)) if columns else table
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
+    return sorted(_unsorted_rows(table), key=_sort_key)
+
+
+def _unsorted_rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
 def _same(left: Any, right: Any) -> bool:
@@ -55,8 +60,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
-    for found, wanted in zip(rows_of(actual), rows_of(expected)):
-        assert _same(found, wanted), f"{found} != {wanted}"
+    # Rows that print alike are equal, so only the others need to be sorted and compared with tolerance.
+    found, wanted = _unsorted_rows(actual), _unsorted_rows(expected)
+    for left, right in zip(_surplus(found, wanted), _surplus(wanted, found), strict=True):
+        assert _same(left, right), f"{left} != {right}"
+
+
+def _surplus(rows: list[tuple], others: list[tuple]) -> list[tuple]:
+    unmatched, surplus = Counter(map(repr, others)), []
+    for row, printed in zip(rows, map(repr, rows)):
+        unmatched[printed] -= 1
+        if unmatched[printed] < 0:
+            surplus.append(row)
+    return sorted(surplus, key=_sort_key)
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

@@ -11,7 +11,7 @@ from factward.hospital import APPOINTMENTS, RECORD_TABLES
 from factward.plans.deliveries import current_table
 from factward.plans.layout import csv_path
 from factward.plans.stages import dataset_sizes, run_stages
-from factward.queries import cases, deliveries, reports, search
+from factward.queries import cases, deliveries, evaluation, reports, search
 from factward.queries.inputs import curated, raw
 from factward.sources.csv import write_csv
 from factward.sources.knowledge_store import KnowledgeStore
@@ -36,9 +36,10 @@ def inbase(spark, awkward, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def finished(inbase, tmp_path_factory):
+def finished(inbase, sample, tmp_path_factory):
     out = tmp_path_factory.mktemp("finished")
     launch("run", "--multiline", inbase=inbase, out=out)
+    launch("train", input=f"{sample}/domain_examples.parquet", out=out)
     return out
 
 
@@ -106,10 +107,9 @@ def test_deliveries_reach_the_table_and_its_knowledge_base(spark, awkward, out):
     assert KnowledgeStore.open(spark, str(out / "kb")).read(["appointments"]).count() == merged.count()
 
 
-def test_questions_in_a_csv_file_are_answered(spark, sample, out, tmp_path):
+def test_questions_in_a_csv_file_are_answered(spark, out, tmp_path):
     # These questions are made up for the test.
     (tmp_path / "asked.csv").write_text("id,question\n1,Amount due on bill B7?\n2,Hello there\n")
-    launch("train", input=f"{sample}/domain_examples.parquet", out=out)
     launch("answer", input=tmp_path / "asked.csv", out=out, to=tmp_path / "answers")
     bill, greeting = rows_of(spark.read.parquet(str(tmp_path / "answers")), "id", "is_domain", "completion")
     assert bill[1] and not greeting[1]
@@ -118,6 +118,14 @@ def test_questions_in_a_csv_file_are_answered(spark, sample, out, tmp_path):
     assert bill[2].split() == nearest.split()
 
 
+def test_the_stored_assistant_can_be_evaluated(spark, awkward, out, tmp_path):
+    labelled = f"{awkward}/eval_questions.parquet"
+    launch("evaluate", "-k3", "--as-of=2025-01-01", input=labelled, out=out, to=tmp_path)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "retrieval")), awkward, evaluation.EVALUATE_RETRIEVAL_SQL)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "routing")), awkward, evaluation.ROUTING_CONFUSION_SQL)
+    assert spark.read.parquet(str(tmp_path / "classification")).first().n > 0
+
+
 def test_a_stored_index_can_be_searched(spark, awkward, tmp_path):
     launch("index", input=f"{awkward}/fact_vectors.parquet", to=tmp_path / "index", dims=64, cells=3)
     queries = f"{awkward}/query_vectors.parquet"

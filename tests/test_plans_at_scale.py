@@ -23,6 +23,7 @@ def as_if_large(spark):
     shrunk = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
     }

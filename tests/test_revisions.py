@@ -50,6 +50,11 @@ def test_data_without_a_marker_is_ignored_and_then_written_over(table, rows):
     assert rows_of(table.read()) == [("a", 3)]
 
 
+def test_a_first_load_that_stopped_midway_is_no_table(table, rows):
+    rows(("a", 1)).write.parquet(f"{table.path}/revision=0")
+    assert not table.exists()
+
+
 def test_compaction_keeps_the_rows_and_frees_the_earlier_folders(table, rows):
     table.overwrite(rows(("a", 1), ("b", 1)))
     table.upsert(rows(("a", 2)), "batch-7")
