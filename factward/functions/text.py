@@ -16,9 +16,23 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def normalized(text: Column | str) -> Column:
-    """Lower-cased and without outer spaces. Tabs and no-break spaces stay."""
-    return F.lower(F.trim(text))
+def _lowered_sql(text: str) -> str:
+    # Without the collation, a JVM with a Turkish locale would turn I into a dotless i.
+    return f"collate(lower(collate({text}, 'UNICODE')), 'UTF8_BINARY')"
+
+
+def lowered(column: str) -> Column:
+    """Lower-cased by Unicode's rules, whatever the locale of the machine."""
+    return F.expr(_lowered_sql(quoted(column)))
+
+
+def normalized_sql(column: str) -> str:
+    return _lowered_sql(f"trim({quoted(column)})")
+
+
+def normalized(column: str) -> Column:
+    """:func:`lowered`, and without outer spaces. Tabs and no-break spaces stay."""
+    return F.expr(normalized_sql(column))
 
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:

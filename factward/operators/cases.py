@@ -66,24 +66,41 @@ def billable_treatments(tables: Tables) -> DataFrame:
     return _times_matches(treated, tables["patients"], "patient_id")
 
 
+def billed_cases(billable: DataFrame, bills: DataFrame) -> DataFrame:
+    """The :func:`counted_cases` that these bills make of :func:`billable_treatments`."""
+    return _times_matches(billable, bills, BILL_LINK)
+
+
 def counted_cases(tables: Tables) -> DataFrame:
     """The few case columns that summaries need, each row standing for ``n_cases`` cases.
 
     Patients, doctors and bills enter as counts per key, so repeated ids raise a number and add no rows.
     """
-    return _times_matches(billable_treatments(tables), tables["billing"], BILL_LINK)
+    return billed_cases(billable_treatments(tables), tables["billing"])
 
 
 def _counted(cases: DataFrame) -> DataFrame:
     return cases if "n_cases" in cases.columns else cases.withColumn("n_cases", F.lit(1))
 
 
+def doctor_totals(cases: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """:func:`summary_by_doctor` with the sums behind the mean, optionally added to ``earlier`` totals."""
+    parts = _counted(cases).selectExpr(
+        "doctor_id", "n_cases", "cost * n_cases AS total_cost", "if(cost IS NULL, 0, n_cases) AS n_costs"
+    )
+    if earlier is not None:
+        parts = parts.unionByName(earlier.select(parts.columns))
+    return parts.groupBy("doctor_id").agg(
+        F.expr("sum(n_cases) AS n_cases"),
+        F.expr("try_divide(sum(total_cost), sum(n_costs)) AS avg_cost"),
+        F.expr("sum(total_cost) AS total_cost"),
+        F.expr("sum(n_costs) AS n_costs"),
+    )
+
+
 def summary_by_doctor(cases: DataFrame) -> DataFrame:
     """Cases and mean treatment cost per doctor, from :func:`case_table` or :func:`counted_cases`."""
-    return _counted(cases).groupBy("doctor_id").agg(
-        F.sum("n_cases").alias("n_cases"),
-        F.expr("sum(cost * n_cases) / sum(if(cost IS NULL, NULL, n_cases))").alias("avg_cost"),
-    )
+    return doctor_totals(cases).select("doctor_id", "n_cases", "avg_cost")
 
 
 def cases_by_month(cases: DataFrame, date_column: str = "appointment_date") -> DataFrame:

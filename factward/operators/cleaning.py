@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factward.functions.text import quoted
+from factward.functions.text import normalized_sql, quoted
 from factward.hospital import RecordTable
 
 
@@ -18,7 +18,7 @@ def normalize_strings(df: DataFrame, exclude: Collection[str] = ()) -> DataFrame
         raise ValueError(f"no such columns to exclude: {sorted(unknown)}")
     texts = {name for name, kind in df.dtypes if kind == "string" and name not in exclude}
     return df.selectExpr(
-        *[("lower(trim({0})) AS {0}" if name in texts else "{0}").format(quoted(name)) for name in df.columns]
+        *[f"{normalized_sql(name)} AS {quoted(name)}" if name in texts else quoted(name) for name in df.columns]
     )
 
 

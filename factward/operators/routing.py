@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factward.functions.text import contains_any
+from factward.functions.text import contains_any, lowered
 from factward.functions.times import utc_date
 from factward.hospital import ROUTING_RULES
 
@@ -21,10 +21,10 @@ def route_by_keywords(df: DataFrame, text: str = "question", rules: Rules = ROUT
 
     Keywords need not be whole words, so "billion" is routed like "bill".
     """
-    lowered = F.col("_lowered")
-    choices = [F.when(contains_any(lowered, map(str.lower, words)), kb) for kb, words in rules.items()]
+    asked = F.col("_lowered")
+    choices = [F.when(contains_any(asked, map(str.lower, words)), kb) for kb, words in rules.items()]
     route = F.coalesce(*choices, F.lit(None).cast("string"))
-    return df.withColumn("_lowered", F.lower(text)).withColumn("kb", route).drop("_lowered")
+    return df.withColumn("_lowered", lowered(text)).withColumn("kb", route).drop("_lowered")
 
 
 def route_name() -> Column:

@@ -91,9 +91,9 @@ class Location:
         return folder
 
     @contextmanager
-    def temporary_folder(self) -> Iterator[Location]:
-        """Make a hidden subfolder with a name of its own, and remove it after use."""
-        folder = self._new_folder("_staging")
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Make a subfolder with a name of its own, and remove it after use."""
+        folder = self._new_folder(prefix)
         try:
             yield folder
         finally:

@@ -49,7 +49,7 @@ def write_single_parquet(df: DataFrame, folder: str, name: str) -> str:
     """
     out = Location(df.sparkSession, folder)
     target = out / f"{name}.parquet"
-    with out.temporary_folder() as staging:
+    with out.temporary_folder("_staging") as staging:
         parts = staging / "parts"
         df.repartition(1).write.option("maxRecordsPerFile", 0).parquet(parts.path)
         (part,) = parts.glob("part-*.parquet")

@@ -10,14 +10,16 @@ from factward.operators.answering import Assistant
 from factward.operators.routing import Rules, daily_route_counts
 from factward.sources.parquet import read_parquet, write_parquet
 from factward.sources.revisions import RevisedTable
-from factward.streaming.runner import Schedule, start_summary
+from factward.streaming.runner import Schedule, once_per_batch, update_summary
+from factward.workspace import scratch_scope
 
 
 def start_answering(questions: DataFrame, assistant: Assistant, path: str, schedule: Schedule) -> StreamingQuery:
     """Write the answers to each batch of questions to ``path/batch=N``. A replay rewrites its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(assistant.answer(batch), f"{path}/batch={batch_id}")
+        with scratch_scope(batch.sparkSession):
+            write_parquet(assistant.answer(batch), f"{path}/batch={batch_id}")
 
     return schedule.start(questions.sparkSession, questions.writeStream.foreachBatch(write))
 
@@ -38,4 +40,6 @@ def start_route_counts(
     The state is one number per day and route, so it needs no watermark.
     """
     target = route_counts_table(questions.sparkSession, path)
-    return start_summary(daily_route_counts(questions, rules), target, schedule)
+    store = once_per_batch(target, lambda changed, label: update_summary(target, changed, label, schedule))
+    writer = daily_route_counts(questions, rules).writeStream.outputMode("update").foreachBatch(store)
+    return schedule.start(questions.sparkSession, writer)

@@ -9,18 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
-from factward.hospital import BILLING, LONG, SCHEMAS, TEXT, RecordTable, schema_of
+from factward.hospital import BILLING, LONG, MONEY, SCHEMAS, TEXT, RecordTable, schema_of
 from factward.models.encoders import DEFAULT_ENCODER, Encoder
-from factward.operators.cases import BILL_LINK, summary_by_doctor
+from factward.operators.cases import BILL_LINK, billed_cases, doctor_totals
 from factward.operators.cleaning import standardize
 from factward.operators.deliveries import DELIVERY_ORDER, latest_changes, parse_lines, rejected_lines
+from factward.operators.joins import with_partner
 from factward.plans.knowledge import encoded_facts
 from factward.sources.knowledge_store import KnowledgeStore
 from factward.sources.parquet import write_parquet
 from factward.sources.revisions import RevisedTable
-from factward.streaming.runner import Schedule, once_per_batch, start_summary
+from factward.streaming.runner import Schedule, once_per_batch, update_summary
+from factward.workspace import materialize
 
 
 def unseen_rows(arrivals: DataFrame, table: RecordTable) -> DataFrame:
@@ -84,15 +86,23 @@ def start_knowledge_feed(
 
 
 def doctor_summary_table(spark: SparkSession, path: str) -> RevisedTable:
-    return RevisedTable(spark, path, schema_of(doctor_id=TEXT, n_cases=LONG, avg_cost=DoubleType()), ["doctor_id"])
+    """Each doctor's cases and mean cost, with the sums that let later bills be added."""
+    schema = schema_of(doctor_id=TEXT, n_cases=LONG, avg_cost=MONEY, total_cost=MONEY, n_costs=LONG)
+    return RevisedTable(spark, path, schema, key=["doctor_id"])
 
 
 def start_doctor_summary(bills: DataFrame, billable: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
-    """Keep :func:`doctor_summary_table` current as raw bills arrive.
+    """Keep :func:`doctor_summary_table` current as raw bills arrive. A batch writes only the doctors it affects.
 
     ``billable`` is the stored result of ``billable_treatments``, so the other four tables are joined once and
-    not for every batch.
+    not for every batch. The new bills meet it in a batch join, where Spark can adapt to sizes and hot keys.
     """
     target = doctor_summary_table(bills.sparkSession, path)
-    cases = unseen_rows(bills, BILLING).select(BILL_LINK).join(billable, BILL_LINK)
-    return start_summary(summary_by_doctor(cases), target, schedule)
+
+    def write(batch: DataFrame, label: str) -> None:
+        cases = materialize(billed_cases(billable, materialize(batch, "bills")), "cases")
+        earlier = with_partner(target.read(), cases, "doctor_id")
+        update_summary(target, doctor_totals(cases, earlier), label, schedule)
+
+    writer = unseen_rows(bills, BILLING).select(BILL_LINK).writeStream
+    return schedule.start(bills.sparkSession, writer.foreachBatch(once_per_batch(target, write)))

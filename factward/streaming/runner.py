@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from factward.session import SHUFFLE_PARTITIONS, session_settings
 from factward.sources.csv import READ_OPTIONS
 from factward.sources.revisions import RevisedTable
+from factward.workspace import scratch_scope
 
 # No row is ever too late for these jobs, so their state only grows. RocksDB keeps it on disk, not in the heap.
 STATE_SETTINGS = {
@@ -81,18 +82,14 @@ def once_per_batch(
             # The replayed batch must still be computed, or the operators before it would not save their state.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            write(batch, label)
+            with scratch_scope(batch.sparkSession):
+                write(batch, label)
 
     return handle
 
 
-def start_summary(totals: DataFrame, table: RevisedTable, schedule: Schedule) -> StreamingQuery:
-    """Keep a streaming aggregation's result in ``table``. A batch writes only the groups that it changes."""
-
-    def write(changed: DataFrame, label: str) -> None:
-        table.upsert(changed, label)
-        if len(table.live_revisions()) > schedule.max_revisions:
-            table.compact()
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(once_per_batch(table, write))
-    return schedule.start(totals.sparkSession, writer)
+def update_summary(table: RevisedTable, changed: DataFrame, label: str, schedule: Schedule) -> None:
+    """Store the groups that a batch changed, and compact the table when its revisions pile up."""
+    table.upsert(changed, label)
+    if len(table.live_revisions()) > schedule.max_revisions:
+        table.compact()

@@ -10,6 +10,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary, WeakSet
 
@@ -23,11 +26,27 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.RLock()
 _own_folders: WeakKeyDictionary[SparkContext, dict[str | None, str]] = WeakKeyDictionary()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path not used before that every executor can reach."""
+    return f"{_scope.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within a block, so that a stream does not pile them up."""
+    with Location(spark, _own_folder(spark)).temporary_folder("batch") as folder:
+        outer = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def _own_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     with _lock:
@@ -35,7 +54,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         if shared not in folders:
             parent = Location(spark, shared or _single_machine_folder(context.master))
             folders[shared] = parent.new_folder_until_exit("factward").path
-    return f"{folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+    return folders[shared]
 
 
 def _single_machine_folder(master: str) -> str:

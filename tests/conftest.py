@@ -54,7 +54,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def sample(data_root: Path) -> str:
-    """Realistic tables, large enough to judge a model on."""
+    """Realistic tables, large enough to measure a model on."""
     return str(data_root / "sf0.01")
 
 

@@ -16,8 +16,17 @@ def test_only_outer_plain_spaces_are_stripped(spark):
     assert all(value == expected for value, expected in rows_of(cleaning.normalize_strings(df, ["expected"])))
 
 
-def test_lower_casing_follows_unicode_and_a_second_pass_changes_nothing(spark):
-    texts = ["ÉLAN", "İSTANBUL", "ΟΔΟΣ", "STRAẞE", "ОСМОТР"]
+@pytest.fixture(params=["en", "tr"])
+def locale(spark, request):
+    locales = spark._jvm.java.util.Locale
+    before = locales.getDefault()
+    locales.setDefault(locales(request.param))
+    yield
+    locales.setDefault(before)
+
+
+def test_lower_casing_follows_unicode_and_a_second_pass_changes_nothing(spark, locale):
+    texts = ["ÉLISE", "İSTANBUL", "ΟΔΟΣ", "STRAẞE", "ОСМОТР"]
     once = cleaning.normalize_strings(frame(spark, "value string", [(text,) for text in texts]))
     assert rows_of(once) == rows_of(cleaning.normalize_strings(once)) == sorted((text.lower(),) for text in texts)
 

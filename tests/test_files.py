@@ -10,7 +10,7 @@ from factward.session import session_settings
 from factward.sources.csv import read_csv, write_csv
 from factward.sources.filesystem import Location
 from factward.sources.parquet import read_parquet, write_parquet, write_single_parquet
-from factward.workspace import CHECKPOINT_SETTING, _single_machine_folder, materialize
+from factward.workspace import CHECKPOINT_SETTING, _single_machine_folder, materialize, scratch_scope
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -95,6 +95,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    (kept,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
+    with scratch_scope(spark):
+        (passing,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
+        assert Location(spark, passing).exists()
+    assert Location(spark, kept).exists() and not Location(spark, passing).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

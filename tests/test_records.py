@@ -1,4 +1,4 @@
-"""Cases, reports, quality checks and lookups on one tiny hospital, worked out by hand."""
+"""Cases, reports, quality checks and lookups on a tiny hospital made up for the tests, worked out by hand."""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ import pytest
 from factward.hospital import APPOINTMENTS, BILLING, SCHEMAS, TREATMENTS
 from factward.models.logistic import LogisticModel
 from factward.operators.answering import Assistant
-from factward.operators.cases import billable_treatments, case_table, summary_by_doctor
+from factward.operators.cases import billable_treatments, case_table, doctor_totals
 from factward.operators.deliveries import latest_changes, parse_lines, rejected_lines
 from factward.operators.domain import DomainClassifier
 from factward.operators.routing import daily_route_counts
@@ -81,7 +81,7 @@ def test_the_doctor_summary_equals_the_batch_one(spark, awkward, deliver, tmp_pa
     path, tables = str(tmp_path / "summary"), all_curated(spark, awkward)
     billable = materialize(billable_treatments(tables), "billable")
     deliver("billing", lambda bills, schedule: records.start_doctor_summary(bills, billable, path, schedule))
-    assert_same_rows(records.doctor_summary_table(spark, path).read(), summary_by_doctor(case_table(tables)))
+    assert_same_rows(records.doctor_summary_table(spark, path).read(), doctor_totals(case_table(tables)))
 
 
 def test_route_counts_equal_the_batch_ones(spark, awkward, deliver, tmp_path):
