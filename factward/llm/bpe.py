@@ -104,20 +104,20 @@ class Vocabulary:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as :data:`TOKEN_ID`."""
-        remembered, packed = self._remembered, []
+        remembered, anew, packed = self._remembered, self._encode_piece, []
         for i, part in enumerate(self._special.split(text)):
             if i % 2:
                 packed.append(array("I", [self.special_ids[part]]).tobytes())
             else:
-                pieces = self._split(part)
-                packed += [remembered(own) if len(own) <= _LONGEST_CACHED else self._encode_piece(own) for own in pieces]
+                packed += [remembered(own) if len(own) <= _LONGEST_CACHED else anew(own) for own in self._split(part)]
         return b"".join(packed)
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
         ids = np.frombuffer(packed, TOKEN_ID)
         tokens = self._token_array.take(ids[ids < len(self.tokens)])
-        return pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), b"")[0].as_py().decode(errors="replace")
+        (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), b"")
+        return joined.as_py().decode(errors="replace")
 
     def _split(self, text: str) -> list[str]:
         if text.isascii() or self.too_new.isdisjoint(text):

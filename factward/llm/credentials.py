@@ -7,7 +7,7 @@ reported only when a complementary part stands near them in the same scope.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from operator import add
 
@@ -31,10 +31,6 @@ class Part:
     weak: bool = True
 
 
-def _at_least(length: int) -> Callable[[Column], Column]:
-    return lambda value: F.length(value) >= length
-
-
 def _looks_random(value: Column) -> Column:
     """Has digits and both cases, and changes between them far more often than words, paths and names do."""
     runs = F.regexp_count(value, F.lit("[A-Z]+|[a-z]+|[0-9]+"))
@@ -43,23 +39,31 @@ def _looks_random(value: Column) -> Column:
 
 _IS_SET_TO = r"""["']?\x20*+[:=]\x20*+["']?"""
 _ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)"
-_SETTING = _IS_SET_TO + r"""[^\s"',;]++"""
-_NAME_STARTS = "(?i)(?<![a-z])"
+
+
+def _has_long_value(assignment: Column) -> Column:
+    return F.length(F.regexp_extract(assignment, _ASSIGNMENT, 2)) >= 6
+
+
+def _setting(kind: str, names: str) -> Detector:
+    """Any value given to a setting whose name is, or ends in, one of ``names``."""
+    return Detector(kind, rf"""(?i)(?<![a-z])(?:{names}){_IS_SET_TO}[^\s"',;]++""", markers=[":", "="])
+
 
 STRONG_PARTS = (
-    Part(SECRET, Detector("assign", _ASSIGNMENT, lambda v: F.length(F.regexp_extract(v, _ASSIGNMENT, 2)) >= 6), False),
-    Part(IDENTIFIER, Detector("access", "AKIA[A-Z0-9]+", _at_least(20), marker="AKIA"), False),
-    Part(SECRET, Detector("hex", "[0-9a-f]{24,}+"), False),
+    Part(SECRET, Detector("assign", _ASSIGNMENT, _has_long_value, markers=[":", "="]), weak=False),
+    Part(IDENTIFIER, Detector("access", "AKIA[A-Z0-9]{16,}+", markers=["AKIA"]), weak=False),
+    Part(SECRET, Detector("hex", "[0-9a-f]{24,}+"), weak=False),
 )
 PARTS = (
     *STRONG_PARTS,
-    Part(IDENTIFIER, Detector("login", rf"{_NAME_STARTS}(?:user(?:_?name)?|login|uid|(?:client|key|app)_?id){_SETTING}")),
-    Part(SECRET, Detector("passphrase", rf"{_NAME_STARTS}(?:pass(?:word|wd|phrase)?|pwd|pin|key|auth){_SETTING}")),
+    Part(IDENTIFIER, _setting("login", "user(?:_?name)?|login|uid|(?:client|key|app)_?id")),
+    Part(SECRET, _setting("passphrase", "pass(?:word|wd|phrase)?|pwd|pin|key|auth")),
     Part(SECRET, Detector("random", "[A-Za-z0-9+/_-]{20,}+={0,2}", _looks_random)),
-    Part(SECRET, Detector("userinfo", r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", marker="://")),
-    Part(ENDPOINT, Detector("url", r"""(?<![a-z0-9+])[a-z0-9+]++://[^\s"'<>]++""", marker="://")),
-    Part(ENDPOINT, Detector("host", rf"{_NAME_STARTS}(?:host(?:name)?|server|endpoint){_SETTING}")),
-    Part(ENDPOINT, Detector("address", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]{2,5})?(?![0-9])")),
+    Part(SECRET, Detector("userinfo", r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", markers=["://"])),
+    Part(ENDPOINT, Detector("url", r"""(?<![a-z0-9+])[a-z0-9+]++://[^\s"'<>]++""", markers=["://"])),
+    Part(ENDPOINT, _setting("host", "host(?:name)?|server|endpoint")),
+    Part(ENDPOINT, Detector("address", r"[0-9](?<![0-9.].)[0-9]{0,2}(?:\.[0-9]{1,3}){3}(?::[0-9]{2,5})?(?![0-9])")),
 )
 
 # A scope ends at a blank line, a section heading such as [staging], or a line of dashes.

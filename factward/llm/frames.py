@@ -41,9 +41,10 @@ def attach(docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Colu
 
     ``findings`` has at most one row per ``key``, which is the :func:`document_key`.
     """
-    found = spare_name(docs, "_found")
-    joined = docs.join(findings.select(F.struct("*").alias(found)), document_key() == F.col(found)["key"], "left")
-    return with_fields(joined, fields(F.col(found))).drop(found)
+    key, found = spare_name(docs, "_key"), spare_name(docs, "_found")
+    packed = findings.select(F.col("key").alias(key), F.struct(*findings.drop("key").columns).alias(found))
+    joined = docs.withColumn(key, document_key()).join(packed, key, "left")
+    return with_fields(joined, fields(F.col(found))).drop(key, found)
 
 
 def repeat_number(docs: DataFrame, key: str) -> Column:

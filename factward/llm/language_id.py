@@ -6,15 +6,16 @@ per pair of languages votes, each having learned only what tells its two apart.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factward.functions.vectors import lottery
 from factward.llm.frames import with_fields
 from factward.workspace import ship_package
 
@@ -84,12 +85,11 @@ def train_language_classifier(
     Rows without a label or without a letter teach nothing, and repeated rows count once.
     """
     rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
-    sizes = dict(rows.groupBy("lang").agg(F.count_distinct(draw)).limit(MOST_MACHINES + 1).collect())
+    sizes = dict(rows.groupBy("lang").agg(F.count_distinct(lottery("text"))).take(MOST_MACHINES + 1))
     known = _grouped(sorted(sizes), families)
-    sides = [(family.languages, sizes.keys() - set(family.languages)) for family in known]
-    sides += [([one], [other]) for family in known for one, other in combinations(family.languages, 2)]
-    if len(sides) > MOST_MACHINES:
+    duels = [[({one}, {other}) for one, other in combinations(family.languages, 2)] for family in known]
+    contests = [*(({*family.languages}, sizes.keys() - family.languages) for family in known), *chain(*duels)]
+    if len(contests) > MOST_MACHINES:
         raise ValueError(f"these labels would need more than {MOST_MACHINES} machines")
 
     def fit(examples: pa.Table) -> pa.Table:
@@ -97,27 +97,33 @@ def train_language_classifier(
         fitted = _fit_machine(ordered["text"].to_pylist(), ordered["sign"].to_pylist(), cost)
         return pa.table({"machine": examples["machine"][:1], "weights": [fitted.tobytes()]})
 
+    ship_package(labelled.sparkSession)
+    per_machine = _examples(rows, sizes, contests, max_examples).groupBy("machine")
+    weights = np.zeros((len(contests), 1 << FEATURE_BITS), np.float32)
+    for machine, fitted in per_machine.applyInArrow(fit, "machine int, weights binary").collect():
+        weights[machine] = np.frombuffer(fitted, np.float32)
+    family_weights, *pair_weights = np.split(weights, np.cumsum([len(known), *map(len, duels)])[:-1])
+    return LanguageClassifier(known, family_weights, pair_weights)
+
+
+def _examples(
+    rows: DataFrame, sizes: Mapping[str, int], contests: Sequence[tuple[Set[str], Set[str]]], most: int
+) -> DataFrame:
+    """Up to ``most`` texts for each side of each contest, with the number of its ``machine`` and a ``sign``."""
+
+    def uses(lang: str) -> list[tuple[int, int]]:
+        return [(i, sign) for i, (own, rest) in enumerate(contests) if (sign := (lang in own) - (lang in rest))]
+
     def first(examples: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
         numbered = examples.withColumn("turn", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-        return numbered.where(F.col("turn") <= max_examples)
-
-    spark = labelled.sparkSession
-    ship_package(spark)
-    uses = [
-        (lang, size, [(i, 1 if lang in own else -1) for i, (own, rest) in enumerate(sides) if lang in own or lang in rest])
-        for lang, size in sizes.items()
-    ]
-    languages = spark.createDataFrame(uses, "lang string, size long, uses array<struct<machine: int, sign: int>>")
+        return numbered.where(F.col("turn") <= most)
+
+    schema = "lang string, size long, uses array<struct<machine: int, sign: int>>"
+    languages = rows.sparkSession.createDataFrame([(lang, size, uses(lang)) for lang, size in sizes.items()], schema)
     # Thinning by hash comes first, so that only about twice the sample is ever shuffled.
-    thinned = rows.join(F.broadcast(languages), "lang").where(draw * F.col("size") <= 2 * max_examples).distinct()
-    sample = first(thinned, ["lang"], [draw, "text"]).select("lang", "text", "turn", F.inline("uses"))
-    examples = first(sample, ["machine", "sign"], ["turn", "lang"])
-    weights = np.zeros((len(sides), 1 << FEATURE_BITS), np.float32)
-    for machine, fitted in examples.groupBy("machine").applyInArrow(fit, "machine int, weights binary").collect():
-        weights[machine] = np.frombuffer(fitted, np.float32)
-    counts = [len(known), *(len(family.languages) * (len(family.languages) - 1) // 2 for family in known)]
-    family_weights, *pair_weights = np.split(weights, np.cumsum(counts)[:-1])
-    return LanguageClassifier(known, family_weights, pair_weights)
+    thinned = rows.join(F.broadcast(languages), "lang").where(lottery("text") * F.col("size") <= 2 * most).distinct()
+    sample = first(thinned, ["lang"], [lottery("text"), "text"]).select("lang", "text", "turn", F.inline("uses"))
+    return first(sample, ["machine", "sign"], ["turn", "lang"])
 
 
 def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:

@@ -77,7 +77,7 @@ def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
 
         return let(F.concat(F.array(F.lit(0)), _cuts(lines, window, radius), F.array(F.size(lines))), between)
 
-    found = docs.where(F.col("text").contains("\n")).select(document_key().alias("key"), F.inline(let(_lines(), chunks)))
+    found = docs.select(document_key().alias("key"), F.inline(let(_lines(), chunks)))
     wordy = found.where(F.size(F.filter("lines", lambda line: line.rlike(WORD))) >= 2)
     return wordy.select("key", "start", "end", F.array_join("lines", "\n").alias("chunk"))
 

@@ -35,6 +35,7 @@ from factward.workspace import materialize
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 TERM = f"{_TERM_CHARACTER}{{3,}}+"
 TERM_KIND = "term"
+_CUT_OFF_TERM = rf"\A{_TERM_CHARACTER}++|(?<!{_TERM_CHARACTER}){_TERM_CHARACTER}++\z"
 
 
 def _digits(value: Column) -> Column:
@@ -61,13 +62,12 @@ def _is_phone_number(value: Column) -> Column:
 
 # The look-behinds and possessive repeats change no match. They keep a very long run of letters or digits from
 # taking quadratic time or overflowing the stack.
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IDENTIFIERS = (
-    Detector(
-        "email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", marker="@"
-    ),
+    Detector("email", _EMAIL, markers=["@"]),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip_address),
     Detector("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number),
-    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone_number, marker="+"),
+    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone_number, markers=["+"]),
 )
 
 
@@ -146,8 +146,8 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
     margin = F.lit(" " * reach)
 
     def mention(span: Column, padded: Column) -> Column:
-        window = excerpt(padded, span.start, span.end + 2 * reach)
-        whole_terms = F.regexp_replace(window, rf"^{_TERM_CHARACTER}++|(?<!{_TERM_CHARACTER}){_TERM_CHARACTER}++\z", "")
+        whole_terms = F.regexp_replace(excerpt(padded, span.start, span.end + 2 * reach), _CUT_OFF_TERM, "")
+        # A number is the same entity however its digits are grouped.
         spelling = F.when(span.value.rlike(r"^[0-9\x20-]++$|^\+[0-9\x20().-]++$"), _digits(span.value))
         return record(entity=F.xxhash64(span.kind, spelling.otherwise(F.lower(span.value))), context=whole_terms)
 
@@ -197,9 +197,9 @@ def _spans_to_replace(replacements: Column, policy: Policy) -> Column:
 
     def without_covered_terms(spans: Column) -> Column:
         def uncovered(reached: Column) -> Column:
-            return F.filter(spans, lambda span, i: (span.rank < term_rank) | (i == 0) | (span.end > F.get(reached, i - 1)))
+            return F.filter(spans, lambda span, i: (span.rank < term_rank) | (span.end > reached[i]))
 
-        return let(running(spans.end, F.greatest), uncovered)
+        return let(running(F.array_prepend(spans.end, 0), F.greatest), uncovered)
 
     def with_terms(entities: Column) -> Column:
         terms = F.filter(F.transform(located_matches(text, TERM), term_span), lambda span: span.value.isNotNull())

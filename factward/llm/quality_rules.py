@@ -108,7 +108,8 @@ def _assessment(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
     def verdict(counts: Column) -> Column:
         reported = {name: counts[name].cast("long") for name in COUNTS}
         tested = F.array(*[F.when(rule.is_broken(counts), rule.name) for rule in rules]).cast("array<string>")
-        return let(F.array_compact(tested), lambda names: record(**reported, broken_rules=names, kept=F.size(names) == 0))
+        broken = F.array_compact(tested)
+        return record(**reported, broken_rules=broken, kept=F.size(broken) == 0)
 
     text = text_or_empty()
     parts = record(words=all_matches(text, WORD), lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))

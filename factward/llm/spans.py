@@ -13,6 +13,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from factward.functions.text import contains_any
 from factward.llm.expressions import all_matches, let, record, running
 
 
@@ -20,13 +21,13 @@ from factward.llm.expressions import all_matches, let, record, running
 class Detector:
     """The leftmost non-overlapping matches of a Java ``pattern``, less those that ``accept`` turns down.
 
-    ``marker`` is a string that every match contains; texts without it are not searched.
+    Every match contains one of the ``markers``, so texts without any are not searched.
     """
 
     kind: str
     pattern: str
     accept: Callable[[Column], Column] = F.isnotnull
-    marker: str = ""
+    markers: Sequence[str] = ("",)
 
 
 def located_matches(text: Column, pattern: str) -> Column:
@@ -54,7 +55,7 @@ def detect(text: Column, detectors: Sequence[Detector]) -> Column:
                 start=match.start, rank=F.lit(rank), end=match.end, kind=F.lit(detector.kind), value=match.value
             ),
         )
-        return F.when(text.contains(detector.marker), spans).otherwise(F.array())
+        return F.when(contains_any(text, detector.markers), spans).otherwise(F.array())
 
     return F.sort_array(F.concat(*[spans_of(rank, detector) for rank, detector in enumerate(detectors)]))
 
