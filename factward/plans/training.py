@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from factward.models.vocabularies import Vocabulary, load_vocabulary
 from factward.operators.instructions import cap_rows, format_instructions, instruction_pairs
 from factward.operators.tokens import SEQUENCE_LENGTH, pad_and_label, tokenize_text
-from factward.session import session_settings
-from factward.sources.parquet import read_parquet_spread, write_parquet
+from factward.session import session_with
+from factward.sources.parquet import read_parquet, read_parquet_spread, write_parquet
 
 # All that this job reads of the case table.
 CASE_COLUMNS = ["bill_id", "reason_for_visit", "description"]
@@ -28,11 +28,11 @@ def build_training_set(
     cannot take all.
     """
     vocabulary = vocabulary or load_vocabulary()
-    pairs = instruction_pairs(read_parquet_spread(spark, cases_path).select(CASE_COLUMNS), keep=["bill_id"])
+    # Parquet's older, two-level list layout is written twice as fast, and nearly all that is written are lists.
+    writing = session_with(spark, {"spark.sql.parquet.writeLegacyFormat": "true"})
+    pairs = instruction_pairs(read_parquet_spread(writing, cases_path).select(CASE_COLUMNS), keep=["bill_id"])
     if max_examples is not None:
         pairs = cap_rows(pairs, pairs.columns, max_examples).repartition(spark.sparkContext.defaultParallelism)
     tokenized = tokenize_text(format_instructions(pairs).select("text"), "text", vocabulary)
     examples = pad_and_label(tokenized, vocabulary.end_id, length).drop("truncated")
-    # Parquet's older, two-level list layout is written twice as fast, and nearly all that is written are lists.
-    with session_settings(spark, {"spark.sql.parquet.writeLegacyFormat": "true"}):
-        return write_parquet(examples, out_path)
+    return read_parquet(spark, out_path, write_parquet(examples, out_path).schema)

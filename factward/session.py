@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,7 @@ _MOST_PARTITIONS = 200_000
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
@@ -63,6 +65,16 @@ def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> It
                 spark.conf.set(key, earlier)
 
 
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed, so that jobs running beside it are not affected."""
+    copy = spark.newSession()
+    defaults = copy.conf.getAll
+    for key, value in {**spark.conf.getAll, **values}.items():
+        if defaults.get(key) != value:
+            copy.conf.set(key, value)
+    return copy
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's last tasks do not leave the cluster idle.
 
@@ -70,5 +82,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [action.result() for action in running]

@@ -13,10 +13,12 @@ import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 from pathlib import Path
+from typing import Any
 from weakref import WeakKeyDictionary, WeakSet
 
-from pyspark import SparkContext, SparkFiles
+from pyspark import Broadcast, SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,26 +26,45 @@ from factward.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+
+@dataclass(frozen=True)
+class _Scope:
+    folder: str
+    broadcasts: list[Broadcast] = field(default_factory=list)
+
+
 _lock = threading.RLock()
 _own_folders: WeakKeyDictionary[SparkContext, dict[str | None, str]] = WeakKeyDictionary()
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path not used before that every executor can reach."""
-    return f"{_scope.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    scope = _scope.get()
+    return f"{scope.folder if scope else _own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def broadcast(spark: SparkSession, value: Any) -> Broadcast:
+    """Send a value of bounded size to the executors, for as long as the current :func:`scratch_scope` lasts."""
+    shared = spark.sparkContext.broadcast(value)
+    if scope := _scope.get():
+        scope.broadcasts.append(shared)
+    return shared
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables that this thread makes within a block, so that a stream does not pile them up."""
+    """Free the scratch tables and broadcasts made within a block, for a job or batch that stores its result."""
     with Location(spark, _own_folder(spark)).temporary_folder("batch") as folder:
-        outer = _scope.set(folder.path)
+        scope = _Scope(folder.path)
+        outer = _scope.set(scope)
         try:
             yield
         finally:
             _scope.reset(outer)
+            for shared in scope.broadcasts:
+                shared.destroy()
 
 
 def _own_folder(spark: SparkSession) -> str:

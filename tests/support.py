@@ -12,7 +12,8 @@ from typing import Any
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -101,3 +102,15 @@ def final_plan(df: DataFrame) -> str:
     """The physical plan as adaptive execution left it after a run."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def plans_of_writes(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that gets the physical plan of every Parquet table written from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments: Any, **options: Any) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

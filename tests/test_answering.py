@@ -35,6 +35,18 @@ def test_the_first_matching_rule_routes_a_question(spark):
     assert dict(rows_of(route_by_keywords(questions, rules={"sums": ["Billion"], "none": []})))["one billion"] == "sums"
 
 
+def test_every_keyword_leads_to_its_knowledge_base_and_outranks_the_later_ones(spark):
+    keywords = [
+        *[("doctor", "doctors"), ("specialization", "doctors"), ("years experience", "doctors")],
+        *[("appointment", "appointments"), ("visit", "appointments"), ("schedule", "appointments")],
+        *[("treatment", "treatments"), ("cost", "treatments"), ("description", "treatments")],
+        *[("bill", "billing"), ("payment", "billing"), ("amount", "billing"), ("patient", "patients")],
+    ]
+    routes = {" ".join(word for word, _ in reversed(keywords[i:])): kb for i, (_, kb) in enumerate(keywords)}
+    routes |= dict(keywords) | {word[:-1]: None for word, _ in keywords}
+    assert dict(rows_of(route_by_keywords(frame(spark, "question string", list(zip(routes)))))) == routes
+
+
 def test_the_classifier_is_the_maximum_likelihood_fit_over_all_repeats(spark):
     counts = {"a": (9, 1), "b": (2, 5), "c d": (4, 4), "a e": (1, 3), "f": (6, 2), "b g": (1, 7)}
     rows = [(text, label) for text, (yes, no) in counts.items() for label in [1.0] * yes + [0.0] * no]
