@@ -6,34 +6,37 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 from importlib import import_module
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from factward.hospital import RECORD_TABLES, SCHEMAS
+from factward.hospital import LABEL_PREFIXES, RECORD_TABLES, SCHEMAS
 from factward.models.encoders import DIMS, Encoder, HashingEncoder, NeuralEncoder
 from factward.models.generators import NeuralGenerator, QuotingGenerator
 from factward.models.vocabularies import load_vocabulary
 from factward.operators.answering import Assistant
-from factward.operators.cases import billable_treatments
 from factward.operators.deliveries import parse_lines
 from factward.operators.domain import THRESHOLD
 from factward.operators.forecasting import predict_next_month
-from factward.operators.search.cells import Clustering, build_index
-from factward.operators.search.clustered import clustered_knn_join, probes_for_recall
+from factward.operators.search.cells import Clustering
+from factward.operators.search.clustered import clustered_knn_join
 from factward.operators.search.kernel import Search
+from factward.operators.typed_questions import answer_typed_questions
 from factward.plans import answering, curation, deliveries, evaluation, knowledge, reporting, stages, training
+from factward.plans.current_cases import case_store, refresh_case_table
 from factward.plans.layout import Layout
 from factward.session import start_session
-from factward.sources.cell_store import read_index, write_index
+from factward.sources.cell_store import read_index, store_index
 from factward.sources.csv import read_csv
 from factward.sources.knowledge_store import KnowledgeStore
 from factward.sources.parquet import read_parquet, write_parquet
-from factward.streaming import questions, records
+from factward.streaming import files, questions, records
 from factward.streaming.runner import Schedule, read_arrivals
-from factward.workspace import materialize
+from factward.workspace import scratch_scope
 
 ARGUMENTS: dict[str, dict[str, Any]] = {
     "--inbase": {"required": True, "help": "folder that holds data_csv/NAME.csv"},
@@ -43,8 +46,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--table": {"required": True, "choices": RECORD_TABLES},
     "--stage": {"action": "append", "choices": stages.STAGE_NAMES, "help": "run only this stage (repeatable)"},
     "--force": {"action": "store_true", "help": "redo finished stages too"},
-    "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
-    "--strict": {"action": "store_true", "help": "fail on a CSV value that does not fit its type"},
+    "--strict": {"action": "store_true", "help": "fail if any CSV record is damaged"},
     "--single-files": {"action": "store_true", "help": "write each table as one file, not a folder"},
     "--encoder": {"help": "a sentence-transformers model (default: word hashing)"},
     "--dims": {"type": int, "default": DIMS, "help": "components per vector"},
@@ -55,8 +57,9 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--threshold": {"type": float, "default": THRESHOLD},
     "-k": {"type": int, "default": 1, "help": "neighbours or facts to retrieve"},
     "--as-of": {"required": True, "type": date.fromisoformat, "help": "the day taken as today, as YYYY-MM-DD"},
+    "--prefixed-labels": {"action": "store_true", "help": "labels read billing_amount_record_7, not KIND:SUBJECT"},
     "--cells": {"type": int, "help": "cells per knowledge base (default: the root of its size)"},
-    "--probes": {"type": int, "help": "cells to visit (default: enough for a recall of 0.99)"},
+    "--probes": {"type": int, "help": "cells to visit (default: 8 plus the root of their number)"},
     "--index": {"required": True, "help": "folder written by the index command"},
     "--factor": {"type": int, "help": "number of copies (default: enough to reach --gigabytes)"},
     "--gigabytes": {"type": float, "default": 10.0},
@@ -109,7 +112,7 @@ def _schedule(args: Namespace) -> Schedule:
     return Schedule(args.checkpoint, args.every, args.state_partitions)
 
 
-@command("run", "--inbase", "--out", "--stage", "--force", "--multiline", *_ENCODER, "--vocabulary")
+@command("run", "--inbase", "--out", "--stage", "--force", "--strict", *_ENCODER, "--vocabulary")
 def run(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run the batch stages from CSV to training set, skipping those that are finished."""
     stages.run_stages(
@@ -118,18 +121,17 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame | None:
         args.out,
         args.stage or stages.STAGE_NAMES,
         force=args.force,
-        multiline=args.multiline,
+        strict=args.strict,
         encoder=_encoder(args),
         vocabulary=args.vocabulary,
     )
     return None if args.stage else stages.dataset_sizes(spark, args.out)
 
 
-@command("curate", "--inbase", "--out", "--multiline", "--strict", "--single-files")
+@command("curate", "--inbase", "--out", "--strict", "--single-files")
 def curate(spark: SparkSession, args: Namespace) -> None:
-    """Clean and deduplicate the five CSV tables into Parquet."""
-    options = {"multiline": args.multiline, "strict": args.strict, "single_files": args.single_files}
-    curation.curate_tables(spark, args.inbase, args.out, **options)
+    """Clean and deduplicate the five CSV tables into Parquet, and set damaged records aside."""
+    curation.curate_tables(spark, args.inbase, args.out, strict=args.strict, single_files=args.single_files)
 
 
 @command("report", "--out")
@@ -159,6 +161,12 @@ def training_set(spark: SparkSession, args: Namespace) -> None:
     training.build_training_set(spark, args.input, args.to, args.vocabulary, max_examples=args.max_examples)
 
 
+@command("load", "--inbox", "--to", "--every")
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Add newly delivered files, INBOX/TABLE/NAME.csv, to the table of lines that validate and merge read."""
+    files.start_loading(spark, args.inbox, args.to, args.every).awaitTermination()
+
+
 @command("validate", "--input", "--out")
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check a table of delivered CSV lines, load the valid ones and quarantine the rest."""
@@ -168,17 +176,35 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("merge", "--input", "--out", "--table")
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge delivered CSV lines into a table's current state, which starts as the curated table."""
-    table = RECORD_TABLES[args.table]
-    if not deliveries.current_table(spark, args.out, table).exists():
-        deliveries.start_current_table(curation.read_curated(spark, args.out)[table.name], args.out, table)
-    return deliveries.merge_deliveries(_input(spark, args), args.out, table).groupBy("origin").count()
+    merged = deliveries.merge_deliveries(_input(spark, args), args.out, RECORD_TABLES[args.table])
+    return merged.groupBy("origin").count()
+
+
+@command("refresh-cases", "--input", "--out")
+def refresh_cases(spark: SparkSession, args: Namespace) -> None:
+    """Merge delivered CSV lines into all five tables, and bring the cases and their summaries up to date."""
+    cases = refresh_case_table(_input(spark, args), args.out)
+    reporting.store_doctor_summary(cases, args.out)
+    reporting.store_monthly_cases(cases, args.out)
+
+
+@command("compact", "--out")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the changes of every table and knowledge base together, and list the folders that may then go."""
+    tables = [deliveries.current_table(spark, args.out, table) for table in RECORD_TABLES.values()]
+    with suppress(FileNotFoundError):
+        store = KnowledgeStore.open(spark, Layout(args.out).knowledge)
+        tables += map(store.table, store.names())
+    for table in [*tables, case_store(spark, args.out)]:
+        for folder in table.compact(above=1):
+            print(folder)
 
 
 @command("rebuild-kb", "--out", "--table", *_ENCODER)
 def rebuild_kb(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild one knowledge base from its curated table."""
+    """Rebuild one knowledge base from its table, with all that has been merged into that."""
     store = KnowledgeStore.open(spark, Layout(args.out).knowledge)
-    rows = curation.read_curated(spark, args.out)[args.table]
+    rows = deliveries.current_rows(spark, args.out, RECORD_TABLES[args.table])
     knowledge.rebuild_knowledge_base(store, rows, RECORD_TABLES[args.table], _encoder(args))
 
 
@@ -199,23 +225,34 @@ def train(spark: SparkSession, args: Namespace) -> None:
 @command("answer", "--input", "--to", *_ASSISTANT)
 def answer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a table of questions."""
-    answers = write_parquet(_assistant(spark, args).answer(_input(spark, args)), args.to)
+    with scratch_scope(spark):
+        answers = write_parquet(_assistant(spark, args).answer(_input(spark, args)), args.to)
     return answers.select("question", "completion")
 
 
-@command("evaluate", "--input", "--as-of", "--to", "--out", *_ENCODER, "--threshold", "-k")
+@command("look-up", "--input", "--as-of", "--to", "--out")
+def look_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer questions that name a patient or a record id with exactly the records that they ask for."""
+    asked = _input(spark, args).withColumn("as_of", F.lit(args.as_of))
+    with scratch_scope(spark):
+        answers = write_parquet(answer_typed_questions(asked, deliveries.current_tables(spark, args.out)), args.to)
+    return answers.select("question", "fact")
+
+
+@command("evaluate", "--input", "--as-of", "--to", "--out", *_ENCODER, "--threshold", "-k", "--prefixed-labels")
 def evaluate(spark: SparkSession, args: Namespace) -> None:
     """Measure the stored classifier and knowledge bases on a table of hand-labelled questions."""
     assistant = answering.load_assistant(spark, args.out, _encoder(args), threshold=args.threshold, k=args.k)
-    tables = curation.read_curated(spark, args.out)
-    for measures in evaluation.evaluate_assistant(_input(spark, args), assistant, tables, args.as_of, args.to).values():
+    tables, prefixes = deliveries.current_tables(spark, args.out), LABEL_PREFIXES if args.prefixed_labels else None
+    measured = evaluation.evaluate_assistant(_input(spark, args), assistant, tables, args.as_of, args.to, prefixes)
+    for measures in measured.values():
         measures.show(50)
 
 
 @command("index", "--input", "--to", "--dims", "--cells")
 def index(spark: SparkSession, args: Namespace) -> None:
     """Build a clustered index over a table of vector_id, kb and embedding."""
-    write_index(build_index(_input(spark, args), args.dims, Clustering(args.cells)), args.to)
+    store_index(_input(spark, args), args.dims, args.to, Clustering(args.cells))
 
 
 @command("search", "--input", "--index", "--to", "-k", "--probes")
@@ -223,8 +260,7 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search a clustered index for a table of query_id, kb and embedding."""
     stored, queries = read_index(spark, args.index), _input(spark, args)
     wanted = Search(args.k, stored.centres.dims)
-    n_probe = args.probes or probes_for_recall(stored, wanted, queries=queries)
-    return write_parquet(clustered_knn_join(queries, stored, wanted, n_probe), args.to)
+    return write_parquet(clustered_knn_join(queries, stored, wanted, args.probes), args.to)
 
 
 @command("query", "name", "--data", "--to")
@@ -259,7 +295,7 @@ def stream_kb(spark: SparkSession, args: Namespace) -> None:
 @command("stream-summary", *_STREAM, "--out", "--to")
 def stream_summary(spark: SparkSession, args: Namespace) -> None:
     """Keep each doctor's cases and mean cost current as bills arrive."""
-    billable = materialize(billable_treatments(curation.read_curated(spark, args.out)), "billable")
+    billable = records.store_billable(deliveries.current_tables(spark, args.out))
     bills = _arrivals(spark, args, "billing")
     records.start_doctor_summary(bills, billable, args.to, _schedule(args)).awaitTermination()
 

@@ -140,6 +140,10 @@ SCHEMAS = {
     "conversations": schema_of(conv_id=LONG, turn=LONG, role=TEXT, text=TEXT),
 }
 
+# The columns that say which of two delivered lines is the later one.
+DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
+DELIVERY_FIELDS = [SCHEMAS["export_lines"][name] for name in DELIVERY_ORDER]
+
 
 class Link(NamedTuple):
     """``column`` of ``table`` names a record of ``target``, whose id column has the same name."""
@@ -178,3 +182,20 @@ ANSWERING_KB = {
     "patient_bills": "billing",
     "appointment_doctor": "doctors",
 }
+
+# The kinds of request whose subject is a record id, with that id's initial. The others name a patient.
+ID_INITIALS = {"bill_amount": "b", "treatment_type": "t", "appointment_treatment": "a", "appointment_doctor": "a"}
+ID_DIGITS = 6
+
+# How evaluation labels such as billing_amount_record_7 begin, for each kind of request.
+LABEL_PREFIXES = {
+    "patient_id_of_": "patient_id",
+    "next_appointment_of_": "next_appointment",
+    "appointments_for_": "patient_appointments",
+    "billing_records_": "patient_bills",
+    "treatments_count_": "treatment_count",
+    "billing_amount_record_": "bill_amount",
+    "treatment_name_id_": "treatment_type",
+    "treatment_for_appointment_": "appointment_treatment",
+    "doctor_for_appointment_": "appointment_doctor",
+}

@@ -84,6 +84,10 @@ class Assistant:
         All work is done once per distinct text. Its vector serves both the classifier and the search, and
         general questions search nothing.
         """
+        return with_answers(questions, self.answer_wordings(questions))
+
+    def answer_wordings(self, questions: DataFrame) -> DataFrame:
+        """The columns that :meth:`answer` adds, once for each distinct text and under its short key."""
         encoder = self.classifier.encoder
         wordings = route_by_keywords(questions.select("question").dropna().distinct(), rules=self.rules)
         embedded = embed_text(with_wording(wordings), "question", encoder, packed=True)
@@ -97,5 +101,9 @@ class Assistant:
             # Prompts are few bytes and much work, so Spark would leave them to too few tasks.
             dealt = answers.repartition(questions.sparkSession.sparkContext.defaultParallelism)
             answers = generate_text(dealt, self.generator, self.sampling)
-        added = [name for name in answers.columns if name != "question"]
-        return skew_safe_join(questions, answers, "question", "left").select(*questions.columns, *added)
+        return answers.drop("question")
+
+
+def with_answers(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each question with the row that :meth:`Assistant.answer_wordings` gave for its text."""
+    return skew_safe_join(with_wording(questions), answers, WORDING, "left").drop(WORDING)

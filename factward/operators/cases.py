@@ -24,15 +24,15 @@ def _in_order_of(joined: DataFrame, *tables: DataFrame) -> DataFrame:
 
 
 def join_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
-    return _in_order_of(skew_safe_join(rows, patients, "patient_id"), rows, patients)
+    return _in_order_of(rows.join(patients, "patient_id"), rows, patients)
 
 
 def join_doctors(rows: DataFrame, doctors: DataFrame) -> DataFrame:
-    return _in_order_of(skew_safe_join(rows, doctors, "doctor_id"), rows, doctors)
+    return _in_order_of(rows.join(doctors, "doctor_id"), rows, doctors)
 
 
 def join_treatments(rows: DataFrame, treatments: DataFrame) -> DataFrame:
-    return _in_order_of(skew_safe_join(rows, treatments, "appointment_id"), rows, treatments)
+    return _in_order_of(rows.join(treatments, "appointment_id"), rows, treatments)
 
 
 def case_table(tables: Tables) -> DataFrame:
@@ -41,17 +41,20 @@ def case_table(tables: Tables) -> DataFrame:
     The three large tables meet first, so that the patient's and doctor's details are not carried through
     their shuffles. Distinct inputs give distinct cases, so there is no closing deduplication.
     """
-    cases = skew_safe_join(tables["appointments"], tables["treatments"], "appointment_id")
+    cases = tables["appointments"].join(tables["treatments"], "appointment_id")
     for name, key in (("billing", BILL_LINK), ("doctors", "doctor_id"), ("patients", "patient_id")):
-        cases = skew_safe_join(cases, tables[name], key)
+        cases = cases.join(tables[name], key)
     order = ("appointments", "patients", "doctors", "treatments", "billing")
     return _in_order_of(cases, *[tables[name] for name in order])
 
 
-def _times_matches(weighted: DataFrame, table: DataFrame, key: str | list[str]) -> DataFrame:
-    """What joining ``table`` does to the number of cases, without producing a row for each."""
+def _times_matches(weighted: DataFrame, table: DataFrame, key: str | list[str], hot: bool = False) -> DataFrame:
+    """What joining ``table`` does to the number of cases, without producing a row for each.
+
+    ``hot`` says that one value of the key may have a large share of the rows.
+    """
     matches = table.groupBy(key).agg(F.count("*").alias("_matches"))
-    joined = skew_safe_join(weighted, matches, key)
+    joined = skew_safe_join(weighted, matches, key) if hot else weighted.join(matches, key)
     return joined.withColumn("n_cases", F.expr("n_cases * _matches")).drop("_matches")
 
 
@@ -61,9 +64,9 @@ def billable_treatments(tables: Tables) -> DataFrame:
         "appointment_id", "patient_id", "doctor_id", "appointment_date", "1L AS n_cases"
     )
     treatments = tables["treatments"].select("appointment_id", "treatment_id", "cost")
-    treated = skew_safe_join(visits, treatments, "appointment_id").drop("appointment_id")
-    treated = _times_matches(treated, tables["doctors"], "doctor_id")
-    return _times_matches(treated, tables["patients"], "patient_id")
+    treated = visits.join(treatments, "appointment_id").drop("appointment_id")
+    treated = _times_matches(treated, tables["doctors"], "doctor_id", hot=True)
+    return _times_matches(treated, tables["patients"], "patient_id", hot=True)
 
 
 def billed_cases(billable: DataFrame, bills: DataFrame) -> DataFrame:

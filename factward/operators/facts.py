@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factward.functions.numbers import money_text
 from factward.functions.text import fill_template, quoted
 from factward.functions.times import clock_time
-from factward.hospital import RECORD_TABLES, RecordTable
+from factward.hospital import DELIVERY_ORDER, RECORD_TABLES, RecordTable
 from factward.operators.cases import Tables
 from factward.operators.cleaning import fill_null_strings
 from factward.operators.frames import listed_frame, stack
@@ -50,9 +50,13 @@ def record_facts(curated: DataFrame, table: RecordTable) -> DataFrame:
 
 
 def traceable_facts(curated: DataFrame, table: RecordTable) -> DataFrame:
-    """:func:`record_facts` with ``record_id``, which unlike ``fact_id`` tells a missing id from an empty one."""
+    """:func:`record_facts` with ``record_id``, which unlike ``fact_id`` tells a missing id from an empty one.
+
+    Records that say which delivery they came from pass that on.
+    """
+    delivery = [name for name in DELIVERY_ORDER if name in curated.columns]
     rows = curated.withColumn("record_id", F.col(table.id_column).cast("string")).fillna("", curated.columns)
-    return render_facts(rows, table.name, table.sentence, table.id_column, keep=["record_id"])
+    return render_facts(rows, table.name, table.sentence, table.id_column, keep=["record_id", *delivery])
 
 
 def all_facts(curated: Tables, tables: Mapping[str, RecordTable] = RECORD_TABLES) -> DataFrame:

@@ -37,12 +37,8 @@ def format_instructions(pairs: DataFrame) -> DataFrame:
 
 
 def cap_rows(df: DataFrame, order_by: Sequence[str], n: int = ROW_CAP) -> DataFrame:
-    """The first ``n`` rows in that order, nulls last.
-
-    Each core keeps its own first ``n``, so what is merged at the end does not grow with the table.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.coalesce(cores).orderBy(*map(F.asc_nulls_last, order_by)).limit(n)
+    """The first ``n`` rows in that order, nulls last. Each task passes on its own first ``n`` only."""
+    return df.orderBy(*map(F.asc_nulls_last, order_by)).limit(n)
 
 
 def render_chat(turns: DataFrame, end_token: str = END_TOKEN) -> DataFrame:

@@ -7,11 +7,15 @@ otherwise, and then cuts the shuffle partitions of hot keys into several tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factward.functions.text import quoted
+from factward.operators.frames import stack
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,7 +26,8 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], h
     in and out through an expression that leaves them unchanged but hides their partitioning from the
     optimizer, so the join has shuffles of its own.
 
-    Inner joins are split on both sides; left, semi and anti joins on the left only.
+    Inner joins are split on both sides; left, semi and anti joins on the left only. Filters on the key do not pass
+    through this join, so use a plain one unless a hot key meets an aggregation.
     """
     keys = [on] if isinstance(on, str) else list(on)
     detached = {key: F.expr(f"greatest({quoted(key)}, NULL)") for key in keys}
@@ -44,7 +49,29 @@ def without_partner(rows: DataFrame, other: DataFrame, on: str | Sequence[str])
     return skew_safe_join(rows, other.select(on).distinct(), on, "left_anti")
 
 
+def with_all_matches(rows: DataFrame, matches: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """A left join for keys with very many matches, which Spark can split only in an inner join."""
+    return stack([skew_safe_join(rows, matches, on), without_partner(rows, matches, on)])
+
+
 def flag_partner(rows: DataFrame, other: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
     """All rows, with a column that says whether their key occurs in ``other``."""
     known = other.select(on).distinct().withColumn(flag, F.lit(True))
     return skew_safe_join(rows, known, on, "left").fillna(False, [flag])
+
+
+def within_key_ranges(
+    rows: DataFrame, other: DataFrame, key: str, most_keys: int = 100_000, most_ranges: int = 32
+) -> DataFrame:
+    """``rows`` under a filter that keeps at least those whose text ``key`` occurs in ``other``.
+
+    The filter is a few ranges, which reach the scan and skip most of a table stored in order of the key. With more
+    than ``most_keys`` keys there is no filter.
+    """
+    keys = sorted(row[key] for row in other.select(key).dropna().distinct().take(most_keys + 1))
+    if len(keys) > most_keys:
+        return rows
+    widest_gaps = sorted(range(1, len(keys)), key=lambda i: len(commonprefix(keys[i - 1 : i + 1])))
+    cuts = sorted(widest_gaps[: most_ranges - 1])
+    spans = zip([0, *cuts], [*cuts, len(keys)]) if keys else ()
+    return rows.where(reduce(or_, (F.col(key).between(keys[a], keys[b - 1]) for a, b in spans), F.lit(False)))

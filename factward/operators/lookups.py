@@ -15,18 +15,13 @@ from pyspark.sql import functions as F
 from factward.functions.text import normalized
 from factward.functions.times import clock_time
 from factward.operators.frames import stack
-from factward.operators.joins import skew_safe_join, with_partner, without_partner
+from factward.operators.joins import skew_safe_join, with_all_matches, with_partner
 from factward.operators.reports import treatment_counts
 from factward.workspace import materialize
 
 _NAME = ["patient_first_name", "patient_last_name"]
 
 
-def _with_all_matches(rows: DataFrame, matches: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """A left join for keys with very many matches, which Spark can split only in an inner join."""
-    return stack([skew_safe_join(rows, matches, on), without_partner(rows, matches, on)])
-
-
 def _rows_asked_for(table: DataFrame, asked: DataFrame, key: str) -> DataFrame:
     """The table's distinct rows with a requested key. They are stored, so the table is read only once."""
     return materialize(with_partner(table, asked, key).distinct(), "matches")
@@ -53,9 +48,9 @@ def lookup_by_key(
     asked = requests.withColumn("_id", normalized(requested_id))
     rows = _rows_asked_for(narrowed(table.withColumn("_id", F.col(key))), asked, "_id")
     for linked, link in via:
-        rows = _with_all_matches(rows, _rows_asked_for(narrowed(linked), rows, link), link)
+        rows = with_all_matches(rows, _rows_asked_for(narrowed(linked), rows, link), link)
     answers = rows.select("_id", *answer).distinct() if via else rows
-    answered = _with_all_matches(asked, answers.withColumn("found", F.lit(True)), "_id")
+    answered = with_all_matches(asked, answers.withColumn("found", F.lit(True)), "_id")
     return answered.fillna(False, ["found"]).select(*requests.columns, "found", *answer)
 
 
@@ -71,7 +66,7 @@ def _for_named_patients(
     The pairs are stored, so that Spark knows their size and need not shuffle a large table to meet a few.
     """
     asked = requests.withColumns(dict(zip(_NAME, map(normalized, ("first_name", "last_name")))))
-    pairs = materialize(_with_all_matches(asked, bearers, _NAME), "requests")
+    pairs = materialize(with_all_matches(asked, bearers, _NAME), "requests")
     answered = answer(pairs.where("patient_id IS NOT NULL"))
     everyone = stack([answered, pairs.where("patient_id IS NULL")]).drop(*_NAME)
     return everyone.select(*dict.fromkeys([*requests.columns, *everyone.columns]))
@@ -89,7 +84,7 @@ def records_by_name(requests: DataFrame, patients: DataFrame, records: DataFrame
     """The distinct ``records`` (any table with a ``patient_id``) of the patients who bear the requested name."""
 
     def listed(pairs: DataFrame) -> DataFrame:
-        return _with_all_matches(pairs, _rows_asked_for(records, pairs, "patient_id"), "patient_id")
+        return with_all_matches(pairs, _rows_asked_for(records, pairs, "patient_id"), "patient_id")
 
     return _for_named_patients(requests, _bearers(patients), listed)
 

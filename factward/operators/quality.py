@@ -99,11 +99,12 @@ def dropped_bills(tables: Tables) -> DataFrame:
     staffed = flag_partner(appointments.select(*visit, "doctor_id"), tables["doctors"], "doctor_id", "has_doctor")
     visits = staffed.groupBy(*visit).agg(F.max("has_doctor").alias("has_doctor"))
     treatments = dedupe_rows(tables["treatments"].select("treatment_id", "appointment_id"))
-    treatments = flag_partner(treatments, appointments, "appointment_id", "has_appointment")
+    booked = appointments.select("appointment_id").distinct().withColumn("has_appointment", F.lit(True))
+    treatments = treatments.join(booked, "appointment_id", "left").fillna(False, ["has_appointment"])
 
     chains = flag_partner(billing, tables["patients"], "patient_id", "has_patient")
-    chains = skew_safe_join(chains, treatments, "treatment_id", "left")
-    chains = skew_safe_join(chains, visits, visit, "left")
+    chains = chains.join(treatments, "treatment_id", "left")
+    chains = chains.join(visits, visit, "left")
     steps_passed = F.expr(
         """CASE WHEN has_appointment IS NULL THEN 0 WHEN NOT has_appointment THEN 1
                 WHEN has_doctor IS NULL THEN 2 WHEN NOT has_patient THEN 3

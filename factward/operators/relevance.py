@@ -1,76 +1,174 @@
-"""What the evaluation questions should retrieve, worked out from their ``expected_fact`` labels."""
+"""The records that really answer a request, and the requests that evaluation labels stand for.
+
+A request has a ``kind``, a ``subject`` (a record's id or a patient's full name) and the day ``after`` which the
+next appointment is wanted.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factward.functions.text import normalized
-from factward.hospital import ANSWERING_KB, ROUTING_RULES
+from factward.hospital import ANSWERING_KB, ID_DIGITS, ID_INITIALS, LABEL_PREFIXES, ROUTING_RULES
 from factward.operators.cases import Tables
 from factward.operators.frames import stack
-from factward.operators.joins import skew_safe_join
 from factward.operators.lookups import first_appointment_after
 from factward.operators.routing import NO_ROUTE, Rules, route_by_keywords, route_name
 from factward.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+REQUEST = ("kind", "subject", "after")
+
+# What a label says when its question expects no record.
+NO_LABEL = ("", "n/a")
+
+
+def full_name() -> Column:
+    return F.concat("patient_first_name", F.lit(" "), "patient_last_name")
+
 
-def with_expectation(questions: DataFrame) -> DataFrame:
-    """Add ``kind`` and ``subject`` from a label written KIND:SUBJECT; null for a label without a colon."""
-    parts = F.split(normalized("expected_fact"), ":", 2)
-    return questions.withColumns({"kind": F.when(F.size(parts) == 2, F.get(parts, 0)), "subject": F.get(parts, 1)})
+def zero_padded(digits: Column, width: int) -> Column:
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0")
 
 
-def _answering_kb() -> Column:
-    """The knowledge base that holds the answer for a row's ``kind``; null for an unknown kind."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(ANSWERING_KB)), F.lit(list(ANSWERING_KB.values()))), "kind")
+def _by_kind(values: Mapping[str, str]) -> Column:
+    """The value for a row's ``kind``; null for an unknown kind."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), "kind")
 
 
-def relevance_labels(questions: DataFrame, tables: Tables, as_of: date) -> DataFrame:
-    """The distinct ``id, kb, fact_id`` of the records that really answer each question.
+def with_expectation(
+    questions: DataFrame, prefixes: Mapping[str, str] | None = None, label: str = "expected_fact"
+) -> DataFrame:
+    """Add the ``kind`` and ``subject`` that a label stands for, or nulls if it cannot be read.
 
-    A subject is a record's id or a patient's full name, and "next appointment" means after ``as_of``. Only
-    ids are read from the tables, and repeated rows do no harm.
+    A label is written KIND:SUBJECT. With ``prefixes`` it is one of those, which tells its kind, and then a name with
+    underscores for spaces or a record's number.
     """
-    asked = with_expectation(questions).select("id", "kind", "subject")
-    names = tables["patients"].selectExpr("concat(patient_first_name, ' ', patient_last_name) AS subject", "patient_id")
-    bearers = skew_safe_join(asked, names, "subject").selectExpr("id", "kind", "patient_id AS subject")
-    # Stored, so that the joins below know its size and need not shuffle the large tables to meet it.
-    named = materialize(bearers.dropna().distinct(), "named")
+    written = normalized(label)
+    if prefixes is None:
+        parts = F.split(written, ":", 2)
+        return questions.withColumns({"kind": F.when(F.size(parts) == 2, parts[0]), "subject": F.get(parts, 1)})
+    readings = [
+        F.when(written.startswith(prefix), F.array(F.lit(prefixes[prefix]), F.substr(written, F.lit(len(prefix) + 1))))
+        for prefix in sorted(prefixes, key=len, reverse=True)
+    ]
+    reading = F.coalesce(*readings, F.lit(None).cast("array<string>"))
+    read = questions.withColumns({"kind": reading[0], "subject": F.replace(reading[1], F.lit("_"), F.lit(" "))})
+    rest = F.col("subject")
+    record = F.when(rest.rlike(r"\A[0-9]+\z"), F.concat(_by_kind(ID_INITIALS), zero_padded(rest, ID_DIGITS)))
+    return read.withColumn("subject", F.coalesce(record, rest))
 
-    def follow(rows: DataFrame, table: str, key: str, onward: str) -> DataFrame:
-        """Replace each ``subject`` with the column ``onward`` of the table's rows that have it as ``key``."""
-        step = tables[table].selectExpr(f"{key} AS subject", f"{onward} AS onward")
-        return skew_safe_join(rows, step, "subject").selectExpr("id", "kind", "onward AS subject").distinct()
 
-    def only(rows: DataFrame, kind: str) -> DataFrame:
-        return rows.where(f"kind = '{kind}'")
+def records_for(requests: DataFrame, tables: Tables) -> DataFrame:
+    """The distinct ``kb, fact_id`` that answer each distinct ``request``, a struct of the columns :data:`REQUEST`.
 
-    treated = follow(only(named, "treatment_count"), "appointments", "patient_id", "appointment_id")
-    assigned = follow(only(asked, "appointment_doctor"), "appointments", "appointment_id", "doctor_id")
-    waiting = only(named, "next_appointment").withColumns({"patient_id": F.col("subject"), "as_of": F.lit(as_of)})
+    Each bearer of a name is answered apart, under their ``patient_id``, and one without records has a row of nulls.
+    Each table is scanned once, for its ids only, and repeated rows do no harm.
+    """
+    asked = requests.select(F.struct(*REQUEST).alias("request"), "kind", F.col("subject").alias("key")).distinct()
+    by_id = F.col("kind").isin(*ID_INITIALS)
+    names = tables["patients"].select(full_name().alias("key"), F.col("patient_id").alias("bearer")).dropna()
+    named = asked.where(F.col("kind").isin(*ANSWERING_KB) & ~by_id).join(names, "key")
+    # Stored, so that the joins below know its size and need not shuffle the large tables to meet it.
+    leads = materialize(stack([named.withColumn("key", F.col("bearer")).distinct(), asked.where(by_id)]), "leads")
+
+    def follow(rows: DataFrame, table: str, keys: Mapping[str, str], *wanted: str) -> DataFrame:
+        """The ``wanted`` columns of the table's rows whose column ``keys[kind]`` is the ``key`` of one of ``rows``."""
+        entries = [F.struct(F.lit(name).alias("via"), F.col(name).alias("key")) for name in sorted({*keys.values()})]
+        keyed = tables[table].select(*wanted, F.inline(F.array(*entries)))
+        return rows.withColumn("via", _by_kind(keys)).join(keyed, ["via", "key"])
+
+    def onward(rows: DataFrame, key: str, *kinds: str) -> DataFrame:
+        chosen = rows.where(F.col("kind").isin(*kinds)) if kinds else rows
+        return chosen.select("request", "kind", "bearer", F.col(key).alias("key"))
+
+    to_visits = dict.fromkeys(["patient_appointments", "next_appointment", "treatment_count"], "patient_id")
+    visit = ["appointment_id", "patient_id", "doctor_id", "appointment_date", "appointment_time"]
+    # The appointments of a patient are fetched once per kind, and not once for each day that is asked about.
+    wanted = leads.select("kind", "key").distinct()
+    visits = follow(wanted, "appointments", to_visits | {"appointment_doctor": "appointment_id"}, *visit)
+    visits = materialize(visits.drop("via").distinct(), "visits")
+    reached = leads.join(visits, ["kind", "key"])
+    waiting = leads.where("kind = 'next_appointment'").selectExpr("*", "key AS patient_id", "request.after")
+    coming = first_appointment_after(waiting, visits.where("kind = 'next_appointment'").select(visit), "after")
+
+    to_treatments = dict.fromkeys(["treatment_count", "appointment_treatment"], "appointment_id")
+    treated = stack([leads.where(by_id), onward(reached, "appointment_id", "treatment_count")])
+    treatments = follow(treated, "treatments", to_treatments | {"treatment_type": "treatment_id"}, "treatment_id")
+    bills = follow(leads, "billing", {"patient_bills": "patient_id", "bill_amount": "bill_id"}, "bill_id")
+    doctors = tables["doctors"].selectExpr("doctor_id AS key")
     records = [
-        only(named, "patient_id"),
-        follow(only(named, "patient_appointments"), "appointments", "patient_id", "appointment_id"),
-        follow(only(named, "patient_bills"), "billing", "patient_id", "bill_id"),
-        follow(treated, "treatments", "appointment_id", "treatment_id"),
-        follow(only(asked, "bill_amount"), "billing", "bill_id", "bill_id"),
-        follow(only(asked, "treatment_type"), "treatments", "treatment_id", "treatment_id"),
-        follow(only(asked, "appointment_treatment"), "treatments", "appointment_id", "treatment_id"),
-        follow(assigned, "doctors", "doctor_id", "doctor_id"),
-        first_appointment_after(waiting, tables["appointments"])
-        .selectExpr("id", "kind", "appointment_id AS subject")
-        .distinct(),
+        onward(leads, "key", "patient_id"),
+        onward(reached, "appointment_id", "patient_appointments"),
+        onward(reached, "doctor_id", "appointment_doctor").join(doctors, "key", "left_semi"),
+        onward(coming, "appointment_id"),
+        onward(treatments, "treatment_id"),
+        onward(bills, "bill_id"),
     ]
-    found = stack(records).dropna(subset="subject")
-    return found.select("id", _answering_kb(), "subject").toDF("id", "kb", "fact_id")
+    found = materialize(stack(records).dropna(subset="key").distinct(), "found")
+    unanswered = leads.dropna(subset="bearer").join(found, ["request", "bearer"], "left_anti").drop("kind", "key")
+    listed = stack([found, unanswered]).select("request", "bearer", _by_kind(ANSWERING_KB), "key")
+    return listed.toDF("request", "patient_id", "kb", "fact_id")
+
+
+def _with_request(expecting: DataFrame, as_of: date) -> DataFrame:
+    return expecting.withColumn("after", F.lit(as_of)).withColumn("request", F.struct(*REQUEST))
+
+
+def _relevant(asked: DataFrame, tables: Tables) -> DataFrame:
+    return records_for(asked, tables).select("request", "kb", "fact_id").dropna(subset="fact_id").distinct()
+
+
+def relevance_labels(
+    questions: DataFrame, tables: Tables, as_of: date, prefixes: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The distinct ``id, kb, fact_id`` of the records that each question's ``expected_fact`` stands for.
+
+    "Next appointment" means after ``as_of``, and ``prefixes`` is as in :func:`with_expectation`.
+    """
+    asked = _with_request(with_expectation(questions, prefixes), as_of)
+    return asked.select("id", "request").join(_relevant(asked, tables), "request").drop("request")
+
+
+def _is_unreadable(label: str) -> Column:
+    return _by_kind(ANSWERING_KB).isNull() & ~normalized(label).isin(*NO_LABEL)
+
+
+def count_unreadable(expecting: DataFrame, label: str = "expected_fact") -> int:
+    """How many rows of :func:`with_expectation` have a label but no known kind. Any at all are worth a warning."""
+    if unreadable := expecting.where(_is_unreadable(label)).count():
+        log.warning("%d evaluation labels could not be read", unreadable)
+    return unreadable
+
+
+def audit_labels(
+    questions: DataFrame,
+    tables: Tables,
+    as_of: date,
+    prefixes: Mapping[str, str] | None = LABEL_PREFIXES,
+    label: str = "expected_fact",
+) -> DataFrame:
+    """Add each label's ``kind``, ``subject``, ``n_relevant`` and ``status``: matched, unmatched, none or unreadable."""
+    asked = _with_request(with_expectation(questions, prefixes, label), as_of)
+    count_unreadable(asked, label)
+    counted = asked.join(_relevant(asked, tables).groupBy("request").count(), "request", "left")
+    n_relevant = F.when(_by_kind(ANSWERING_KB).isNotNull(), F.coalesce("count", F.lit(0)))
+    status = F.when(n_relevant > 0, "matched").when(n_relevant == 0, "unmatched")
+    status = status.when(_is_unreadable(label), "unreadable").otherwise("none")
+    return counted.select(*questions.columns, "kind", "subject", n_relevant.alias("n_relevant"), status.alias("status"))
 
 
-def routing_confusion(questions: DataFrame, rules: Rules = ROUTING_RULES) -> DataFrame:
+def routing_confusion(
+    questions: DataFrame, rules: Rules = ROUTING_RULES, prefixes: Mapping[str, str] | None = None
+) -> DataFrame:
     """Questions per pair of the knowledge base that holds the answer and the one they are sent to."""
-    routed = route_by_keywords(with_expectation(questions), rules=rules)
-    needed = F.coalesce(_answering_kb(), F.lit(NO_ROUTE))
+    routed = route_by_keywords(with_expectation(questions, prefixes), rules=rules)
+    needed = F.coalesce(_by_kind(ANSWERING_KB), F.lit(NO_ROUTE))
     pairs = routed.groupBy(needed.alias("needed_kb"), route_name().alias("routed_kb"))
     return pairs.agg(F.count("*").alias("n_questions"))

@@ -5,7 +5,7 @@ All knowledge bases are clustered together, one Spark job per pass, however many
 
 from __future__ import annotations
 
-import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,9 +22,11 @@ from factward.operators.embedding import pack_usable_vectors
 from factward.operators.joins import skew_safe_join
 from factward.operators.search.exact import DEFAULT_LIMITS, Limits, blocked_knn_join, fetch_if_small
 from factward.operators.search.kernel import Search, close_pairs, rows_by_group
-from factward.workspace import materialize, ship_package
+from factward.workspace import broadcast, materialize, ship_package
 
-log = logging.getLogger(__name__)
+# By default a search visits this many cells plus the square root of their number: all 12 of 12, 18 of 100, 108 of
+# 10,000. The constant makes up for small knowledge bases, whose cells say little about where neighbours lie.
+BASE_PROBES = 8
 
 
 def vector_key() -> Column:
@@ -35,7 +37,8 @@ def vector_key() -> Column:
 class Centres:
     """Cell centres (``kb, cell, centre, n_vectors``), and the means to find those nearest to a vector.
 
-    Centres within the broadcast limit are sent to the tasks. More than that stay a table and are joined.
+    Centres within the broadcast limit are sent to the tasks. More than that stay a table and are joined, so
+    ``centres`` should be a stored table unless it is known to be small.
     """
 
     def __init__(self, centres: DataFrame, dims: int, limits: Limits = DEFAULT_LIMITS):
@@ -43,12 +46,16 @@ class Centres:
         self.dims, self.limits = dims, limits
         self._few = fetch_if_small(centres, limits.broadcast_rows(dims))
         if self._few is None:
-            self._stored = materialize(centres, "centres")
+            self._stored = centres
         else:
             self._spark, self._schema = spark, centres.schema
-            self._shared = spark.sparkContext.broadcast(self._few)
+            self._shared = broadcast(spark, self._few)
         ship_package(spark)
 
+    def moved_to(self, centres: DataFrame) -> Centres:
+        """The same cells, or some of them, with new centres, which are computed once."""
+        return Centres(materialize(centres, "centres") if self._few is None else centres, self.dims, self.limits)
+
     @property
     def frame(self) -> DataFrame:
         return self._stored if self._few is None else self._spark.createDataFrame(self._few, self._schema)
@@ -62,8 +69,11 @@ class Centres:
         """Add the cell with the nearest centre. Equal vectors get the same cell."""
         return self.nearest(vectors, 1).withColumn(name, F.get("cells", 0)).drop("cells")
 
-    def nearest(self, vectors: DataFrame, n_cells: int, n_vectors: int = 1) -> DataFrame:
-        """Add ``cells``: the nearest ``n_cells`` of the row's kb in order, and more until they hold ``n_vectors``."""
+    def nearest(self, vectors: DataFrame, n_cells: int | None, n_vectors: int = 1) -> DataFrame:
+        """Add ``cells``: the nearest ``n_cells`` of the row's kb in order, and more until they hold ``n_vectors``.
+
+        Without ``n_cells``, each kb has its :func:`default_probes`.
+        """
         if self._few is None:
             return self._nearest_by_join(vectors, n_cells, n_vectors)
         shared, dims = self._shared, self.dims
@@ -74,30 +84,40 @@ class Centres:
 
         return vectors.withColumn("cells", nearest_cells("kb", "embedding"))
 
-    def _nearest_by_join(self, vectors: DataFrame, n_cells: int, n_vectors: int) -> DataFrame:
+    def _nearest_by_join(self, vectors: DataFrame, n_cells: int | None, n_vectors: int) -> DataFrame:
         keyed = vectors.withColumn("_vector", vector_key())
         distinct = materialize(keyed.select("_vector", "kb", "embedding").distinct(), "vectors")
-        centres = self._stored.selectExpr("kb", "cell", "n_vectors", "centre AS embedding")
-        search = Search(max(n_cells, n_vectors), self.dims, ["cell"], "_vector", ["kb"])
+        depth = F.lit(n_cells) if n_cells else BASE_PROBES + F.ceil(F.sqrt("count"))
+        depths = self._stored.groupBy("kb").count().select("kb", depth.alias("depth"))
+        centres = skew_safe_join(self._stored.selectExpr("kb", "cell", "n_vectors", "centre embedding"), depths, "kb")
+        deepest = n_cells or depths.agg(F.max("depth")).first()[0]
+        search = Search(max(deepest, n_vectors), self.dims, ["cell"], "_vector", ["kb"])
         hits = blocked_knn_join(distinct, centres, search, self.limits)
         held_before = F.sum("n_vectors").over(Window.partitionBy("_vector").orderBy("rank")) - F.col("n_vectors")
-        needed = hits.withColumn("needed", (F.col("rank") <= n_cells) | (held_before < n_vectors)).where("needed")
+        needed = hits.withColumn("needed", F.expr("rank <= depth") | (held_before < n_vectors)).where("needed")
         in_order = F.sort_array(F.collect_list(F.struct("rank", "cell")))["cell"].alias("cells")
         return skew_safe_join(keyed, needed.groupBy("_vector").agg(in_order), "_vector", "left").drop("_vector")
 
 
-def _nearest_cells(kbs: pa.Array, vectors: np.ndarray, centres: pa.Table, n_cells: int, n_vectors: int) -> pa.Array:
+def default_probes(n_cells: int) -> int:
+    return BASE_PROBES + math.ceil(math.sqrt(n_cells))
+
+
+def _nearest_cells(
+    kbs: pa.Array, vectors: np.ndarray, centres: pa.Table, n_cells: int | None, n_vectors: int
+) -> pa.Array:
     points = to_matrix(centres["centre"], vectors.shape[1])
     numbers, sizes = centres["cell"].to_numpy(), centres["n_vectors"].to_numpy()
     cells_of = rows_by_group(centres, ["kb"], ["cell"])
-    widest = min(max(n_cells, n_vectors), centres.num_rows)
+    widest = min(max(n_cells or default_probes(centres.num_rows), n_vectors), centres.num_rows)
     chosen, finite = np.full((len(vectors), widest), -1, np.int32), np.isfinite(vectors).all(axis=1)
     for kb, rows in rows_by_group(pa.table({"kb": kbs}), ["kb"]).items():
         rows = rows[finite[rows]]
         if len(rows) and (own := cells_of.get(kb)) is not None:
-            nearest = own[close_pairs(vectors[rows], points[own], widest)[1]].reshape(len(rows), -1)
+            depth = n_cells or default_probes(len(own))
+            nearest = own[close_pairs(vectors[rows], points[own], max(depth, n_vectors))[1]].reshape(len(rows), -1)
             held_before = sizes[nearest].cumsum(axis=1) - sizes[nearest]
-            needed = (np.arange(nearest.shape[1]) < n_cells) | (held_before < n_vectors)
+            needed = (np.arange(nearest.shape[1]) < depth) | (held_before < n_vectors)
             chosen[rows, : nearest.shape[1]] = np.where(needed, numbers[nearest], -1)
     offsets = np.concatenate([[0], (chosen >= 0).sum(axis=1).cumsum()]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, chosen[chosen >= 0])
@@ -128,13 +148,12 @@ class Clustering:
 
     A knowledge base gets ``n_cells`` cells, by default the square root of its number of distinct vectors.
     Passes go on until at most ``max_moved`` of all rows lie nearer to another cell's mean than to their own.
-    They first run on about ``sample_per_cell`` vectors per cell, so that few have to read everything.
+    Every pass reads all vectors, and it is an error if ``max_passes`` are not enough.
     """
 
     n_cells: int | None = None
     max_moved: float = 0.09
     max_passes: int = 50
-    sample_per_cell: int = 256
 
 
 def build_index(
@@ -154,40 +173,33 @@ def index_stored_vectors(
     n_cells = F.lit(clustering.n_cells) if clustering.n_cells else F.ceil(F.sqrt("n_distinct"))
     sizes = points.groupBy("kb").agg(F.approx_count_distinct("ticket").alias("n_distinct"))
     sized = skew_safe_join(points, sizes.withColumn("n_cells", n_cells), "kb")
-
-    def drawn(per_kb: Column) -> DataFrame:
-        return sized.where(F.col("ticket") * F.col("n_distinct") < per_kb)
-
     # Seeds are the distinct vectors with the lowest tickets. Drawing twice as many first keeps the sort small.
-    candidates = drawn(2 * F.col("n_cells") + 64).distinct()
+    candidates = sized.where("ticket * n_distinct < 2 * n_cells + 64").distinct()
     numbered = candidates.withColumn("cell", F.row_number().over(Window.partitionBy("kb").orderBy("ticket")) - 1)
-    sample_size = F.col("n_cells") * clustering.sample_per_cell
-    seeds = numbered.where("cell < n_cells").select(
-        "kb",
-        "cell",
-        F.col("embedding").alias("centre"),
-        F.lit(1).alias("n_vectors"),
-        (F.col("n_distinct") > 2 * sample_size).cast("int").alias("worth_sampling"),
-    )
-    centres = Centres(seeds, dims, limits)
-    if centres.total("worth_sampling"):
-        sample = materialize(drawn(sample_size).select("kb", "embedding"), "sample")
-        _, centres = _settle(sample, centres, clustering)
-    anchors, means = _settle(points, centres, clustering)
+    seeds = numbered.where("cell < n_cells").selectExpr("kb", "cell", "embedding AS centre", "1 AS n_vectors")
+    anchors, means = _settle(points, Centres(materialize(seeds, "seeds"), dims, limits), clustering)
     return CellIndex(anchors.assign(usable), means)
 
 
 def _settle(points: DataFrame, anchors: Centres, clustering: Clustering) -> tuple[Centres, Centres]:
-    """Lloyd's passes. Returns the centres that define the settled cells, and the means of those cells."""
-    means = _cell_means(anchors.assign(points).withColumn("before", F.col("cell")), anchors)
-    for _ in range(clustering.max_passes):
-        following = _cell_means(means.assign(anchors.assign(points, "before")), means)
-        if following.total("n_moved") <= clustering.max_moved * following.total("n_vectors"):
-            break
+    """Lloyd's passes. Returns the centres that define the settled cells, and the means of those cells.
+
+    To count the vectors that move, a pass has to assign each twice. Only every third pass does.
+    """
+
+    def plain_pass(centres: Centres) -> Centres:
+        return _cell_means(centres.assign(points).withColumn("before", F.col("cell")), centres)
+
+    means = plain_pass(anchors)
+    for number in range(1, clustering.max_passes + 1):
+        if number % 3 and number < clustering.max_passes:
+            following = plain_pass(means)
+        else:
+            following = _cell_means(means.assign(anchors.assign(points, "before")), means)
+            if following.total("n_moved") <= clustering.max_moved * following.total("n_vectors"):
+                return anchors, means
         anchors, means = means, following
-    else:
-        log.warning("the cells have not settled after %d passes", clustering.max_passes)
-    return anchors, means
+    raise RuntimeError(f"the cells have not settled after {clustering.max_passes} passes")
 
 
 def _cell_means(placed: DataFrame, like: Centres) -> Centres:
@@ -206,7 +218,7 @@ def _cell_means(placed: DataFrame, like: Centres) -> Centres:
         "bigint(rint(sums[0])) AS n_vectors",
         "bigint(rint(sums[1])) AS n_moved",
     )
-    return Centres(means, like.dims, like.limits)
+    return like.moved_to(means)
 
 
 def _cell_sums(batches: Iterator[pa.RecordBatch], dims: int) -> Iterator[pa.RecordBatch]:

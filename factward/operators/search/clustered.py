@@ -1,7 +1,7 @@
 """Approximate search that visits only the nearest cells of a clustered index.
 
-Distances are always true ones; only a neighbour in an unvisited cell can be missed. How often that happens
-is measured against exact search, and the number of visited cells follows from the recall asked for.
+Distances are always true ones; only a neighbour in an unvisited cell can be missed. :func:`search_recall`
+measures how often that happens for a number of visited cells.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factward.functions.numbers import ratio
-from factward.functions.vectors import lottery
 from factward.operators.embedding import pack_usable_vectors
 from factward.operators.frames import listed_frame
 from factward.operators.joins import skew_safe_join
@@ -22,13 +21,10 @@ from factward.operators.search.exact import DEFAULT_LIMITS, Limits, blocked_knn_
 from factward.operators.search.kernel import Search
 from factward.workspace import materialize
 
-TARGET_RECALL = 0.99
-_TRIAL_QUERIES = 400
-_FIRST_TRIAL_DEPTH = 32
 _CELL = ["kb", "cell"]
 
 
-def _with_cells(queries: DataFrame, index: CellIndex, search: Search, n_probe: int) -> DataFrame:
+def _with_cells(queries: DataFrame, index: CellIndex, search: Search, n_probe: int | None) -> DataFrame:
     asked = searchable(queries, replace(search, within=["kb"])).select(search.query_id, "kb", "embedding")
     return index.centres.nearest(asked, n_probe, search.k)
 
@@ -37,37 +33,16 @@ def _probes(with_cells: DataFrame) -> DataFrame:
     return with_cells.withColumn("cell", F.explode_outer("cells")).drop("cells")
 
 
-def clustered_knn_join(queries: DataFrame, index: CellIndex, search: Search, n_probe: int) -> DataFrame:
+def clustered_knn_join(queries: DataFrame, index: CellIndex, search: Search, n_probe: int | None = None) -> DataFrame:
     """Like ``knn_join`` within each query's ``kb``, but over its ``n_probe`` nearest cells only.
 
-    More cells are visited where those hold fewer than ``k`` vectors. Visiting all gives the exact result.
+    The default is ``default_probes`` of the number of cells in that kb. More cells are visited where those hold
+    fewer than ``k`` vectors, and visiting all gives the exact result. Queries that fit a broadcast read only
+    their cells of a stored index; more than that are shuffled to their cells, with the same result.
     """
-    probes = _probes(_with_cells(queries, index, search, n_probe))
-    return knn_join(probes, index.vectors, replace(search, within=_CELL), index.centres.limits).drop("cell")
-
-
-def probes_for_recall(
-    index: CellIndex, search: Search, recall: float = TARGET_RECALL, queries: DataFrame | None = None
-) -> int:
-    """The fewest cells to visit so that the share ``recall`` of the exact neighbours is found.
-
-    This is measured on a few hundred of ``queries``, or else of the indexed vectors, at the cost of one scan.
-    """
-    own = queries is None
-    search = replace(search, k=search.k + own, query_id="_trial", within=["kb"])
-    pool = searchable(index.vectors.drop("cell") if own else queries, search)
-    drawn = pool.orderBy(lottery(*pool.columns)).limit(_TRIAL_QUERIES)
-    trial = materialize(drawn.selectExpr("monotonically_increasing_id() AS _trial", "kb", "embedding"), "trial")
-    # An indexed vector finds itself first, which says nothing about the index.
-    exact = knn_join(trial, index.vectors, search, index.centres.limits).where(F.col("rank") > int(own))
-    deepest = _FIRST_TRIAL_DEPTH
-    while True:
-        hits = exact.join(index.centres.nearest(trial, deepest).select("_trial", "cells"), "_trial")
-        depth = F.coalesce(F.nullifzero(F.array_position("cells", F.col("cell"))), F.lit(deepest + 1))
-        needed = hits.select(F.percentile_approx(depth, recall)).first()[0] or 1
-        if needed <= deepest:
-            return needed
-        deepest *= 4
+    probes, limits = materialize(_probes(_with_cells(queries, index, search, n_probe)), "probes"), index.centres.limits
+    join = knn_join if probes.count() <= limits.broadcast_rows(search.dims) else blocked_knn_join
+    return join(probes, index.vectors, replace(search, within=_CELL), limits).drop("cell")
 
 
 def search_recall(queries: DataFrame, index: CellIndex, search: Search, n_probes: Sequence[int]) -> DataFrame:
@@ -91,12 +66,13 @@ def search_recall(queries: DataFrame, index: CellIndex, search: Search, n_probes
 
 
 def similar_vectors(
-    vectors: DataFrame, dims: int, k: int = 3, recall: float = TARGET_RECALL, limits: Limits = DEFAULT_LIMITS
+    vectors: DataFrame, dims: int, k: int = 3, n_probe: int | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """For each row (``vector_id, kb, embedding``) its ``k`` nearest other rows of the same kb, approximately.
 
     Copies of a vector are searched for once, and only the ``k + 1`` of them that can be anyone's neighbour are
     indexed. A huge group of copies therefore costs one join, and no comparisons among its members.
+    ``n_probe`` is as in :func:`clustered_knn_join`.
     """
     search = Search(k + 1, dims, ["neighbour_id"], "_copy_of", ["kb"])
     packed = pack_usable_vectors(vectors.select("vector_id", "kb", "embedding").dropna(subset="kb"), dims)
@@ -106,7 +82,6 @@ def similar_vectors(
     first_copies = materialize(rows.withColumn("_place", place).where(F.col("_place") <= search.k), "copies")
 
     index = index_stored_vectors(first_copies.withColumnRenamed("vector_id", "neighbour_id"), dims, limits=limits)
-    n_probe = probes_for_recall(index, replace(search, k=k), recall)
     placed = materialize(index.centres.nearest(index.vectors, n_probe, search.k), "placed")
     members = placed.select("neighbour_id", *_CELL, "embedding")
     # A vector's copies are in its own cell, which need not be the one with the nearest mean.

@@ -7,20 +7,26 @@ window picks the winners among them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_, or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from factward.functions.vectors import has_dims
+from factward.models.arrays import to_packed
 from factward.operators.joins import skew_safe_join
 from factward.operators.search.kernel import Search, Shortlist
-from factward.workspace import materialize, ship_package
+from factward.sources.filesystem import Location
+from factward.sources.parquet import read_parquet
+from factward.workspace import broadcast, materialize, scratch_path, scratch_scope, ship_package
 
-# A longer list of wanted values would slow planning more than it speeds up the scan.
-_LONGEST_SCAN_FILTER = 200
+# A longer predicate would slow planning more than it speeds up the scan.
+_MOST_FILTER_VALUES = 2000
+_MOST_FILTER_BRANCHES = 50
 
 
 @dataclass(frozen=True)
@@ -54,17 +60,41 @@ def searchable(df: DataFrame, search: Search) -> DataFrame:
 def knn_join(queries: DataFrame, corpus: DataFrame, search: Search, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The nearest corpus rows of each query: its id, ``rank``, their columns but the vector, and ``dist2``.
 
-    Queries within the broadcast limit go to the corpus, which is read once and not shuffled. More than that
-    are handled by :func:`blocked_knn_join`, with the same result. Rows without a usable vector take no part,
+    The queries go to the corpus, which is never shuffled. It is scanned once for every slice of queries that fits
+    the broadcast limit, and its vectors are computed once at most. Rows without a usable vector take no part,
     and a query with fewer than ``k`` possible partners gets fewer rows.
     """
-    asked = searchable(queries, search).select(search.query_id, *search.within, "embedding")
-    few = fetch_if_small(asked, limits.broadcast_rows(search.dims))
-    if few is None:
-        return blocked_knn_join(materialize(asked, "queries"), _at_most_copies(corpus, search.k), search, limits)
-
     ship_package(corpus.sparkSession)
-    shared = corpus.sparkSession.sparkContext.broadcast(few)
+    asked = searchable(queries, search).select(search.query_id, *search.within, "embedding")
+    slice_rows = max(1, limits.broadcast_rows(search.dims))
+    schema = _candidate_schema(asked, corpus, search)
+    if (only_slice := fetch_if_small(asked, slice_rows)) is not None:
+        return _ranked(_scan(only_slice, corpus, search, schema), search)
+
+    spark = corpus.sparkSession
+    path = scratch_path(spark, "candidates")
+    with scratch_scope(spark):
+        if search.corpus_vectors:
+            corpus, search = materialize(_encoded(corpus, search), "vectors"), replace(search, corpus_vectors=None)
+        for few in _slices(materialize(asked, "queries"), search, slice_rows):
+            with scratch_scope(spark):
+                _contenders(_scan(few, corpus, search, schema), search).write.mode("append").parquet(path)
+    return _ranked(read_parquet(spark, path, schema), search)
+
+
+def _slices(queries: DataFrame, search: Search, most_rows: int) -> Iterator[pa.Table]:
+    """The queries, at most ``most_rows`` at a time. Those of a group stay together, so that a scan skips the others."""
+    spark = queries.sparkSession
+    path = scratch_path(spark, "slices")
+    # Ranges come out uneven. With a fifth to spare, few of them spill into a second file.
+    ranges = queries.repartitionByRange(queries.count() * 5 // (most_rows * 4) + 1, *search.within, search.query_id)
+    ranges.write.option("maxRecordsPerFile", most_rows).parquet(path)
+    for name in Location(spark, path).glob("part-*"):
+        yield read_parquet(spark, f"{path}/{name}", queries.schema).toArrow()
+
+
+def _scan(queries: pa.Table, corpus: DataFrame, search: Search, schema: StructType) -> DataFrame:
+    shared = broadcast(corpus.sparkSession, queries)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shortlist = Shortlist(shared.value, search)
@@ -72,17 +102,41 @@ def knn_join(queries: DataFrame, corpus: DataFrame, search: Search, limits: Limi
             shortlist.add(pa.Table.from_batches([batch]))
         yield from shortlist.batches()
 
-    corpus = _usable_corpus(corpus, search)
-    for name in search.within:
-        if len(wanted := few[name].unique()) <= _LONGEST_SCAN_FILTER:
-            corpus = corpus.where(F.col(name).isin(wanted.to_pylist()))
-    return _ranked(corpus.mapInArrow(scan, _candidate_schema(asked, corpus, search)), search)
+    return _in_groups_of(queries, _usable_corpus(corpus, search), search).mapInArrow(scan, schema)
+
+
+def _in_groups_of(queries: pa.Table, corpus: DataFrame, search: Search) -> DataFrame:
+    """The corpus rows in the groups that a slice of queries asks for, by a predicate that reaches the scan."""
+    if not search.within:
+        return corpus
+    *outer, inner = search.within
+    groups = queries.group_by(list(search.within)).aggregate([])
+    wanted: dict[tuple, list] = {}
+    for group in groups.to_pylist():
+        wanted.setdefault(tuple(group[name] for name in outer), []).append(group[inner])
+    if len(groups) > _MOST_FILTER_VALUES or len(wanted) > _MOST_FILTER_BRANCHES:
+        listed = F.broadcast(corpus.sparkSession.createDataFrame(groups))
+        return corpus.join(listed, list(search.within), "left_semi").select(corpus.columns)
+    branches = [
+        reduce(and_, (F.col(name) == value for name, value in zip(outer, values)), F.col(inner).isin(members))
+        for values, members in wanted.items()
+    ]
+    return corpus.where(reduce(or_, branches, F.lit(False)))
+
+
+def _encoded(corpus: DataFrame, search: Search) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("embedding", to_packed(search.vectors_of(pa.table(batch))))
+
+    rows = _usable_corpus(corpus, search)
+    return rows.mapInArrow(encode, StructType([*rows.schema, StructField("embedding", BinaryType())]))
 
 
 def blocked_knn_join(
     queries: DataFrame, corpus: DataFrame, search: Search, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """:func:`knn_join` for two large sides, each of which is read more than once.
+    """:func:`knn_join` for two large sides in many small groups, such as cells. Each side is read more than once.
 
     Within a group both sides are hashed into blocks of bounded size, and every query block meets every
     corpus block in a task. A dominant group thus becomes many tasks, while a small one is never copied.
@@ -135,17 +189,18 @@ def _usable_corpus(corpus: DataFrame, search: Search) -> DataFrame:
     return searchable(corpus, search)
 
 
-def _at_most_copies(corpus: DataFrame, k: int) -> DataFrame:
-    """Equal rows would all hash into one block, and no more than ``k`` of them can ever rank."""
-    counted = corpus.groupBy(corpus.columns).agg(F.least(F.count("*"), F.lit(k)).alias("_copies"))
-    return counted.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
-
-
 def _candidate_schema(queries: DataFrame, corpus: DataFrame, search: Search) -> StructType:
     carried = [field for field in corpus.schema if field.name != "embedding"]
     return StructType([*carried, StructField("dist2", DoubleType()), queries.schema[search.query_id]]).toNullable()
 
 
+def _contenders(candidates: DataFrame, search: Search) -> DataFrame:
+    """The candidates that lie within the tolerance of their query's ``k``-th distance."""
+    by_distance = Window.partitionBy(search.query_id).orderBy("dist2")
+    kth = F.coalesce(F.nth_value("dist2", search.k).over(by_distance), F.col("dist2"))
+    return candidates.withColumn("_kth", kth).where(F.col("dist2") <= F.col("_kth") + search.tolerance).drop("_kth")
+
+
 def _ranked(candidates: DataFrame, search: Search) -> DataFrame:
     carried = [name for name in candidates.columns if name != search.query_id]
     per_query = Window.partitionBy(search.query_id)
@@ -154,10 +209,7 @@ def _ranked(candidates: DataFrame, search: Search) -> DataFrame:
         # Every task kept all that lies within the tolerance of the k-th distance. Among those, a new level of
         # equal distances begins wherever the gap to the previous one exceeds the tolerance.
         by_distance = per_query.orderBy("dist2")
-        kth = F.coalesce(F.nth_value("dist2", search.k).over(by_distance), nearness)
-        gap = nearness - F.lag("dist2").over(by_distance)
-        close = candidates.withColumns({"_kth": kth, "_gap": gap})
-        close = close.where(nearness <= F.col("_kth") + search.tolerance)
+        close = _contenders(candidates, search).withColumn("_gap", nearness - F.lag("dist2").over(by_distance))
         candidates = close.withColumn("_level", F.count_if(F.col("_gap") > search.tolerance).over(by_distance))
         nearness = F.col("_level")
     ranked = candidates.withColumn("rank", F.row_number().over(per_query.orderBy(nearness, *search.tie_order)))

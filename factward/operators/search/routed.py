@@ -2,13 +2,11 @@
 
 People ask the same things again and again, so each wording is encoded and searched once and the hits are
 joined back. ``facts`` has ``kb, fact_id, fact``, and ``embedding`` if the vectors are stored; without it the
-facts are encoded inside the search tasks and their vectors never leave them.
+search encodes each fact once.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,22 +16,16 @@ from factward.hospital import ROUTING_RULES
 from factward.models.arrays import to_texts
 from factward.models.encoders import DEFAULT_ENCODER, Encoder, encode_in_batches
 from factward.operators.embedding import embed_text
-from factward.operators.joins import skew_safe_join, without_partner
+from factward.operators.joins import skew_safe_join
 from factward.operators.routing import Rules, route_by_keywords
-from factward.operators.search.cells import build_index
-from factward.operators.search.clustered import clustered_knn_join, probes_for_recall
 from factward.operators.search.exact import DEFAULT_LIMITS, Limits, knn_join
 from factward.operators.search.kernel import Search
-from factward.workspace import materialize
 
 WORDING = "_wording"
 
 # Vectors are float32, so distances that are equal on paper differ around the seventh decimal.
 TIE_TOLERANCE = 1e-6
 
-# Clustering compares every fact with all cell centres several times over, so fewer wordings do not repay it.
-EXACT_WORDINGS = 32_768
-
 
 def with_wording(questions: DataFrame) -> DataFrame:
     """Add a short key for the question's text, which may run to many pages."""
@@ -50,10 +42,6 @@ def fact_search(facts: DataFrame, encoder: Encoder, k: int) -> Search:
     return Search(k, encoder.dims, ["fact_id", "fact"], WORDING, ["kb"], TIE_TOLERANCE, vectors)
 
 
-def _routed(questions: DataFrame, rules: Rules) -> DataFrame:
-    return with_wording(route_by_keywords(questions, rules=rules).dropna(subset="kb"))
-
-
 def routed_knn_join(
     questions: DataFrame,
     facts: DataFrame,
@@ -63,42 +51,7 @@ def routed_knn_join(
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Each routed question with its exact ``k`` nearest facts: ``kb, rank, fact_id, fact, dist2``."""
-    routed = _routed(questions, rules)
+    routed = with_wording(route_by_keywords(questions, rules=rules).dropna(subset="kb"))
     wordings = embed_text(routed.select(WORDING, "kb", "question").distinct(), "question", encoder, packed=True)
     hits = knn_join(wordings, facts, fact_search(facts, encoder, k), limits)
     return skew_safe_join(routed, hits.drop("kb"), WORDING).drop(WORDING)
-
-
-def approx_routed_search(
-    questions: DataFrame,
-    facts: DataFrame,
-    k: int = 1,
-    exact_wordings: int = EXACT_WORDINGS,
-    recall: float = 0.95,
-    encoder: Encoder = DEFAULT_ENCODER,
-    rules: Rules = ROUTING_RULES,
-    limits: Limits = DEFAULT_LIMITS,
-) -> DataFrame:
-    """:func:`routed_knn_join` for a log with too many wordings to compare each with every fact.
-
-    The ``exact_wordings`` most asked wordings get their exact facts, at a cost that grows only with the facts.
-    The long tail, if there is one, goes through a clustered index that is probed deep enough to reach ``recall``.
-    """
-
-    def encoded(rows: DataFrame, text: str) -> DataFrame:
-        return rows if "embedding" in rows.columns else embed_text(rows, text, encoder, packed=True)
-
-    routed = _routed(questions, rules)
-    wordings = materialize(routed.groupBy(WORDING, "kb", "question").count(), "wordings")
-    if wordings.count() <= exact_wordings:
-        hits = knn_join(encoded(wordings, "question"), facts, fact_search(facts, encoder, k), limits)
-    else:
-        built = build_index(encoded(facts, "fact"), encoder.dims, limits=limits)
-        index = replace(built, vectors=materialize(built.vectors, "index"))
-        search = fact_search(index.vectors, encoder, k)
-        common = wordings.orderBy(F.desc("count"), WORDING).limit(exact_wordings)
-        rare = materialize(encoded(without_partner(wordings, common, WORDING), "question"), "tail")
-        exact = knn_join(encoded(common, "question"), index.vectors.drop("cell"), search, limits)
-        near = clustered_knn_join(rare, index, search, probes_for_recall(index, search, recall, rare))
-        hits = exact.unionByName(near)
-    return skew_safe_join(routed, hits.drop("kb"), WORDING).drop(WORDING)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,25 +11,35 @@ from factward.operators.answering import Assistant
 from factward.operators.cases import Tables
 from factward.operators.domain import score_domain, with_hand_label
 from factward.operators.metrics import classification_metrics, retrieval_metrics
-from factward.operators.relevance import relevance_labels, routing_confusion
+from factward.operators.relevance import audit_labels, relevance_labels, routing_confusion
 from factward.operators.search.routed import routed_knn_join
 from factward.sources.parquet import write_parquet
+from factward.workspace import scratch_scope
 
 
 def evaluate_assistant(
-    questions: DataFrame, assistant: Assistant, curated: Tables, as_of: date, path: str
+    questions: DataFrame,
+    assistant: Assistant,
+    curated: Tables,
+    as_of: date,
+    path: str,
+    prefixes: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Write the measures of ``classification``, ``routing`` and ``retrieval`` below ``path``, and return them.
+    """Write the measures ``labels``, ``classification``, ``routing`` and ``retrieval`` below ``path``; return them.
 
     Questions have ``id, question, domain_label, expected_fact``. Retrieval is measured at every number of hits
-    up to the assistant's ``k``, and "next appointment" means after ``as_of``.
+    up to the assistant's ``k``, and "next appointment" means after ``as_of``. Labels are written KIND:SUBJECT
+    unless their ``prefixes`` are given; ``labels`` counts those that match records, match none or cannot be read.
     """
     classifier = assistant.classifier
     scored = score_domain(with_hand_label(questions), classifier, threshold=assistant.threshold)
-    hits = routed_knn_join(questions, assistant.facts, assistant.k, classifier.encoder, assistant.rules)
-    measures = {
-        "classification": classification_metrics(scored, "label", "is_domain"),
-        "routing": routing_confusion(questions, assistant.rules),
-        "retrieval": retrieval_metrics(hits, relevance_labels(questions, curated, as_of), range(1, assistant.k + 1)),
-    }
-    return {name: write_parquet(table, f"{path}/{name}") for name, table in measures.items()}
+    with scratch_scope(questions.sparkSession):
+        hits = routed_knn_join(questions, assistant.facts, assistant.k, classifier.encoder, assistant.rules)
+        relevant = relevance_labels(questions, curated, as_of, prefixes)
+        measures = {
+            "labels": audit_labels(questions, curated, as_of, prefixes).groupBy("status").count(),
+            "classification": classification_metrics(scored, "label", "is_domain"),
+            "routing": routing_confusion(questions, assistant.rules, prefixes),
+            "retrieval": retrieval_metrics(hits, relevant, range(1, assistant.k + 1)),
+        }
+        return {name: write_parquet(table, f"{path}/{name}") for name, table in measures.items()}

@@ -17,7 +17,8 @@ from factward.operators.joins import with_partner, without_partner
 from factward.plans.curation import read_curated
 from factward.plans.layout import Layout
 from factward.sources.knowledge_store import KnowledgeStore
-from factward.workspace import materialize
+from factward.sources.revisions import MAX_REVISIONS
+from factward.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +51,7 @@ def build_knowledge_base(spark: SparkSession, out: str, encoder: Encoder = DEFAU
 def rebuild_knowledge_base(
     store: KnowledgeStore, curated: DataFrame, table: RecordTable, encoder: Encoder = DEFAULT_ENCODER
 ) -> None:
-    """Replace one table's knowledge base. The files of the others stay untouched."""
+    """Replace one table's knowledge base. The others stay untouched, and so does this one if the job fails."""
     store.require_encoder(encoder.name).table(table.name).overwrite(encoded_facts(curated, table, encoder))
 
 
@@ -60,11 +61,15 @@ def refresh_knowledge_base(
     """Let the facts of changed records, one curated row per id, replace the stored facts with their ids.
 
     A sentence already stored under its id keeps its vector, and only new ones are encoded. The refresh takes
-    effect all at once, so one that stops midway can simply be run again.
+    effect all at once, so one that stops midway can simply be run again. Changes that name their delivery, as
+    ``curated_changes`` do, cannot undo a later one.
     """
     base = store.require_encoder(encoder.name).table(table.name)
     sentence = ["record_id", "fact"]
-    facts = materialize(traceable_facts(changes, table).drop("kb"), "facts")
-    unchanged = materialize(with_partner(base.read(), facts, sentence).dropDuplicates(sentence), "unchanged")
-    new = embed_text(without_partner(facts, unchanged, sentence), "fact", encoder, packed=True)
-    base.upsert(stack([unchanged, new]))
+    with scratch_scope(store.spark):
+        facts = materialize(traceable_facts(changes, table).drop("kb"), "facts")
+        stored = with_partner(base.read().select(*sentence, "embedding"), facts, sentence)
+        known = materialize(stored.dropDuplicates(sentence), "unchanged")
+        new = embed_text(without_partner(facts, known, sentence), "fact", encoder, packed=True)
+        base.upsert(stack([facts.join(known, sentence), new]))
+    base.compact(above=MAX_REVISIONS)

@@ -67,7 +67,7 @@ def run_stages(
     only: Collection[str] = STAGE_NAMES,
     *,
     force: bool = False,
-    multiline: bool = False,
+    strict: bool = False,
     encoder: Encoder = DEFAULT_ENCODER,
     vocabulary: Vocabulary | None = None,
 ) -> list[str]:
@@ -78,7 +78,7 @@ def run_stages(
     raw = [csv_path(inbase, name) for name in RECORD_TABLES]
     curated, cases = _success(*map(layout.curated, RECORD_TABLES)), _success(layout.cases)
     stages = {
-        "curate_tables": Stage(lambda: curate_tables(spark, inbase, out, multiline=multiline), raw, curated),
+        "curate_tables": Stage(lambda: curate_tables(spark, inbase, out, strict=strict), raw, curated),
         "build_case_table": Stage(lambda: build_case_table(read_curated(spark, out), out), curated, cases),
         "summary_by_doctor": Stage(
             lambda: store_doctor_summary(read_parquet(spark, layout.cases), out),

@@ -76,39 +76,46 @@ def relevance_labels(spark: SparkSession, folder: str) -> DataFrame:
     return relevance.relevance_labels(questions, all_standardized(spark, folder), EVALUATION_DAY)
 
 
-_RELEVANT = f"""
-expected AS (
-    SELECT id, label[:instr(label, ':') - 1] AS kind, label[instr(label, ':') + 1:] AS subject
-    FROM (SELECT id, lower(trim(expected_fact, ' ')) AS label FROM eval_questions) WHERE contains(label, ':')
-),
+# From a relation expected (id, kind, subject, as_of), adds named, the bearers of its names, and relevant.
+RECORDS_SQL = f"""
 named AS (
-    SELECT DISTINCT id, kind, patient_id
+    SELECT DISTINCT id, kind, as_of, patient_id
     FROM expected JOIN curated_patients ON subject = patient_first_name || ' ' || patient_last_name
+    WHERE patient_id IS NOT NULL
 ),
 answers AS (
-    SELECT id, kind, 'patients' AS kb, patient_id AS fact_id FROM named WHERE kind = 'patient_id'
-    UNION SELECT id, kind, 'appointments', appointment_id FROM named JOIN curated_appointments USING (patient_id)
-        WHERE kind = 'patient_appointments'
-    UNION SELECT id, kind, 'billing', bill_id FROM named JOIN curated_billing USING (patient_id)
+    SELECT id, kind, patient_id, 'patients' AS kb, patient_id AS fact_id FROM named WHERE kind = 'patient_id'
+    UNION SELECT id, kind, patient_id, 'appointments', appointment_id
+        FROM named JOIN curated_appointments USING (patient_id) WHERE kind = 'patient_appointments'
+    UNION SELECT id, kind, patient_id, 'billing', bill_id FROM named JOIN curated_billing USING (patient_id)
         WHERE kind = 'patient_bills'
-    UNION SELECT id, kind, 'treatments', treatment_id FROM named JOIN curated_appointments USING (patient_id)
+    UNION SELECT id, kind, patient_id, 'treatments', treatment_id
+        FROM named JOIN curated_appointments USING (patient_id)
         JOIN curated_treatments USING (appointment_id) WHERE kind = 'treatment_count'
-    UNION SELECT id, kind, 'appointments', first(appointment_id ORDER BY
+    UNION SELECT id, kind, patient_id, 'appointments', first(appointment_id ORDER BY
             appointment_date, {clock_time_sql("appointment_time")} NULLS LAST, appointment_id NULLS LAST)
         FROM named JOIN curated_appointments USING (patient_id)
-        WHERE kind = 'next_appointment' AND appointment_date > DATE '{EVALUATION_DAY}' GROUP BY id, kind, patient_id
-    UNION SELECT id, kind, 'billing', bill_id FROM expected JOIN curated_billing ON bill_id = subject
+        WHERE kind = 'next_appointment' AND appointment_date > as_of GROUP BY id, kind, patient_id
+    UNION SELECT id, kind, NULL, 'billing', bill_id FROM expected JOIN curated_billing ON bill_id = subject
         WHERE kind = 'bill_amount'
-    UNION SELECT id, kind, 'treatments', treatment_id FROM expected JOIN curated_treatments ON treatment_id = subject
-        WHERE kind = 'treatment_type'
-    UNION SELECT id, kind, 'treatments', treatment_id FROM expected
+    UNION SELECT id, kind, NULL, 'treatments', treatment_id FROM expected
+        JOIN curated_treatments ON treatment_id = subject WHERE kind = 'treatment_type'
+    UNION SELECT id, kind, NULL, 'treatments', treatment_id FROM expected
         JOIN curated_treatments ON appointment_id = subject WHERE kind = 'appointment_treatment'
-    UNION SELECT id, kind, 'doctors', doctor_id FROM expected JOIN curated_appointments ON appointment_id = subject
+    UNION SELECT id, kind, NULL, 'doctors', doctor_id FROM expected
+        JOIN curated_appointments ON appointment_id = subject
         JOIN curated_doctors USING (doctor_id) WHERE kind = 'appointment_doctor'
 ),
 relevant AS (SELECT * FROM answers WHERE fact_id IS NOT NULL)"""
 
-RELEVANCE_LABELS_SQL = f"{WITH_CURATED}, {_RELEVANT} SELECT id, kb, fact_id FROM relevant"
+_RELEVANT = f"""
+expected AS (
+    SELECT id, label[:instr(label, ':') - 1] AS kind, label[instr(label, ':') + 1:] AS subject,
+           DATE '{EVALUATION_DAY}' AS as_of
+    FROM (SELECT id, lower(trim(expected_fact, ' ')) AS label FROM eval_questions) WHERE contains(label, ':')
+), {RECORDS_SQL}"""
+
+RELEVANCE_LABELS_SQL = f"{WITH_CURATED}, {_RELEVANT} SELECT DISTINCT id, kb, fact_id FROM relevant"
 
 
 def _hits_and_labels(spark: SparkSession, folder: str) -> list[DataFrame]:

@@ -10,7 +10,7 @@ from factward.operators.domain import with_hand_label
 from factward.operators.facts import all_facts
 from factward.operators.search import routed
 from factward.queries.facts import WITH_FACTS
-from factward.queries.inputs import all_curated, raw
+from factward.queries.inputs import all_curated, all_standardized, raw
 from factward.queries.knowledge import components_sql
 
 
@@ -63,9 +63,13 @@ ROUTED_KNN_JOIN_SQL = f"{WITH_HITS} SELECT * FROM hits"
 
 
 def approx_routed_search(spark: SparkSession, folder: str) -> DataFrame:
-    """A best or near-best fact for every routed question of the whole log."""
+    """The nearest fact for every routed question of the whole log.
+
+    The saving comes from searching each wording once, not from approximating: word-hash vectors cluster too badly
+    for an index to skip much. Repeated facts cannot change the nearest one, so the records are not deduplicated.
+    """
     questions = raw(spark, folder, "questions").select("id", "question")
-    hits = routed.approx_routed_search(questions, all_facts(all_curated(spark, folder)))
+    hits = routed.routed_knn_join(questions, all_facts(all_standardized(spark, folder)))
     return hits.select("id", "kb", "fact_id", "fact", "dist2")
 
 

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from factward.operators.search import clustered, exact
-from factward.operators.search.cells import Clustering, build_index
+from factward.operators.search.cells import CellIndex, Clustering
 from factward.operators.search.kernel import Search
 from factward.queries.inputs import raw
-from factward.sources.cell_store import write_index
+from factward.sources.cell_store import store_index
 from factward.workspace import scratch_path
 
 DIMS = 64
@@ -53,25 +53,26 @@ def knn_join_by_kb(spark: SparkSession, folder: str) -> DataFrame:
 KNN_JOIN_BY_KB_SQL = _nearest_sql("query.kb = fact.kb")
 
 
+def _stored_index(spark: SparkSession, folder: str, n_cells: int | None = None) -> CellIndex:
+    return store_index(raw(spark, folder, "fact_vectors"), DIMS, scratch_path(spark, "index"), Clustering(n_cells))
+
+
 def cluster_index(spark: SparkSession, folder: str) -> DataFrame:
     """Stores a clustered index; returns each vector's cell and its distance from that cell's mean."""
-    index = write_index(build_index(raw(spark, folder, "fact_vectors"), DIMS), scratch_path(spark, "index"))
-    return index.with_distances().select("vector_id", "kb", "cell", "dist2")
+    return _stored_index(spark, folder).with_distances().select("vector_id", "kb", "cell", "dist2")
 
 
 def clustered_knn_join(spark: SparkSession, folder: str, n_probe: int | None = None) -> DataFrame:
-    """:func:`knn_join_by_kb` over the ``n_probe`` nearest cells; by default as many as a recall of 99% needs."""
-    index, search = build_index(raw(spark, folder, "fact_vectors"), DIMS), Search(NEIGHBOURS, DIMS)
-    queries = raw(spark, folder, "query_vectors")
-    n_probe = n_probe or clustered.probes_for_recall(index, search, queries=queries)
-    return clustered.clustered_knn_join(queries, index, search, n_probe)
+    """:func:`knn_join_by_kb` over ``n_probe`` cells of a stored index; by default 8 plus the root of their number."""
+    queries, index = raw(spark, folder, "query_vectors"), _stored_index(spark, folder)
+    return clustered.clustered_knn_join(queries, index, Search(NEIGHBOURS, DIMS), n_probe)
 
 
 def clustered_search_recall(
     spark: SparkSession, folder: str, n_cells: int = 16, n_probes: Sequence[int] = (1, 2, 4, 8, 16)
 ) -> DataFrame:
     """How recall and work grow with the number of visited cells."""
-    index = build_index(raw(spark, folder, "fact_vectors"), DIMS, Clustering(n_cells))
+    index = _stored_index(spark, folder, n_cells)
     return clustered.search_recall(raw(spark, folder, "query_vectors"), index, Search(NEIGHBOURS, DIMS), n_probes)
 
 

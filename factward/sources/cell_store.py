@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from factward.operators.search.cells import CellIndex, Centres
+from factward.operators.search.cells import CellIndex, Centres, Clustering, build_index
 from factward.operators.search.exact import DEFAULT_LIMITS, Limits
 from factward.session import run_together
 from factward.sources.filesystem import Location
 from factward.sources.parquet import read_parquet, write_parquet
+from factward.workspace import scratch_scope
 
 _MANIFEST = "_manifest.json"
 
 
+def store_index(vectors: DataFrame, dims: int, path: str, clustering: Clustering | None = None) -> CellIndex:
+    """Cluster the vectors into an index at ``path``. The working copies are freed once it is written."""
+    with scratch_scope(vectors.sparkSession):
+        write_index(build_index(vectors, dims, clustering), path)
+    return read_index(vectors.sparkSession, path)
+
+
 def write_index(index: CellIndex, path: str) -> CellIndex:
     """Store the index in place of any at ``path``, and return it with its vectors read from there.
 

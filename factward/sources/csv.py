@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 # quoted empty field as the empty string. Without one, both become null.
 _UNUSED_NULL_MARKER = chr(0xFDD0) * 3
 
-QUOTING = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-READ_OPTIONS = {**QUOTING, "nullValue": _UNUSED_NULL_MARKER, "enforceSchema": False}
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+FIELD_OPTIONS = {**QUOTING, "nullValue": _UNUSED_NULL_MARKER}
+READ_OPTIONS = {**FIELD_OPTIONS, "header": True, "enforceSchema": False}
 
 
 def read_csv(
@@ -28,7 +29,7 @@ def read_csv(
     A value that does not fit its type becomes null, or fails the job if ``strict``.
 
     ``multiline`` allows line breaks inside quoted fields. A file is then read by one task, so large tables
-    should come as many files.
+    should come as many files. ``read_checked_csv`` needs neither option, and reports what is damaged.
     """
     reader = spark.read.options(**READ_OPTIONS, mode="FAILFAST" if strict else "PERMISSIVE")
     if multiline:
@@ -46,5 +47,5 @@ def _record_end(spark: SparkSession, path: str) -> str:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files that keeps outer spaces, and empty strings apart from nulls."""
-    writer = df.write.mode("overwrite").options(**QUOTING)
+    writer = df.write.mode("overwrite").options(**QUOTING, header=True)
     writer.csv(path, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factward.hospital import PACKED_VECTOR, TEXT, schema_of
+from factward.hospital import DELIVERY_FIELDS, DELIVERY_ORDER, PACKED_VECTOR, TEXT, schema_of
 from factward.operators.frames import empty_frame, stack
 from factward.session import run_together
 from factward.sources.filesystem import Location
+from factward.sources.parquet import FOLDER_OF_EMPTY_VALUE
 from factward.sources.revisions import REVISION, RevisedTable
 
-FACT_COLUMNS = schema_of(fact_id=TEXT, fact=TEXT, record_id=TEXT, embedding=PACKED_VECTOR)
+FACT_COLUMNS = StructType(
+    [*schema_of(fact_id=TEXT, fact=TEXT, record_id=TEXT, embedding=PACKED_VECTOR), *DELIVERY_FIELDS]
+)
 MANIFEST = "_manifest.json"
-_FOLDER_OF_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 # Ids, sentences and vectors hardly repeat, so a Parquet dictionary would be built only to be thrown away.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "zstd"}
@@ -83,7 +85,7 @@ class KnowledgeStore:
 
     def table(self, name: str) -> RevisedTable:
         """One knowledge base, to replace, extend or update by ``record_id`` without touching the others."""
-        folder = self._folders().get(name) or f"kb={quote(name, safe='') or _FOLDER_OF_EMPTY_NAME}"
+        folder = self._folders().get(name) or f"kb={quote(name, safe='') or FOLDER_OF_EMPTY_VALUE}"
         return self._table_in(folder)
 
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
@@ -92,15 +94,16 @@ class KnowledgeStore:
         wanted = sorted(folders.keys() if names is None else folders.keys() & set(names))
         parts = {name: self._table_in(folders[name]).read() for name in wanted}
         parts = parts or {"": empty_frame(self.spark, self.columns)}
-        return stack(rows.select(F.lit(name).alias("kb"), "*") for name, rows in parts.items()).drop("record_id")
+        named = stack(rows.select(F.lit(name).alias("kb"), "*") for name, rows in parts.items())
+        return named.drop("record_id", *DELIVERY_ORDER)
 
     def _table_in(self, folder: str) -> RevisedTable:
-        path = f"{self.path}/{folder}"
-        return RevisedTable(self.spark, path, self.columns, key=["record_id"], write_options=_WRITE_OPTIONS)
+        sequence = [name for name in DELIVERY_ORDER if name in self.columns.names]
+        return RevisedTable(self.spark, f"{self.path}/{folder}", self.columns, ["record_id"], sequence, _WRITE_OPTIONS)
 
     def _folders(self) -> dict[str, str]:
         values = [folder.removeprefix("kb=") for folder in Location(self.spark, self.path).glob("kb=*")]
-        return {"" if value == _FOLDER_OF_EMPTY_NAME else unquote(value): f"kb={value}" for value in values}
+        return {"" if value == FOLDER_OF_EMPTY_VALUE else unquote(value): f"kb={value}" for value in values}
 
     def _publish(self) -> KnowledgeStore:
         manifest = {"columns": self.columns.jsonValue(), "encoder": self.encoder_name}

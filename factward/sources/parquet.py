@@ -11,6 +11,7 @@ from factward.functions.text import quoted
 from factward.sources.filesystem import Location
 
 ROW_GROUP_BYTES = 128 << 20
+FOLDER_OF_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ from factward.operators.frames import empty_frame
 from factward.sources.filesystem import Location
 
 REVISION = "revision"
+MAX_REVISIONS = 30
 _MARKER = "_committed"
+_POINTER = "_last_snapshot.json"
 _SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
 
 
@@ -34,7 +37,7 @@ class RevisedTable:
     """A table at ``path`` whose upserts replace rows by ``key``.
 
     The later upsert wins, unless ``sequence`` names columns that say which row is newer; then a row that
-    arrives late cannot replace a newer one.
+    arrives late cannot replace a newer one. Rows that come without those columns are older than all that have them.
     """
 
     spark: SparkSession
@@ -45,11 +48,8 @@ class RevisedTable:
     write_options: Mapping[str, str] = field(default_factory=dict)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Start the table afresh with ``rows`` as revision 0."""
-        first = rows.select(*self.schema.names, F.lit(0).alias(REVISION))
-        writer = first.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.options(**self.write_options).parquet(self.path, partitionBy=REVISION)
-        self.adopt_first_revision()
+        """Start the table afresh with ``rows``. Until they are all written, readers see the old ones."""
+        self._commit(rows, _SNAPSHOT, "")
 
     def adopt_first_revision(self) -> None:
         """Declare that revision 0 has been written to the end."""
@@ -64,24 +64,39 @@ class RevisedTable:
         self._commit(rows, _UPSERT, label)
 
     def exists(self) -> bool:
-        return bool(self._revisions())
+        return bool(self.live_revisions())
 
     def has_label(self, label: str) -> bool:
-        """Whether a change with this label is already part of the table."""
-        return any(revision.label == label for revision in self._revisions())
+        """Whether the last change before a compaction, or any since, has this label."""
+        return any(revision.label == label for revision in self.live_revisions())
 
-    def compact(self) -> list[str]:
-        """Store the current rows as one revision, and return the folders that readers no longer need."""
-        earlier = self._revisions()
+    def compact(self, above: int = 0) -> list[str]:
+        """Store the current rows as one revision if reading them takes more than ``above``.
+
+        Returns the folders that readers have needed until now and no longer do.
+        """
+        earlier = self.live_revisions()
+        if len(earlier) <= above:
+            return []
         # The last label is carried over, so a stream still recognises its last batch without those folders.
-        self._commit(self.read(), _SNAPSHOT, earlier[-1].label if earlier else "")
+        self._commit(self.read(), _SNAPSHOT, earlier[-1].label)
         return [self._folder(revision.number) for revision in earlier]
 
     def live_revisions(self) -> list[Revision]:
-        """The revisions that a reader needs: the last complete copy of the table, and the changes since."""
-        revisions = self._revisions()
-        start = max((revision.number for revision in revisions if revision.kind == _SNAPSHOT), default=0)
-        return [revision for revision in revisions if revision.number >= start]
+        """The revisions that a reader needs: the last complete copy of the table, and the changes since.
+
+        Older folders are not even listed. The pointer to that copy is written after it, and so may lag behind.
+        """
+        folder, live = Location(self.spark, self.path), []
+        pointer = folder / _POINTER
+        for number in count(pointer.read_json() if pointer.exists() else 0):
+            if not (markers := folder.glob(f"{REVISION}={number}/{_MARKER}.*")):
+                # Revision 0 is a first load, which not every table has.
+                if number:
+                    return live
+                continue
+            _, kind, label = markers[0].split(".", 2)
+            live = [*(() if kind == _SNAPSHOT else live), Revision(number, kind, label)]
 
     def read(self) -> DataFrame:
         """The rows as of now. Later appends and upserts do not affect the returned DataFrame."""
@@ -91,7 +106,10 @@ class RevisedTable:
         rows = self._scan(live)
         upserts = [revision for revision in live if revision.kind == _UPSERT]
         if upserts:
-            rows = self._without_replaced(rows, self._scan(live if self.sequence else upserts))
+            contenders = self._scan(upserts)
+            if self.sequence and (others := [revision for revision in live if revision.kind != _UPSERT]):
+                contenders = contenders.union(self._scan(others).where(F.col(self.sequence[0]).isNotNull()))
+            rows = self._without_replaced(rows, contenders)
         return rows.drop(REVISION)
 
     def _without_replaced(self, rows: DataFrame, contenders: DataFrame) -> DataFrame:
@@ -108,19 +126,14 @@ class RevisedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[self._folder(revision.number) for revision in revisions])
 
-    def _revisions(self) -> list[Revision]:
-        found = []
-        for marker in Location(self.spark, self.path).glob(f"{REVISION}=*/{_MARKER}.*"):
-            folder, name = marker.split("/")
-            _, kind, label = name.split(".", 2)
-            found.append(Revision(int(folder.partition("=")[2]), kind, label))
-        return sorted(found)
-
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((revision.number for revision in self._revisions()), default=0) + 1
-        writer = rows.select(*self.schema.names).write.mode("overwrite").options(**self.write_options)
-        writer.parquet(self._folder(number))
+        number = max((revision.number + 1 for revision in self.live_revisions()), default=int(kind != _SNAPSHOT))
+        undated = {name: F.lit(None).cast(self.schema[name].dataType) for name in {*self.sequence} - {*rows.columns}}
+        writer = rows.withColumns(undated).select(*self.schema.names).write.options(**self.write_options)
+        writer.mode("overwrite").parquet(self._folder(number))
         self._mark(number, kind, label)
+        if kind == _SNAPSHOT and number:
+            Location(self.spark, f"{self.path}/{_POINTER}").write_json(number)
 
     def _mark(self, number: int, kind: str, label: str) -> None:
         Location(self.spark, f"{self._folder(number)}/{_MARKER}.{kind}.{label}").write_bytes(b"")

@@ -6,22 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from factward.hospital import DATE, LONG, ROUTING_RULES, TEXT, schema_of
-from factward.operators.answering import Assistant
+from factward.operators.answering import Assistant, with_answers
+from factward.operators.joins import without_partner
 from factward.operators.routing import Rules, daily_route_counts
+from factward.operators.search.routed import WORDING, with_wording
 from factward.sources.parquet import read_parquet, write_parquet
 from factward.sources.revisions import RevisedTable
-from factward.streaming.runner import Schedule, once_per_batch, update_summary
-from factward.workspace import scratch_scope
+from factward.streaming.runner import Schedule, once_per_batch
+from factward.workspace import scratch_path, scratch_scope
 
 
 def start_answering(questions: DataFrame, assistant: Assistant, path: str, schedule: Schedule) -> StreamingQuery:
-    """Write the answers to each batch of questions to ``path/batch=N``. A replay rewrites its own folder."""
+    """Write the answers to each batch of questions to ``path/batch=N``. A replay rewrites its own folder.
+
+    A wording is answered once and then remembered, so a batch without new ones reads no knowledge base. The memory
+    lasts until the job is restarted, which is also when the assistant first sees newer facts.
+    """
+    spark = questions.sparkSession
+    memory_path = scratch_path(spark, "answered")
+    memory: RevisedTable | None = None
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal memory
         with scratch_scope(batch.sparkSession):
-            write_parquet(assistant.answer(batch), f"{path}/batch={batch_id}")
+            new = without_partner(with_wording(batch), memory.read(), WORDING) if memory else batch
+            answers = assistant.answer_wordings(new)
+            memory = memory or RevisedTable(spark, memory_path, answers.schema, [WORDING])
+            memory.append(answers)
+        write_parquet(with_answers(batch, memory.read()), f"{path}/batch={batch_id}")
+        memory.compact(above=schedule.max_revisions)
 
-    return schedule.start(questions.sparkSession, questions.writeStream.foreachBatch(write))
+    return schedule.start(spark, questions.writeStream.foreachBatch(write))
 
 
 def read_answers(spark: SparkSession, path: str) -> DataFrame:
@@ -40,6 +55,6 @@ def start_route_counts(
     The state is one number per day and route, so it needs no watermark.
     """
     target = route_counts_table(questions.sparkSession, path)
-    store = once_per_batch(target, lambda changed, label: update_summary(target, changed, label, schedule))
+    store = once_per_batch(target, target.upsert, schedule)
     writer = daily_route_counts(questions, rules).writeStream.outputMode("update").foreachBatch(store)
     return schedule.start(questions.sparkSession, writer)

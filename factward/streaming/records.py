@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from factward.hospital import BILLING, LONG, MONEY, SCHEMAS, TEXT, RecordTable, schema_of
+from factward.hospital import BILLING, DELIVERY_FIELDS, DELIVERY_ORDER, LONG, MONEY, TEXT, RecordTable, schema_of
 from factward.models.encoders import DEFAULT_ENCODER, Encoder
-from factward.operators.cases import BILL_LINK, billed_cases, doctor_totals
+from factward.operators.cases import BILL_LINK, Tables, billable_treatments, billed_cases, doctor_totals
 from factward.operators.cleaning import standardize
-from factward.operators.deliveries import DELIVERY_ORDER, latest_changes, parse_lines, rejected_lines
-from factward.operators.joins import with_partner
+from factward.operators.deliveries import latest_changes, parse_lines, rejected_lines
+from factward.operators.joins import with_partner, within_key_ranges
 from factward.plans.knowledge import encoded_facts
 from factward.sources.knowledge_store import KnowledgeStore
 from factward.sources.parquet import write_parquet
 from factward.sources.revisions import RevisedTable
-from factward.streaming.runner import Schedule, once_per_batch, update_summary
+from factward.streaming.runner import Schedule, once_per_batch
 from factward.workspace import materialize
 
 
@@ -51,7 +51,7 @@ def start_curation(arrivals: DataFrame, table: RecordTable, path: str, schedule:
 
 def latest_state_table(spark: SparkSession, path: str, table: RecordTable) -> RevisedTable:
     """One row per id, from its latest delivered line, with the columns that name that line."""
-    schema = StructType([*table.schema, *[SCHEMAS["export_lines"][name] for name in DELIVERY_ORDER]])
+    schema = StructType([*table.schema, *DELIVERY_FIELDS])
     return RevisedTable(spark, path, schema, key=[table.id_column], sequence=DELIVERY_ORDER)
 
 
@@ -69,7 +69,7 @@ def start_ingest(
         write_parquet(rejected_lines(parsed), f"{quarantine}/batch={label}")
         target.upsert(latest_changes(parsed, table), label)
 
-    return schedule.start(lines.sparkSession, lines.writeStream.foreachBatch(once_per_batch(target, write)))
+    return schedule.start(lines.sparkSession, lines.writeStream.foreachBatch(once_per_batch(target, write, schedule)))
 
 
 def start_knowledge_feed(
@@ -82,7 +82,7 @@ def start_knowledge_feed(
     spark = arrivals.sparkSession
     base = KnowledgeStore.open_or_create(spark, store_path, encoder.name).table(table.name)
     facts = encoded_facts(unseen_rows(arrivals, table), table, encoder)
-    return schedule.start(spark, facts.writeStream.foreachBatch(once_per_batch(base, base.append)))
+    return schedule.start(spark, facts.writeStream.foreachBatch(once_per_batch(base, base.append, schedule)))
 
 
 def doctor_summary_table(spark: SparkSession, path: str) -> RevisedTable:
@@ -91,18 +91,25 @@ def doctor_summary_table(spark: SparkSession, path: str) -> RevisedTable:
     return RevisedTable(spark, path, schema, key=["doctor_id"])
 
 
+def store_billable(curated: Tables) -> DataFrame:
+    """``billable_treatments``, stored in order of treatment so that a batch of bills reads only its part of them."""
+    ranged = billable_treatments(curated).repartitionByRange("treatment_id")
+    return materialize(ranged.sortWithinPartitions("treatment_id"), "billable")
+
+
 def start_doctor_summary(bills: DataFrame, billable: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
     """Keep :func:`doctor_summary_table` current as raw bills arrive. A batch writes only the doctors it affects.
 
-    ``billable`` is the stored result of ``billable_treatments``, so the other four tables are joined once and
+    ``billable`` is the result of :func:`store_billable`, so the other four tables are joined once and
     not for every batch. The new bills meet it in a batch join, where Spark can adapt to sizes and hot keys.
     """
     target = doctor_summary_table(bills.sparkSession, path)
 
     def write(batch: DataFrame, label: str) -> None:
-        cases = materialize(billed_cases(billable, materialize(batch, "bills")), "cases")
+        arrived = materialize(batch, "bills")
+        cases = materialize(billed_cases(within_key_ranges(billable, arrived, "treatment_id"), arrived), "cases")
         earlier = with_partner(target.read(), cases, "doctor_id")
-        update_summary(target, doctor_totals(cases, earlier), label, schedule)
+        target.upsert(doctor_totals(cases, earlier), label)
 
     writer = unseen_rows(bills, BILLING).select(BILL_LINK).writeStream
-    return schedule.start(bills.sparkSession, writer.foreachBatch(once_per_batch(target, write)))
+    return schedule.start(bills.sparkSession, writer.foreachBatch(once_per_batch(target, write, schedule)))

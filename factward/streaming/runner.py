@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from factward.session import SHUFFLE_PARTITIONS, session_settings
 from factward.sources.csv import READ_OPTIONS
-from factward.sources.revisions import RevisedTable
+from factward.sources.revisions import MAX_REVISIONS, RevisedTable
 from factward.workspace import scratch_scope
 
 # No row is ever too late for these jobs, so their state only grows. RocksDB keeps it on disk, not in the heap.
@@ -30,7 +30,7 @@ _starting = threading.Lock()
 def read_arrivals(
     spark: SparkSession,
     inbox: str,
-    schema: StructType,
+    schema: StructType | str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -51,13 +51,13 @@ class Schedule:
 
     ``every`` is an interval such as "30 seconds". Without it the job works through what has arrived and stops.
     ``state_partitions``, by default the session's shuffle partitions, is fixed for good at the first start.
-    A stored summary is compacted whenever reading it would take more than ``max_revisions`` folders.
+    A job's table is compacted whenever reading it would take more than ``max_revisions`` folders.
     """
 
     checkpoint: str
     every: str | None = None
     state_partitions: int | None = None
-    max_revisions: int = 30
+    max_revisions: int = MAX_REVISIONS
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
@@ -71,9 +71,12 @@ class Schedule:
 
 
 def once_per_batch(
-    table: RevisedTable, write: Callable[[DataFrame, str], None]
+    table: RevisedTable, write: Callable[[DataFrame, str], None], schedule: Schedule
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that calls ``write(batch, label)`` unless the table has that label already."""
+    """A ``foreachBatch`` function that calls ``write(batch, label)`` unless the table has that label already.
+
+    It compacts the table when its revisions pile up.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -84,12 +87,6 @@ def once_per_batch(
         else:
             with scratch_scope(batch.sparkSession):
                 write(batch, label)
+        table.compact(above=schedule.max_revisions)
 
     return handle
-
-
-def update_summary(table: RevisedTable, changed: DataFrame, label: str, schedule: Schedule) -> None:
-    """Store the groups that a batch changed, and compact the table when its revisions pile up."""
-    table.upsert(changed, label)
-    if len(table.live_revisions()) > schedule.max_revisions:
-        table.compact()

@@ -6,7 +6,7 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import TaskContext, cloudpickle
+from pyspark import Accumulator, TaskContext, cloudpickle
 
 from factward.models.encoders import HashingEncoder
 
@@ -37,6 +37,18 @@ class PickyEncoder(HashingEncoder):
         return super().encode(texts)
 
 
+@dataclass(frozen=True)
+class CountingEncoder(HashingEncoder):
+    """Counts how often it is given one of ``texts``."""
+
+    counter: Accumulator | None = None
+    texts: frozenset[str] = frozenset()
+
+    def encode(self, texts):
+        self.counter.add(sum(text in self.texts for text in texts))
+        return super().encode(texts)
+
+
 class FlakyEncoder(HashingEncoder):
     """Fails the first attempt of every task, as if its executor were lost."""
 

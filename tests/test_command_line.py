@@ -7,7 +7,7 @@ import shutil
 import pytest
 
 from factward.cli import COMMANDS, main
-from factward.hospital import APPOINTMENTS, RECORD_TABLES
+from factward.hospital import APPOINTMENTS, DELIVERY_ORDER, RECORD_TABLES
 from factward.plans.deliveries import current_table
 from factward.plans.layout import csv_path
 from factward.plans.stages import dataset_sizes, run_stages
@@ -38,7 +38,7 @@ def inbase(spark, awkward, tmp_path_factory):
 @pytest.fixture(scope="module")
 def finished(inbase, sample, tmp_path_factory):
     out = tmp_path_factory.mktemp("finished")
-    launch("run", "--multiline", inbase=inbase, out=out)
+    launch("run", inbase=inbase, out=out)
     launch("train", input=f"{sample}/domain_examples.parquet", out=out)
     return out
 
@@ -89,7 +89,7 @@ def test_one_stage_can_be_run_alone(spark, inbase, out):
 
 
 def test_tables_can_be_curated_into_single_files_and_grown(spark, awkward, inbase, tmp_path):
-    launch("curate", "--multiline", "--strict", "--single-files", inbase=inbase, out=tmp_path)
+    launch("curate", "--strict", "--single-files", inbase=inbase, out=tmp_path)
     file = tmp_path / "curated_parquet/patients.parquet"
     assert file.is_file()
     assert_same_rows(spark.read.parquet(str(file)), curated(spark, awkward, "patients"))
@@ -101,12 +101,46 @@ def test_tables_can_be_curated_into_single_files_and_grown(spark, awkward, inbas
 def test_deliveries_reach_the_table_and_its_knowledge_base(spark, awkward, out):
     lines = f"{awkward}/export_lines.parquet"
     launch("merge", input=lines, out=out, table="appointments")
-    merged = current_table(spark, str(out), APPOINTMENTS).read()
+    merged = current_table(spark, str(out), APPOINTMENTS).read().drop(*DELIVERY_ORDER)
     assert_matches_sql(merged, awkward, deliveries.UPSERT_APPOINTMENTS_SQL)
     launch("refresh-kb", input=lines, out=out, table="appointments")
     assert KnowledgeStore.open(spark, str(out / "kb")).read(["appointments"]).count() == merged.count()
 
 
+def test_damaged_records_are_set_aside_or_fail_a_strict_run(spark, tmp_path, caplog):
+    # These records are made up for the test, and one is damaged on purpose.
+    records = {"appointments": 'A1,,,,,"line one\nline two",\nA2,,,2025-02-30,,,\n'}
+    (tmp_path / "data_csv").mkdir()
+    for name, table in RECORD_TABLES.items():
+        (tmp_path / f"data_csv/{name}.csv").write_text(f"{','.join(table.schema.names)}\n{records.get(name, '')}")
+    with pytest.raises(ValueError, match="1 damaged records of appointments"):
+        launch("run", "--strict", inbase=tmp_path, out=tmp_path)
+    assert not (tmp_path / "curated_parquet").exists()
+    launch("curate", inbase=tmp_path, out=tmp_path)
+    assert "1 damaged records of appointments" in caplog.text
+    stored = spark.read.parquet(str(tmp_path / "curated_parquet/appointments.parquet"))
+    assert rows_of(stored, "appointment_id", "reason_for_visit") == [("a1", "line one\nline two")]
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine/csv/appointments"))
+    assert rows_of(quarantined, "record", "problem") == [("A2,,,2025-02-30,,,", "bad_value")]
+
+
+def test_a_delivered_file_is_loaded_validated_merged_and_looked_up(spark, out, tmp_path):
+    # The bills and the question are made up for the test.
+    (tmp_path / "inbox/billing").mkdir(parents=True)
+    (tmp_path / "inbox/billing/new.csv").write_text("header\nB000777,,,,12.5,,\nB778,short\n")
+    (tmp_path / "asked.csv").write_text("question\nHow much is billing record 777?\n")
+    launch("load", inbox=tmp_path / "inbox", to=tmp_path / "lines")
+    launch("validate", input=tmp_path / "lines", out=out)
+    assert rows_of(spark.read.parquet(str(out / "validation_report"))) == [("new.csv", "billing", 2, 1, 0, 1, 0)]
+    launch("merge", input=tmp_path / "lines", out=out, table="billing")
+    launch("rebuild-kb", out=out, table="billing")
+    launch("compact", out=out)
+    launch("look-up", "--as-of=2026-01-01", input=tmp_path / "asked.csv", out=out, to=tmp_path / "answers")
+    answers = rows_of(spark.read.parquet(str(tmp_path / "answers")), "fact")
+    assert "amount 12.5" in answers[0][0]
+    assert rows_of(KnowledgeStore.open(spark, str(out / "kb")).read().where("fact_id = 'b000777'"), "fact") == answers
+
+
 def test_questions_in_a_csv_file_are_answered(spark, out, tmp_path):
     # These questions are made up for the test.
     (tmp_path / "asked.csv").write_text("id,question\n1,Amount due on bill B7?\n2,Hello there\n")

@@ -4,16 +4,32 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 import random
 from datetime import date, datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from factward.functions.csv_fields import split_fields
-from factward.hospital import APPOINTMENTS, BILLING, SCHEMAS
+from factward.hospital import APPOINTMENTS, BILLING, RECORD_TABLES, SCHEMAS
 from factward.operators.deliveries import infer_file_schemas, parse_lines
-from factward.plans.deliveries import merge_deliveries, start_current_table, validate_exports
-from tests.support import files_below, frame, rows_of
+from factward.plans.current_cases import read_current_cases, refresh_case_table
+from factward.plans.deliveries import (
+    curated_changes,
+    current_rows,
+    merge_deliveries,
+    start_current_table,
+    validate_exports,
+)
+from factward.plans.knowledge import rebuild_knowledge_base, refresh_knowledge_base, store_knowledge
+from factward.queries.cases import case_table
+from factward.queries.deliveries import REFRESH_CASE_TABLE_SQL
+from factward.queries.inputs import curated, raw
+from factward.session import session_settings
+from factward.sources.revisions import RevisedTable
+from factward.streaming.files import load_delivered_files
+from tests.support import assert_same_rows, duckdb_over, files_below, frame, rows_of
 
 
 def delivered(table, *lines, file="f.csv", day=1, header="header"):
@@ -81,8 +97,8 @@ def test_validation_loads_valid_lines_and_quarantines_the_others(spark, tmp_path
 
 def test_the_latest_line_of_an_id_replaces_its_rows_without_touching_stored_files(spark, tmp_path):
     stored = [("a1", "old"), ("a1", "older"), ("a2", "old"), (None, "old")]
-    curated = frame(spark, APPOINTMENTS.schema, [{"appointment_id": key, "status": status} for key, status in stored])
-    start_current_table(curated, str(tmp_path), APPOINTMENTS)
+    rows = frame(spark, APPOINTMENTS.schema, [{"appointment_id": key, "status": status} for key, status in stored])
+    start_current_table(rows, str(tmp_path), APPOINTMENTS)
     before = files_below(tmp_path)
     lines = [
         *delivered("appointments", "A1,,,,,,early delivery", file="z.csv", day=1),
@@ -97,3 +113,61 @@ def test_the_latest_line_of_an_id_replaces_its_rows_without_touching_stored_file
     assert rows_of(again, "appointment_id", "status") == [row[:2] for row in expected]
     assert before.items() <= files_below(tmp_path).items()
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine/appointments")), "line") == [("A2,damaged",)]
+
+
+def test_an_older_delivery_merged_later_loses_and_both_quarantines_stay(spark, tmp_path):
+    out, first = str(tmp_path), frame(spark, APPOINTMENTS.schema, [{"appointment_id": "a1"}])
+    start_current_table(first, out, APPOINTMENTS)
+    store = store_knowledge({"appointments": first}, f"{out}/kb")
+    for day, reason in ((20, "newer"), (10, "older")):
+        texts = f"A1,,,,,{reason},", f"A{day},,,,,{reason},", f"damaged,{reason}"
+        lines = frame(spark, SCHEMAS["export_lines"], delivered("appointments", *texts, file=reason, day=day))
+        merged = merge_deliveries(lines, out, APPOINTMENTS)
+        refresh_knowledge_base(store, curated_changes(parse_lines(lines, APPOINTMENTS), APPOINTMENTS), APPOINTMENTS)
+        facts = rows_of(store.read(), "fact_id", "fact")
+        rebuild_knowledge_base(store, current_rows(spark, out, APPOINTMENTS), APPOINTMENTS)
+        assert rows_of(store.read(), "fact_id", "fact") == facts
+    expected = [("a1", "newer"), ("a10", "older"), ("a20", "newer")]
+    assert rows_of(merged, "appointment_id", "reason_for_visit") == expected
+    assert [(key, fact.split("reason ")[1][:5]) for key, fact in facts] == expected
+    quarantined = rows_of(spark.read.parquet(f"{out}/quarantine/appointments"), "line")
+    assert quarantined == [("damaged,newer",), ("damaged,older",)]
+
+
+def test_cases_end_the_same_when_files_come_newest_first_and_a_refresh_stops(spark, awkward, tmp_path, monkeypatch):
+    out, lines, upsert = str(tmp_path), raw(spark, awkward, "export_lines"), RevisedTable.upsert
+    for name, table in RECORD_TABLES.items():
+        start_current_table(curated(spark, awkward, name), out, table)
+    is_newest = F.col("delivered_at") == lines.select(F.max("delivered_at")).first()[0]
+
+    def stopping(table, rows):
+        if table.path.endswith("cases"):
+            raise RuntimeError("stopped")
+        upsert(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(RevisedTable, "upsert", stopping)
+        refresh_case_table(lines.where(is_newest), out)
+    assert_same_rows(read_current_cases(spark, out), case_table(spark, awkward))
+    for files in (is_newest, ~is_newest):
+        cases = refresh_case_table(lines.where(files), out)
+    with duckdb_over(awkward) as database:
+        assert_same_rows(cases, database.sql(REFRESH_CASE_TABLE_SQL).to_arrow_table())
+
+
+def test_files_are_loaded_once_with_their_lines_numbered_across_splits(spark, tmp_path):
+    inbox, path = tmp_path / "inbox", str(tmp_path / "lines")
+    (inbox / "billing").mkdir(parents=True)
+    assert load_delivered_files(spark, str(inbox), path).count() == 0
+    files = {
+        "a+b 100%.csv": ('\ufeffid\r\n\n"x\ry"\nlast', ["id", "", '"x', 'y"', "last"]),
+        "large.csv": ("".join(f"é{n}\n" for n in range(3000)), [f"é{n}" for n in range(3000)]),
+    }
+    expected = []
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        for day, (name, (content, lines)) in zip((9, 1), files.items()):
+            (inbox / "billing" / name).write_bytes(content.encode())
+            expected += delivered("billing", *lines[1:], file=name, day=day, header=lines[0])
+            os.utime(inbox / "billing" / name, (0, expected[-1][3].timestamp()))
+            assert rows_of(load_delivered_files(spark, str(inbox), path)) == expected
+    assert rows_of(load_delivered_files(spark, str(inbox), path)) == expected

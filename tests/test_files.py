@@ -5,12 +5,14 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql.types import StructType
 
-from factward.session import session_settings
+from factward.session import run_together, session_settings
+from factward.sources.checked_csv import read_checked_csv
 from factward.sources.csv import read_csv, write_csv
 from factward.sources.filesystem import Location
 from factward.sources.parquet import read_parquet, write_parquet, write_single_parquet
-from factward.workspace import CHECKPOINT_SETTING, _single_machine_folder, materialize, scratch_scope
+from factward.workspace import CHECKPOINT_SETTING, _single_machine_folder, broadcast, materialize, scratch_scope
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -27,6 +29,24 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path, line_breaks):
     df = frame(spark, "a string, b double, c date, d string", rows)
     write_csv(df, str(tmp_path / "t"))
     assert_same_rows(read_csv(spark, str(tmp_path / "t"), df.schema, multiline=bool(line_breaks)), df)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        assert_same_rows(read_checked_csv(spark, str(tmp_path / "t"), df.schema).select("values.*"), df)
+
+
+def test_every_record_is_read_or_reported_and_none_is_invented(spark, tmp_path):
+    # These lines are made up for the test, and some are damaged on purpose.
+    lines = ["n,text", '1,"one', "2,looks like a row", 'end"', '3,"stray', "4,after", '5,"stray too', "", "n/a,x", "6"]
+    (tmp_path / "t.csv").write_bytes("\r\n".join([*lines, "7,a,b", '8,a"b"', "9,"]).encode())
+    schema = StructType.fromDDL("n int, text string")
+    checked = read_checked_csv(spark, str(tmp_path), schema)
+    sound = [(1, "one\r\n2,looks like a row\r\nend"), (4, "after"), (9, None)]
+    assert rows_of(checked.where("problem IS NULL").select("values.*")) == sound
+    assert dict(rows_of(checked.dropna(subset="problem"), "record", "problem")) == {
+        **dict.fromkeys(['3,"stray', '5,"stray too', '8,a"b"'], "quoting"),
+        **{"n/a,x": "bad_value", "6": "field_count", "7,a,b": "field_count"},
+    }
+    with pytest.raises(ValueError, match="header"):
+        read_checked_csv(spark, str(tmp_path), StructType(schema.fields[::-1]))
 
 
 @pytest.mark.parametrize("multiline", [False, True])
@@ -103,6 +123,13 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert Location(spark, kept).exists() and not Location(spark, passing).exists()
 
 
+def test_a_scope_frees_its_broadcasts_and_reaches_into_jobs_run_together(spark):
+    kept = broadcast(spark, 1)
+    with scratch_scope(spark):
+        (passing,) = run_together(spark, lambda: broadcast(spark, 2))
+    assert kept._jbroadcast.isValid() and not passing._jbroadcast.isValid()
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

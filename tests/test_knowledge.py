@@ -14,7 +14,7 @@ from factward.plans.knowledge import (
     store_knowledge,
 )
 from tests.stand_ins import FlakyEncoder, PickyEncoder
-from tests.support import assert_same_rows, files_below, frame, rows_of
+from tests.support import assert_same_rows, files_below, final_plan, frame, rows_of
 
 
 @pytest.fixture
@@ -52,6 +52,22 @@ def test_rebuilding_one_knowledge_base_leaves_the_files_of_the_others(tables, vi
     assert files_below(tmp_path / "kb=doctors") == doctors != {}
 
 
+def test_a_failed_rebuild_leaves_the_old_facts(tables, visits, tmp_path):
+    store = store_knowledge(tables, str(tmp_path))
+    before = rows_of(store.read())
+    with pytest.raises(Exception, match="should not have seen"):
+        rebuild_knowledge_base(store, visits(("a9", "new")), APPOINTMENTS, PickyEncoder(word="nothing"))
+    assert rows_of(store.read()) == before
+
+
+def test_a_refreshed_and_compacted_knowledge_base_is_a_plain_scan(tables, visits, tmp_path):
+    store = store_knowledge(tables, str(tmp_path))
+    refresh_knowledge_base(store, visits(("a1", "fresh")), APPOINTMENTS)
+    refreshed = rows_of(store.read())
+    store.table("appointments").compact()
+    assert rows_of(store.read()) == refreshed and "Exchange" not in final_plan(store.read())
+
+
 def test_a_refresh_encodes_only_new_sentences_and_survives_a_stop(tables, visits, tmp_path):
     store = store_knowledge(tables, f"{tmp_path}/refreshed")
     before, changes = rows_of(store.read()), [("a1", "fresh cough"), ("a2", "rash"), ("", "fresh cut")]

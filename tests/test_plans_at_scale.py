@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
-from factward.operators import cases, lookups, reports
-from factward.operators.joins import skew_safe_join
+from factward.operators import cases, instructions, lookups, reports
+from factward.operators.joins import skew_safe_join, within_key_ranges
+from factward.queries import evaluation
 from factward.queries import facts as fact_queries
 from factward.queries import lookups as lookup_queries
 from factward.queries import reports as report_queries
-from factward.session import session_settings, shuffle_partitions
-from tests.support import final_plan, rows_of
+from factward.session import session_settings, session_with, shuffle_partitions
+from factward.workspace import materialize
+from tests.support import final_plan, plans_of_writes, rows_of
 
 N = 60_000
 
@@ -66,6 +69,33 @@ def test_the_busiest_patient_is_joined_by_several_tasks(as_if_large, appointment
     assert "skew=true" in final_plan(cases.join_patients(appointments.distinct(), patients.distinct()))
 
 
+def test_a_filter_on_the_key_reaches_both_scans(as_if_large, appointments, patients):
+    joined = cases.join_patients(materialize(appointments, "visits"), materialize(patients, "patients"))
+    assert final_plan(joined.where("patient_id = '7'")).count("EqualTo(patient_id,7)") == 2
+
+
+def test_capping_rows_leaves_the_join_below_its_tasks(as_if_large, appointments, patients):
+    plan = final_plan(instructions.cap_rows(cases.join_patients(appointments, patients), ["appointment_id"], 5))
+    assert "skew=true" in plan and "Coalesce" not in plan
+
+
+def test_relevance_labels_scan_each_table_once(spark, awkward, monkeypatch):
+    plans = plans_of_writes(monkeypatch)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plans.append(final_plan(evaluation.relevance_labels(spark, awkward)))
+    scans = Counter(re.findall(r"/(patients|doctors|appointments|treatments|billing)\.parquet", "".join(plans)))
+    assert list(scans.values()) == [1] * 5
+
+
+def test_a_few_keys_become_ranges_that_reach_the_scan(spark):
+    rows = materialize(generated(spark, "format_string('t%06d', id) AS key"), "rows")
+    wanted = generated(spark, "format_string('t%06d', if(id < 90, 50000 + id, id * 7)) AS key", rows=100)
+    narrowed = within_key_ranges(rows, wanted, "key", most_ranges=3)
+    assert set(rows_of(wanted)) <= set(rows_of(narrowed)) and narrowed.count() < 200
+    assert "PushedFilters: [Or(" in final_plan(narrowed)
+    assert within_key_ranges(rows, wanted, "key", most_keys=99) is rows
+
+
 def test_one_request_for_the_busiest_patient_is_answered_by_several_tasks(spark, as_if_large, appointments, patients):
     request = generated(spark, "'A' AS first_name", "'0' AS last_name", rows=1)
     assert "skew=true" in final_plan(lookups.records_by_name(request, patients, appointments))
@@ -103,5 +133,11 @@ def test_facts_take_one_shuffle_and_no_python(spark, awkward):
     assert plan.count("Exchange ") == 1 and "Python" not in plan
 
 
+def test_a_copy_of_the_session_keeps_its_changes_to_itself(spark, as_if_large):
+    changed, inherited = "spark.sql.parquet.writeLegacyFormat", "spark.sql.autoBroadcastJoinThreshold"
+    copy = session_with(spark, {changed: "true"})
+    assert (copy.conf.get(changed), copy.conf.get(inherited), spark.conf.get(changed)) == ("true", "-1", "false")
+
+
 def test_shuffle_partitions_follow_the_input_size():
     assert [shuffle_partitions(size, cores=8) for size in (0, 1 << 40, 100 << 40)] == [16, 8192, 200_000]

@@ -115,6 +115,11 @@ def test_similar_facts_are_nearly_all_true_neighbours(spark, folder):
     assert share_of_true_neighbours(folder, hits, queries, "vector_id", "neighbour_id") >= 0.95
 
 
+def test_the_default_depth_also_serves_larger_knowledge_bases(spark, sample):
+    test_clustered_search_finds_nearly_all_true_neighbours(spark, sample)
+    test_similar_facts_are_nearly_all_true_neighbours(spark, sample)
+
+
 def test_recall_and_work_grow_to_one(spark, folder):
     n_probes, n_queries, recall, scanned = zip(*rows_of(search.clustered_search_recall(spark, folder)))
     kbs = {row["kb"] for row in usable_vectors(folder, "fact_vectors")}

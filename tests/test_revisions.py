@@ -64,6 +64,14 @@ def test_compaction_keeps_the_rows_and_frees_the_earlier_folders(table, rows):
     assert table.has_label("batch-7") and not table.has_label("batch-8")
 
 
+def test_many_changes_keep_few_revisions_live(table, rows):
+    for number in range(9):
+        table.upsert(rows(("ab"[number % 2], number)))
+        table.compact(above=3)
+        assert len(table.live_revisions()) <= 3
+    assert rows_of(table.read()) == [("a", 8), ("b", 7)]
+
+
 def test_overwriting_forgets_all_changes(table, rows):
     table.upsert(rows(("a", 1)))
     table.overwrite(rows())

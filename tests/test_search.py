@@ -12,20 +12,26 @@ from hypothesis import strategies as st
 
 from factward.models.arrays import to_vectors
 from factward.operators.facts import all_facts
-from factward.operators.search.cells import Clustering, build_index
-from factward.operators.search.clustered import clustered_knn_join, probes_for_recall, similar_vectors
-from factward.operators.search.exact import Limits, knn_join
+from factward.operators.search import exact
+from factward.operators.search.cells import Clustering, build_index, default_probes
+from factward.operators.search.clustered import clustered_knn_join, similar_vectors
+from factward.operators.search.exact import Limits, blocked_knn_join, knn_join
 from factward.operators.search.kernel import Search, Shortlist
-from factward.operators.search.routed import approx_routed_search, routed_knn_join
+from factward.operators.search.routed import routed_knn_join
 from factward.queries.inputs import all_curated, raw
 from factward.sources.cell_store import read_index, write_index
 from factward.workspace import materialize
-from tests.support import assert_same_rows, final_plan, frame, rows_of
+from tests.stand_ins import CountingEncoder
+from tests.support import assert_same_rows, final_plan, frame, plans_of_writes, rows_of
 
 DIMS = 4
 SEARCH = Search(3, DIMS, within=["kb"])
 NO_BROADCAST = Limits(broadcast_values=0, block_values=40 * DIMS)
-BOTH_WAYS = pytest.mark.parametrize("limits", [Limits(), NO_BROADCAST], ids=["broadcast", "blocked"])
+EVERY_WAY = pytest.mark.parametrize(
+    ("join", "limits"),
+    [(knn_join, Limits()), (knn_join, Limits(broadcast_values=40 * DIMS)), (blocked_knn_join, NO_BROADCAST)],
+    ids=["broadcast", "sliced", "blocked"],
+)
 
 
 def made_up_vectors(seed, count):
@@ -88,22 +94,22 @@ def test_a_shortlist_ends_with_the_nearest_rows_however_they_come(asked, known,
     assert [(hit["dist2"], hit["vector_id"]) for batch in shortlist.batches() for hit in batch.to_pylist()] == expected
 
 
-@BOTH_WAYS
+@EVERY_WAY
 @pytest.mark.parametrize("by_kb", [True, False])
-def test_exact_search_matches_brute_force(queries, corpus, limits, by_kb):
-    hits = knn_join(queries, corpus, SEARCH if by_kb else Search(3, DIMS), limits)
+def test_exact_search_matches_brute_force(queries, corpus, join, limits, by_kb):
+    hits = join(queries, corpus, SEARCH if by_kb else Search(3, DIMS), limits)
     assert found(hits) == brute_force(QUERIES, by_kb)
     plan = final_plan(hits)
     assert ("CoGroups" in plan) == (limits == NO_BROADCAST)
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
-@BOTH_WAYS
-def test_distances_within_the_tolerance_tie_and_equal_rows_each_rank(spark, limits):
+@EVERY_WAY
+def test_distances_within_the_tolerance_tie_and_equal_rows_each_rank(spark, join, limits):
     near = [("z", [1.0]), ("b", [1.0000002]), ("b", [1.0000002]), *[("y", [1.0000001])] * 300, ("a", [1.00001])]
     corpus = frame(spark, "name string, embedding array<float>", near)
     queries = frame(spark, "query_id int, embedding array<float>", [(1, [0.0])])
-    hits = knn_join(queries, corpus, Search(3, 1, ["name"], tolerance=1e-6), limits)
+    hits = join(queries, corpus, Search(3, 1, ["name"], tolerance=1e-6), limits)
     assert rows_of(hits, "rank", "name") == [(1, "b"), (2, "b"), (3, "y")]
 
 
@@ -117,27 +123,41 @@ def test_small_cells_are_made_up_for_by_visiting_more(queries, index):
     assert {count for _, count in rows_of(hits.groupBy("query_id").count())} == {20}
 
 
-def test_the_measured_number_of_probes_is_the_fewest_that_reach_the_recall(queries, index):
-    n_probe = probes_for_recall(index, SEARCH, recall=1.0, queries=queries)
-    assert found(clustered_knn_join(queries, index, SEARCH, n_probe)) == brute_force(QUERIES)
-    assert found(clustered_knn_join(queries, index, SEARCH, n_probe - 1)) != brute_force(QUERIES)
+def test_the_default_depth_follows_each_knowledge_bases_own_number_of_cells(corpus, index):
+    assert [default_probes(cells) for cells in (1, 100, 10_000)] == [9, 18, 108]
+    cells = rows_of(index.centres.frame.groupBy("kb").count())
+    visited = index.centres.nearest(index.vectors, None).selectExpr("kb", "size(cells)").distinct()
+    assert rows_of(visited) == [(kb, min(count, default_probes(count))) for kb, count in cells]
+
+
+@pytest.mark.parametrize("longest_filter", [2000, 0], ids=["predicate", "join"])
+def test_cells_that_no_query_visits_are_skipped(spark, queries, index, tmp_path, monkeypatch, longest_filter):
+    stored, compared, narrow = write_index(index, str(tmp_path)), [], exact._in_groups_of
+    monkeypatch.setattr(exact, "_MOST_FILTER_VALUES", longest_filter)
+    monkeypatch.setattr(exact, "_in_groups_of", lambda *arguments: compared.append(narrow(*arguments)) or compared[-1])
+    few = queries.where("query_id < 3 OR query_id = 90")
+    plan = final_plan(clustered_knn_join(few, stored, replace(SEARCH, k=1), n_probe=2))
+    visited = rows_of(stored.centres.nearest(few, 2).selectExpr("kb", "explode(cells)").distinct())
+    assert rows_of(compared[0].select("kb", "cell").distinct()) == visited and len(visited) <= 7
+    assert "nearest_cells" not in plan and plan.count("FileScan") == 1
+    assert ("Join" in plan) == (not longest_filter)
 
 
 def test_centres_too_many_to_broadcast_give_the_same_cells_and_hits(queries, corpus):
-    clustering = Clustering(n_cells=50, max_moved=1.0)
+    clustering = Clustering(n_cells=50, max_moved=1.0, max_passes=1)
     joined, broadcast = (build_index(corpus, DIMS, clustering, limits) for limits in (NO_BROADCAST, Limits()))
     assert_same_rows(joined.with_distances(), broadcast.with_distances())
-    assert_same_rows(clustered_knn_join(queries, joined, SEARCH, 1), clustered_knn_join(queries, broadcast, SEARCH, 1))
+    for n_probe in (1, None):
+        assert_same_rows(*[clustered_knn_join(queries, index, SEARCH, n_probe) for index in (joined, broadcast)])
 
 
-def test_cells_trained_on_a_sample_still_hold_every_vector(queries, corpus):
-    sampled = build_index(corpus, DIMS, Clustering(n_cells=4, sample_per_cell=10))
-    assert sampled.centres.total("n_vectors") == len(CORPUS)
-    assert found(clustered_knn_join(queries, sampled, SEARCH, 4)) == brute_force(QUERIES)
+def test_cells_that_do_not_settle_are_an_error(corpus):
+    with pytest.raises(RuntimeError, match="not settled"):
+        build_index(corpus, DIMS, Clustering(max_moved=0.0, max_passes=1))
 
 
 def test_copies_are_each_others_neighbours_but_never_their_own(corpus):
-    hits = similar_vectors(corpus, DIMS, recall=1.0, limits=Limits(block_values=10 * DIMS))
+    hits = similar_vectors(corpus, DIMS, n_probe=1000, limits=Limits(block_values=10 * DIMS))
     assert rows_of(hits, "vector_id", "rank", "neighbour_id", "dist2") == brute_force(CORPUS, skip_self=True)
 
 
@@ -147,13 +167,12 @@ def log_and_facts(spark, data_root):
     return raw(spark, folder, "eval_questions"), materialize(all_facts(all_curated(spark, folder)), "facts")
 
 
-def test_routed_search_does_not_depend_on_broadcasting(log_and_facts):
-    blocked = routed_knn_join(*log_and_facts, k=3, limits=Limits(0, 384 * 200))
-    assert_same_rows(blocked, routed_knn_join(*log_and_facts, k=3))
-
-
-def test_the_long_tail_of_a_log_gets_near_best_facts(log_and_facts):
-    best = dict(rows_of(routed_knn_join(*log_and_facts), "id", "dist2"))
-    near = rows_of(approx_routed_search(*log_and_facts, exact_wordings=10), "id", "dist2")
-    assert [number for number, _ in near] == sorted(best)
-    assert sum(dist2 <= best[number] * 1.05 + 1e-6 for number, dist2 in near) >= 0.9 * len(near)
+def test_more_wordings_than_a_broadcast_holds_encode_each_fact_once_and_shuffle_none(spark, log_and_facts, monkeypatch):
+    written = plans_of_writes(monkeypatch)
+    log, facts = log_and_facts
+    encoder = CountingEncoder(counter=spark.sparkContext.accumulator(0), texts=frozenset(*zip(*rows_of(facts, "fact"))))
+    sliced = routed_knn_join(log, facts, 3, encoder, limits=Limits(broadcast_values=384 * 80))
+    assert_same_rows(sliced, routed_knn_join(log, facts, 3))
+    assert encoder.counter.value == facts.count()
+    below_the_scans = [plan.partition("MapInArrow")[2] for plan in written if "MapInArrow" in plan]
+    assert len(below_the_scans) > 3 and not any("Exchange" in plan for plan in below_the_scans)

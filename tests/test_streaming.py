@@ -11,7 +11,7 @@ import pytest
 from factward.hospital import APPOINTMENTS, BILLING, SCHEMAS, TREATMENTS
 from factward.models.logistic import LogisticModel
 from factward.operators.answering import Assistant
-from factward.operators.cases import billable_treatments, case_table, doctor_totals
+from factward.operators.cases import case_table, doctor_totals
 from factward.operators.deliveries import latest_changes, parse_lines, rejected_lines
 from factward.operators.domain import DomainClassifier
 from factward.operators.routing import daily_route_counts
@@ -21,7 +21,6 @@ from factward.session import session_settings
 from factward.sources.knowledge_store import KnowledgeStore
 from factward.streaming import questions, records
 from factward.streaming.runner import STATE_SETTINGS, Schedule, read_arrivals
-from factward.workspace import materialize
 from tests.support import assert_same_rows, word_vector
 
 
@@ -67,6 +66,7 @@ def test_each_bill_ends_as_its_latest_line_and_damaged_lines_are_kept_once(spark
     deliver("export_lines", lambda lines, schedule: records.start_ingest(lines, BILLING, path, quarantine, schedule))
     parsed = parse_lines(raw(spark, awkward, "export_lines"), BILLING)
     assert_same_rows(records.latest_state_table(spark, path, BILLING).read(), latest_changes(parsed, BILLING))
+    assert len(records.latest_state_table(spark, path, BILLING).live_revisions()) <= 2
     assert_same_rows(spark.read.parquet(quarantine).drop("batch"), rejected_lines(parsed))
 
 
@@ -75,11 +75,12 @@ def test_the_knowledge_base_equals_the_batch_one(spark, awkward, deliver, tmp_pa
     deliver("treatments", lambda rows, schedule: records.start_knowledge_feed(rows, TREATMENTS, path, schedule))
     built = store_knowledge({"treatments": curated(spark, awkward, "treatments")}, str(tmp_path / "built"))
     assert_same_rows(KnowledgeStore.open(spark, path).read(), built.read())
+    assert len(KnowledgeStore.open(spark, path).table("treatments").live_revisions()) <= 2
 
 
 def test_the_doctor_summary_equals_the_batch_one(spark, awkward, deliver, tmp_path):
     path, tables = str(tmp_path / "summary"), all_curated(spark, awkward)
-    billable = materialize(billable_treatments(tables), "billable")
+    billable = records.store_billable(tables)
     deliver("billing", lambda bills, schedule: records.start_doctor_summary(bills, billable, path, schedule))
     assert_same_rows(records.doctor_summary_table(spark, path).read(), doctor_totals(case_table(tables)))
 
