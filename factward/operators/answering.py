@@ -95,7 +95,7 @@ class Assistant:
 
         search = fact_search(self.facts, encoder, self.k)
         hits = knn_join(scored.where("is_domain"), self.facts, search, self.limits)
-        informed = assemble_context(scored.drop("embedding"), hits, WORDING).drop(WORDING, "n_facts")
+        informed = assemble_context(scored.drop("embedding"), hits, WORDING).drop("n_facts")
         answers = build_prompts(informed.withColumn("context", F.when(F.col("is_domain"), F.col("context"))))
         if self.generator:
             # Prompts are few bytes and much work, so Spark would leave them to too few tasks.
