@@ -9,10 +9,14 @@ the table of counts is far too large to broadcast. So documents are handled in b
 
 An n-gram is sent once per block, however common it is, so there are no hot keys. The number of shards grows with
 the corpus, and no task holds more than a block or a shard at a time. N-grams are told apart by 64-bit hashes.
+
+With millions of shards, a block's rows would hold one hash each. So a sender addresses only :data:`FAN_OUT` ranges,
+and where those are too wide, relays merge the rows of a range and pass them on. Three hops serve 10^15 words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,7 +33,10 @@ from factward.operators.frames import stack
 from factward.workspace import materialize, ship_package
 
 WORDS_PER_SHARD = 1 << 20
+FAN_OUT = 1 << 10
 _ROW_BITS = 33
+_REQUESTS = "sender long, shard long, gaps binary, counts binary"
+_ANSWERS = "sender long, shard long, totals binary, mass long, distinct long"
 
 
 @dataclass(frozen=True)
@@ -84,26 +91,16 @@ def add_up(blocks: DataFrame, count: Callable[[Block], tuple[np.ndarray, np.ndar
     Summed over the result, ``mass`` is the total of all counts and ``distinct`` the number of hashes counted at all.
     """
     size = blocks.agg(F.sum("size")).first()[0] or 0
-    shards = max(size // WORDS_PER_SHARD, blocks.sparkSession.sparkContext.defaultParallelism) + 1
-    shard_width = np.uint64(2**64 // shards + 1)
+    needed = max(size // WORDS_PER_SHARD, blocks.sparkSession.sparkContext.defaultParallelism) + 1
+    shards = min(needed, FAN_OUT)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (Block.read(batch, i) for batch in batches for i in range(len(batch))):
             hashes, counts = count(block)
             if len(hashes):
-                starts = run_starts(hashes // shard_width)
-                yield pa.record_batch(
-                    {
-                        "block": np.full(len(starts), block.first_row),
-                        "shard": (hashes[starts] // shard_width).astype(np.int64),
-                        "gaps": [_pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(hashes, starts[1:])],
-                        "counts": [_pack(own) for own in np.split(counts, starts[1:])],
-                    }
-                )
+                yield _requests(block.first_row, hashes, counts, shards)
 
-    requests = blocks.mapInArrow(ask, "block long, shard long, gaps binary, counts binary")
-    schema = "block long, shard long, totals binary, mass long, distinct long"
-    return materialize(requests.groupBy("shard").applyInArrow(_answer, schema), "corpus-totals")
+    return _answered(blocks.mapInArrow(ask, _REQUESTS), shards, needed)
 
 
 def map_blocks(
@@ -115,35 +112,83 @@ def map_blocks(
     """``function`` of each block and of its share of each result of :func:`add_up`, in the order of its hashes."""
 
     def apply(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        def gathered(number: int) -> np.ndarray:
-            parts = answers.filter(pc.equal(answers["number"], number)).sort_by("shard")["totals"].to_pylist()
-            return np.concatenate([np.empty(0, np.uint64), *map(_unpack, parts)]).view(np.int64)
-
-        return function(Block.read(stored, 0), [gathered(number) for number in numbers])
+        shares = [_totals(answers.filter(pc.equal(answers["number"], number))) for number in numbers]
+        return function(Block.read(stored, 0), shares)
 
     numbers = range(len(totals))
-    answers = stack(totals[i].select("block", "shard", "totals", F.lit(i).alias("number")) for i in numbers)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    asked = [_unpack(gaps).cumsum() for gaps in requests["gaps"].to_pylist()]
-    counts = np.concatenate([_unpack(own) for own in requests["counts"].to_pylist()])
-    _, places = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(places, counts).astype(np.int64)
-    replies = np.split(totals[places], np.cumsum([len(hashes) for hashes in asked[:-1]], dtype=np.int64))
-    only_once = np.arange(len(asked)) == 0
-    return pa.table(
+    answers = stack(totals[i].select("sender", "shard", "totals", F.lit(i).alias("number")) for i in numbers)
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)
+
+
+def _answered(requests: DataFrame, shards: int, needed: int) -> DataFrame:
+    """The stored answers to requests that address ``shards`` ranges, when it takes ``needed`` to fit in memory."""
+
+    def answer(own: pa.Table) -> pa.Table:
+        merged = _Merged(own)
+        return merged.answers(merged.counts, merged.counts.sum(), np.count_nonzero(merged.counts))
+
+    if shards >= needed:
+        return materialize(requests.groupBy("shard").applyInArrow(answer, _ANSWERS), "corpus-totals")
+    relays = math.ceil(needed / shards)
+    finer = shards * min(relays, FAN_OUT)
+
+    def pass_on(own: pa.Table) -> pa.Table:
+        merged = _Merged(own)
+        return pa.table(_requests(own["relay"][0].as_py(), merged.hashes, merged.counts, finer))
+
+    def pass_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Merged(own).answers(_totals(answers), *(pc.sum(answers[name]).as_py() for name in ("mass", "distinct")))
+
+    relay = F.col("shard") * relays + F.pmod(F.xxhash64("sender"), F.lit(relays))
+    routed = materialize(requests.withColumn("relay", relay), "requests")
+    answers = _answered(routed.groupBy("relay").applyInArrow(pass_on, _REQUESTS), finer, needed)
+    returned = routed.groupBy("relay").cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
+    return materialize(returned, "corpus-totals")
+
+
+def _requests(sender: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    shard = (hashes // np.uint64(2**64 // shards + 1)).astype(np.int64)
+    starts = run_starts(shard)
+    return pa.record_batch(
         {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            "totals": [_pack(reply) for reply in replies],
-            "mass": only_once * totals.sum(),
-            "distinct": only_once * np.count_nonzero(totals),
+            "sender": np.full(len(starts), sender),
+            "shard": shard[starts],
+            "gaps": [_pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(hashes, starts[1:])],
+            "counts": [_pack(own) for own in np.split(counts, starts[1:])],
         }
     )
 
 
+class _Merged:
+    """Some requests as one: their sorted distinct ``hashes`` and the sums of their ``counts``."""
+
+    def __init__(self, requests: pa.Table):
+        asked = [_unpack(gaps).cumsum() for gaps in requests["gaps"].to_pylist()]
+        counts = np.concatenate([_unpack(own) for own in requests["counts"].to_pylist()])
+        self._requests, self._ends = requests, np.cumsum([len(hashes) for hashes in asked])
+        self.hashes, self._places = np.unique(np.concatenate(asked), return_inverse=True)
+        self.counts = np.bincount(self._places, counts).astype(np.int64)
+
+    def answers(self, totals: np.ndarray, mass: int, distinct: int) -> pa.Table:
+        """Each request's share of the ``totals`` of :attr:`hashes`. The first also carries the two sums."""
+        only_once = np.arange(len(self._ends)) == 0
+        return pa.table(
+            {
+                "sender": self._requests["sender"],
+                "shard": self._requests["shard"],
+                "totals": [_pack(share) for share in np.split(totals[self._places], self._ends[:-1])],
+                "mass": only_once * mass,
+                "distinct": only_once * distinct,
+            }
+        )
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The answers to one sender, in the order of its hashes."""
+    shares = map(_unpack, answers.sort_by("shard")["totals"].to_pylist())
+    return np.concatenate([np.empty(0, np.uint64), *shares]).view(np.int64)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress numbers by byte position, so that the high bytes of small ones take next to no room."""
     return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)

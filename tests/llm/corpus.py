@@ -34,10 +34,11 @@ def prose(seed: int, length: int, vocabulary: int = 2000) -> list[str]:
     """Words that pass for ordinary text: a few function words among many invented ones."""
     draw = random.Random(seed)
     letters = str.maketrans("0123456789", "aeioulmnrs")
-    return [
-        draw.choice(["the", "of", "and"]) if draw.random() < 0.2 else f"t{draw.randrange(vocabulary)}".translate(letters)
+    words = (
+        draw.choice(["the", "of", "and"]) if draw.random() < 0.2 else f"t{draw.randrange(vocabulary)}"
         for _ in range(length)
-    ]
+    )
+    return [word.translate(letters) for word in words]
 
 
 def edited(words: Sequence[str], seed: int, edits: int) -> list[str]:

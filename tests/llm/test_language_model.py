@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from factward.llm import queries
+from factward.llm import corpus_counts, queries
 from factward.llm.language_model import score_documents
 from factward.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, records, stored_documents, with_columns_named
@@ -60,6 +60,16 @@ def test_the_automaton_agrees_with_the_formula_across_many_blocks(spark, order):
         assert figures(row) == model.expected(dict(rows)[row["doc_id"]])
 
 
+def test_counts_that_travel_through_relays_are_the_same(spark, monkeypatch):
+    texts = [" ".join(prose(seed, 50, vocabulary=30)) for seed in range(40)]
+    monkeypatch.setattr(corpus_counts, "WORDS_PER_SHARD", 50)
+    monkeypatch.setattr(corpus_counts, "FAN_OUT", 4)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        scored = records(score_documents(documents(spark, enumerate(texts)), F.col("doc_id") >= 30, order=2))
+    model = SlowModel(texts[:30], order=2)
+    assert {row["doc_id"]: figures(row) for row in scored} == dict(enumerate(map(model.expected, texts)))
+
+
 def test_the_formula_is_a_probability_distribution():
     model = SlowModel(["a b a c", "b a", "", "c c c"], smoothing=0.7)
     for history in [(START,), (START, "b"), ("b", "a"), ("c", "unknown")]:

@@ -44,7 +44,8 @@ def test_the_result_is_that_of_reading_the_documents_in_order(spark, window, rad
     texts = ["\n".join(draw.choices(lines, k=length)) for length in [*range(1, 30)] * 5 + [20_000]]
     texts = dict(enumerate([*ODD_TEXTS, *texts, *ODD_TEXTS]))
     cleaned = remove_repeated_chunks(documents(spark, texts.items()), window, radius)
-    assert rows_of(cleaned, "doc_id", "n_removed_chunks", "n_removed_lines", "text") == one_by_one(texts, window, radius)
+    found = rows_of(cleaned, "doc_id", "n_removed_chunks", "n_removed_lines", "text")
+    assert found == one_by_one(texts, window, radius)
 
 
 def test_the_corpus_is_cleaned_as_by_reading_it_in_order(spark, sample):

@@ -47,8 +47,8 @@ def spans_of(row):
 
 def test_entities_are_those_of_the_plain_patterns(spark):
     draw = random.Random(1)
-    pieces = ["a@b.c", "x_y", "@", ".", " ", "-", "+", "🙂", "\n", "1", "007", "256", "1.2.3.4", "(555)", "+1 202 555 0143"]
-    pieces += ["4111111111111111", "4111-1111-1111-1111", "0000000000001.2.3.255"]
+    pieces = ["a@b.c", "x_y", "@", ".", " ", "-", "+", "🙂", "\n", "1", "007", "256", "1.2.3.4"]
+    pieces += ["(555)", "+1 202 555 0143", "4111111111111111", "4111-1111-1111-1111", "0000000000001.2.3.255"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 12))) for _ in range(1500)]
     for row in records(sanitize(documents(spark, enumerate(texts)), Policy(max_disclosure=1.0))):
         assert spans_of(row) == entities_of(row["text"]), row["text"]

@@ -35,7 +35,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert [doc_id for doc_id in shortened if lengths[doc_id] != len(texts[doc_id])] == [31]
     assert unique == Counter(range(32))
     assert [mixed[n] for n in range(3)] == [3, 3, 3] and set(mixed) < set(unique)
-    assert tokens == mixed and all(row["lossless"] and len(row["ids"]) == 4 * row["n_tokens"] > 0 for row in results[-1])
+    assert tokens == mixed
+    assert all(row["lossless"] and len(row["ids"]) == 4 * row["n_tokens"] > 0 for row in results[-1])
 
 
 def test_a_folder_with_no_documents_gives_no_tokens(spark, tmp_path):
