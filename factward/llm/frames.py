@@ -36,6 +36,14 @@ def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
+def as_lookup(findings: DataFrame) -> DataFrame:
+    """The narrow side of a join with texts. It grows with the corpus, so it is hashed per partition, never broadcast.
+
+    The texts then stream past it without being sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def attach(docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     """``docs`` with the ``fields`` made of each document's row in ``findings``, or of null if it has none.
 
@@ -43,7 +51,7 @@ def attach(docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Colu
     """
     key, found = spare_name(docs, "_key"), spare_name(docs, "_found")
     packed = findings.select(F.col("key").alias(key), F.struct(*findings.drop("key").columns).alias(found))
-    joined = docs.withColumn(key, document_key()).join(packed, key, "left")
+    joined = docs.withColumn(key, document_key()).join(as_lookup(packed), key, "left")
     return with_fields(joined, fields(F.col(found))).drop(key, found)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factward.llm.expressions import WORD, let, record
-from factward.llm.frames import attach, document_key, spare_name, stored_result
+from factward.llm.frames import as_lookup, attach, document_key, spare_name, stored_result
 from factward.operators.joins import repeated_keys
 from factward.workspace import materialize
 
@@ -57,7 +57,7 @@ def _later_copies(docs: DataFrame, window: int, radius: int) -> DataFrame:
     def compare() -> DataFrame:
         chunks = line_chunks(docs, window, radius).withColumn("hash", F.xxhash64("chunk"))
         repeated = materialize(repeated_keys(chunks, "hash").select("hash"), "repeated-hashes")
-        suspects = materialize(chunks.join(repeated, "hash", "left_semi"), "chunks")
+        suspects = materialize(chunks.join(as_lookup(repeated), "hash", "left_semi"), "chunks")
         firsts = suspects.groupBy("hash", "chunk").agg(F.min(F.struct("key", "start")).alias("first"))
         copies = suspects.join(firsts.select("first.*"), ["key", "start"], "left_anti")
         return copies.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))

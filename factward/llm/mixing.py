@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factward.llm.expressions import WORD, record, text_or_empty
-from factward.llm.frames import document_key, repeat_number, spare_name, stored_result
+from factward.llm.frames import as_lookup, document_key, repeat_number, spare_name, stored_result
 from factward.workspace import materialize
 
 # Takes a table with one row per ``source`` and adds its ``weight``.
@@ -88,7 +88,7 @@ def mix_sources(
         .agg(record(copies=F.sum("copies"), rows=F.count("*")).alias(share))
         .where(F.col(share).copies > 0)
     )
-    joined = docs.withColumn(key, record(document=document_key(), source=F.col("source"))).join(shares, key)
+    joined = docs.withColumn(key, record(document=document_key(), source=F.col("source"))).join(as_lookup(shares), key)
     # Rows that the plan cannot tell apart split their copies evenly.
     own = F.floor((F.col(share).copies + F.col(share).rows - F.col(turn)) / F.col(share).rows).cast("int")
     numbered = joined.withColumn(turn, repeat_number(docs, key))
