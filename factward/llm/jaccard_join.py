@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -87,7 +87,7 @@ class _GroupedPrefixJoin:
 
     ``sets``      a row per document, with its shared shingles from rare to common if it can have a link
     ``members``   a row per distinct set that can have a link, with its group
-    ``postings``  a row per group and prefix shingle, with the smallest group that has the shingle as its ``pivot``
+    ``postings``  a row per group and prefix shingle, with the ``hub`` of that shingle's list
     """
 
     def __init__(self, docs: DataFrame, threshold: float, width: int):
@@ -115,7 +115,9 @@ class _GroupedPrefixJoin:
 
     def _postings(self) -> DataFrame:
         leaders = self.members.where("set_id = group").select(F.col("group").alias("row"), "n_members")
-        prefixes = self.linkable.selectExpr("row", "size", "size(shared) AS n_shared", "slice(shared, 1, prefix_length) AS prefix")
+        prefixes = self.linkable.selectExpr(
+            "row", "size", "size(shared) AS n_shared", "slice(shared, 1, prefix_length) AS prefix"
+        )
         entries = prefixes.join(leaders, "row").select("*", F.posexplode("prefix").alias("position", "shingle"))
         # If a shingle is the first that two sets have in common, their overlap is at most what is left from it on.
         # That bounds the size of a partner.
@@ -125,18 +127,23 @@ class _GroupedPrefixJoin:
             "row AS group",
             "size",
             "n_members",
+            "1 - (n_shared - position) / size AS rarer_share",
             f"(n_shared - position) * {above + below}L DIV {above} - size AS largest_partner",
         )
+        # Among edits of one text, that with the fewest rarer shingles is the least edited and so close to the most.
         lists = entries.groupBy("shingle").agg(
-            F.min(F.struct("size", "group")).alias("pivot"), F.sum("n_members").alias("n_sets")
+            F.min(F.struct("rarer_share", "size", "group")).group.alias("hub"),
+            F.min("size").alias("smallest"),
+            F.sum("n_members").alias("n_sets"),
         )
-        shared = skew_safe_join(entries, lists.where("n_sets > 1"), "shingle").where("pivot.size <= largest_partner")
-        return shared.selectExpr("shingle", "group", "size", "largest_partner", "pivot.group AS pivot")
+        shared = skew_safe_join(entries, lists.where("n_sets > 1"), "shingle").where("smallest <= largest_partner")
+        return shared.select("shingle", "group", "size", "largest_partner", "hub")
 
     def likely_pairs(self) -> DataFrame:
-        """Each set with its group's first, and that with its pivots: few pairs, which connect most near copies."""
-        pairs = self.members.select("set_id", "group").union(self.postings.select("group", "pivot")).toDF("a", "b")
-        return pairs.where("a != b").distinct()
+        """Each set with its group's first member and its group's hubs: few pairs, which connect most near copies."""
+        members = self.members.select("set_id", "group")
+        with_hubs = skew_safe_join(members, self.postings.select("group", "hub").distinct(), "group").drop("group")
+        return members.union(with_hubs).toDF("a", "b").where("a != b").distinct()
 
     def pairs_across(self, members: DataFrame) -> DataFrame:
         """All pairs of sets that pass the filters and lie in different components of ``members``.
@@ -178,17 +185,15 @@ class _GroupedPrefixJoin:
         both = materialize(pairs, "candidates").join(contents("b"), "b").join(contents("a"), "a")
         overlap = F.size(F.array_intersect("a_shared", "b_shared")).cast("long")
         sizes = F.col("a_size") + F.col("b_size")
-        return both.where(self._reaches(overlap, sizes)).select(*pairs.columns, (overlap / (sizes - overlap)).alias("similarity"))
-
-    def _reaches(self, overlap: Column, sizes: Column) -> Column:
         above, below = self.threshold.as_integer_ratio()
-        return overlap * (above + below) >= sizes * above
+        similar = both.where(overlap * (above + below) >= sizes * above)
+        return similar.select(*pairs.columns, (overlap / (sizes - overlap)).alias("similarity"))
 
 
 def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` after joining the components that ``links`` connects."""
-    moves = connected_components(links).toDF("component", "joined")
-    return members.join(moves, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
+    moved = members.join(connected_components(links).toDF("component", "joined"), "component", "left")
+    return moved.withColumn("component", F.coalesce("joined", "component")).drop("joined")
 
 
 def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
