@@ -1,16 +1,24 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+Before each pass, every task shrinks its own share of the links to stars, which saves most of the passes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factward.llm.expressions import record
 from factward.operators.joins import skew_safe_join
-from factward.workspace import materialize
+from factward.workspace import materialize, ship_package
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 1 << 18) -> DataFrame:
     """The smallest node reachable from each ``node`` of the links ``(a, b)``, as its ``component``.
 
     The smallest node of a component gets no row. The number of passes is polylogarithmic in the size of the largest
@@ -18,9 +26,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     downward = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = materialize(downward.where("a != b"), "links")
-    while not _are_stars(edges):
+    ship_package(links.sparkSession)
+    while True:
+        shares = edges.coalesce(edges.count() // links_per_task + 1)
+        edges = materialize(shares.mapInArrow(partial(_contract, links_per_task), "a long, b long"), "links")
+        if _are_stars(edges):
+            return edges.toDF("node", "component")
         edges = materialize(_small_star(_large_star(edges)), "links")
-    return edges.toDF("node", "component")
+
+
+def _contract(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stars that connect the same nodes as the links do, made from about ``most`` links at a time."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= most:
+            yield _stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.concat_batches(held))
+
+
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    nodes, ends = np.unique(np.stack([links["a"], links["b"]]), return_inverse=True)
+    least = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+        ends = least[ends]
+    return pa.record_batch({"a": nodes, "b": nodes[least]}).filter(nodes != nodes[least])
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
