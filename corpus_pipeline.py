@@ -6,6 +6,8 @@ return rows with the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from factward.llm.line_chunks import without_repeated_chunks
 from factward.llm.mixing import mix_sources
 from factward.llm.quality_rules import keep_good_documents
 from factward.llm.queries import SOURCE_WEIGHTS, default_codec, read_documents
+from factward.session import start_session
 from factward.workspace import materialize
 
 
@@ -68,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last(spark, docs, sf_dir)
 
     return stored_result(spark, "training-tokens", last_stage)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--to", required=True, help="new folder to write the token ids to")
+    args = parser.parse_args()
+    run(start_session([f"{args.data}/documents.parquet"]), args.data).write.parquet(args.to)
+
+
+if __name__ == "__main__":
+    main()
