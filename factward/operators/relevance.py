@@ -68,8 +68,9 @@ def with_expectation(
 def records_for(requests: DataFrame, tables: Tables) -> DataFrame:
     """The distinct ``kb, fact_id`` that answer each distinct ``request``, a struct of the columns :data:`REQUEST`.
 
-    Each bearer of a name is answered apart, under their ``patient_id``, and one without records has a row of nulls.
-    Each table is scanned once, for its ids only, and repeated rows do no harm.
+    Each bearer of a name is answered apart, under their ``patient_id``. Every bearer and requested id also has one
+    row without a record, so that those with none are listed. Each table is scanned once, for its ids only, and
+    repeated rows do no harm.
     """
     asked = requests.select(F.struct(*REQUEST).alias("request"), "kind", F.col("subject").alias("key")).distinct()
     by_id = F.col("kind").isin(*ID_INITIALS)
@@ -111,10 +112,9 @@ def records_for(requests: DataFrame, tables: Tables) -> DataFrame:
         onward(treatments, "treatment_id"),
         onward(bills, "bill_id"),
     ]
-    found = materialize(stack(records).dropna(subset="key").distinct(), "found")
-    unanswered = leads.dropna(subset="bearer").join(found, ["request", "bearer"], "left_anti").drop("kind", "key")
-    listed = stack([found, unanswered]).select("request", "bearer", _by_kind(ANSWERING_KB), "key")
-    return listed.toDF("request", "patient_id", "kb", "fact_id")
+    found = stack([*records, leads.select("request", "bearer")])
+    kb = F.when(F.col("key").isNotNull(), _by_kind(ANSWERING_KB))
+    return found.select("request", "bearer", kb, "key").toDF("request", "patient_id", "kb", "fact_id").distinct()
 
 
 def _with_request(expecting: DataFrame, as_of: date) -> DataFrame:

@@ -19,7 +19,8 @@ from factward.operators.joins import skew_safe_join
 from factward.operators.search.cells import CellIndex, index_stored_vectors, vector_key
 from factward.operators.search.exact import DEFAULT_LIMITS, Limits, blocked_knn_join, knn_join, searchable
 from factward.operators.search.kernel import Search
-from factward.workspace import materialize
+from factward.sources.parquet import write_parquet
+from factward.workspace import materialize, scratch_path, scratch_scope
 
 _CELL = ["kb", "cell"]
 
@@ -79,10 +80,11 @@ def similar_vectors(
     rows = packed.withColumn("_copy_of", vector_key())
     # Spark applies the limit on a row number in each map task too, so a large group never meets in one task.
     place = F.row_number().over(Window.partitionBy("_copy_of").orderBy("vector_id"))
-    first_copies = materialize(rows.withColumn("_place", place).where(F.col("_place") <= search.k), "copies")
-
-    index = index_stored_vectors(first_copies.withColumnRenamed("vector_id", "neighbour_id"), dims, limits=limits)
-    placed = materialize(index.centres.nearest(index.vectors, n_probe, search.k), "placed")
+    path = scratch_path(vectors.sparkSession, "placed")
+    with scratch_scope(vectors.sparkSession):
+        firsts = materialize(rows.withColumn("_place", place).where(F.col("_place") <= search.k), "copies")
+        index = index_stored_vectors(firsts.withColumnRenamed("vector_id", "neighbour_id"), dims, limits=limits)
+        placed = write_parquet(index.centres.nearest(index.vectors, n_probe, search.k), path)
     members = placed.select("neighbour_id", *_CELL, "embedding")
     # A vector's copies are in its own cell, which need not be the one with the nearest mean.
     asking = placed.where("_place = 1").withColumn("cells", F.array_union(F.array("cell"), "cells"))

@@ -99,7 +99,8 @@ def answer_typed_questions(questions: DataFrame, tables: Tables, rules: Rules =
     listed = records.withColumn("answer", F.struct("request", "patient_id"))
     sizes = materialize(listed.groupBy("answer").agg(F.count("fact_id").alias("n_records")), "sizes")
     answers = listed.join(stack(map(sentences, RECORD_TABLES)).distinct(), ["kb", "fact_id"], "left")
-    answers = materialize(answers.join(sizes, "answer").drop("answer"), "answers")
+    answers = answers.join(sizes, "answer").where("fact_id IS NOT NULL OR n_records = 0")
+    answers = materialize(answers.drop("answer"), "answers")
     answered = with_all_matches(asked.withColumn("request", F.struct(*REQUEST)), answers, "request")
     added = ["kind", "subject", "patient_id", "kb", "fact_id", "fact", "n_records"]
     return answered.fillna(0, ["n_records"]).select(*questions.columns, *added)
