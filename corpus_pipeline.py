@@ -44,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of packed token ids per row of the mix, and whether they decode to its text. A null text has no ids."""
     codec = default_codec(spark)
-    tokens = codec.decode(codec.encode(docs.select("doc_id", "lang", "source", "text")))
+    tokens = codec.round_trip(docs)
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     return tokens.select(
         "doc_id", "lang", "source", codec.count(F.col("ids")).alias("n_tokens"), "ids", lossless.alias("lossless")

@@ -24,6 +24,7 @@ from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
 from factward.llm.expressions import all_matches
+from factward.llm.frames import with_fields
 from factward.workspace import ship_package
 
 # How byte-level BPE splits a text into the pieces that no merge crosses.
@@ -179,6 +180,18 @@ class BytePairCodec:
 
         return rows.withColumn(output, decode(ids))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add both ``ids`` and ``decoded``. If the two calls are chained instead, Spark encodes every text twice."""
+        shared = self._shared
+
+        @F.arrow_udf("ids binary, decoded string")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = [shared.value.encode(own.as_py() or "") for own in texts]
+            decoded = pa.array(map(shared.value.decode, ids), pa.string(), size=len(ids))
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+        return with_fields(docs, round_trip(F.col("text").cast("string")))
+
     @staticmethod
     def count(ids: Column) -> Column:
         return F.floor(F.length(ids) / TOKEN_ID.itemsize)

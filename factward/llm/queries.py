@@ -122,7 +122,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens in each text, with digests of its ids and of the text that they decode to."""
     codec = default_codec(spark)
-    return codec.decode(codec.encode(read_documents(spark, folder))).select(
+    return codec.round_trip(read_documents(spark, folder)).select(
         "doc_id",
         codec.count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
