@@ -2,29 +2,52 @@
 
 A text is cut into chunks wherever the rolling hash of its line hashes has a local minimum (Bjørner et al., 2010).
 A cut depends only on the few lines around it, so a passage is cut alike wherever it stands. Two minima are never
-neighbours, so a chunk has at least two lines, and three on average.
+neighbours, so such a chunk has at least two lines, and three on average.
+
+These cuts alone would leave the ends of a passage, and all of a short one, in chunks with lines that differ from text
+to text. So, as in frequency-based chunking (Lu, Jin and Du, 2010), the rolling hash starts anew at both ends of each
+stretch whose seams recur. A seam is a pair of neighbouring lines.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factward.llm.expressions import WORD, let, record
 from factward.llm.frames import as_lookup, attach, document_key, spare_name, stored_result
-from factward.operators.joins import repeated_keys
 from factward.workspace import materialize
 
+_SALTS = 1024
+
+
+@dataclass(frozen=True)
+class Chunking:
+    """How texts are cut.
+
+    ``window``     lines that enter the rolling hash
+    ``radius``     a cut needs the lowest hash within so many lines; a larger radius gives longer chunks
+    ``long_line``  a line of more words is a passage in itself, and so also a chunk of its own; None for no such lines
+    """
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
+    window: int = 2
+    radius: int = 1
+    long_line: int | None = 50
+
+    def __post_init__(self) -> None:
+        if self.window < 1 or self.radius < 1:
+            raise ValueError("window and radius must be at least 1")
+
+
+def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """``docs`` with every repeated chunk taken out of ``text``, but for its first occurrence in the corpus.
 
-    ``window`` lines enter the rolling hash, and a cut needs the lowest hash within ``radius`` lines; a larger radius
-    gives longer chunks. First means lowest ``doc_id`` (null last), then earliest line. Hashes only select the
-    chunks whose bytes are then compared. A chunk needs two lines with words to count, so that single lines and blank
-    space stay. The ends of a repeated passage, which share a chunk with other lines, stay as well.
+    First means lowest ``doc_id`` (null last), then earliest line. Hashes only select the chunks whose bytes are then
+    compared. A short line that repeats on its own stays. Lines without words are not compared, and stay or go with
+    the line before them.
 
     Adds ``n_removed_chunks`` and ``n_removed_lines``, in place of any columns so named. A text that loses all its
     lines becomes empty, and a null one stays null. Rows of equal id and text are one document and get equal results.
@@ -35,82 +58,152 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
         n_lines = F.aggregate(ranges, F.lit(0).cast("long"), lambda n, lines: n + lines.end - lines.start)
         return record(text=_text_without(ranges), n_removed_chunks=F.size(ranges).cast("long"), n_removed_lines=n_lines)
 
-    return attach(docs, _later_copies(docs, window, radius), lambda own: fields(F.coalesce(own.ranges, F.array())))
+    return attach(docs, _later_copies(docs, chunking), lambda own: fields(F.coalesce(own.ranges, F.array())))
 
 
-def without_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
+def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """As :func:`remove_repeated_chunks`, but adding no column and dropping the rows that lose all their words."""
     changed = spare_name(docs, "_changed")
 
     def fields(own: Column) -> Column:
         return record(**{"text": _text_without(own.ranges), changed: own.isNotNull()})
 
-    cleaned = attach(docs, _later_copies(docs, window, radius), fields)
+    cleaned = attach(docs, _later_copies(docs, chunking), fields)
     return cleaned.where(~F.col(changed) | F.col("text").rlike(WORD)).drop(changed)
 
 
-def _later_copies(docs: DataFrame, window: int, radius: int) -> DataFrame:
+def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """One row per chunk: its document's ``key``, its lines ``start:end`` and its ``hash``. No text is shuffled."""
+    lines = F.col("lines")
+    outlines = materialize(docs.select(document_key().alias("key"), _outline().alias("lines")).distinct(), "outlines")
+    stretches = _cut_up(outlines.join(as_lookup(_stretch_ends(outlines)), "key", "left"), F.col("ends"))
+    chunks = _cut_up(stretches, _minima(lines.hash, chunking)).where(F.size(lines) > 1)
+    if chunking.long_line is not None:
+        long_lines = F.filter(lines, lambda line: line.n_words > chunking.long_line)
+        chunks = chunks.union(outlines.select("key", F.explode(F.transform(long_lines, lambda line: F.array(line)))))
+    start, end = lines[0].start, F.element_at(lines, -1).end
+    return chunks.select("key", start.alias("start"), end.alias("end"), _chunk_hash(lines).alias("hash"))
+
+
+def _later_copies(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """The ``ranges`` of lines that each document ``key`` loses."""
-    if window < 1 or radius < 1:
-        raise ValueError("window and radius must be at least 1")
 
     def compare() -> DataFrame:
-        chunks = line_chunks(docs, window, radius).withColumn("hash", F.xxhash64("chunk"))
-        repeated = materialize(repeated_keys(chunks, "hash").select("hash"), "repeated-hashes")
-        suspects = materialize(chunks.join(as_lookup(repeated), "hash", "left_semi"), "chunks")
-        firsts = suspects.groupBy("hash", "chunk").agg(F.min(F.struct("key", "start")).alias("first"))
-        copies = suspects.join(firsts.select("first.*"), ["key", "start"], "left_anti")
-        return copies.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
+        chunks = materialize(line_chunks(docs, chunking), "chunks")
+        suspects = materialize(_with_bytes(_recurring(chunks, F.xxhash64("key", "start")), docs), "suspects")
+        place = ["key", "start", "end"]
+        firsts = suspects.groupBy("hash", "bytes").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+        copies = suspects.select(*place).distinct().join(as_lookup(firsts), place, "left_anti")
+        # A long line may lie within a chunk that goes as well.
+        earlier = Window.partitionBy("key").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+        outermost = copies.withColumn("reached", F.max("end").over(earlier)).where("reached IS NULL OR reached < end")
+        return outermost.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
 
     return stored_result(docs.sparkSession, "repeated-chunks", compare)
 
 
-def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """One row per ``chunk`` that has two lines with words: its document's ``key``, and its lines ``start:end``."""
+def _recurring(rows: DataFrame, place: Column) -> DataFrame:
+    """The rows whose ``hash`` occurs in more than one ``place``. A hash that most documents have is split by a salt."""
+    salted = rows.withColumn("salt", F.pmod(F.hash("key"), F.lit(_SALTS)))
+    parts = salted.groupBy("hash", "salt").agg(F.min(place).alias("least"), F.max(place).alias("greatest"))
+    whole = Window.partitionBy("hash")
+    recurring = parts.withColumn("recurs", F.min("least").over(whole) < F.max("greatest").over(whole)).where("recurs")
+    return salted.join(as_lookup(recurring), ["hash", "salt"], "left_semi").drop("salt")
 
-    def chunks(lines: Column) -> Column:
-        def between(edges: Column) -> Column:
-            return F.transform(
-                F.slice(edges, 2, F.size(edges)),
-                lambda end, i: record(start=edges[i], end=end, lines=F.slice(lines, edges[i] + 1, end - edges[i])),
-            )
 
-        return let(F.concat(F.array(F.lit(0)), _cuts(lines, window, radius), F.array(F.size(lines))), between)
+def _with_bytes(chunks: DataFrame, docs: DataFrame) -> DataFrame:
+    """``chunks`` with the ``bytes`` of their lines that have words."""
+
+    def filled(lines: Column) -> Column:
+        def fill(chunk: Column) -> Column:
+            wordy = F.filter(_between(lines, chunk.start, chunk.end), lambda line: line.rlike(WORD))
+            return chunk.withField("bytes", F.array_join(wordy, "\n").cast("binary"))
 
-    found = docs.select(document_key().alias("key"), F.inline(let(_lines(), chunks)))
-    wordy = found.where(F.size(F.filter("lines", lambda line: line.rlike(WORD))) >= 2)
-    return wordy.select("key", "start", "end", F.array_join("lines", "\n").alias("chunk"))
+        return F.transform("chunks", fill)
+
+    wanted = chunks.groupBy("key").agg(F.collect_list(F.struct("start", "end", "hash")).alias("chunks"))
+    texts = docs.select(document_key().alias("key"), "text").join(as_lookup(wanted), "key")
+    return texts.select("key", F.inline(let(_lines(), filled)))
 
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _cuts(lines: Column, window: int, radius: int) -> Column:
+def _between(items: Column, start: Column, end: Column) -> Column:
+    return F.slice(items, start + 1, end - start)
+
+
+def _chunk_hash(lines: Column) -> Column:
+    return F.xxhash64(lines.hash)
+
+
+def _outline() -> Column:
+    """The ``hash`` and ``n_words`` of each line with words, and its ``start:end`` with the blank lines after it."""
+
+    def measured(line: Column, i: Column) -> Column:
+        return record(hash=F.xxhash64(line), n_words=F.regexp_count(line, F.lit(WORD)), start=i)
+
+    def outline(lines: Column) -> Column:
+        def with_ends(wordy: Column) -> Column:
+            return F.transform(
+                wordy, lambda line, i: line.withField("end", F.coalesce(F.get(wordy, i + 1).start, F.size(lines)))
+            )
+
+        return let(F.filter(F.transform(lines, measured), lambda line: line.n_words > 0), with_ends)
+
+    return let(_lines(), outline)
+
+
+def _stretch_ends(outlines: DataFrame) -> DataFrame:
+    """For each ``key``, the ``ends`` of its runs of recurring seams. Seam i lies just before line i.
+
+    Copies of a whole text count once, so that they do not hide the ends of a passage within it.
+    """
+    lines = F.col("lines")
+    hashes = F.transform(lines, lambda line, i: F.xxhash64(F.get(lines, i - 1).hash, line.hash))
+    seams = outlines.select("key", F.posexplode(hashes).alias("seam", "hash")).where("seam > 0")
+    shared = _recurring(seams, F.xxhash64("key.text_hash", "seam"))
+    beside = F.flatten(F.transform("seams", lambda seam: F.array(seam - 1, seam + 1)))
+    per_document = shared.groupBy("key").agg(F.collect_list("seam").alias("seams"))
+    return per_document.select("key", F.sort_array(F.array_except(beside, "seams")).alias("ends"))
+
+
+def _cut_up(runs: DataFrame, cuts: Column) -> DataFrame:
+    """A row of ``key`` and ``lines`` for each of the pieces into which the sorted ``cuts``, if any, divide a run."""
+    lines = F.col("lines")
+
+    def pieces(at: Column) -> Column:
+        starts, ends = F.array_prepend(at, 0), F.array_append(at, F.size(lines))
+        return F.zip_with(starts, ends, lambda start, end: _between(lines, start, end))
+
+    return runs.select("key", F.explode(let(F.coalesce(cuts, F.array()), pieces)).alias("lines"))
+
+
+def _minima(line_hashes: Column, chunking: Chunking) -> Column:
     """The numbers of the lines that begin a new chunk."""
 
     def roll(hashes: Column) -> Column:
         # A gear hash: each step shifts the older lines by one bit and takes the new line in.
         def ending_at(_: Column, i: Column) -> Column:
-            recent = [F.coalesce(F.get(hashes, i - age), F.lit(0)) for age in reversed(range(window))]
+            recent = [F.coalesce(F.get(hashes, i - age), F.lit(0)) for age in reversed(range(chunking.window))]
             return reduce(lambda state, line: F.shiftleft(state, 1).bitwiseXOR(line), recent)
 
         return F.transform(hashes, ending_at)
 
     def minima(rolled: Column) -> Column:
         def cut(own: Column, i: Column) -> Column:
-            rivals = [F.get(rolled, i + step) for step in range(-radius, radius + 1) if step]
+            rivals = [F.get(rolled, i + step) for step in range(-chunking.radius, chunking.radius + 1) if step]
             return F.when(i.between(2, F.size(rolled) - 2) & (own < F.least(*rivals)), i)
 
         return F.array_compact(F.transform(rolled, cut))
 
-    return let(let(F.transform(lines, lambda line: F.xxhash64(line)), roll), minima)
+    return let(let(line_hashes, roll), minima)
 
 
 def _text_without(ranges: Column) -> Column:
     def remainder(lines: Column) -> Column:
         starts, ends = F.array_prepend(ranges.end, 0), F.array_append(ranges.start, F.size(lines))
-        stretches = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-        return F.array_join(F.flatten(stretches), "\n")
+        return F.array_join(F.flatten(F.zip_with(starts, ends, lambda start, end: _between(lines, start, end))), "\n")
 
     return F.when(F.size(ranges) > 0, let(_lines(), remainder)).otherwise(F.col("text"))

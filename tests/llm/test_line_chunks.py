@@ -1,51 +1,68 @@
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise, product
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from factward.llm import queries
-from factward.llm.line_chunks import remove_repeated_chunks, without_repeated_chunks
-from tests.llm.corpus import ODD_TEXTS, documents, stored_documents, with_columns_named, words_of
+from factward.llm.line_chunks import Chunking, remove_repeated_chunks, without_repeated_chunks
+from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_documents, with_columns_named, words_of
 from tests.support import rows_of
 
 SPARK_HASH_SEED = 42
 
 
-def chunks_of(text, window, radius):
-    lines = text.split("\n")
+def minima(lines, window, radius):
     hashes, rolled = [xxhash.xxh64_intdigest(line.encode(), SPARK_HASH_SEED) for line in lines], []
     state = 0
     for i, own in enumerate(hashes):
         state = (state << 1 ^ own ^ (hashes[i - window] << window if i >= window else 0)) % 2**64
         rolled.append(state - 2**64 * (state >= 2**63))
     rivals = [rolled[max(0, i - radius) : i] + rolled[i + 1 : i + 1 + radius] for i in range(len(lines))]
-    cuts = [i for i in range(2, len(lines) - 1) if rolled[i] < min(rivals[i])]
-    return [tuple(lines[start:end]) for start, end in zip([0, *cuts], [*cuts, len(lines)])]
+    return [i for i in range(2, len(lines) - 1) if rolled[i] < min(rivals[i])]
 
 
-def one_by_one(texts, window=2, radius=1):
+def chunks_of(lines, seam_counts, chunking):
+    shared = {i for i, seam in enumerate(pairwise(lines), 1) if seam_counts[seam] > 1}
+    ends = {0, len(lines)} | {i for i in range(len(lines)) if i not in shared and {i - 1, i + 1} & shared}
+    cuts = {a + i for a, b in pairwise(sorted(ends)) for i in minima(lines[a:b], chunking.window, chunking.radius)}
+    long_lines = [(i, i + 1) for i, line in enumerate(lines) if len(words_of(line)) > (chunking.long_line or math.inf)]
+    return [(a, b) for a, b in pairwise(sorted(ends | cuts)) if b - a > 1] + long_lines
+
+
+def one_by_one(texts, chunking=Chunking()):
+    def wordy(text):
+        return [line for line in (text or "").split("\n") if words_of(line)]
+
+    seam_counts = Counter(seam for text in set(texts.values()) for seam in pairwise(wordy(text)))
     seen, rows = set(), []
     for doc_id, text in sorted(texts.items()):
-        kept, removed = [], []
-        for chunk in chunks_of(text or "", window, radius):
-            (removed if chunk in seen and sum(bool(words_of(line)) for line in chunk) > 1 else kept).append(chunk)
-            seen.add(chunk)
-        rest = text and "\n".join(line for chunk in kept for line in chunk)
-        rows.append((doc_id, len(removed), sum(map(len, removed)), rest))
+        lines, compared, removed, n_chunks = (text or "").split("\n"), tuple(wordy(text)), set(), 0
+        numbers = [i for i, line in enumerate(lines) if words_of(line)] + [len(lines)]
+        for a, b in chunks_of(compared, seam_counts, chunking):
+            if compared[a:b] in seen and numbers[a] not in removed:
+                removed.update(range(numbers[a], numbers[b]))
+                n_chunks += 1
+            seen.add(compared[a:b])
+        rest = text and "\n".join(line for i, line in enumerate(lines) if i not in removed)
+        rows.append((doc_id, n_chunks, len(removed), rest))
     return rows
 
 
-@pytest.mark.parametrize(("window", "radius"), [(2, 1), (3, 2)])
-def test_the_result_is_that_of_reading_the_documents_in_order(spark, window, radius):
-    draw, lines = random.Random(1), ["a", "A", "a ", "b 🙂", "c\r", "", " "]
-    texts = ["\n".join(draw.choices(lines, k=length)) for length in [*range(1, 30)] * 5 + [20_000]]
-    texts = dict(enumerate([*ODD_TEXTS, *texts, *ODD_TEXTS]))
-    cleaned = remove_repeated_chunks(documents(spark, texts.items()), window, radius)
+@pytest.mark.parametrize("chunking", [Chunking(2, 1, long_line=1), Chunking(3, 2, long_line=None)])
+def test_the_result_is_that_of_reading_the_documents_in_order(spark, chunking):
+    draw, lines = random.Random(1), ["a", "A", "a ", "b 🙂", "c\r", "", " ", None]
+    drawn = [draw.choices(lines, k=length) for length in [*range(1, 30)] * 5 + [20_000]]
+    texts = ["\n".join(str(draw.random()) if line is None else line for line in own) for own in drawn]
+    texts = dict(enumerate([*ODD_TEXTS, *texts, *ODD_TEXTS, *texts[:30]]))
+    cleaned = remove_repeated_chunks(documents(spark, texts.items()), chunking)
     found = rows_of(cleaned, "doc_id", "n_removed_chunks", "n_removed_lines", "text")
-    assert found == one_by_one(texts, window, radius)
+    assert found == one_by_one(texts, chunking)
 
 
 def test_the_corpus_is_cleaned_as_by_reading_it_in_order(spark, sample):
@@ -53,22 +70,34 @@ def test_the_corpus_is_cleaned_as_by_reading_it_in_order(spark, sample):
     assert rows_of(queries.deduplicated_lines(spark, sample)) == one_by_one(texts)
 
 
-def test_a_passage_is_found_at_any_offset_and_own_lines_stay(spark):
+def test_a_passage_of_any_length_goes_whole_at_any_offset_and_own_lines_stay(spark):
+    passages = [[f"line {n} of passage {length}" for n in range(length)] for length in (2, 3, 4, 7, 100)]
+    passages += [[" ".join(prose(1, 51))], ["one paragraph", "", "and another", ""]]
+    texts, expected = [], []
+    for passage, offset in product(passages, range(6)):
+        own = [f"line {n} of text {len(texts)}" for n in range(5)]
+        texts.append("\n".join(own[:offset] + passage + own[offset:]))
+        expected.append("\n".join(own) if offset else texts[-1])
+    with_copies = texts + texts[::3]
+    assert rows_of(without_repeated_chunks(documents(spark, enumerate(with_copies)))) == list(enumerate(expected))
+
+
+def test_an_excerpt_is_cut_like_the_passage_that_it_comes_from(spark):
     passage = [f"shared line {n}" for n in range(100)]
-    own = {doc_id: [f"line {n} of {doc_id}" for n in range(doc_id + 3)] for doc_id in range(8)}
-    texts = {doc_id: "\n".join(lines[:doc_id] + passage + lines[doc_id:]) for doc_id, lines in own.items()}
-    (_, first), *later = rows_of(without_repeated_chunks(documents(spark, texts.items())))
-    # The outermost cuts may depend on the lines around the passage.
-    inner = {line for chunk in chunks_of("\n".join(passage), 2, 1)[2:-2] for line in chunk}
-    assert first == texts[0] and len(later) == 7 and len(inner) > 80
-    for doc_id, text in later:
-        assert [line for line in text.split("\n") if line not in passage] == own[doc_id]
-        assert not inner & set(text.split("\n"))
+    texts = [["one", *passage], ["two", *passage], ["three", *passage[17:80], "end"]]
+    cleaned = rows_of(without_repeated_chunks(documents(spark, enumerate(map("\n".join, texts)))))
+    first, second, excerpt = (text.split("\n") for _, text in cleaned)
+    assert (first, second, excerpt[0], excerpt[-1]) == (texts[0], ["two"], "three", "end")
+    assert not set(passage[23:74]) & set(excerpt)
+
+
+def test_a_short_line_that_repeats_on_its_own_stays(spark):
+    rows = [(n, f"before {n}\n\n{' '.join(prose(1, 50))}\n\nafter {n}") for n in range(3)]
+    assert rows_of(without_repeated_chunks(documents(spark, rows))) == rows
 
 
 def test_chunks_that_only_share_their_hash_stay(spark, monkeypatch):
-    honest = F.xxhash64
-    monkeypatch.setattr(F, "xxhash64", lambda column: F.length(column) if str(column) == "chunk" else honest(column))
+    monkeypatch.setattr("factward.llm.line_chunks._chunk_hash", F.size)
     rows = [(1, "a\nb"), (2, "c\nd"), (3, "c\nd")]
     assert rows_of(without_repeated_chunks(documents(spark, rows))) == rows[:2]
 
