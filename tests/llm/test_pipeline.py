@@ -19,6 +19,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     texts = {n: " ".join(prose(n, 100)) for n in range(30)}
     texts |= {30: f"{in_lines(prose(30, 100))}\n{footer}", 31: f"{in_lines(prose(31, 130))}\n{footer}"}
     texts |= {32: texts[30], 33: texts[0], 34: " ".join(edited(prose(1, 100), 5, 1)), 35: texts[2].upper()}
+    texts |= {36: in_lines(texts[0].split())}
     texts |= {100 + n: text for n, text in enumerate(ODD_TEXTS)}
     rows = [(n, text, None, "rare" if n < 3 else None, len(text or "")) for n, text in texts.items()]
     docs = with_columns_named(frame(spark, COLUMNS, [*rows, rows[5]]), "kept", "key", "copies", "ids")
@@ -29,8 +30,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
         results.append(records(docs))
     good, shortened, unique, mixed, tokens = (Counter(row["doc_id"] for row in result) for result in results)
 
-    assert good == Counter([*range(35), 5])
-    assert good - shortened == Counter([32])
+    assert good == Counter([*range(35), 36, 5])
+    assert good - shortened == Counter([32, 33])
     lengths = {row["doc_id"]: row["n_chars"] for row in results[1] if row["n_chars"] == len(row["text"])}
     assert [doc_id for doc_id in shortened if lengths[doc_id] != len(texts[doc_id])] == [31]
     assert unique == Counter(range(32))
