@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data, with built-in functions only.
 
 Patterns find the protected entities: email addresses, IP addresses, card numbers and phone numbers. Masking them
-is not enough when a nickname or street that always stands beside one still gives it away. Following Sánchez and
+is not enough when a nickname or street that always comes with one still gives it away. Following Sánchez and
 Batet (2016), the share of an entity's information that a term discloses is
 
     PMI(entity; term) / IC(entity)  =  log(p(entity | term) / p(entity)) / -log p(entity)
@@ -18,24 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factward.llm.expressions import all_matches, let, record, running, text_or_empty
-from factward.llm.frames import attach, document_key, stored_result
-from factward.llm.spans import (
-    Detector,
-    characters,
-    detect,
-    excerpt,
-    located_matches,
-    placeholder,
-    positions,
-    replace_spans,
-)
+from factward.llm.frames import as_lookup, attach, document_key, stored_result
+from factward.llm.spans import Detector, characters, detect, located_matches, placeholder, positions, replace_spans
 from factward.operators.joins import skew_safe_join
 from factward.workspace import materialize
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 TERM = f"{_TERM_CHARACTER}{{3,}}+"
 TERM_KIND = "term"
-_CUT_OFF_TERM = rf"\A{_TERM_CHARACTER}++|(?<!{_TERM_CHARACTER}){_TERM_CHARACTER}++\z"
 
 
 def _digits(value: Column) -> Column:
@@ -82,14 +72,12 @@ class Policy:
 
     ``max_disclosure``  a term that discloses more than this share of some entity has to go
     ``min_texts``       different texts in which term and entity must meet; one meeting is no evidence
-    ``context_chars``   how far from the entity the term may stand
     ``generalize``      the broader form of a lower-case term, or null if it has none
     """
 
     detectors: Sequence[Detector] = IDENTIFIERS
     max_disclosure: float = 0.95
     min_texts: int = 2
-    context_chars: int = 80
     generalize: Callable[[Column], Column] = first_letters
 
 
@@ -140,51 +128,62 @@ def _terms_and_broader(text: Column, policy: Policy) -> Column:
     return let(_terms(text), widened)
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """One row per mention of an entity, with the whole terms that stand near it as its ``context``."""
-    text, reach = text_or_empty(), policy.context_chars + 1
-    margin = F.lit(" " * reach)
+def _mentioning_texts(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each different ``text`` that names ``entities``, with the number of ``rows`` that hold it."""
 
-    def mention(span: Column, padded: Column) -> Column:
-        whole_terms = F.regexp_replace(excerpt(padded, span.start, span.end + 2 * reach), _CUT_OFF_TERM, "")
+    def entity(span: Column) -> Column:
         # A number is the same entity however its digits are grouped.
         spelling = F.when(span.value.rlike(r"^[0-9\x20-]++$|^\+[0-9\x20().-]++$"), _digits(span.value))
-        return record(entity=F.xxhash64(span.kind, spelling.otherwise(F.lower(span.value))), context=whole_terms)
+        return F.xxhash64(span.kind, spelling.otherwise(F.lower(span.value)))
 
-    def in_context(spans: Column) -> Column:
-        padded = characters(F.concat(margin, text, margin))
-        return F.when(F.size(spans) > 0, let(padded, lambda own: F.transform(spans, lambda span: mention(span, own))))
+    entities = F.array_distinct(F.transform(detect(text_or_empty(), policy.detectors), entity))
+    per_row = docs.select("text", F.explode(F.array(entities)).alias("entities")).where(F.size("entities") > 0)
+    texts = per_row.groupBy("text", "entities").agg(F.count("*").alias("rows"))
+    return texts.withColumn("text_hash", F.xxhash64("text"))
 
-    found = let(detect(text, policy.detectors), in_context)
-    per_row = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array(found)).alias("mentions"))
-    # Rows are numbered once they are stored, so that a task that runs again gives the same numbers.
-    stored = materialize(per_row.where(F.col("mentions").isNotNull()), "mentioning-rows")
-    numbered = stored.withColumn("row", F.monotonically_increasing_id())
-    return numbered.select("row", "text_hash", F.inline("mentions"))
 
+def _attested_mentions(texts: DataFrame, policy: Policy) -> DataFrame:
+    """One row per text and ``entity`` that enough texts name, with the number of documents ``with_entity``.
 
-def _disclosures(docs: DataFrame, policy: Policy) -> DataFrame:
-    """The greatest share of any entity's information that each term or broader form discloses."""
-    mentions = _mentions(docs, policy)
-    with_entity = mentions.groupBy("entity").agg(
-        F.count_distinct("row").alias("with_entity"), F.count_distinct("text_hash").alias("texts")
+    Entities of the very same texts are disclosed alike, so one stands for all. A long list of addresses is then
+    not paired address by address with all its terms.
+    """
+    mentions = texts.select("text_hash", "rows", F.explode("entities").alias("entity"))
+    counted = mentions.groupBy("entity").agg(
+        F.sum("rows").alias("with_entity"), F.count("*").alias("texts"), F.bit_xor("text_hash").alias("texts_hash")
     )
-    attested = with_entity.where(F.col("texts") >= policy.min_texts).drop("texts")
+    alike = counted.where(F.col("texts") >= policy.min_texts).groupBy("with_entity", "texts", "texts_hash")
+    return skew_safe_join(mentions, alike.agg(F.min("entity").alias("entity")).drop("texts", "texts_hash"), "entity")
+
+
+def _disclosures(docs: DataFrame, policy: Policy) -> DataFrame:
+    """The greatest share of any entity's information that each term or broader form discloses.
+
+    All counts are of whole documents. A term meets an entity in ``with_entity`` of them at most, so it cannot exceed
+    a share s if it is in more than with_entity^s * documents^(1 - s). Such pairs are never counted.
+    """
+    n_documents, share = F.lit(docs.count()), policy.max_disclosure
+    ceiling = F.ceil(F.col("with_entity") * F.pow(n_documents / F.col("with_entity"), 1 - share))
+    rare_enough = F.col("with_term") <= F.col("ceiling")
+    term = F.explode(_terms_and_broader(text_or_empty(), policy)).alias("term")
+
+    texts = materialize(_mentioning_texts(docs, policy), "mentioning-texts")
+    mentions = materialize(_attested_mentions(texts, policy).withColumn("ceiling", ceiling), "mentions")
+    ceilings = mentions.groupBy("text_hash").agg(F.max("ceiling").alias("ceiling"))
+    present = texts.join(as_lookup(ceilings), "text_hash").select("text_hash", "ceiling", term)
+    with_term = docs.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    recurring = with_term.where(F.col("with_term") >= policy.min_texts)
+    candidates = skew_safe_join(present, as_lookup(recurring), "term").where(rare_enough).drop("ceiling")
     together = (
-        skew_safe_join(mentions, attested, "entity")
-        .withColumn("term", F.explode(_terms_and_broader(F.col("context"), policy)))
-        .groupBy("entity", "with_entity", "term", "text_hash")
-        .agg(F.count_distinct("row").alias("rows"))
-        .groupBy("entity", "with_entity", "term")
+        skew_safe_join(candidates, as_lookup(mentions), "text_hash")
+        .where(rare_enough)
+        .groupBy("entity", "with_entity", "term", "with_term")
         .agg(F.sum("rows").alias("with_both"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
-    everywhere = docs.select(F.explode(_terms_and_broader(text_or_empty(), policy)).alias("term"))
-    with_term = everywhere.groupBy("term").agg(F.count("*").alias("with_term"))
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+    information = F.log(n_documents / F.col("with_entity"))
     mutual = information + F.log(F.col("with_both") / F.col("with_term"))
-    measured = skew_safe_join(together, with_term, "term")
-    return measured.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
+    return together.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
 
 
 def _spans_to_replace(replacements: Column, policy: Policy) -> Column:

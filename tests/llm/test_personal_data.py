@@ -98,6 +98,40 @@ def test_revealing_terms_are_generalised_or_removed_wherever_they_stand(spark):
     assert spans_of(rows[0]) == [("term", 9, 14), ("term", 15, 21), ("email", 25, 39)]
 
 
+def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
+    body = "the garden is green " * 50
+    texts = [f"Dear Miller, {body}{n} zm@example.org" for n in range(2)]
+    texts += [f"Dear mill, {body}{n} example org" for n in range(8)]
+    found = rows_of(sanitize(documents(spark, enumerate(texts))), "doc_id", "sanitized")
+    assert found == list(enumerate([f"Dear mi*, {body}{n} <email>" for n in range(2)] + texts[2:]))
+
+
+@pytest.mark.parametrize("share", [0.4, 0.95])
+def test_disclosures_are_those_of_counting_all_pairs_over_whole_documents(spark, share):
+    draw, texts = random.Random(3), []
+    for _ in range(150):
+        people = draw.sample(range(40), draw.randint(0, 2))
+        words = [f"name{n}" for n in people if draw.random() < 0.8] + [f"word{draw.randrange(60)}"]
+        emails = [f"{box}{n}@x.y" for n in people for box in "ab" if box == "a" or draw.random() < 0.8]
+        texts.append(" ".join([*words, "and " * draw.choice([1, 40]), *emails]))
+    texts += texts[:20]
+
+    def holders(pattern):
+        found = [set(re.findall(pattern, text)) for text in texts]
+        return {value: {i for i, own in enumerate(found) if value in own} for value in set().union(*found)}
+
+    expected, entities = {}, holders(r"\S+@\S+").values()
+    for term, with_term in holders(r"\w{3,}").items():
+        for with_entity in entities:
+            if len({texts[i] for i in with_term & with_entity}) > 1:
+                certainty = len(with_term & with_entity) / len(with_term)
+                disclosure = 1 + math.log(certainty) / math.log(len(texts) / len(with_entity))
+                expected[term] = max(disclosure, expected.get(term, disclosure))
+    policy = Policy(max_disclosure=share, generalize=lambda term: term)
+    found = dict(rows_of(revealing_terms(documents(spark, enumerate(texts)), policy), "term", "disclosure"))
+    assert found and found == pytest.approx({term: value for term, value in expected.items() if value > share})
+
+
 def test_the_corpus_report_counts_and_digests_the_entities(spark, sample):
     reports = {row["doc_id"]: row for row in records(queries.personal_data(spark, sample))}
     for row in stored_documents(sample):
