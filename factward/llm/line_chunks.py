@@ -7,6 +7,9 @@ neighbours, so such a chunk has at least two lines, and three on average.
 These cuts alone would leave the ends of a passage, and all of a short one, in chunks with lines that differ from text
 to text. So, as in frequency-based chunking (Lu, Jin and Du, 2010), the rolling hash starts anew at both ends of each
 stretch whose seams recur. A seam is a pair of neighbouring lines.
+
+Where a stretch ends depends on what else its text shares, so two occurrences of a passage may still be cut differently.
+Each recurring seam is therefore a chunk as well, which matches whatever lines stand around it.
 """
 
 from __future__ import annotations
@@ -49,9 +52,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     compared. A short line that repeats on its own stays. Lines without words are not compared, and stay or go with
     the line before them.
 
-    Adds ``n_removed_chunks`` and ``n_removed_lines``, in place of any columns so named. A text that loses all its
-    lines becomes empty, and a null one stays null. Rows of equal id and text are one document and get equal results.
-    An empty table stays empty.
+    Adds ``n_removed_chunks``, in which chunks that overlap count as one, and ``n_removed_lines``, in place of any
+    columns so named. A text that loses all its lines becomes empty, and a null one stays null. Rows of equal id and
+    text are one document and get equal results. An empty table stays empty.
     """
 
     def fields(ranges: Column) -> Column:
@@ -76,8 +79,10 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """One row per chunk: its document's ``key``, its lines ``start:end`` and its ``hash``. No text is shuffled."""
     lines = F.col("lines")
     outlines = materialize(docs.select(document_key().alias("key"), _outline().alias("lines")).distinct(), "outlines")
-    stretches = _cut_up(outlines.join(as_lookup(_stretch_ends(outlines)), "key", "left"), F.col("ends"))
-    chunks = _cut_up(stretches, _minima(lines.hash, chunking)).where(F.size(lines) > 1)
+    marked = outlines.join(as_lookup(_recurring_seams(outlines)), "key", "left")
+    stretches = marked.select("key", F.explode(_stretches_and_seams(F.coalesce("seams", F.array()))).alias("lines"))
+    pieces = stretches.select("key", F.explode(_pieces(_minima(lines.hash, chunking))).alias("lines"))
+    chunks = pieces.where(F.size(lines) > 1)
     if chunking.long_line is not None:
         long_lines = F.filter(lines, lambda line: line.n_words > chunking.long_line)
         chunks = chunks.union(outlines.select("key", F.explode(F.transform(long_lines, lambda line: F.array(line)))))
@@ -92,16 +97,25 @@ def _later_copies(docs: DataFrame, chunking: Chunking) -> DataFrame:
         chunks = materialize(line_chunks(docs, chunking), "chunks")
         suspects = materialize(_with_bytes(_recurring(chunks, F.xxhash64("key", "start")), docs), "suspects")
         place = ["key", "start", "end"]
-        firsts = suspects.groupBy("hash", "bytes").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
-        copies = suspects.select(*place).distinct().join(as_lookup(firsts), place, "left_anti")
-        # A long line may lie within a chunk that goes as well.
-        earlier = Window.partitionBy("key").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
-        outermost = copies.withColumn("reached", F.max("end").over(earlier)).where("reached IS NULL OR reached < end")
-        return outermost.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+        firsts = suspects.groupBy("hash", "bytes").agg(F.min(F.struct(*place)).alias("first"))
+        kept = firsts.select(F.col("first").withField("hash", F.col("hash")).alias("first"))
+        # In a run of equal lines a chunk can overlap its own first occurrence, and is then no copy of it.
+        overlaps = F.expr("key = first.key AND hash = first.hash AND start >= first.start AND start < first.end")
+        return _merged_ranges(suspects.drop("bytes").join(as_lookup(kept), overlaps, "left_anti"))
 
     return stored_result(docs.sparkSession, "repeated-chunks", compare)
 
 
+def _merged_ranges(chunks: DataFrame) -> DataFrame:
+    """For each ``key``, the sorted ``ranges`` that its chunks cover. Chunks that overlap make one range."""
+    in_order = Window.partitionBy("key").orderBy("start", F.desc("end"))
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = chunks.withColumn("opens", F.coalesce(reached <= F.col("start"), F.lit(True)))
+    numbered = opening.withColumn("range", F.count_if("opens").over(in_order))
+    merged = numbered.groupBy("key", "range").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return merged.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+
+
 def _recurring(rows: DataFrame, place: Column) -> DataFrame:
     """The rows whose ``hash`` occurs in more than one ``place``. A hash that most documents have is split by a salt."""
     salted = rows.withColumn("salt", F.pmod(F.hash("key"), F.lit(_SALTS)))
@@ -155,8 +169,8 @@ def _outline() -> Column:
     return let(_lines(), outline)
 
 
-def _stretch_ends(outlines: DataFrame) -> DataFrame:
-    """For each ``key``, the ``ends`` of its runs of recurring seams. Seam i lies just before line i.
+def _recurring_seams(outlines: DataFrame) -> DataFrame:
+    """For each ``key``, the numbers of its ``seams`` that recur. Seam i lies just before line i.
 
     Copies of a whole text count once, so that they do not hide the ends of a passage within it.
     """
@@ -164,20 +178,26 @@ def _stretch_ends(outlines: DataFrame) -> DataFrame:
     hashes = F.transform(lines, lambda line, i: F.xxhash64(F.get(lines, i - 1).hash, line.hash))
     seams = outlines.select("key", F.posexplode(hashes).alias("seam", "hash")).where("seam > 0")
     shared = _recurring(seams, F.xxhash64("key.text_hash", "seam"))
-    beside = F.flatten(F.transform("seams", lambda seam: F.array(seam - 1, seam + 1)))
-    per_document = shared.groupBy("key").agg(F.collect_list("seam").alias("seams"))
-    return per_document.select("key", F.sort_array(F.array_except(beside, "seams")).alias("ends"))
+    return shared.groupBy("key").agg(F.collect_list("seam").alias("seams"))
+
+
+def _stretches_and_seams(seams: Column) -> Column:
+    """``lines`` cut at both ends of each run of recurring ``seams``, followed by the two lines of each such seam."""
+    lines = F.col("lines")
+    beside = F.flatten(F.transform(seams, lambda seam: F.array(seam - 1, seam + 1)))
+    ends = F.sort_array(F.array_except(beside, seams))
+    return F.concat(_pieces(ends), F.transform(seams, lambda seam: F.array(lines[seam - 1], lines[seam])))
 
 
-def _cut_up(runs: DataFrame, cuts: Column) -> DataFrame:
-    """A row of ``key`` and ``lines`` for each of the pieces into which the sorted ``cuts``, if any, divide a run."""
+def _pieces(cuts: Column) -> Column:
+    """The pieces into which the sorted ``cuts`` divide ``lines``."""
     lines = F.col("lines")
 
     def pieces(at: Column) -> Column:
         starts, ends = F.array_prepend(at, 0), F.array_append(at, F.size(lines))
         return F.zip_with(starts, ends, lambda start, end: _between(lines, start, end))
 
-    return runs.select("key", F.explode(let(F.coalesce(cuts, F.array()), pieces)).alias("lines"))
+    return let(cuts, pieces)
 
 
 def _minima(line_hashes: Column, chunking: Chunking) -> Column:

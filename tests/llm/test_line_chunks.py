@@ -27,12 +27,17 @@ def minima(lines, window, radius):
     return [i for i in range(2, len(lines) - 1) if rolled[i] < min(rivals[i])]
 
 
+def widest(chunk):
+    return chunk[0], -chunk[1]
+
+
 def chunks_of(lines, seam_counts, chunking):
     shared = {i for i, seam in enumerate(pairwise(lines), 1) if seam_counts[seam] > 1}
     ends = {0, len(lines)} | {i for i in range(len(lines)) if i not in shared and {i - 1, i + 1} & shared}
     cuts = {a + i for a, b in pairwise(sorted(ends)) for i in minima(lines[a:b], chunking.window, chunking.radius)}
     long_lines = [(i, i + 1) for i, line in enumerate(lines) if len(words_of(line)) > (chunking.long_line or math.inf)]
-    return [(a, b) for a, b in pairwise(sorted(ends | cuts)) if b - a > 1] + long_lines
+    seams = [(i - 1, i + 1) for i in shared]
+    return sorted([(a, b) for a, b in pairwise(sorted(ends | cuts)) if b - a > 1] + seams + long_lines, key=widest)
 
 
 def one_by_one(texts, chunking=Chunking()):
@@ -40,15 +45,14 @@ def one_by_one(texts, chunking=Chunking()):
         return [line for line in (text or "").split("\n") if words_of(line)]
 
     seam_counts = Counter(seam for text in set(texts.values()) for seam in pairwise(wordy(text)))
-    seen, rows = set(), []
+    firsts, rows = {}, []
     for doc_id, text in sorted(texts.items()):
         lines, compared, removed, n_chunks = (text or "").split("\n"), tuple(wordy(text)), set(), 0
         numbers = [i for i, line in enumerate(lines) if words_of(line)] + [len(lines)]
         for a, b in chunks_of(compared, seam_counts, chunking):
-            if compared[a:b] in seen and numbers[a] not in removed:
+            if firsts.setdefault(compared[a:b], (doc_id, b)) <= (doc_id, a):
+                n_chunks += numbers[a] not in removed
                 removed.update(range(numbers[a], numbers[b]))
-                n_chunks += 1
-            seen.add(compared[a:b])
         rest = text and "\n".join(line for i, line in enumerate(lines) if i not in removed)
         rows.append((doc_id, n_chunks, len(removed), rest))
     return rows
@@ -88,7 +92,18 @@ def test_an_excerpt_is_cut_like_the_passage_that_it_comes_from(spark):
     cleaned = rows_of(without_repeated_chunks(documents(spark, enumerate(map("\n".join, texts)))))
     first, second, excerpt = (text.split("\n") for _, text in cleaned)
     assert (first, second, excerpt[0], excerpt[-1]) == (texts[0], ["two"], "three", "end")
-    assert not set(passage[23:74]) & set(excerpt)
+    assert not set(passage) & set(excerpt)
+
+
+def test_a_passage_goes_whatever_its_first_holder_shares_with_other_texts(spark):
+    texts = ["head\na\nb\nfoot", "head\na\nedited", "other\nb\nfoot", "before\na\nb\nafter"]
+    expected = [texts[0], "edited", "other", "before\nafter"]
+    assert rows_of(without_repeated_chunks(documents(spark, enumerate(texts)))) == list(enumerate(expected))
+
+
+def test_a_run_of_equal_lines_keeps_its_first_pair(spark):
+    rows = [(1, "a\na\na"), (2, "b\nb\nb\nb\nb")]
+    assert rows_of(without_repeated_chunks(documents(spark, rows))) == [rows[0], (2, "b\nb")]
 
 
 def test_a_short_line_that_repeats_on_its_own_stays(spark):
