@@ -182,11 +182,21 @@ def _recurring_seams(outlines: DataFrame) -> DataFrame:
 
 
 def _stretches_and_seams(seams: Column) -> Column:
-    """``lines`` cut at both ends of each run of recurring ``seams``, followed by the two lines of each such seam."""
+    """``lines`` cut at both ends of each run of recurring ``seams``, followed by the two lines of each such seam.
+
+    A line that the cuts leave on its own is paired with its neighbour, so that the chunks cover the whole text.
+    """
     lines = F.col("lines")
+
+    def cut_at(ends: Column) -> Column:
+        lasts = F.transform(F.array_append(ends, F.size(lines)), lambda end: end - 1)
+        alone = F.array_intersect(F.array_prepend(ends, 0), lasts)
+        joining = F.filter(F.transform(alone, lambda i: F.greatest(i, F.lit(1))), lambda seam: seam < F.size(lines))
+        pairs = F.transform(F.array_union(seams, joining), lambda seam: F.array(lines[seam - 1], lines[seam]))
+        return F.concat(_pieces(ends), pairs)
+
     beside = F.flatten(F.transform(seams, lambda seam: F.array(seam - 1, seam + 1)))
-    ends = F.sort_array(F.array_except(beside, seams))
-    return F.concat(_pieces(ends), F.transform(seams, lambda seam: F.array(lines[seam - 1], lines[seam])))
+    return let(F.sort_array(F.array_except(beside, seams)), cut_at)
 
 
 def _pieces(cuts: Column) -> Column:

@@ -36,7 +36,8 @@ def chunks_of(lines, seam_counts, chunking):
     ends = {0, len(lines)} | {i for i in range(len(lines)) if i not in shared and {i - 1, i + 1} & shared}
     cuts = {a + i for a, b in pairwise(sorted(ends)) for i in minima(lines[a:b], chunking.window, chunking.radius)}
     long_lines = [(i, i + 1) for i, line in enumerate(lines) if len(words_of(line)) > (chunking.long_line or math.inf)]
-    seams = [(i - 1, i + 1) for i in shared]
+    joining = {max(a, 1) for a, b in pairwise(sorted(ends)) if b - a == 1 and len(lines) > 1}
+    seams = [(i - 1, i + 1) for i in shared | joining]
     return sorted([(a, b) for a, b in pairwise(sorted(ends | cuts)) if b - a > 1] + seams + long_lines, key=widest)
 
 
@@ -101,6 +102,12 @@ def test_a_passage_goes_whatever_its_first_holder_shares_with_other_texts(spark)
     assert rows_of(without_repeated_chunks(documents(spark, enumerate(texts)))) == list(enumerate(expected))
 
 
+def test_an_exact_copy_leaves_no_line_beside_a_shared_passage(spark):
+    texts = ["a\nb", "c\nd", "title\na\nb", "a\nb\nlicence", "a\nb\nbetween\nc\nd"]
+    expected = [*texts[:2], "title", "licence", "between"]
+    assert rows_of(without_repeated_chunks(documents(spark, enumerate(texts * 2)))) == list(enumerate(expected))
+
+
 def test_a_run_of_equal_lines_keeps_its_first_pair(spark):
     rows = [(1, "a\na\na"), (2, "b\nb\nb\nb\nb")]
     assert rows_of(without_repeated_chunks(documents(spark, rows))) == [rows[0], (2, "b\nb")]
