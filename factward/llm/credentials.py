@@ -2,7 +2,8 @@
 
 A usable credential has several parts: who logs in, with what secret, and where. Some parts are plain from their
 form alone. Others, such as a user name, a URL or a random-looking string, are harmless on their own, and are
-reported only when a complementary part stands near them in the same scope.
+reported only when a complementary part stands in the same scope: anywhere under a section heading, or near them in
+prose.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factward.llm.expressions import let, record, running, text_or_empty
-from factward.llm.frames import attach, document_key, stored_result
+from factward.llm.frames import as_lookup, attach, document_key, stored_result
 from factward.llm.spans import Detector, detect, positions, replace_spans
 from factward.workspace import materialize
 
@@ -68,6 +69,7 @@ PARTS = (
 
 # A scope ends at a blank line, a section heading such as [staging], or a line of dashes.
 SCOPE_BREAK = r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]++\]|---)"
+_HEADING = Detector("heading", r"(?<![^\n])[\x20\t\r]*+\[[^\]\n]++\]++(?=[\x20\t\r]*+[\n#;])", markers=["["])
 
 
 def find_credentials(
@@ -75,9 +77,10 @@ def find_credentials(
 ) -> DataFrame:
     """``docs`` with its secret ``spans`` as ``(kind, start, end)``, and the ``redacted`` text.
 
-    Two parts are linked if they share a scope, at most ``reach`` characters lie between them, and just one of them
-    is a secret. Strong parts are always reported, and weak ones when they are linked and not already inside a strong
-    one. Spans are ordered by start, then as in ``parts``.
+    Two parts are linked if they share a scope and just one of them is a secret. Unless the scope has a heading such
+    as ``[staging]`` on a line of its own, at most ``reach`` characters may lie between them. Strong parts are always
+    reported, and weak ones when they are linked and not already inside a strong one. Spans are ordered by start,
+    then as in ``parts``.
 
     A null text has no spans and stays null. Repeated rows get equal results, ids may be null, an empty table stays
     empty, and input columns named ``spans`` or ``redacted`` are replaced.
@@ -87,7 +90,8 @@ def find_credentials(
 
     def spans_by_document() -> DataFrame:
         found = materialize(_scoped_parts(docs, parts, scope_break).distinct(), "credential-parts")
-        reported = found.where(~F.col("weak")).unionByName(_linked(found, reach))
+        candidates = found.where(F.col("role").isNotNull())
+        reported = candidates.where(~F.col("weak")).unionByName(_linked(candidates, _complete_sections(found), reach))
         spans = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind")))
         return reported.groupBy("key").agg(positions(spans).alias("spans"))
 
@@ -98,21 +102,28 @@ def find_credentials(
 
 
 def _scoped_parts(docs: DataFrame, parts: Sequence[Part], scope_break: str) -> DataFrame:
-    """One row per candidate part, with the number of its scope. The secrets themselves are not copied."""
+    """One row per candidate part or heading (of null role), with the number of its scope. No secret is copied."""
 
     def numbered(spans: Column) -> Column:
-        scopes = running(F.transform(spans, lambda span: (span.rank == len(parts)).cast("int")), add)
+        scopes = running(F.transform(spans, lambda span: (span.rank > len(parts)).cast("int")), add)
         return F.zip_with(spans, scopes, lambda span, scope: span.dropFields("value").withField("scope", scope))
 
-    detectors = [*(part.detector for part in parts), Detector("break", scope_break)]
+    detectors = [*(part.detector for part in parts), _HEADING, Detector("break", scope_break)]
     spans = docs.select(document_key().alias("key"), F.inline(let(detect(text_or_empty(), detectors), numbered)))
     rank = F.col("rank")
     roles, weak = F.lit([part.role for part in parts]), F.lit([part.weak for part in parts])
-    return spans.where(rank < len(parts)).withColumns({"role": F.get(roles, rank), "weak": F.get(weak, rank)})
+    return spans.where(rank <= len(parts)).withColumns({"role": F.get(roles, rank), "weak": F.get(weak, rank)})
 
 
-def _linked(found: DataFrame, reach: int) -> DataFrame:
-    """The weak parts to report, from an interval join.
+def _complete_sections(found: DataFrame) -> DataFrame:
+    """The scopes that hold a heading, a secret and a part of another role. All their parts are linked."""
+    role = F.col("role")
+    complete = F.bool_or(role.isNull()) & F.bool_or(role == SECRET) & F.bool_or(role != SECRET)
+    return found.groupBy("key", "scope").agg(complete.alias("complete")).where("complete")
+
+
+def _linked(found: DataFrame, sections: DataFrame, reach: int) -> DataFrame:
+    """The weak parts to report, from the complete ``sections`` and from an interval join.
 
     Intervals meet on the stretches of ``reach`` characters that they touch. A stretch has room for only so many
     parts, so the join stays linear even in a file of nothing but keys.
@@ -130,5 +141,6 @@ def _linked(found: DataFrame, reach: int) -> DataFrame:
     )
     completes = (F.col("role") == SECRET) != (other.role == SECRET)
     encloses = ~other.weak & (other.start <= start) & (other.end >= end)
-    judged = near.groupBy(*found.columns).agg((F.bool_or(completes) & ~F.bool_or(encloses)).alias("linked"))
-    return judged.where("linked").drop("linked")
+    judged = near.groupBy(*found.columns).agg(F.bool_or(completes).alias("paired"), F.bool_or(encloses).alias("inside"))
+    in_sections = judged.join(as_lookup(sections), ["key", "scope"], "left")
+    return in_sections.where("(paired OR complete) AND NOT inside").select(found.columns)

@@ -59,6 +59,24 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
     assert dict(rows_of(find_credentials(documents(spark, enumerate(expected))), "text", "redacted")) == expected
 
 
+def test_parts_are_linked_across_the_whole_of_a_headed_section(spark):
+    gap = "retries 3\n" * 100
+    untouched = [
+        f"[db]\nuser=ann\n{gap}host=h",
+        f"[db]\npin=1234\n{gap}pwd=abc",
+        f"[one]\nuser=ann\n{gap}[two]\npwd=abc",
+        f"[1] is a footnote on user=ann\n{gap}pwd=abc",
+    ]
+    expected = {text: text for text in untouched} | {
+        f"[db]\nuser=ann\n{gap}pwd=abc": f"[db]\n<login>\n{gap}<passphrase>",
+        f"uid=7\n [db] # main\r\npwd=abc\n{gap}host=h": f"uid=7\n [db] # main\r\n<passphrase>\n{gap}<host>",
+        f"[db]\r\nuser=ann\n{gap}password=hunter22": f"[db]\r\n<login>\n{gap}<assign>",
+    }
+    found = records(find_credentials(documents(spark, enumerate(expected))))
+    assert {row["text"]: row["redacted"] for row in found} == expected
+    assert {len(row["spans"]) for row in found} == {0, 2}
+
+
 def test_links_are_those_of_comparing_all_parts(spark):
     draw, reach = random.Random(2), 15
     pieces = ["user=u ", "pwd=p ", "host=h ", "and ", "some more words ", "\n\n"]
