@@ -6,6 +6,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 from typing import Any
 
@@ -104,6 +105,24 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles_of(df: DataFrame) -> list[tuple[list[str], int, list[int]]]:
+    """Run ``df``, and give for each shuffle its columns, its number of rows and the bytes of each partition."""
+
+    def listed(sequence: Any) -> list:
+        return [sequence.apply(position) for position in range(sequence.size())]
+
+    def below(node: Any) -> Iterator[tuple]:
+        if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
+            n_rows = int(str(node.getRuntimeStatistics().rowCount().get()))
+            sizes = list(node.mapStats().get().bytesByPartitionId())
+            yield [column.name() for column in listed(node.output())], n_rows, sizes
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else listed(node.children()):
+            yield from below(child)
+
+    df.collect()
+    return list(below(df._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def plans_of_writes(monkeypatch: pytest.MonkeyPatch) -> list[str]:
     """A list that gets the physical plan of every Parquet table written from now on."""
     plans, write = [], DataFrameWriter.parquet

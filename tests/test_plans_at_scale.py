@@ -7,15 +7,17 @@ from collections import Counter
 
 import pytest
 
-from factward.operators import cases, instructions, lookups, reports
+from factward.hospital import BILLING
+from factward.operators import cases, cleaning, instructions, lookups, reports
 from factward.operators.joins import skew_safe_join, within_key_ranges
 from factward.queries import evaluation
 from factward.queries import facts as fact_queries
 from factward.queries import lookups as lookup_queries
 from factward.queries import reports as report_queries
 from factward.session import session_settings, session_with, shuffle_partitions
+from factward.sources.revisions import RevisedTable
 from factward.workspace import materialize
-from tests.support import final_plan, plans_of_writes, rows_of
+from tests.support import final_plan, plans_of_writes, rows_of, shuffles_of
 
 N = 60_000
 
@@ -141,3 +143,31 @@ def test_a_copy_of_the_session_keeps_its_changes_to_itself(spark, as_if_large):
 
 def test_shuffle_partitions_follow_the_input_size():
     assert [shuffle_partitions(size, cores=8) for size in (0, 1 << 40, 100 << 40)] == [16, 8192, 200_000]
+
+
+def rows_shuffled_with(column, df):
+    return sum(n_rows for columns, n_rows, _ in shuffles_of(df) if column in columns)
+
+
+@pytest.mark.parametrize("sequence", [[], ["version"]], ids=["by revision", "by sequence"])
+def test_rows_that_no_upsert_touches_are_read_without_a_shuffle(spark, as_if_large, tmp_path, sequence):
+    def version(number, every):
+        key = f"nullif(string(id * {every}), '0') AS key"
+        return generated(spark, key, f"{number} AS version", "sha2(string(id), 512) AS text", rows=N // every)
+
+    versions = [version("int(NULL)", 1), version(2, 12), version(1, 30)]
+    table = RevisedTable(spark, str(tmp_path), versions[0].schema, ["key"], sequence)
+    for write, rows in zip((table.overwrite, table.upsert, table.upsert), versions):
+        write(rows)
+    newest = {row.key: tuple(row) for n in ((0, 2, 1) if sequence else (0, 1, 2)) for row in versions[n].collect()}
+    assert Counter(map(tuple, table.read().collect())) == Counter(newest.values())
+    assert rows_shuffled_with("text", table.read()) < N // 4
+
+
+def test_only_rows_that_may_repeat_are_shuffled_whole(spark):
+    ids = [f"if(id % 5000 = 7, NULL, concat(if(id < 5000, 'x', ' X'), id % 5000)) AS id{n}" for n in range(3)]
+    values = "date(NULL)", "array(0D, -0D, double('NaN'))[int(id % 3)]", "string(NULL)", "'Open'"
+    bills = generated(spark, *ids, *values, rows=5100).toDF(*BILLING.schema.names)
+    curated = cleaning.curate_stored(bills, BILLING)
+    assert sorted(map(repr, curated.collect())) == sorted(map(repr, cleaning.curate(bills, BILLING).collect()))
+    assert 0 < rows_shuffled_with("row", curated) < 200
