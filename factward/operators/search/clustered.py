@@ -19,10 +19,12 @@ from factward.operators.joins import skew_safe_join
 from factward.operators.search.cells import CellIndex, index_stored_vectors, vector_key
 from factward.operators.search.exact import DEFAULT_LIMITS, Limits, blocked_knn_join, knn_join, searchable
 from factward.operators.search.kernel import Search
+from factward.operators.search.regions import cell_regions
 from factward.sources.parquet import write_parquet
 from factward.workspace import materialize, scratch_path, scratch_scope
 
 _CELL = ["kb", "cell"]
+_BLOCKS_PER_REGION = 4
 
 
 def _with_cells(queries: DataFrame, index: CellIndex, search: Search, n_probe: int | None) -> DataFrame:
@@ -66,6 +68,17 @@ def search_recall(queries: DataFrame, index: CellIndex, search: Search, n_probes
     return listed_frame(queries.sparkSession, "n_probe", n_probes).join(totals, "n_probe", "left").fillna(0)
 
 
+def _search_by_region(
+    asking: DataFrame, members: DataFrame, regions: DataFrame, search: Search, limits: Limits
+) -> DataFrame:
+    """The nearest members of each asking row's ``cells``. Regions decide only where a pair meets, not whether."""
+    visited = F.explode(F.expr("array_distinct(transform(cells, number -> region_of[number]))"))
+    visits = skew_safe_join(asking, regions, "kb").withColumn("region", visited)
+    visits = visits.withColumn("cells", F.expr("filter(cells, number -> region_of[number] = region)"))
+    residents = skew_safe_join(members, regions, "kb").withColumn("region", F.expr("region_of[cell]")).drop("region_of")
+    return blocked_knn_join(visits, residents, replace(search, within=["kb", "region"], by_cell=True), limits)
+
+
 def similar_vectors(
     vectors: DataFrame, dims: int, k: int = 3, n_probe: int | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -73,7 +86,7 @@ def similar_vectors(
 
     Copies of a vector are searched for once, and only the ``k + 1`` of them that can be anyone's neighbour are
     indexed. A huge group of copies therefore costs one join, and no comparisons among its members.
-    ``n_probe`` is as in :func:`clustered_knn_join`.
+    ``n_probe`` is as in :func:`clustered_knn_join`. A vector is shuffled once per region that it visits, not per cell.
     """
     search = Search(k + 1, dims, ["neighbour_id"], "_copy_of", ["kb"])
     packed = pack_usable_vectors(vectors.select("vector_id", "kb", "embedding").dropna(subset="kb"), dims)
@@ -81,14 +94,16 @@ def similar_vectors(
     # Spark applies the limit on a row number in each map task too, so a large group never meets in one task.
     place = F.row_number().over(Window.partitionBy("_copy_of").orderBy("vector_id"))
     path = scratch_path(vectors.sparkSession, "placed")
+    per_region = replace(limits, block_values=_BLOCKS_PER_REGION * limits.block_values)
     with scratch_scope(vectors.sparkSession):
         firsts = materialize(rows.withColumn("_place", place).where(F.col("_place") <= search.k), "copies")
         index = index_stored_vectors(firsts.withColumnRenamed("vector_id", "neighbour_id"), dims, limits=limits)
-        placed = write_parquet(index.centres.nearest(index.vectors, n_probe, search.k), path)
+        placed = write_parquet(index.centres.nearest(index.vectors, n_probe, search.k), f"{path}/vectors")
+        regions = write_parquet(cell_regions(index.centres, per_region.block_rows(dims)), f"{path}/regions")
     members = placed.select("neighbour_id", *_CELL, "embedding")
     # A vector's copies are in its own cell, which need not be the one with the nearest mean.
     asking = placed.where("_place = 1").withColumn("cells", F.array_union(F.array("cell"), "cells"))
-    hits = blocked_knn_join(_probes(asking), members, replace(search, within=_CELL), limits)
+    hits = _search_by_region(asking, members, regions, search, per_region)
 
     nearest = hits.groupBy("_copy_of").agg(F.expr("sort_array(collect_list(struct(dist2, neighbour_id))) AS hits"))
     others = F.slice(F.filter("hits", lambda hit: hit["neighbour_id"] != F.col("vector_id")), 1, k)

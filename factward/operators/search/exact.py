@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from factward.functions.vectors import has_dims
-from factward.models.arrays import to_packed
+from factward.models.arrays import slices, to_packed
 from factward.operators.joins import skew_safe_join
 from factward.operators.search.kernel import Search, Shortlist
 from factward.sources.filesystem import Location
@@ -28,6 +28,9 @@ from factward.workspace import broadcast, materialize, scratch_path, scratch_sco
 _MOST_FILTER_VALUES = 2000
 _MOST_FILTER_BRANCHES = 50
 
+# A block's candidates are thinned out after this many of its rows.
+_ROWS_PER_STEP = 16_384
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -65,7 +68,7 @@ def knn_join(queries: DataFrame, corpus: DataFrame, search: Search, limits: Limi
     and a query with fewer than ``k`` possible partners gets fewer rows.
     """
     ship_package(corpus.sparkSession)
-    asked = searchable(queries, search).select(search.query_id, *search.within, "embedding")
+    asked = searchable(queries, search).select(search.query_columns)
     slice_rows = max(1, limits.broadcast_rows(search.dims))
     schema = _candidate_schema(asked, corpus, search)
     if (only_slice := fetch_if_small(asked, slice_rows)) is not None:
@@ -142,7 +145,7 @@ def blocked_knn_join(
     corpus block in a task. A dominant group thus becomes many tasks, while a small one is never copied.
     """
     ship_package(corpus.sparkSession)
-    asked = searchable(queries, search).select(search.query_id, *search.within, "embedding")
+    asked = searchable(queries, search).select(search.query_columns)
     corpus = _usable_corpus(corpus, search)
     schema = _candidate_schema(asked, corpus, search)
     # Two groups with one hash would only share tasks, since the shortlist tells groups apart by value.
@@ -173,7 +176,9 @@ def blocked_knn_join(
 
     def compare(query_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
         shortlist = Shortlist(query_block, search)
-        shortlist.add(corpus_block.drop_columns(tile))
+        rows = (corpus_block.sort_by("cell") if search.by_cell else corpus_block).drop_columns(tile)
+        for step in slices(rows.num_rows, _ROWS_PER_STEP):
+            shortlist.add(rows[step])
         found = list(shortlist.batches())
         return pa.Table.from_batches(found) if found else pa.table({})
 

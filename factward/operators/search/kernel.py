@@ -33,7 +33,7 @@ class Search:
 
     Both sides have their vectors in ``embedding``, packed or not, unless ``corpus_vectors`` computes those of
     the corpus inside the task. Only vectors of exactly ``dims`` finite numbers take part. A query meets only
-    the rows that equal it in the columns ``within``.
+    the rows that equal it in the columns ``within``, and with ``by_cell`` only if their ``cell`` is in its ``cells``.
     Distances at most ``tolerance`` apart count as equal, and ties go by the corpus columns ``tie_order``.
     """
 
@@ -44,11 +44,20 @@ class Search:
     within: Sequence[str] = ()
     tolerance: float = 0.0
     corpus_vectors: Callable[[pa.Table], np.ndarray] | None = None
+    by_cell: bool = False
 
     def __post_init__(self) -> None:
         if self.k < 1:
             raise ValueError("k must be at least 1")
 
+    @property
+    def query_columns(self) -> list[str]:
+        return [self.query_id, *self.within, "embedding", *(["cells"] if self.by_cell else [])]
+
+    @property
+    def corpus_groups(self) -> list[str]:
+        return [*self.within, *(["cell"] if self.by_cell else [])]
+
     def vectors_of(self, corpus: pa.Table) -> np.ndarray:
         return self.corpus_vectors(corpus) if self.corpus_vectors else to_matrix(corpus["embedding"], self.dims)
 
@@ -142,6 +151,16 @@ def rows_by_group(table: pa.Table, within: Sequence[str], order: Sequence[str] =
     return dict(zip(values, np.split(rows, starts[1:])))
 
 
+def _queries_by_group(queries: pa.Table, search: Search) -> dict[tuple, np.ndarray]:
+    """The row numbers of the queries that meet each group of the corpus."""
+    if not search.by_cell:
+        return rows_by_group(queries, search.within, [search.query_id])
+    cells = queries["cells"].combine_chunks()
+    visitor = cells.value_parent_indices().to_numpy()
+    visits = pa.table({**{name: queries[name].take(visitor) for name in search.within}, "cell": cells.flatten()})
+    return {group: visitor[rows] for group, rows in rows_by_group(visits, search.corpus_groups).items()}
+
+
 class Shortlist:
     """The corpus rows that may still be among each query's nearest, while blocks of the corpus go by."""
 
@@ -151,7 +170,7 @@ class Shortlist:
         ids = queries[search.query_id].combine_chunks().dictionary_encode()
         self._ids, self._query_of_row = ids.dictionary, ids.indices.to_numpy()
         self._vectors = to_matrix(queries["embedding"], search.dims)
-        self._groups = rows_by_group(queries, search.within, [search.query_id])
+        self._groups = _queries_by_group(queries, search)
         self._reach = np.full(len(self._ids), np.inf)
         self._kept: list[pa.Table] = []
 
@@ -172,7 +191,7 @@ class Shortlist:
 
     def _pairs(self, block: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         search = self._search
-        for group, rows in rows_by_group(block, search.within, search.tie_order).items():
+        for group, rows in rows_by_group(block, search.corpus_groups, search.tie_order).items():
             if (asking := self._groups.get(group)) is None:
                 continue
             queries, query_vectors = self._query_of_row[asking], self._vectors[asking].astype(np.float64)

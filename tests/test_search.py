@@ -22,7 +22,7 @@ from factward.queries.inputs import all_curated, raw
 from factward.sources.cell_store import read_index, write_index
 from factward.workspace import materialize
 from tests.stand_ins import CountingEncoder
-from tests.support import assert_same_rows, final_plan, frame, plans_of_writes, rows_of
+from tests.support import assert_same_rows, final_plan, frame, plans_of_writes, rows_of, shuffles_of
 
 DIMS = 4
 SEARCH = Search(3, DIMS, within=["kb"])
@@ -161,6 +161,15 @@ def test_copies_are_each_others_neighbours_but_never_their_own(corpus):
     assert rows_of(hits, "vector_id", "rank", "neighbour_id", "dist2") == brute_force(CORPUS, skip_self=True)
 
 
+def test_a_vector_is_not_shuffled_once_for_every_cell_that_it_visits(spark):
+    points = np.random.default_rng(3).normal(size=(2000, DIMS)).astype(np.float32)
+    rows = [(number, "one", point) for number, point in enumerate(points.tolist())]
+    hits = similar_vectors(frame(spark, "vector_id long, kb string, embedding array<float>", rows), DIMS, n_probe=1000)
+    assert sum(n_rows for columns, n_rows, _ in shuffles_of(hits) if "embedding" in columns) <= 5 * len(points)
+    nearest = np.square(points[:, None].astype(float) - points).sum(axis=2).argsort(axis=1)[:, 1:4]
+    assert [hit[2] for hit in rows_of(hits, "vector_id", "rank", "neighbour_id")] == nearest.ravel().tolist()
+
+
 @pytest.fixture(scope="module")
 def log_and_facts(spark, data_root):
     folder = str(data_root / "sf0.001")
