@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField
 
 from factward.functions.text import quoted
+from factward.models.arrays import thin_header
 
 _BYTES_PER_COMPONENT = 4
 
@@ -18,7 +19,8 @@ def is_packed(column: StructField) -> bool:
 def has_dims(column: StructField, dims: int) -> Column:
     """Whether the vector in that column, packed or not, has exactly ``dims`` components."""
     if is_packed(column):
-        return F.expr(f"length({quoted(column.name)}) = {dims * _BYTES_PER_COMPONENT}")
+        packed, header = F.col(quoted(column.name)), thin_header(dims)
+        return (F.length(packed) == dims * _BYTES_PER_COMPONENT) | (packed.substr(1, len(header)) == F.lit(header))
     return F.expr(f"array_size({quoted(column.name)}) = {dims}")
 
 

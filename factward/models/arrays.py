@@ -3,6 +3,8 @@
 A vector column is either ``array<float>`` or *packed*: a binary value holding the same float32 numbers,
 little-endian. Spark handles an array number by number and a packed vector in one copy, which makes writing,
 reading and shuffling several times cheaper. Stored and intermediate vectors are therefore packed.
+
+A packed vector of mostly zeros may be *thin*: a header, then the value and position of each other component.
 """
 
 from __future__ import annotations
@@ -11,8 +13,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 COMPONENT = np.dtype("<f4")
+_ENTRY = np.dtype([("value", COMPONENT), ("position", "<u4")])
+
+
+def thin_header(dims: int) -> bytes:
+    """How a thin vector begins: with a NaN that arithmetic does not produce, and its number of components."""
+    return b"\xff" * COMPONENT.itemsize + dims.to_bytes(4, "little")
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
@@ -23,10 +32,27 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
         return np.empty((0, dims), COMPONENT)
     if pa.types.is_list(vectors.type):
         return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), dims)
+    thin = pc.binary_length(vectors).to_numpy() != dims * COMPONENT.itemsize
+    if thin.any():
+        return _filled_in(vectors, thin, dims)
     even = vectors.cast(pa.binary(dims * COMPONENT.itemsize))
     return np.ndarray((len(even), dims), COMPONENT, even.buffers()[1], even.offset * even.type.byte_width)
 
 
+def _filled_in(vectors: pa.Array, thin: np.ndarray, dims: int) -> np.ndarray:
+    short = vectors.filter(thin).cast(pa.binary())
+    offsets = np.frombuffer(short.buffers()[1], np.int32, len(short) + 1, 4 * short.offset)
+    if not pc.all(pc.starts_with(short, thin_header(dims))).as_py():
+        raise ValueError(f"a packed vector does not have {dims} components")
+    counts = np.diff(offsets) // _ENTRY.itemsize
+    entries = np.frombuffer(short.buffers()[2], _ENTRY, counts.sum(), offsets[0])
+    real = entries["position"] < dims
+    matrix = np.zeros((len(vectors), dims), COMPONENT)
+    matrix[np.flatnonzero(thin).repeat(counts)[real], entries["position"][real]] = entries["value"][real]
+    matrix[~thin] = to_matrix(vectors.filter(~thin), dims)
+    return matrix
+
+
 def to_vectors(matrix: np.ndarray) -> pa.Array:
     rows, dims = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * dims, matrix.ravel())
@@ -39,6 +65,24 @@ def to_packed(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
 
 
+def to_thin(matrix: np.ndarray) -> pa.Array:
+    """Packed vectors, of which those are thin that are more than three quarters zeros. No bit is lost."""
+    matrix = np.ascontiguousarray(matrix, COMPONENT)
+    rows, dims = matrix.shape
+    places = np.flatnonzero(matrix.view(np.uint32) != 0)
+    row, position = np.divmod(places, dims)
+    counts = np.bincount(row, minlength=rows) + 1
+    thin = 4 * counts <= dims
+    if not thin.any():
+        return to_packed(matrix)
+    entries = np.frombuffer(bytearray(thin_header(dims) * counts.sum().item()), _ENTRY)
+    after_headers = np.arange(len(places)) + row + 1
+    entries["value"][after_headers], entries["position"][after_headers] = matrix.ravel()[places], position
+    offsets = np.concatenate([[0], counts.cumsum() * _ENTRY.itemsize]).astype(np.int32)
+    short = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(entries.view("u1"))])
+    return short if thin.all() else pc.if_else(thin, short, to_packed(matrix))
+
+
 def to_texts(texts: pa.Array | pa.ChunkedArray) -> list[str]:
     return texts.to_numpy(zero_copy_only=False).tolist()
 

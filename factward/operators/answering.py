@@ -16,8 +16,8 @@ from factward.operators.domain import THRESHOLD, DomainClassifier, score_vectors
 from factward.operators.embedding import embed_text
 from factward.operators.joins import skew_safe_join
 from factward.operators.routing import Rules, route_by_keywords
-from factward.operators.search.exact import DEFAULT_LIMITS, Limits, knn_join
-from factward.operators.search.routed import WORDING, fact_search, with_wording
+from factward.operators.search.exact import DEFAULT_LIMITS, Limits
+from factward.operators.search.routed import WORDING, nearest_facts, with_wording
 from factward.workspace import materialize, ship_package
 
 # The prompt formats, and the context that a domain question gets when there is nothing to search.
@@ -93,8 +93,7 @@ class Assistant:
         embedded = embed_text(with_wording(wordings), "question", encoder, packed=True)
         scored = materialize(score_vectors(embedded, self.classifier.model, self.threshold), "wordings")
 
-        search = fact_search(self.facts, encoder, self.k)
-        hits = knn_join(scored.where("is_domain"), self.facts, search, self.limits)
+        hits = nearest_facts(scored.where("is_domain"), self.facts, encoder, self.k, self.limits)
         informed = assemble_context(scored.drop("embedding"), hits, WORDING).drop("n_facts")
         answers = build_prompts(informed.withColumn("context", F.when(F.col("is_domain"), F.col("context"))))
         if self.generator:

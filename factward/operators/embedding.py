@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from factward.functions.vectors import has_dims
 from factward.hospital import PACKED_VECTOR, VECTOR
-from factward.models.arrays import once_per_text, per_vector, to_matrix, to_packed, to_vectors
+from factward.models.arrays import once_per_text, per_vector, to_matrix, to_packed, to_thin, to_vectors
 from factward.models.encoders import BATCH_SIZE, DEFAULT_ENCODER, DIMS, Encoder, encode_in_batches
 from factward.workspace import ship_package
 
@@ -26,7 +26,7 @@ def embed_text(
     ``array<float>``, or with ``packed`` the bytes of its numbers, which are cheaper to store and to search.
     """
     ship_package(df.sparkSession)
-    to_column = to_packed if packed else to_vectors
+    to_column = to_thin if packed else to_vectors
 
     @F.arrow_udf(PACKED_VECTOR if packed else VECTOR)
     def embed(texts: pa.Array) -> pa.Array:

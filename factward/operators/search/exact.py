@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from factward.functions.vectors import has_dims
-from factward.models.arrays import slices, to_packed
+from factward.models.arrays import slices, to_thin
 from factward.operators.joins import skew_safe_join
 from factward.operators.search.kernel import Search, Shortlist
 from factward.sources.filesystem import Location
@@ -130,7 +130,7 @@ def _in_groups_of(queries: pa.Table, corpus: DataFrame, search: Search) -> DataF
 def _encoded(corpus: DataFrame, search: Search) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("embedding", to_packed(search.vectors_of(pa.table(batch))))
+            yield batch.append_column("embedding", to_thin(search.vectors_of(pa.table(batch))))
 
     rows = _usable_corpus(corpus, search)
     return rows.mapInArrow(encode, StructType([*rows.schema, StructField("embedding", BinaryType())]))

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from factward.models.arrays import slices, to_matrix
+from factward.operators.search.screen import Screen, is_sparse
 
 # Work is cut into pieces that fit a processor's cache.
 _ROWS_PER_PIECE = 2048
@@ -171,6 +172,8 @@ class Shortlist:
         self._ids, self._query_of_row = ids.dictionary, ids.indices.to_numpy()
         self._vectors = to_matrix(queries["embedding"], search.dims)
         self._groups = _queries_by_group(queries, search)
+        screened = self._groups if is_sparse(self._vectors) and not search.by_cell else {}
+        self._screens = {group: Screen(self._vectors[asking]) for group, asking in screened.items()}
         self._reach = np.full(len(self._ids), np.inf)
         self._kept: list[pa.Table] = []
 
@@ -194,21 +197,28 @@ class Shortlist:
         for group, rows in rows_by_group(block, search.corpus_groups, search.tie_order).items():
             if (asking := self._groups.get(group)) is None:
                 continue
-            queries, query_vectors = self._query_of_row[asking], self._vectors[asking].astype(np.float64)
-            reach = self._reach[queries]
-            for piece, vectors in self._usable_pieces(block, rows):
-                query, row, dist2 = close_pairs(query_vectors, vectors, search.k, search.tolerance, reach)
-                yield queries[query], piece[row], dist2
-
-    def _usable_pieces(self, block: pa.Table, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        search = self._search
-        for part in slices(len(rows), _ROWS_PER_PIECE):
-            vectors = search.vectors_of(block.take(rows[part]))
-            usable = np.isfinite(vectors).all(axis=1) & _among_first_copies(vectors, search.k)
-            if usable.all():
-                yield rows[part], vectors
-            elif usable.any():
-                yield rows[part][usable], vectors[usable]
+            for part in slices(len(rows), _ROWS_PER_PIECE):
+                vectors = search.vectors_of(block.take(rows[part]))
+                yield from self._piece_pairs(asking, rows[part], vectors, self._screens.get(group))
+
+    def _piece_pairs(
+        self, asking: np.ndarray, rows: np.ndarray, vectors: np.ndarray, screen: Screen | None
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        k, tolerance = self._search.k, self._search.tolerance
+        if screen:
+            hopeful, near = screen.within(vectors, self._reach[self._query_of_row[asking]] + 2 * tolerance)
+            if not hopeful.any():
+                return
+            asking, rows, vectors = asking[hopeful], rows[near], vectors[near]
+        usable = np.isfinite(vectors).all(axis=1) & _among_first_copies(vectors, k)
+        if not usable.all():
+            rows, vectors = rows[usable], vectors[usable]
+        if len(rows):
+            queries = self._query_of_row[asking]
+            query, row, dist2 = close_pairs(self._vectors[asking], vectors, k, tolerance, self._reach[queries])
+            kth = np.arange(len(query)) - _run_starts(query) == k - 1
+            np.minimum.at(self._reach, queries[query[kth]], dist2[kth])
+            yield queries[query], rows[row], dist2
 
     def batches(self) -> Iterator[pa.RecordBatch]:
         """The kept corpus rows without their vectors, each with ``dist2`` and its query's id."""

@@ -1,8 +1,8 @@
 """Retrieval for questions: each searches the one knowledge base that its keywords point to.
 
-People ask the same things again and again, so each wording is encoded and searched once and the hits are
-joined back. ``facts`` has ``kb, fact_id, fact``, and ``embedding`` if the vectors are stored; without it the
-search encodes each fact once.
+People ask the same things again and again, so each wording is encoded once, each vector is searched once and the
+hits are joined back. ``facts`` has ``kb, fact_id, fact``, and ``embedding`` if the vectors are stored; without it
+the search encodes each fact once.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from factward.operators.joins import skew_safe_join
 from factward.operators.routing import Rules, route_by_keywords
 from factward.operators.search.exact import DEFAULT_LIMITS, Limits, knn_join
 from factward.operators.search.kernel import Search
+from factward.workspace import materialize
 
 WORDING = "_wording"
+_VECTOR = "_vector"
 
 # Vectors are float32, so distances that are equal on paper differ around the seventh decimal.
 TIE_TOLERANCE = 1e-6
@@ -33,13 +35,23 @@ def with_wording(questions: DataFrame) -> DataFrame:
 
 
 def fact_search(facts: DataFrame, encoder: Encoder, k: int) -> Search:
-    """The search for a wording's ``k`` nearest facts. Ties go to the smaller fact id, then fact."""
+    """The search for a vector's ``k`` nearest facts. Ties go to the smaller fact id, then fact."""
 
     def encoded(block: pa.Table) -> np.ndarray:
         return encode_in_batches(encoder, to_texts(block["fact"]))
 
     vectors = None if "embedding" in facts.columns else encoded
-    return Search(k, encoder.dims, ["fact_id", "fact"], WORDING, ["kb"], TIE_TOLERANCE, vectors)
+    return Search(k, encoder.dims, ["fact_id", "fact"], _VECTOR, ["kb"], TIE_TOLERANCE, vectors)
+
+
+def nearest_facts(wordings: DataFrame, facts: DataFrame, encoder: Encoder, k: int, limits: Limits) -> DataFrame:
+    """The ``k`` nearest facts of each wording. ``wordings`` have ``kb`` and a packed ``embedding``, and are read twice.
+
+    Wordings with one vector, such as those that differ only in case or punctuation, share one search.
+    """
+    keyed = wordings.withColumn(_VECTOR, F.concat(F.unhex(F.sha2("embedding", 256)), F.col("kb").cast("binary")))
+    hits = knn_join(keyed.select(_VECTOR, "kb", "embedding").distinct(), facts, fact_search(facts, encoder, k), limits)
+    return skew_safe_join(keyed.select(WORDING, _VECTOR), hits, _VECTOR).drop(_VECTOR)
 
 
 def routed_knn_join(
@@ -53,5 +65,5 @@ def routed_knn_join(
     """Each routed question with its exact ``k`` nearest facts: ``kb, rank, fact_id, fact, dist2``."""
     routed = with_wording(route_by_keywords(questions, rules=rules).dropna(subset="kb"))
     wordings = embed_text(routed.select(WORDING, "kb", "question").distinct(), "question", encoder, packed=True)
-    hits = knn_join(wordings, facts, fact_search(facts, encoder, k), limits)
+    hits = nearest_facts(materialize(wordings.drop("question"), "wordings"), facts, encoder, k, limits)
     return skew_safe_join(routed, hits.drop("kb"), WORDING).drop(WORDING)

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factward.models.arrays import to_matrix, to_packed, to_vectors
+from factward.models.arrays import to_matrix, to_packed, to_thin, to_vectors
 from factward.models.encoders import HashingEncoder, NeuralEncoder, encode_in_batches
 from factward.operators.embedding import embed_text, outline_vectors, pack_usable_vectors, unpack_vectors
 from tests.stand_ins import LengthEncoder
@@ -67,3 +67,20 @@ def test_a_neural_encoder_is_loaded_once(monkeypatch):
     monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=model))
     assert encode_in_batches(NeuralEncoder("made-up", 4), list("abc"), batch_size=2).shape == (3, 4)
     model.assert_called_once_with("made-up")
+
+
+def test_thin_and_full_vectors_share_a_column_and_keep_every_bit():
+    matrix = np.zeros((5, 32), np.float32)
+    matrix[0, 31], matrix[2], matrix[3, :3], matrix[4, :8] = 2, 1, [-0.0, np.nan, np.inf], 3
+    packed = to_thin(matrix)
+    assert [len(vector) for vector in packed.to_pylist()] == [16, 8, 128, 32, 128]
+    for part in (slice(0, 5), slice(1, 2), slice(2, 3), slice(3, 5)):
+        assert to_matrix(packed[part], 32).tobytes() == matrix[part].tobytes()
+    with pytest.raises(ValueError, match="does not have 16 components"):
+        to_matrix(packed, 16)
+
+
+def test_a_vector_of_few_words_is_packed_without_its_zeros(spark):
+    packed = embed_text(frame(spark, "text string", [("three short words",)]), "text", packed=True)
+    assert len(packed.first().embedding) == 32
+    assert [pack_usable_vectors(packed, dims).count() for dims in (384, 64)] == [1, 0]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from factward.models.arrays import to_vectors
 from factward.operators.facts import all_facts
-from factward.operators.search import exact
+from factward.operators.search import exact, kernel
 from factward.operators.search.cells import Clustering, build_index, default_probes
 from factward.operators.search.clustered import clustered_knn_join, similar_vectors
 from factward.operators.search.exact import Limits, blocked_knn_join, knn_join
@@ -94,6 +94,37 @@ def test_a_shortlist_ends_with_the_nearest_rows_however_they_come(asked, known,
     assert [(hit["dist2"], hit["vector_id"]) for batch in shortlist.batches() for hit in batch.to_pylist()] == expected
 
 
+def shortlisted(asked, known, k, block_size):
+    queries = pa.table({"query_id": range(len(asked)), "embedding": to_vectors(asked)})
+    shortlist, ids = Shortlist(queries, Search(k, asked.shape[1])), np.arange(len(known))[::-1]
+    for block in pa.table({"vector_id": ids, "embedding": to_vectors(known)}).to_batches(block_size):
+        shortlist.add(pa.table(block))
+    distances = (np.square(query.astype(float) - known).sum(axis=1) for query in asked)
+    expected = [pair for row in distances for pair in sorted(zip(row, ids))[:k]]
+    return [(hit["dist2"], hit["vector_id"]) for batch in shortlist.batches() for hit in batch.to_pylist()], expected
+
+
+@hypothesis_settings(deadline=None, database=None)
+@given(POINTS, POINTS, st.integers(1, 5), st.integers(1, 9), st.sampled_from([1, 1e-25]))
+def test_screening_sparse_queries_loses_no_neighbour(asked, known, k, block_size, scale):
+    asked, known = (np.pad(np.array(points, np.float32) * scale, [(0, 0), (0, 14)]) for points in (asked, known))
+    hits, expected = shortlisted(asked, known, k, block_size)
+    assert hits == expected
+
+
+def test_sparse_queries_are_compared_in_full_with_few_rows(monkeypatch):
+    draw, compared, close_pairs = np.random.default_rng(4), [], kernel.close_pairs
+    asked, known = (np.float32(draw.normal(size=(n, 64)) * (draw.random((n, 64)) < 0.15)) for n in (50, 10_000))
+
+    def counting(queries, corpus, *rest):
+        compared.append(len(queries) * len(corpus))
+        return close_pairs(queries, corpus, *rest)
+
+    monkeypatch.setattr(kernel, "close_pairs", counting)
+    hits, expected = shortlisted(asked, known, 2, 500)
+    assert hits == expected and sum(compared) < len(asked) * len(known) // 5
+
+
 @EVERY_WAY
 @pytest.mark.parametrize("by_kb", [True, False])
 def test_exact_search_matches_brute_force(queries, corpus, join, limits, by_kb):
