@@ -13,6 +13,9 @@ QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 FIELD_OPTIONS = {**QUOTING, "nullValue": _UNUSED_NULL_MARKER}
 READ_OPTIONS = {**FIELD_OPTIONS, "header": True, "enforceSchema": False}
 
+# A gzip file is read by one task, so none may grow large.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 50_000}
+
 
 def read_csv(
     spark: SparkSession,
@@ -45,7 +48,7 @@ def _record_end(spark: SparkSession, path: str) -> str:
     return "\r\n" if header and header.value.endswith("\r") else "\n"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, compressed: bool = False) -> None:
     """Write a folder of CSV files that keeps outer spaces, and empty strings apart from nulls."""
-    writer = df.write.mode("overwrite").options(**QUOTING, header=True)
+    writer = df.write.mode("overwrite").options(**QUOTING, **(_COMPRESSED if compressed else {}), header=True)
     writer.csv(path, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

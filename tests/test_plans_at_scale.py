@@ -10,11 +10,14 @@ import pytest
 from factward.hospital import BILLING
 from factward.operators import cases, cleaning, instructions, lookups, reports
 from factward.operators.joins import skew_safe_join, within_key_ranges
+from factward.plans.curation import curate_tables
+from factward.plans.layout import csv_path
 from factward.queries import evaluation
 from factward.queries import facts as fact_queries
 from factward.queries import lookups as lookup_queries
 from factward.queries import reports as report_queries
 from factward.session import session_settings, session_with, shuffle_partitions
+from factward.sources.csv import write_csv
 from factward.sources.revisions import RevisedTable
 from factward.workspace import materialize
 from tests.support import final_plan, plans_of_writes, rows_of, shuffles_of
@@ -171,3 +174,14 @@ def test_only_rows_that_may_repeat_are_shuffled_whole(spark):
     curated = cleaning.curate_stored(bills, BILLING)
     assert sorted(map(repr, curated.collect())) == sorted(map(repr, cleaning.curate(bills, BILLING).collect()))
     assert 0 < rows_shuffled_with("row", curated) < 200
+
+
+def test_compressed_exports_are_curated_into_compact_files_by_their_hashes(spark, tmp_path, monkeypatch):
+    values = "string(id % 59000)", "'p'", "'t'", "date(NULL)", "1D", "if(id = 2000, 'two\\nlines', '')", "'Open'"
+    bills = generated(spark, *values).toDF(*BILLING.schema.names).coalesce(1)
+    write_csv(bills, csv_path(str(tmp_path), "billing"), compressed=True)
+    plans = plans_of_writes(monkeypatch)
+    curated = curate_tables(spark, str(tmp_path), f"{tmp_path}/out", {"billing": BILLING})["billing"]
+    assert Counter(curated.collect()) == Counter(cleaning.curate(bills, BILLING).collect())
+    assert "hashpartitioning(_hash" in plans[-1]
+    assert len(list(tmp_path.rglob("*.csv.gz"))) == 2 and list(tmp_path.rglob("*.zstd.parquet"))
