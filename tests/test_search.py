@@ -216,3 +216,13 @@ def test_more_wordings_than_a_broadcast_holds_encode_each_fact_once_and_shuffle_
     assert encoder.counter.value == facts.count()
     below_the_scans = [plan.partition("MapInArrow")[2] for plan in written if "MapInArrow" in plan]
     assert len(below_the_scans) > 3 and not any("Exchange" in plan for plan in below_the_scans)
+
+
+def test_wordings_with_one_vector_share_a_search_only_within_their_route(spark, monkeypatch):
+    # These questions and facts are made up for the test.
+    wordings = ["years experience bill", "Years experience, BILL?", "bill experience years", "Bill: experience years"]
+    facts = frame(spark, "kb string, fact_id string, fact string", [("doctors", "d", "lee"), ("billing", "b", "bill")])
+    searched, scan = [], exact._scan
+    monkeypatch.setattr(exact, "_scan", lambda asked, *rest: searched.append(len(asked)) or scan(asked, *rest))
+    hits = routed_knn_join(frame(spark, "id int, question string", list(enumerate(wordings))), facts)
+    assert rows_of(hits, "id", "fact_id") == list(enumerate("ddbb")) and searched == [2]
