@@ -16,6 +16,7 @@ from factward.operators import metrics
 from factward.operators.answering import NO_CONTEXT, Assistant, assemble_context, generate_text
 from factward.operators.domain import DomainClassifier, fit_domain_classifier, score_domain
 from factward.operators.routing import route_by_keywords
+from factward.operators.search import exact
 from tests.stand_ins import ReportingGenerator
 from tests.support import frame, rows_of, word_vector
 
@@ -141,3 +142,14 @@ def test_a_fact_hit_twice_counts_once_and_a_question_without_hits_scores_zero(sp
         (1, 2, 0.0, 0.0, 0.0, 0.0),
         (3, 2, 0.5, 1 / 6, 0.25, 0.25),
     ]
+
+
+def test_spellings_of_one_question_are_answered_by_one_search(spark, monkeypatch):
+    wordings = ["Which doctor?", "which doctor", " WHICH DOCTOR!"]
+    facts = frame(spark, "kb string, fact_id string, fact string", [("doctors", "1", "ek"), ("doctors", "2", "doctor")])
+    searched, scan = [], exact._scan
+    monkeypatch.setattr(exact, "_scan", lambda asked, *rest: searched.append(len(asked)) or scan(asked, *rest))
+    assistant = Assistant(facts, DomainClassifier(LogisticModel(word_vector("doctor"), 0.0)))
+    answers = assistant.answer(frame(spark, "id int, question string", list(enumerate(wordings))))
+    prompts = [f"\nContext:\ndoctor\nQuestion: {wording}\n\n" for wording in wordings]
+    assert rows_of(answers, "id", "prompt") == list(enumerate(prompts)) and searched == [1]
