@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -16,6 +21,16 @@ SEQUENCE_LENGTH = 512
 # The label that trainers leave out of the loss.
 IGNORED_LABEL = -100
 
+# An id takes ten times the room in a Python list that it takes in Arrow, so only this much text is encoded at a time.
+_BYTES_PER_PORTION = 1 << 20
+
+
+def _portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order and whole, about :data:`_BYTES_PER_PORTION` at a time."""
+    portion = pc.binary_length(texts).fill_null(0).to_numpy().cumsum() // _BYTES_PER_PORTION
+    cuts = [0, *np.flatnonzero(np.diff(portion)) + 1, len(texts)]
+    return (texts[start:end] for start, end in pairwise(cuts))
+
 
 def tokenize_text(df: DataFrame, text: str, vocabulary: Vocabulary, add_start: bool = True) -> DataFrame:
     """Add ``input_ids``: the start id and the ids of the whole text, with no end id. Null gives null."""
@@ -27,7 +42,7 @@ def tokenize_text(df: DataFrame, text: str, vocabulary: Vocabulary, add_start: b
 
     @F.arrow_udf(ArrayType(IntegerType(), containsNull=False))
     def tokenize(texts: pa.Array) -> pa.Array:
-        return once_per_text(texts, sequences)
+        return pa.concat_arrays([once_per_text(portion, sequences) for portion in _portions(texts)])
 
     return df.withColumn("input_ids", tokenize(text))
 

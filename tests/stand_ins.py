@@ -64,3 +64,10 @@ class ReportingGenerator:
     def generate(self, prompts, sampling):
         settings = f"{sampling.max_new_tokens} {sampling.temperature} {sampling.top_p}"
         return [f"[{len(prompt)} of {len(prompts)}: {settings}]" for prompt in prompts]
+
+
+class LengthVocabulary:
+    """Encodes a text as its length and that of all the texts that came with it."""
+
+    def encode(self, texts):
+        return [[len(text), sum(map(len, texts))] for text in texts]

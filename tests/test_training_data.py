@@ -10,6 +10,7 @@ from factward.models.vocabularies import load_vocabulary
 from factward.operators.instructions import cap_rows, render_chat
 from factward.operators.tokens import detokenize, pad_and_label, tokenize_text
 from factward.plans.training import build_training_set
+from tests.stand_ins import LengthVocabulary
 from tests.support import frame, rows_of
 
 
@@ -43,6 +44,14 @@ def test_a_json_vocabulary_works_in_place_of_the_installed_one(spark, tmp_path):
     assert rows_of(detokenize(tokenized, "input_ids", own).drop("said")) == [([2, 1, 0, 3], 2, "b a")]
 
 
+def test_a_batch_of_long_texts_is_encoded_a_portion_at_a_time_and_none_is_cut(spark):
+    text = "if(id = 7, NULL, repeat('a', if(id = 9, 1500000, 100000 + int(id)))) AS text"
+    texts = spark.range(80, numPartitions=1).selectExpr("id", text)
+    ids = dict(rows_of(tokenize_text(texts, "text", LengthVocabulary(), add_start=False), "id", "input_ids"))
+    assert ids.pop(7) is None and max(at_once for _, at_once in ids.values()) < 3_000_000
+    assert [length for length, _ in ids.values()] == [1_500_000 if n == 9 else 100_000 + n for n in range(80) if n != 7]
+
+
 def test_the_mask_goes_by_position_not_by_value(spark):
     ids = [[], [7, 2], [7, 8, 9], [6, 7, 8, 9], None]
     sequences = frame(spark, "id int, input_ids array<int>", list(enumerate(ids)))
