@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +18,30 @@ from factward.operators.joins import flag_partner, repeated_keys, skew_safe_join
 # What a bill lacks, in the order in which its chain of records is followed.
 DROP_REASONS = ("no_treatment", "no_appointment", "other_patient", "no_patient", "no_doctor")
 
+_CELLS_PER_TASK = 1 << 20
+
 
 def _cells(table: DataFrame, first_number: int) -> DataFrame:
-    """One row per cell: the ``number`` of its column and its ``value`` as text."""
+    """The ``number`` of a column, a ``value`` as text, and ``n``: how many cells of one batch of rows hold it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, column in enumerate(batch.columns, first_number):
+                values, counts = column.value_counts().flatten()
+                numbers = pa.repeat(pa.scalar(number, pa.int32()), len(values))
+                yield pa.record_batch({"number": numbers, "value": values, "n": counts})
+
     # Adding zero turns -0.0 into 0.0, which would otherwise print as two values.
     texts = [f"string({quoted(name)}{' + 0' if kind in ('float', 'double') else ''})" for name, kind in table.dtypes]
-    cells = table.selectExpr(f"posexplode(array({', '.join(texts)})) AS (position, value)")
-    return cells.selectExpr(f"position + {first_number} AS number", "value", "1 AS n")
+    as_text = table.selectExpr(*[f"{text} AS _{position}" for position, text in enumerate(texts)])
+    return as_text.mapInArrow(count, "number int, value string, n bigint")
 
 
 def column_profile(tables: Tables) -> DataFrame:
     """Missing, blank and distinct values per column of raw tables, and the distinct values left by cleaning.
 
-    Each table is scanned once. Counts go from values to cleaned values to columns, so a value that fills a
-    column is merged in the task that read it.
+    Each table's values are read once and merged batch by batch, so a value that fills a column is hardly shuffled
+    and a reading task remembers none. The row counts decide how many tasks then share the distinct values.
     """
     columns, cells = [], []
     for name, table in tables.items():
@@ -40,9 +51,12 @@ def column_profile(tables: Tables) -> DataFrame:
     # A weightless cell per column keeps an empty table in the profile.
     cells.append(listed_frame(cells[0].sparkSession, "number", range(len(columns))).selectExpr("*", "0 AS n"))
 
-    values = stack(cells).groupBy("number", "value").agg(F.expr("sum(n) AS n"))
+    n_cells = sum(table.count() * len(table.columns) for table in tables.values())
+    tasks = max(cells[0].sparkSession.sparkContext.defaultParallelism, n_cells // _CELLS_PER_TASK)
     clean = F.when(is_text, normalized("value")).otherwise(F.col("value")).alias("clean")
-    cleaned = values.groupBy("number", clean).agg(F.expr("sum(n) AS n"), F.expr("count(value) AS spellings"))
+    dealt = stack(cells).select("*", clean).repartition(tasks, "number", "clean")
+    values = dealt.groupBy("number", "clean", "value").agg(F.expr("sum(n) AS n"))
+    cleaned = values.groupBy("number", "clean").agg(F.expr("sum(n) AS n"), F.expr("count(value) AS spellings"))
     profile = cleaned.groupBy("number").agg(
         F.expr("sum(n) AS n_rows"),
         F.expr("sum(if(clean IS NULL, n, 0)) AS n_null"),

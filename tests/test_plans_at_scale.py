@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from factward.hospital import BILLING
-from factward.operators import cases, cleaning, instructions, lookups, reports
+from factward.operators import cases, cleaning, instructions, lookups, quality, reports
 from factward.operators.joins import skew_safe_join, within_key_ranges
 from factward.plans.curation import curate_tables
 from factward.plans.layout import csv_path
@@ -185,3 +185,13 @@ def test_compressed_exports_are_curated_into_compact_files_by_their_hashes(spark
     assert Counter(curated.collect()) == Counter(cleaning.curate(bills, BILLING).collect())
     assert "hashpartitioning(_hash" in plans[-1]
     assert len(list(tmp_path.rglob("*.csv.gz"))) == 2 and list(tmp_path.rglob("*.zstd.parquet"))
+
+
+def test_more_rows_are_profiled_by_more_tasks_and_no_reading_task_aggregates(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_CELLS_PER_TASK", 1000)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    n = 500 * tasks
+    profile = quality.column_profile({"t": generated(spark, "id", "array('a', ' A', '', NULL)[id % 4] AS x", rows=n)})
+    assert rows_of(profile) == [("t", "id", n, 0, 0, n, n), ("t", "x", n, n // 4, n // 4, 3, 2)]
+    first_shuffle = final_plan(profile).rpartition("Exchange ")[2]
+    assert f", {tasks}), REPARTITION_BY_NUM" in first_shuffle and "Aggregate" not in first_shuffle
