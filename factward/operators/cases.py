@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factward.functions.text import quoted
-from factward.operators.joins import skew_safe_join
+from factward.operators.joins import salted_join, skew_safe_join
 
 Tables = Mapping[str, DataFrame]
 
@@ -40,10 +40,12 @@ def case_table(tables: Tables) -> DataFrame:
 
     The three large tables meet first, so that the patient's and doctor's details are not carried through
     their shuffles. Distinct inputs give distinct cases, so there is no closing deduplication.
+    The cases of a very busy patient, such as a record shared by all walk-in visitors, are spread over many tasks.
     """
     cases = tables["appointments"].join(tables["treatments"], "appointment_id")
-    for name, key in (("billing", BILL_LINK), ("doctors", "doctor_id"), ("patients", "patient_id")):
-        cases = cases.join(tables[name], key)
+    cases = cases.join(tables["billing"], BILL_LINK).join(tables["doctors"], "doctor_id")
+    salt = F.xxhash64("appointment_id", "treatment_id")
+    cases = salted_join(cases, tables["patients"], "patient_id", salt, like=tables["billing"])
     order = ("appointments", "patients", "doctors", "treatments", "billing")
     return _in_order_of(cases, *[tables[name] for name in order])
 

@@ -1,6 +1,6 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
-No join here carries a broadcast hint. Spark broadcasts a side whose size is under its threshold, shuffles
+No table here is given a broadcast hint. Spark broadcasts a side whose size is under its threshold, shuffles
 otherwise, and then cuts the shuffle partitions of hot keys into several tasks.
 """
 
@@ -11,12 +11,14 @@ from functools import reduce
 from operator import or_
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factward.functions.text import quoted
 from factward.operators.frames import stack
 
+_ROWS_PER_SHARE = 20_000
+
 
 def skew_safe_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split.
@@ -34,6 +36,22 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], h
     return left.withColumns(detached).join(right.withColumns(detached), keys, how).withColumns(detached)
 
 
+def salted_join(rows: DataFrame, other: DataFrame, key: str, salt: Column, like: DataFrame) -> DataFrame:
+    """An inner join that deals the ``rows`` of a busy key into shares, by ``salt``, and copies its partners to each.
+
+    Adaptive execution splits a partition only when it has become large; here none does. ``like`` is a cheaper table
+    in which keys are about as frequent as in ``rows``. Only the keys that fill more than one share are broadcast.
+    """
+    shares = like.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_SHARE).alias("_shares"))
+    busy, n_shares = F.broadcast(shares.where("_shares > 1")), F.coalesce("_shares", F.lit(1))
+
+    def shared(side: DataFrame, share: Column) -> DataFrame:
+        return side.join(busy, key, "left").withColumn("_share", share).drop("_shares")
+
+    dealt, copied = shared(rows, F.pmod(salt, n_shares)), shared(other, F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return dealt.join(copied, [key, "_share"]).drop("_share")
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that occur in several rows, with their ``count``. Only the key column is read and shuffled."""
     return rows.groupBy(quoted(key)).count().where("count > 1")

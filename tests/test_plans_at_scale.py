@@ -6,9 +6,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from factward.hospital import BILLING
-from factward.operators import cases, cleaning, instructions, lookups, quality, reports
+from factward.operators import cases, cleaning, instructions, joins, lookups, quality, reports
 from factward.operators.joins import skew_safe_join, within_key_ranges
 from factward.plans.curation import curate_tables
 from factward.plans.layout import csv_path
@@ -195,3 +196,12 @@ def test_more_rows_are_profiled_by_more_tasks_and_no_reading_task_aggregates(spa
     assert rows_of(profile) == [("t", "id", n, 0, 0, n, n), ("t", "x", n, n // 4, n // 4, 3, 2)]
     first_shuffle = final_plan(profile).rpartition("Exchange ")[2]
     assert f", {tasks}), REPARTITION_BY_NUM" in first_shuffle and "Aggregate" not in first_shuffle
+
+
+def test_a_salted_join_gives_the_rows_of_a_plain_one_however_keys_are_estimated(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_SHARE", 10)
+    rows = generated(spark, "nullif(if(id % 2 = 0, 0, id % 9), 1) AS key", "id", rows=300)
+    other = generated(spark, "nullif(id % 7, 1) AS key", "id AS version", rows=14)
+    for like in (rows, other, generated(spark, "id % 2 + 3 AS key", rows=100)):
+        salted = joins.salted_join(rows, other, "key", F.xxhash64("id"), like)
+        assert rows_of(salted) == rows_of(rows.join(other, "key"))
