@@ -205,3 +205,18 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one_however_keys_are_estimated(
     for like in (rows, other, generated(spark, "id % 2 + 3 AS key", rows=100)):
         salted = joins.salted_join(rows, other, "key", F.xxhash64("id"), like)
         assert rows_of(salted) == rows_of(rows.join(other, "key"))
+
+
+def test_the_busiest_patients_cases_never_share_one_partition(spark, as_if_large, appointments, patients, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_SHARE", 200)
+    treated = appointments.selectExpr("appointment_id", "patient_id", "md5(appointment_id) AS treatment_id")
+    tables = {
+        "patients": patients,
+        "doctors": generated(spark, "id AS doctor_id", rows=1000),
+        "appointments": appointments.selectExpr("*", "pmod(xxhash64(appointment_id), 1000) AS doctor_id"),
+        "treatments": treated.drop("patient_id"),
+        "billing": treated.drop("appointment_id"),
+    }
+    joined = cases.case_table(tables)
+    partitions = [sizes for columns, _, sizes in shuffles_of(joined) if "appointment_id" in columns]
+    assert partitions and all(max(sizes) < sum(sizes) / 4 for sizes in partitions) and joined.count() == N
