@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import string
 from dataclasses import dataclass
 from functools import cache
@@ -10,9 +9,9 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from factward.models.arrays import slices, to_texts
+from factward.models.arrays import slices
+from factward.models.digests import md5_prefixes
 
 BATCH_SIZE = 256
 DIMS = 384
@@ -42,6 +41,18 @@ def encode_in_batches(encoder: Encoder, texts: list[str], batch_size: int = BATC
     return vectors
 
 
+def _words(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
+    """The row and the bytes of each word, found in one pass over all the texts."""
+    lowered = [text.lower().encode() for text in texts]
+    spaced = np.frombuffer(b" ".join([b"", *lowered, b""]).translate(_BLANK_ALL_BUT_WORDS), np.uint8)
+    in_word = spaced != ord(" ")
+    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    offsets = np.concatenate([[0], (ends - starts).cumsum()])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(spaced.compress(in_word))]
+    counts = np.diff(starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in lowered)])))
+    return np.arange(len(texts)).repeat(counts), pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+
+
 @dataclass(frozen=True)
 class HashingEncoder:
     """Signed feature hashing of words (Weinberger et al., 2009), scaled to unit length.
@@ -58,12 +69,9 @@ class HashingEncoder:
         return f"word-hashing-{self.dims}"
 
     def encode(self, texts: list[str]) -> np.ndarray:
-        spaced = [text.lower().encode().translate(_BLANK_ALL_BUT_WORDS).strip() or None for text in texts]
-        words = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
-        coded = words.flatten().dictionary_encode()
-        digests = [hashlib.md5(word.encode()).digest() for word in to_texts(coded.dictionary)]
-        hashes = np.frombuffer(b"".join(digests), ">u4")[::4]
-        rows, word = words.value_parent_indices().to_numpy(), coded.indices.to_numpy()
+        rows, words = _words(texts)
+        coded = words.dictionary_encode()
+        hashes, word = md5_prefixes(coded.dictionary), coded.indices.to_numpy().astype(np.int64)
         places = rows * self.dims + (hashes % self.dims).take(word)
         signs = np.where(hashes < 2**31, np.float32(1), np.float32(-1)).take(word)
 

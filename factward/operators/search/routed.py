@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from factward.hospital import ROUTING_RULES
 from factward.models.arrays import to_texts
-from factward.models.encoders import DEFAULT_ENCODER, Encoder, encode_in_batches
+from factward.models.encoders import DEFAULT_ENCODER, Encoder, HashingEncoder, encode_in_batches
 from factward.operators.embedding import embed_text
 from factward.operators.joins import skew_safe_join
 from factward.operators.routing import Rules, route_by_keywords
@@ -38,7 +38,9 @@ def fact_search(facts: DataFrame, encoder: Encoder, k: int) -> Search:
     """The search for a vector's ``k`` nearest facts. Ties go to the smaller fact id, then fact."""
 
     def encoded(block: pa.Table) -> np.ndarray:
-        return encode_in_batches(encoder, to_texts(block["fact"]))
+        texts = to_texts(block["fact"])
+        # Batches bound the memory of a model. Words are hashed faster for the whole block at once.
+        return encoder.encode(texts) if type(encoder) is HashingEncoder else encode_in_batches(encoder, texts)
 
     vectors = None if "embedding" in facts.columns else encoded
     return Search(k, encoder.dims, ["fact_id", "fact"], _VECTOR, ["kb"], TIE_TOLERANCE, vectors)

@@ -7,7 +7,7 @@ import numpy as np
 from factward.models.arrays import slices
 
 _QUERIES_PER_TILE = 24
-_ROWS_PER_TRANSPOSE = 64
+_VALUES_PER_STEP = 1 << 17
 
 # Squared lengths beyond these overflow or vanish in float32.
 _LARGEST_NORM, _SMALLEST_NORM = 1e30, 1e-30
@@ -17,43 +17,83 @@ def is_sparse(vectors: np.ndarray) -> bool:
     return 4 * np.count_nonzero(vectors) < vectors.size
 
 
+def _sparse_product(matrix: np.ndarray, by_sign: np.ndarray) -> np.ndarray:
+    """Each row's sum of ``abs(value) * by_sign[2 * component + (value < 0)]`` over its non-zero components."""
+    places = np.flatnonzero(matrix != 0)
+    values, (row, component) = matrix.ravel()[places], np.divmod(places, matrix.shape[1])
+    sizes, signed = np.abs(values), 2 * component + (values < 0)
+    counts = np.bincount(row, minlength=len(matrix))
+    starts = counts.cumsum() - counts
+    sums = np.zeros((len(matrix), by_sign.shape[1]), np.float32)
+    for count in np.unique(counts[counts > 0]):
+        alike = np.flatnonzero(counts == count)
+        for part in slices(len(alike), max(1, _VALUES_PER_STEP // (count * by_sign.shape[1]))):
+            entries = starts[alike[part], None] + np.arange(count)
+            sums[alike[part]] = (sizes[entries][:, None] @ by_sign.take(signed[entries], axis=0))[:, 0]
+    return sums
+
+
 class Screen:
-    """Rules out pairs by float32 products over just the components that a few similar queries use.
+    """Rules out pairs for a tile of similar queries at a time.
 
-    Rounding is allowed for, so no pair within reach is ever ruled out.
+    A tile's ceiling holds the most that each component can bring any of its queries towards being within reach.
+    One product with it rules out most corpus rows for the whole tile. The others meet the tile's queries in float32,
+    over just the components that these use. Rounding is allowed for, so no pair within reach is ever ruled out.
     """
 
     @np.errstate(over="ignore")
     def __init__(self, queries: np.ndarray):
         self._norms = np.square(queries, dtype=np.float64).sum(axis=1)
-        # One more component adds the corpus row's squared length to each product.
-        weights = np.column_stack([-2 * queries, np.ones(len(queries), np.float32)]).astype(np.float32)
+        self._error = 2 * (queries.shape[1] + 8) * np.finfo(np.float32).eps
+        weights = (2 * queries).astype(np.float32)
         used = weights != 0
         rarest_first = np.argsort(used.sum(axis=0))
-        order = np.lexsort(np.packbits(used[:, rarest_first], axis=1, bitorder="little").T)
+        self._order = np.lexsort(np.packbits(used[:, rarest_first], axis=1, bitorder="little").T)
         self._tiles = []
-        for tile in slices(len(order), _QUERIES_PER_TILE):
-            components = np.flatnonzero(used[order[tile]].any(axis=0))
-            self._tiles.append((order[tile], components, weights[np.ix_(order[tile], components)]))
+        for tile in slices(len(queries), _QUERIES_PER_TILE):
+            members = self._order[tile]
+            components = np.flatnonzero(used[members].any(axis=0))
+            self._tiles.append((members, components, weights[np.ix_(members, components)]))
+        # One more component stands for how much shorter than the longest query a corpus row is.
+        self._ceilings = np.zeros((2 * queries.shape[1] + 1, len(self._tiles)), np.float32)
+        self._needs = np.full(len(queries), np.inf)
 
-    @np.errstate(over="ignore", invalid="ignore")
+    @np.errstate(over="ignore", invalid="ignore", divide="ignore")
     def within(self, corpus: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which queries and which corpus rows may be in a pair at most the query's ``reach`` apart."""
-        n_rows, dims = corpus.shape
         norms = np.vecdot(corpus, corpus)
         scale = self._norms + norms.max()
         if not (scale.max() < _LARGEST_NORM and np.isfinite(reach).any()):
-            return np.ones(len(reach), bool), np.ones(n_rows, bool)
-        by_component = np.empty((dims + 1, n_rows), np.float32)
-        by_component[dims] = norms
-        for part in slices(n_rows, _ROWS_PER_TRANSPOSE):
-            by_component[:dims, part] = corpus[part].T
-        limits = reach - self._norms + 2 * (dims + 8) * np.finfo(np.float32).eps * scale + _SMALLEST_NORM
-
-        queries, rows = np.zeros(len(reach), bool), np.zeros(n_rows, bool)
-        for members, components, weights in self._tiles:
-            scores = weights @ by_component[components]
-            if (close := scores.min(axis=1) <= limits[members]).any():
-                queries[members[close]] = True
-                rows |= (scores[close] <= limits[members[close], None]).any(axis=0)
+            return np.ones(len(reach), bool), np.ones(len(corpus), bool)
+        limits = reach - self._norms + self._error * scale + _SMALLEST_NORM
+        hopeful = self._hopeful(corpus, norms, limits)
+
+        queries, rows = np.zeros(len(reach), bool), np.zeros(len(corpus), bool)
+        for tile in np.flatnonzero(hopeful.any(axis=1)):
+            members, components, weights = self._tiles[tile]
+            (few,) = hopeful[tile].nonzero()
+            products = corpus.take(few[:, None] * corpus.shape[1] + components) @ weights.T
+            if (close := norms[few, None] - products <= limits[members]).any():
+                queries[members[close.any(axis=0)]] = rows[few[close.any(axis=1)]] = True
         return queries, rows
+
+    def _hopeful(self, corpus: np.ndarray, norms: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """For each tile, the corpus rows that its ceiling does not rule out."""
+        # A pair is within reach if twice its product, plus the row's shortfall, comes to the query's need.
+        longest = self._norms.max()
+        self._fit_ceilings(np.maximum(longest - limits, 0))
+        shortfalls = np.maximum(longest - norms, 0).astype(np.float32)
+        shares = _sparse_product(corpus, self._ceilings) + shortfalls[:, None] * self._ceilings[-1]
+        # A query that needs nothing makes its tile's shares infinite or NaN, and then every row passes.
+        return np.ascontiguousarray(~(shares < 1 - self._error).T)
+
+    def _fit_ceilings(self, needs: np.ndarray) -> None:
+        """Renew the ceilings of the tiles in which a need has changed by more than rounding."""
+        changed = (needs < self._needs) | (needs * (1 - 2 * self._error) > self._needs)
+        for tile in np.unique(np.flatnonzero(changed[self._order]) // _QUERIES_PER_TILE):
+            members, components, weights = self._tiles[tile]
+            self._needs[members] = needs[members] * (1 - self._error)
+            shares = weights / self._needs[members, None]
+            self._ceilings[2 * components, tile] = shares.max(axis=0, initial=0)
+            self._ceilings[2 * components + 1, tile] = -shares.min(axis=0, initial=0)
+            self._ceilings[-1, tile] = 1 / self._needs[members].min()

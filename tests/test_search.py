@@ -11,6 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from factward.models.arrays import to_vectors
+from factward.models.encoders import HashingEncoder
 from factward.operators.facts import all_facts
 from factward.operators.search import exact, kernel
 from factward.operators.search.cells import Clustering, build_index, default_probes
@@ -18,6 +19,7 @@ from factward.operators.search.clustered import clustered_knn_join, similar_vect
 from factward.operators.search.exact import Limits, blocked_knn_join, knn_join
 from factward.operators.search.kernel import Search, Shortlist
 from factward.operators.search.routed import routed_knn_join
+from factward.operators.search.screen import Screen
 from factward.queries.inputs import all_curated, raw
 from factward.sources.cell_store import read_index, write_index
 from factward.workspace import materialize
@@ -125,6 +127,40 @@ def test_sparse_queries_are_compared_in_full_with_few_rows(monkeypatch):
     assert hits == expected and sum(compared) < len(asked) * len(known) // 5
 
 
+def hashed_questions_and_facts():
+    # These questions and facts are made up for the test.
+    questions = [f"Which visit comes next for first{n} last{n}?" for n in range(240)]
+    facts = [f"Visit v{n} of first{n % 240} last{n % 241} with doctor d{n % 50}." for n in range(3000)]
+    return HashingEncoder().encode(questions), HashingEncoder().encode(facts)
+
+
+def test_most_facts_are_ruled_out_for_many_questions_at_once(monkeypatch):
+    asked, known = hashed_questions_and_facts()
+    distances = np.array([np.square(query.astype(float) - known).sum(axis=1) for query in asked])
+    reach, passed, hopeful = distances.min(axis=1), [], Screen._hopeful
+    monkeypatch.setattr(Screen, "_hopeful", lambda *arguments: passed.append(hopeful(*arguments)) or passed[-1])
+    queries, rows = Screen(asked).within(known, reach)
+    assert queries.all() and rows[(distances == reach[:, None]).any(axis=0)].all()
+    assert len(passed[0]) <= len(asked) // 20 and passed[0].mean() < 0.1
+
+
+def test_a_screen_follows_a_reach_that_shrinks_and_grows():
+    asked, known = hashed_questions_and_facts()
+    known *= np.float32([1, 0, -1, 0.5, 2, 1])[np.arange(len(known)) % 6, None]
+    distances = np.array([np.square(query.astype(float) - known).sum(axis=1) for query in asked])
+    screen = Screen(asked)
+    for reach in (0.9, 0.7, 1.2, 2.5, 0.0, 1.01):
+        queries, rows = screen.within(known, np.full(len(asked), reach))
+        assert queries.tolist() == (distances <= reach).any(axis=1).tolist()
+        assert rows.tolist() == (distances <= reach).any(axis=0).tolist()
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_screening_hashed_words_loses_no_neighbour(k):
+    hits, expected = shortlisted(*hashed_questions_and_facts(), k, 100)
+    assert hits == expected
+
+
 @EVERY_WAY
 @pytest.mark.parametrize("by_kb", [True, False])
 def test_exact_search_matches_brute_force(queries, corpus, join, limits, by_kb):
