@@ -68,19 +68,29 @@ def to_packed(matrix: np.ndarray) -> pa.Array:
 def to_thin(matrix: np.ndarray) -> pa.Array:
     """Packed vectors, of which those are thin that are more than three quarters zeros. No bit is lost."""
     matrix = np.ascontiguousarray(matrix, COMPONENT)
-    rows, dims = matrix.shape
-    places = np.flatnonzero(matrix.view(np.uint32) != 0)
-    row, position = np.divmod(places, dims)
-    counts = np.bincount(row, minlength=rows) + 1
-    thin = 4 * counts <= dims
-    if not thin.any():
+    used = matrix.view(np.uint32) != 0
+    if used.all():
         return to_packed(matrix)
-    entries = np.frombuffer(bytearray(thin_header(dims) * counts.sum().item()), _ENTRY)
+    places = np.flatnonzero(used)
+    return sparse_to_thin(places, matrix.ravel()[places], *matrix.shape)
+
+
+def sparse_to_thin(places: np.ndarray, values: np.ndarray, rows: int, dims: int) -> pa.Array:
+    """:func:`to_thin` of the matrix that is zero but for these values, at ascending places of its flattened form."""
+    row = places // dims
+    position = places - row * dims
+    counts = np.bincount(row, minlength=rows) + 1
+    entries = np.frombuffer(bytearray(thin_header(dims)) * counts.sum().item(), _ENTRY)
     after_headers = np.arange(len(places)) + row + 1
-    entries["value"][after_headers], entries["position"][after_headers] = matrix.ravel()[places], position
+    entries["value"][after_headers], entries["position"][after_headers] = values, position
     offsets = np.concatenate([[0], counts.cumsum() * _ENTRY.itemsize]).astype(np.int32)
     short = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(entries.view("u1"))])
-    return short if thin.all() else pc.if_else(thin, short, to_packed(matrix))
+    full = 4 * counts > dims
+    if not full.any():
+        return short
+    matrix, theirs = np.zeros((full.sum(), dims), COMPONENT), full[row]
+    matrix[full.cumsum()[row[theirs]] - 1, position[theirs]] = values[theirs]
+    return pc.replace_with_mask(short, full, to_packed(matrix))
 
 
 def to_texts(texts: pa.Array | pa.ChunkedArray) -> list[str]:

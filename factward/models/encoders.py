@@ -5,17 +5,21 @@ from __future__ import annotations
 import string
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
 
-from factward.models.arrays import slices
+from factward.models.arrays import slices, sparse_to_thin, to_thin
 from factward.models.digests import md5_prefixes
 
 BATCH_SIZE = 256
 DIMS = 384
 
+# Without a matrix, it is the length of the texts and not their number that takes memory.
+_CHARACTERS_PER_PORTION = 1 << 19
+
 _WORD_BYTES = (string.ascii_lowercase + string.digits).encode()
 _BLANK_ALL_BUT_WORDS = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256))
 
@@ -69,12 +73,7 @@ class HashingEncoder:
         return f"word-hashing-{self.dims}"
 
     def encode(self, texts: list[str]) -> np.ndarray:
-        rows, words = _words(texts)
-        coded = words.dictionary_encode()
-        hashes, word = md5_prefixes(coded.dictionary), coded.indices.to_numpy().astype(np.int64)
-        places = rows * self.dims + (hashes % self.dims).take(word)
-        signs = np.where(hashes < 2**31, np.float32(1), np.float32(-1)).take(word)
-
+        rows, places, signs = self._hashed(texts)
         vectors = np.zeros(len(texts) * self.dims, np.float32)
         np.add.at(vectors, places, signs)
         # A component's words have signs that sum to it, so this adds up the squares of the touched ones only.
@@ -83,6 +82,34 @@ class HashingEncoder:
         vectors[places] = sums / np.sqrt(np.maximum(squared_lengths, 1))[rows]
         return vectors.reshape(len(texts), self.dims)
 
+    def encode_sparse(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The non-zero values of :meth:`encode`, after their ascending places in the flattened matrix."""
+        _, places, signs = self._hashed(texts)
+        signed = np.sort(2 * places + (signs < 0))
+        last = np.flatnonzero(np.diff(signed >> 1, append=-1) != 0)
+        sums = np.diff((1 - 2 * (signed & 1)).cumsum()[last], prepend=0)
+        places, sums = signed[last[sums != 0]] >> 1, sums[sums != 0].astype(np.float64)
+        rows = places // self.dims
+        return places, (sums / np.sqrt(np.bincount(rows, sums * sums))[rows]).astype(np.float32)
+
+    def _hashed(self, texts: list[str]) -> tuple[np.ndarray, ...]:
+        """Each word's row, its place in the flattened matrix and its sign."""
+        rows, words = _words(texts)
+        coded = words.dictionary_encode()
+        hashes, word = md5_prefixes(coded.dictionary), coded.indices.to_numpy().astype(np.int64)
+        places = rows * self.dims + (hashes % self.dims).take(word)
+        return rows, places, np.where(hashes < 2**31, np.float32(1), np.float32(-1)).take(word)
+
+
+def encode_packed(encoder: Encoder, texts: list[str], batch_size: int = BATCH_SIZE) -> pa.Array:
+    """The vectors of :func:`encode_in_batches`, packed and thin where they can be. Hashed words need no matrix."""
+    # A subclass may encode in a way of its own.
+    if type(encoder) is not HashingEncoder or not texts:
+        return to_thin(encode_in_batches(encoder, texts, batch_size))
+    _, cuts = np.unique(np.cumsum(list(map(len, texts))) // _CHARACTERS_PER_PORTION, return_index=True)
+    portions = (texts[start:end] for start, end in pairwise([*cuts, len(texts)]))
+    return pa.concat_arrays([sparse_to_thin(*encoder.encode_sparse(few), len(few), encoder.dims) for few in portions])
+
 
 @dataclass(frozen=True)
 class NeuralEncoder:

@@ -12,8 +12,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from factward.functions.vectors import has_dims
 from factward.hospital import PACKED_VECTOR, VECTOR
-from factward.models.arrays import once_per_text, per_vector, to_matrix, to_packed, to_thin, to_vectors
-from factward.models.encoders import BATCH_SIZE, DEFAULT_ENCODER, DIMS, Encoder, encode_in_batches
+from factward.models.arrays import once_per_text, per_vector, to_matrix, to_packed, to_vectors
+from factward.models.encoders import BATCH_SIZE, DEFAULT_ENCODER, DIMS, Encoder, encode_in_batches, encode_packed
 from factward.workspace import ship_package
 
 
@@ -26,11 +26,15 @@ def embed_text(
     ``array<float>``, or with ``packed`` the bytes of its numbers, which are cheaper to store and to search.
     """
     ship_package(df.sparkSession)
-    to_column = to_thin if packed else to_vectors
+
+    def encoded(texts: list[str]) -> pa.Array:
+        if packed:
+            return encode_packed(encoder, texts, batch_size)
+        return to_vectors(encode_in_batches(encoder, texts, batch_size))
 
     @F.arrow_udf(PACKED_VECTOR if packed else VECTOR)
     def embed(texts: pa.Array) -> pa.Array:
-        return once_per_text(texts, lambda distinct: to_column(encode_in_batches(encoder, distinct, batch_size)))
+        return once_per_text(texts, encoded)
 
     return df.withColumn("embedding", embed(text))
 

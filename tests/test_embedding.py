@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import sys
+import tracemalloc
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -11,10 +12,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from factward.models import encoders
 from factward.models.arrays import to_matrix, to_packed, to_thin, to_vectors
 from factward.models.encoders import HashingEncoder, NeuralEncoder, encode_in_batches
 from factward.operators.embedding import embed_text, outline_vectors, pack_usable_vectors, unpack_vectors
-from tests.stand_ins import LengthEncoder
+from tests.stand_ins import LengthEncoder, PickyEncoder
 from tests.support import assert_same_rows, frame, rows_of, word_vector
 
 
@@ -84,3 +86,27 @@ def test_a_vector_of_few_words_is_packed_without_its_zeros(spark):
     packed = embed_text(frame(spark, "text string", [("three short words",)]), "text", packed=True)
     assert len(packed.first().embedding) == 32
     assert [pack_usable_vectors(packed, dims).count() for dims in (384, 64)] == [1, 0]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab9 -\n\x00Éİ\u212a再") | st.text(), max_size=6), st.sampled_from([2, 12, 384]))
+def test_hashed_words_pack_to_the_same_bytes_with_and_without_a_matrix(texts, dims):
+    encoder = HashingEncoder(dims)
+    assert encoders.encode_packed(encoder, texts).equals(to_thin(encode_in_batches(encoder, texts)))
+
+
+def test_hashed_words_are_packed_without_room_for_their_zeros(monkeypatch):
+    monkeypatch.setattr(encoders, "_CHARACTERS_PER_PORTION", 2000)
+    encoder, texts = HashingEncoder(4096), [f"visit number {n}" for n in range(1000)]
+    texts[500] = " ".join(map(str, range(2000)))
+    matrix = encode_in_batches(encoder, texts)
+    tracemalloc.start()
+    packed = encoders.encode_packed(encoder, texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert to_matrix(packed, encoder.dims).tobytes() == matrix.tobytes() and peak < matrix.nbytes // 10
+
+
+def test_packing_asks_a_subclass_for_its_own_vectors():
+    with pytest.raises(RuntimeError, match="should not have seen"):
+        encoders.encode_packed(PickyEncoder(word="visit"), ["bill"])
