run_all_stages: count stored rows without scanning them

Symptom: A run went over every dataset again only to count it, and over the knowledge bases twice.
Evidence: At 10 x sf0.1, 3.4 million of 43.3 million rows read served the log of knowledge base sizes, and 8.5 million the closing table of sizes.
Fix: Facts are counted on their way into the store, and dataset_sizes lets Spark add up the totals in the Parquet footers; empty datasets still count as zero.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3321 -> 2650 s, shuffle 4.64 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 4.86 GB, longest task 98 -> 54 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 16434 -> 12622 s, shuffle 34.00 -> 34.00 GB, spill 0.00 -> 0.00 GB, read 30.00 -> 29.72 GB, longest task 168 -> 140 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 2622 -> 2823 s, shuffle 4.08 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.73 GB, longest task 35 -> 43 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from factward.hospital import RECORD_TABLES, RecordTable
 from factward.models.encoders import DEFAULT_ENCODER, Encoder
@@ -41,10 +42,13 @@ def store_knowledge(
 
 def build_knowledge_base(spark: SparkSession, out: str, encoder: Encoder = DEFAULT_ENCODER) -> KnowledgeStore:
     """Turn the curated tables in ``out`` into the knowledge bases at ``out/kb``, and log their sizes."""
-    store = store_knowledge(read_curated(spark, out), Layout(out).knowledge, encoder)
-    sizes = dict(store.read().groupBy("kb").count().collect())
-    for name in RECORD_TABLES:
-        log.info("knowledge base %s holds %d facts", name, sizes.get(name, 0))
+    curated = read_curated(spark, out)
+    # Each record becomes one fact, so the records are counted on their way into the store.
+    sizes = {name: Observation() for name in curated}
+    counted = {name: rows.observe(sizes[name], F.count("*").alias("n")) for name, rows in curated.items()}
+    store = store_knowledge(counted, Layout(out).knowledge, encoder)
+    for name, size in sizes.items():
+        log.info("knowledge base %s holds %d facts", name, size.get["n"])
     return store
 
 

@@ -25,7 +25,7 @@ from factward.plans.reporting import build_case_table, store_doctor_summary, sto
 from factward.plans.training import build_training_set
 from factward.sources.filesystem import Location
 from factward.sources.knowledge_store import MANIFEST, KnowledgeStore
-from factward.sources.parquet import read_parquet
+from factward.sources.parquet import counting_session, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -109,9 +109,12 @@ def run_stages(
 
 
 def dataset_sizes(spark: SparkSession, out: str) -> DataFrame:
-    """``stage, dataset, n_rows`` for everything that a full run writes. No column is read to count them."""
-    layout = Layout(out)
-    store = KnowledgeStore.open(spark, layout.knowledge)
+    """``stage, dataset, n_rows`` for everything that a full run writes.
+
+    The counts come from the files' footers. Only a knowledge base with upserts is scanned, to leave out replaced rows.
+    """
+    layout, counting = Layout(out), counting_session(spark)
+    store = KnowledgeStore.open(counting, layout.knowledge)
     folders = [
         *[("curate_tables", name, layout.curated(name)) for name in RECORD_TABLES],
         ("build_case_table", "cases", layout.cases),
@@ -119,9 +122,10 @@ def dataset_sizes(spark: SparkSession, out: str) -> DataFrame:
         ("cases_by_month", "appts_by_month", layout.monthly_cases),
         ("build_training_set", "training_set", layout.training_set),
     ]
-    datasets = [(stage, name, read_parquet(spark, path, StructType())) for stage, name, path in folders]
-    datasets += [("build_knowledge_base", name, store.table(name).read()) for name in RECORD_TABLES]
+    datasets = [(stage, name, read_parquet(counting, path, StructType())) for stage, name, path in folders]
+    datasets += [("build_knowledge_base", name, store.read([name])) for name in RECORD_TABLES]
+    # An empty dataset counts as null here. Spark takes a count to be never null, and would leave out a coalesce.
+    n_rows = F.greatest(F.count("*"), F.lit(0)).alias("n_rows")
     return stack(
-        rows.select(F.lit(stage).alias("stage"), F.lit(name).alias("dataset"), F.count("*").alias("n_rows"))
-        for stage, name, rows in datasets
+        rows.select(F.lit(stage).alias("stage"), F.lit(name).alias("dataset"), n_rows) for stage, name, rows in datasets
     )

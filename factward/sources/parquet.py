@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from factward.functions.text import quoted
+from factward.session import session_with
 from factward.sources.filesystem import Location
 
 ROW_GROUP_BYTES = 128 << 20
@@ -32,6 +33,15 @@ def read_parquet_spread(spark: SparkSession, path: str, schema: StructType | Non
     return table.repartition(cores) if Location(spark, path).size() < cores * ROW_GROUP_BYTES else table
 
 
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that counts an unfiltered Parquet table by adding up the totals in its files' footers.
+
+    Only Spark's newer Parquet source can do that. It gives null, not zero, for a table without rows.
+    """
+    settings = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+    return session_with(spark, settings)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace all that the folder holds with ``df``, and return the stored rows.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import Any
 
@@ -123,6 +124,23 @@ def shuffles_of(df: DataFrame) -> list[tuple[list[str], int, list[int]]]:
     return list(below(df._jdf.queryExecution().executedPlan().executedPlan()))
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """Run ``action``, and give the number of rows that its tasks got from scans."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    # Jobs also list the stages that they skipped, and a long session forgets those first.
+    known = filter(None, map(spark.sparkContext.statusTracker().getStageInfo, stages))
+    ran = [stage.stageId for stage in known if stage.numCompletedTasks]
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
+
+
 def plans_of_writes(monkeypatch: pytest.MonkeyPatch) -> list[str]:
     """A list that gets the physical plan of every Parquet table written from now on."""
     plans, write = [], DataFrameWriter.parquet

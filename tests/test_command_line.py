@@ -15,7 +15,7 @@ from factward.queries import cases, deliveries, evaluation, reports, search
 from factward.queries.inputs import curated, raw
 from factward.sources.csv import write_csv
 from factward.sources.knowledge_store import KnowledgeStore
-from tests.support import assert_same_rows, duckdb_over, files_below, rows_of, word_vector
+from tests.support import assert_same_rows, duckdb_over, files_below, rows_of, rows_read_by, word_vector
 
 
 def launch(command, *flags, **options):
@@ -82,6 +82,29 @@ def test_a_half_written_stage_is_redone_with_all_that_depends_on_it(spark, inbas
     assert_same_rows(dataset_sizes(spark, out), dataset_sizes(spark, str(finished)))
 
 
+def test_datasets_are_counted_from_one_total_per_file(spark, finished):
+    sizes = dataset_sizes(spark, str(finished))
+    assert 0 < rows_read_by(spark, sizes.collect) <= len(list(finished.rglob("part-*.parquet")))
+    folders = {"curate_tables": "curated_parquet/{}.parquet", "build_knowledge_base": "kb/kb={}"}
+    for stage, dataset, n_rows in sizes.collect():
+        assert n_rows == spark.read.parquet(str(finished / folders.get(stage, "{}").format(dataset))).count()
+
+
+def test_replaced_facts_are_not_counted(spark, out):
+    before = rows_of(dataset_sizes(spark, str(out)))
+    base = KnowledgeStore.open(spark, str(out / "kb")).table("appointments")
+    base.upsert(base.read())
+    assert rows_of(dataset_sizes(spark, str(out))) == before
+
+
+def test_datasets_without_rows_count_as_zero(spark, tmp_path):
+    (tmp_path / "data_csv").mkdir()
+    for name, table in RECORD_TABLES.items():
+        (tmp_path / f"data_csv/{name}.csv").write_text("" if name == "doctors" else ",".join(table.schema.names))
+    run_stages(spark, str(tmp_path), str(tmp_path))
+    assert rows_of(dataset_sizes(spark, str(tmp_path)), "n_rows") == [(0,)] * 14
+
+
 def test_one_stage_can_be_run_alone(spark, inbase, out):
     assert run_stages(spark, inbase, str(out), ["cases_by_month"], force=True) == ["cases_by_month"]
     with pytest.raises(ValueError, match="typo"):

@@ -14,7 +14,7 @@ from factward.plans.knowledge import (
     store_knowledge,
 )
 from tests.stand_ins import FlakyEncoder, PickyEncoder
-from tests.support import assert_same_rows, files_below, final_plan, frame, rows_of
+from tests.support import assert_same_rows, files_below, final_plan, frame, rows_of, rows_read_by
 
 
 @pytest.fixture
@@ -43,6 +43,12 @@ def test_a_build_reports_its_sizes_and_replaces_the_old_store(spark, tables, tmp
     assert store_knowledge({"doctors": tables["doctors"]}, store.path).names() == ["doctors"]
 
 
+def test_a_build_reads_each_record_once_and_no_fact(spark, tables, tmp_path):
+    empty = {name: frame(spark, table.curated_schema, []) for name, table in RECORD_TABLES.items()}
+    write_curated(spark, {**empty, **tables}, str(tmp_path))
+    assert rows_read_by(spark, lambda: build_knowledge_base(spark, str(tmp_path))) == 6
+
+
 def test_rebuilding_one_knowledge_base_leaves_the_files_of_the_others(tables, visits, tmp_path):
     store = store_knowledge(tables, str(tmp_path))
     doctors = files_below(tmp_path / "kb=doctors")
