@@ -21,7 +21,7 @@ from factward.session import session_settings, session_with, shuffle_partitions
 from factward.sources.csv import write_csv
 from factward.sources.revisions import RevisedTable
 from factward.workspace import materialize
-from tests.support import final_plan, plans_of_writes, rows_of, shuffles_of
+from tests.support import final_plan, plans_of_writes, rows_of, rows_read_by, shuffles_of
 
 N = 60_000
 
@@ -188,6 +188,43 @@ def test_compressed_exports_are_curated_into_compact_files_by_their_hashes(spark
     assert len(list(tmp_path.rglob("*.csv.gz"))) == 2 and list(tmp_path.rglob("*.zstd.parquet"))
 
 
+def export_bills(folder, lines):
+    (folder / "data_csv").mkdir()
+    (folder / "data_csv/billing.csv").write_text("\n".join([",".join(BILLING.schema.names), *lines]), "utf-8")
+    return str(folder)
+
+
+def test_records_are_cleaned_and_counted_in_the_pass_that_parses_them(spark, tmp_path, monkeypatch):
+    # These bills are made up for the test, and one is damaged on purpose.
+    inbase = export_bills(tmp_path, [*(f"B{number},P1,T1,,1.5,Card,Open" for number in range(99)), "B99,short"])
+    plans = plans_of_writes(monkeypatch)
+    n_read = rows_read_by(spark, lambda: curate_tables(spark, inbase, f"{tmp_path}/out", {"billing": BILLING}))
+    assert ["lower(" in plan for plan in plans] == [True, False, False]
+    # The lines are checked and parsed. The records are read once for the quarantine and three times for repeats.
+    assert n_read <= 2 * 101 + 4 * 100
+
+
+@pytest.mark.parametrize("method", ["Card", '"Two\nLines"'])
+def test_odd_records_are_merged_and_damaged_ones_are_kept_as_delivered(spark, tmp_path, caplog, method):
+    # These bills are made up for the test, and some are damaged on purpose.
+    damaged = [" B7 ,Short", " B7 ,Short", "B8,P1,T1,,N/A,,"]
+    repeats = [f"B1,P1,T1,,0.0,{method},ÖPEN", f" b1 ,p1,T1,,-0.0,{method},öpen ", ",,,,,,", ",,,,,,"]
+    versions = ["B1,,,,,,", 'B1,"",,,,,', "B1,  ,,,,,", ",B1,,,,,"]
+    inbase = export_bills(tmp_path, [*damaged, *repeats, "", *versions])
+    curated = curate_tables(spark, inbase, f"{tmp_path}/out", {"billing": BILLING})["billing"]
+    assert curated.schema == BILLING.curated_schema
+    assert rows_of(curated.drop("treatment_id", "bill_date")) == [
+        (None, None, None, None, None),
+        (None, "b1", None, None, None),
+        ("b1", None, None, None, None),
+        ("b1", "", None, None, None),
+        ("b1", "p1", 0.0, method.strip('"').lower(), "öpen"),
+    ]
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine/csv/billing")
+    assert quarantined.columns == ["file", "record", "problem"] and "3 damaged records of billing" in caplog.text
+    assert rows_of(quarantined, "record", "problem") == list(zip(damaged, ["field_count", "field_count", "bad_value"]))
+
+
 def test_more_rows_are_profiled_by_more_tasks_and_no_reading_task_aggregates(spark, monkeypatch):
     monkeypatch.setattr(quality, "_CELLS_PER_TASK", 1000)
     tasks = 3 * spark.sparkContext.defaultParallelism
