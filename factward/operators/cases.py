@@ -42,10 +42,12 @@ def case_table(tables: Tables) -> DataFrame:
     their shuffles. Distinct inputs give distinct cases, so there is no closing deduplication.
     The cases of a very busy patient, such as a record shared by all walk-in visitors, are spread over many tasks.
     """
+    # The join drops bills without a link. Counting just those that it keeps lets both share one scan and shuffle.
+    bills = tables["billing"].where("patient_id IS NOT NULL AND treatment_id IS NOT NULL")
     cases = tables["appointments"].join(tables["treatments"], "appointment_id")
-    cases = cases.join(tables["billing"], BILL_LINK).join(tables["doctors"], "doctor_id")
+    cases = cases.join(bills, BILL_LINK).join(tables["doctors"], "doctor_id")
     salt = F.xxhash64("appointment_id", "treatment_id")
-    cases = salted_join(cases, tables["patients"], "patient_id", salt, like=tables["billing"])
+    cases = salted_join(cases, tables["patients"], "patient_id", salt, like=bills)
     order = ("appointments", "patients", "doctors", "treatments", "billing")
     return _in_order_of(cases, *[tables[name] for name in order])
 

@@ -8,15 +8,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from factward.hospital import BILLING
+from factward.hospital import BILLING, RECORD_TABLES
 from factward.operators import cases, cleaning, instructions, joins, lookups, quality, reports
 from factward.operators.joins import skew_safe_join, within_key_ranges
 from factward.plans.curation import curate_tables
 from factward.plans.layout import csv_path
+from factward.plans.training import CASE_COLUMNS
 from factward.queries import evaluation
 from factward.queries import facts as fact_queries
 from factward.queries import lookups as lookup_queries
 from factward.queries import reports as report_queries
+from factward.queries.inputs import all_curated, raw
 from factward.session import session_settings, session_with, shuffle_partitions
 from factward.sources.csv import write_csv
 from factward.sources.revisions import RevisedTable
@@ -257,3 +259,9 @@ def test_the_busiest_patients_cases_never_share_one_partition(spark, as_if_large
     joined = cases.case_table(tables)
     partitions = [sizes for columns, _, sizes in shuffles_of(joined) if "appointment_id" in columns]
     assert partitions and all(max(sizes) < sum(sizes) / 4 for sizes in partitions) and joined.count() == N
+
+
+@pytest.mark.parametrize("columns", [CASE_COLUMNS, ["*"]], ids=["for training", "whole"])
+def test_the_bills_are_scanned_and_merged_once_for_the_case_table(spark, as_if_large, awkward, columns):
+    joined = cases.case_table(all_curated(spark, awkward)).select(columns)
+    assert rows_read_by(spark, joined.collect) == sum(raw(spark, awkward, name).count() for name in RECORD_TABLES)

@@ -75,6 +75,13 @@ def test_versions_and_second_bills_multiply_cases(tables):
     assert rows_of(joined, "bill_id", "gender") == [("b1", None), ("b1", "f"), ("b2", None), ("b2", "f"), ("b3", "f")]
 
 
+def test_a_bill_needs_both_links_but_no_id_of_its_own_to_make_a_case(spark, tables):
+    links = [("b1", None, "t3"), ("b2", "p2", None), (None, None, None), (None, "p2", "t3"), *[("b3", "p2", "t3")] * 2]
+    bills = frame(spark, "bill_id string, patient_id string, treatment_id string", links)
+    assert rows_of(cases.case_table({**tables, "billing": bills}), "bill_id") == [(None,), ("b3",), ("b3",)]
+    assert cases.case_table({**tables, "billing": bills.limit(0)}).isEmpty()
+
+
 @pytest.mark.parametrize("build", [cases.case_table, cases.counted_cases])
 def test_summaries_weigh_every_case(tables, build):
     assert rows_of(cases.summary_by_doctor(build(tables))) == [("d1", 5, 20.0)]
